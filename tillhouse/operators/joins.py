@@ -30,6 +30,20 @@ class Reach:
         """The number of instants that a bounded reach covers."""
         return self.before + self.after + 1
 
+    @property
+    def slot(self) -> str:
+        """SQL for the slot of a partner's ``ts_ms``, with time cut into slots as long as the reach."""
+        return f"ts_ms div {self.span}"
+
+    @property
+    def slots(self) -> str:
+        """SQL that repeats a row for each of the one or two slots that its reach touches."""
+        return f"explode(sequence((ts_ms - {self.before}) div {self.span}, (ts_ms + {self.after}) div {self.span}))"
+
+    def covers(self, partner_time: str) -> str:
+        """SQL for whether a partner's time is in reach of the row's ``ts_ms``."""
+        return f"{partner_time} BETWEEN ts_ms - {self.before} AND ts_ms + {self.after}"
+
     def mirrored(self) -> "Reach":
         """The same reach as the partner sees it."""
         return Reach(self.after, self.before)
@@ -54,9 +68,9 @@ def interval_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], reach
     Time is cut into slots as long as the reach and the slot joins the key. A row thus meets only the partners of two
     slots instead of its key's whole history, and a hot key spreads over all the slots it is active in.
     """
-    left = rows.selectExpr("*", f"{_slots_in_reach(reach)} AS _slot")
-    right = partners.selectExpr(*on, f"ts_ms div {reach.span} AS _slot", f"{_row_struct(partners, on)} AS {alias}")
-    return left.join(right, [*on, "_slot"]).where(_in_reach(f"{alias}.ts_ms", reach)).drop("_slot")
+    left = rows.selectExpr("*", f"{reach.slots} AS _slot")
+    right = partners.selectExpr(*on, f"{reach.slot} AS _slot", f"{_row_struct(partners, on)} AS {alias}")
+    return left.join(right, [*on, "_slot"]).where(reach.covers(f"{alias}.ts_ms")).drop("_slot")
 
 
 def join_values_in_reach(rows: DataFrame, sightings: DataFrame, on: Sequence[str], reach: Reach) -> DataFrame:
@@ -67,11 +81,11 @@ def join_values_in_reach(rows: DataFrame, sightings: DataFrame, on: Sequence[str
     slot is. Only those two take part in the join, however often the value was sighted.
     """
     value = [column for column in sightings.columns if column not in (*on, "ts_ms")]
-    ends = sightings.groupBy(*on, *value, F.expr(f"ts_ms div {reach.span} AS _slot")).agg(
+    ends = sightings.groupBy(*on, *value, F.expr(f"{reach.slot} AS _slot")).agg(
         F.expr("min(ts_ms) AS _first"), F.expr("max(ts_ms) AS _last")
     )
-    pairs = rows.distinct().selectExpr("*", f"{_slots_in_reach(reach)} AS _slot").join(ends, [*on, "_slot"])
-    return pairs.where(f"{_in_reach('_first', reach)} OR {_in_reach('_last', reach)}").select(*rows.columns, *value).distinct()
+    pairs = rows.distinct().selectExpr("*", f"{reach.slots} AS _slot").join(ends, [*on, "_slot"])
+    return pairs.where(f"{reach.covers('_first')} OR {reach.covers('_last')}").select(*rows.columns, *value).distinct()
 
 
 def join_latest(
@@ -137,13 +151,5 @@ def _recent_offers(timeline: DataFrame, on: Sequence[str], span: int) -> DataFra
     )
 
 
-def _slots_in_reach(reach: Reach) -> str:
-    return f"explode(sequence((ts_ms - {reach.before}) div {reach.span}, (ts_ms + {reach.after}) div {reach.span}))"
-
-
-def _in_reach(partner_time: str, reach: Reach) -> str:
-    return f"{partner_time} BETWEEN ts_ms - {reach.before} AND ts_ms + {reach.after}"
-
-
 def _row_struct(rows: DataFrame, without: Sequence[str]) -> str:
     return f"struct({', '.join(f'`{column}`' for column in rows.columns if column not in without)})"

@@ -1,10 +1,10 @@
 """Loading administrative region codes from text files with lines like ``110101 province,city,area``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.text_files import read_lines
 from tillhouse.streaming.tables import AppendTable
-from tillhouse.streaming.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.warehouse import TableSpec
 
 REGIONS = TableSpec("dim_region_codes", "code bigint, province string, city string, area string")
 REJECTED_LINES = TableSpec("dim_region_codes_rejected", "line string")
@@ -25,9 +25,9 @@ def parse_region_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_region_codes(warehouse: Warehouse, folder: str) -> None:
+def load_region_codes(spark: SparkSession, folder: str, output_dir: str) -> None:
     """Append the good lines of all files below ``folder`` to the region table, and set the others aside."""
     # The region table is published last: until it has the batch, a repeated load completes that same batch.
-    tables = {"rejected": warehouse.table(REJECTED_LINES), "good": warehouse.table(REGIONS)}
-    parsed = parse_region_lines(read_lines(warehouse.spark, folder))
+    tables = {"rejected": REJECTED_LINES.open(spark, output_dir), "good": REGIONS.open(spark, output_dir)}
+    parsed = parse_region_lines(read_lines(spark, folder))
     AppendTable.append_split(parsed, "verdict", tables, tables["good"].next_batch_id())

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import latest
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans.dim.rules import active_rules
+from tillhouse.plans.dim.rules import RuleSet
 from tillhouse.plans.dwd.order_lines import read_placed_lines
 from tillhouse.session import cached
 from tillhouse.sources.changes import SHOP_DATABASE, changes_with_all_fields
@@ -24,9 +24,6 @@ from tillhouse.sources.folders import safe_name
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 USER_DIMENSION = "dim_user_info"
-
-# Each rule is a table to write in every micro-batch; more than this points to a broken rule feed.
-MAX_RULES = 1_000
 PARALLEL_MERGES = 8
 
 
@@ -63,21 +60,15 @@ class Dimensions:
     """A warehouse's dimension tables under the rules in force now, or ``only`` some of them."""
 
     def __init__(self, warehouse: Warehouse, only: Collection[str] | None = None):
-        rules = active_rules(warehouse.inputs.topic("topic_config"), "dim")
-        if only is not None:
-            rules = rules.where(F.col("sink_table").isin(*only))
-        loaded = rules.limit(MAX_RULES + 1).toArrow()
-        if loaded.num_rows > MAX_RULES:
-            raise ValueError(f"More than {MAX_RULES} dimension rules are in force; sync them in groups with `only`.")
         self._warehouse = warehouse
-        self._rules = warehouse.spark.createDataFrame(loaded, rules.schema)
-        self._source_tables = loaded["source_table"].to_pylist()
-        self.names = sorted(set(loaded["sink_table"].to_pylist()))
+        self._rule_set = RuleSet.load(warehouse.inputs, "dim", only)
+        self._job_name = "dim_sync" if only is None else safe_name(f"dim_sync_{'_'.join(sorted(only))}")
+        self.names = self._rule_set.sink_tables
 
     def start_sync(self, warehouse: Warehouse) -> StreamingQuery:
         """Merge the shop database's changes into the tables, parsing each micro-batch once for all of them."""
-        changes = changes_with_all_fields(warehouse.topic("topic_db"), self._source_tables)
-        writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rules)
+        changes = changes_with_all_fields(warehouse.topic("topic_db"), self._rule_set.source_tables)
+        writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rule_set.rules)
 
         def merge_all(batch: DataFrame, batch_id: int) -> None:
             def merge(name: str) -> None:
@@ -87,12 +78,12 @@ class Dimensions:
             with cached(batch), ThreadPoolExecutor(PARALLEL_MERGES) as pool:
                 list(pool.map(inheritable_thread_target(batch.sparkSession)(merge), self.names))
 
-        return warehouse.start_batches("dim_sync", writes, merge_all)
+        return warehouse.start_batches(self._job_name, writes, merge_all)
 
     def cells(self, *names: str) -> DataFrame:
-        """The cells of the named tables. A table that no rule defines is empty."""
+        """The cells of the named tables, or of all. A table that no rule defines is empty."""
         none = self._warehouse.read(dimension_spec(USER_DIMENSION)).limit(0)
-        tables = [self._warehouse.read(dimension_spec(name)) for name in names if name in self.names]
+        tables = [self._warehouse.read(dimension_spec(name)) for name in names or self.names if name in self.names]
         return reduce(DataFrame.union, tables, none)
 
     def rows(self, name: str) -> DataFrame:
@@ -118,9 +109,9 @@ class Dimensions:
 
     def counts(self) -> DataFrame:
         """The number of rows and cells in each table, empty ones included."""
-        stored = self.cells(*self.names).groupBy("sink_table")
+        stored = self.cells().groupBy("sink_table")
         counted = stored.agg(F.expr("count(DISTINCT row_key) AS row_count"), F.expr("count(*) AS cell_count"))
-        return self._rules.select("sink_table").distinct().join(counted, "sink_table", "left").fillna(0)
+        return self._rule_set.rules.select("sink_table").distinct().join(counted, "sink_table", "left").fillna(0)
 
 
 def start_dimension_sync(warehouse: Warehouse) -> StreamingQuery:
@@ -136,8 +127,7 @@ def _synced(warehouse: Warehouse, only: Collection[str] | None = None) -> Dimens
 
 def dim_tables_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every dimension table after the whole change feed."""
-    dimensions = _synced(Warehouse.scratch(spark, data_dir))
-    return dimensions.cells(*dimensions.names)
+    return _synced(Warehouse.scratch(spark, data_dir)).cells()
 
 
 def dim_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

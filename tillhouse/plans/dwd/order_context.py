@@ -81,7 +81,7 @@ def start_line_products(warehouse: Warehouse) -> StreamingQuery:
 
 def start_channel_attribution(warehouse: Warehouse, lookback_ms: int = DAY) -> StreamingQuery:
     """Keep each order's last channel, from the change feed and the app log."""
-    views = raw_page_views(warehouse, ["uid", "ch"]).where("uid <> ''").withColumnsRenamed({"uid": "user_id", "ts": "ts_ms"})
+    views = raw_page_views(warehouse, ["uid", "ch"], {}).where("uid <> ''").withColumnsRenamed({"uid": "user_id", "ts": "ts_ms"})
     return start_late_join(
         warehouse,
         ORDER_CHANNELS,

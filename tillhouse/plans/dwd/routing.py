@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import AS_OF, lookup_join
-from tillhouse.plans.dim.rules import active_rules, rule_changes
+from tillhouse.plans.dim.rules import RuleSet, rule_changes
 from tillhouse.sources.changes import FIELD_MAP, changes_with_all_fields
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -43,8 +43,9 @@ def route_as_of(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
 
 def start_fact_routing(warehouse: Warehouse, strict: bool = False) -> StreamingQuery:
     """Route the change feed by the rules in force at the start. With ``strict``, unreadable JSON stops the job."""
-    rules = active_rules(warehouse.inputs.topic("topic_config"), "dwd")
-    return _start_topics(warehouse, FACT_TOPICS, route(changes_with_all_fields(warehouse.topic("topic_db"), strict=strict), rules))
+    rule_set = RuleSet.load(warehouse.inputs, "dwd")
+    changes = changes_with_all_fields(warehouse.topic("topic_db"), rule_set.source_tables, strict)
+    return _start_topics(warehouse, FACT_TOPICS, route(changes, rule_set.rules))
 
 
 def start_live_routing(warehouse: Warehouse) -> StreamingQuery:
@@ -65,9 +66,17 @@ def start_live_topics(warehouse: Warehouse) -> StreamingQuery:
     return _start_topics(warehouse, LIVE_FACT_TOPICS, warehouse.stream(ROUTED_CHANGES))
 
 
-def read_fact_topics(warehouse: Warehouse) -> DataFrame:
-    """The messages of all topics that ``start_fact_routing`` writes."""
-    return warehouse.spark.read.schema(FACT_SCHEMA).json(warehouse.path(FACT_TOPICS))
+def routed_fields(warehouse: Warehouse) -> DataFrame:
+    """One row per field of every message in the topics that ``start_fact_routing`` writes."""
+    facts = warehouse.spark.read.schema(FACT_SCHEMA).json(warehouse.path(FACT_TOPICS))
+    fields = facts.selectExpr("*", "explode(fields) AS (field_name, field_value)")
+    return fields.select("msg_id", "field_name", "sink_table", "field_value", "ts_ms")
+
+
+def live_routes(warehouse: Warehouse) -> DataFrame:
+    """Where ``start_live_routing`` has sent each change, under which rule version and with which fields."""
+    kept_fields = "concat_ws(',', sort_array(map_keys(fields))) AS kept_fields"
+    return warehouse.read(ROUTED_CHANGES).selectExpr("msg_id", "ts_ms", "sink_table", "rule_ts_ms", kept_fields)
 
 
 def _start_topics(warehouse: Warehouse, name: str, facts: DataFrame) -> StreamingQuery:
@@ -76,13 +85,9 @@ def _start_topics(warehouse: Warehouse, name: str, facts: DataFrame) -> Streamin
 
 def dwd_fact_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every message in the fact topics."""
-    facts = read_fact_topics(Warehouse.scratch(spark, data_dir).run(start_fact_routing))
-    fields = facts.selectExpr("*", "explode(fields) AS (field_name, field_value)")
-    return fields.select("msg_id", "field_name", "sink_table", "field_value", "ts_ms")
+    return routed_fields(Warehouse.scratch(spark, data_dir).run(start_fact_routing))
 
 
 def routing_with_live_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each change went under the rule of its time, and which fields it kept."""
-    routed = Warehouse.scratch(spark, data_dir).run(start_live_routing, start_live_topics).read(ROUTED_CHANGES)
-    kept_fields = "concat_ws(',', sort_array(map_keys(fields))) AS kept_fields"
-    return routed.selectExpr("msg_id", "ts_ms", "sink_table", "rule_ts_ms", kept_fields)
+    return live_routes(Warehouse.scratch(spark, data_dir).run(start_live_routing, start_live_topics))

@@ -11,7 +11,7 @@ from tillhouse.operators.keywords import register_keyword_function, with_keyword
 from tillhouse.plans.dwd.traffic import PageViewSource, raw_page_views, stored_page_views
 from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.session import materialize
-from tillhouse.sources.app_log import keyword_views
+from tillhouse.sources.app_log import SEARCH_SIGNATURE, keyword_views
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.text_files import lines_of
 from tillhouse.streaming.warehouse import Warehouse
@@ -44,8 +44,8 @@ def learned_words(phrases: DataFrame, lexicon: DataFrame, min_phrases: int = 3)
 def start_keyword_windows(warehouse: Warehouse, source: PageViewSource = stored_page_views) -> StreamingQuery:
     """Keep the keyword counts of the result pages that follow the search page."""
     windows = warehouse.table(KEYWORDS.spec)
-    views = source(warehouse, ["last_page_id", "item_type", "item"])
-    searches = views.where("last_page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL").select("ts", "item")
+    views = source(warehouse, ["last_page_id", "item_type", "item"], {**SEARCH_SIGNATURE, "last_page_id": ["search"]})
+    searches = views.where("item IS NOT NULL").select("ts", "item")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         keywords = with_keywords(batch, "item", read_lexicon(warehouse.inputs)).selectExpr("ts", "explode(keywords) AS keyword")
@@ -54,7 +54,7 @@ def start_keyword_windows(warehouse: Warehouse, source: PageViewSource = stored_
     return warehouse.start_batches(KEYWORDS.name, searches, count)
 
 
-start_keyword_windows_from_log = partial(start_keyword_windows, source=partial(raw_page_views, holding=["keyword"]))
+start_keyword_windows_from_log = partial(start_keyword_windows, source=raw_page_views)
 
 
 def _numbered(cut_phrases: DataFrame) -> DataFrame:

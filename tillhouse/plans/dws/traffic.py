@@ -47,7 +47,7 @@ def mark_returns(first_logins: DataFrame, gap_days: int) -> DataFrame:
 def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
     """Keep the traffic windows from the page topic, which ``start_log_split`` writes."""
     first_visits, windows = warehouse.table(FIRST_VISITS), warehouse.table(TRAFFIC.spec)
-    views = stored_page_views(warehouse, ["mid", *TRAFFIC.dimensions, "last_page_id", "during_time"])
+    views = stored_page_views(warehouse, ["mid", *TRAFFIC.dimensions, "last_page_id", "during_time"], {})
     first_of_day = partial(earliest, key=FIRST_VISITS.key, order=["ts", "msg_id"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
@@ -63,8 +63,9 @@ def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
 def start_home_detail_windows(warehouse: Warehouse, source: PageViewSource = stored_page_views) -> StreamingQuery:
     """Keep the counts of each day's first visits to the home page and to product pages."""
     first_visits, windows = warehouse.table(FIRST_PAGE_VISITS), warehouse.table(HOME_AND_DETAIL.spec)
-    views = source(warehouse, ["mid", "page_id"]).where("page_id IN ('home', 'good_detail')")
-    visitors = {f"{page}_uv_ct": f"if(page_id = '{page}', sign, 0)" for page in ("home", "good_detail")}
+    pages = ("home", "good_detail")
+    views = source(warehouse, ["mid", "page_id"], {"page_id": pages})
+    visitors = {f"{page}_uv_ct": f"if(page_id = '{page}', sign, 0)" for page in pages}
 
     def count(batch: DataFrame, batch_id: int) -> None:
         moved = first_visits.merge(batch, batch_id, first_times)
@@ -79,7 +80,7 @@ def start_login_windows(warehouse: Warehouse, source: PageViewSource = stored_pa
     A login is a signed-in page view that follows the login page or opens a session.
     """
     first_logins, windows = warehouse.table(FIRST_LOGINS), warehouse.table(LOGINS.spec)
-    logins = source(warehouse, ["uid", "last_page_id"]).where("uid <> '' AND coalesce(last_page_id, '') IN ('', 'login')")
+    logins = source(warehouse, ["uid", "last_page_id"], {}).where("uid <> '' AND coalesce(last_page_id, '') IN ('', 'login')")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         moved = first_logins.merge(batch, batch_id, first_times)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import comma_pieces
-from tillhouse.operators.dedup import earliest
+from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.operators.dictionary import with_matches
+from tillhouse.operators.joins import join_values_in_reach
 from tillhouse.plans.dwd import comments
 from tillhouse.plans.moderation.words import BANNED_WORDS, listed_words
 from tillhouse.session import materialize
@@ -25,26 +26,31 @@ GRADED_COMMENTS = TableSpec(
 )
 
 
-def grade_comments(comment_orders: DataFrame, words: DataFrame) -> DataFrame:
-    """One grade per order and comment time, for the pair of comment and order change that arrived first."""
-    pairs = comment_orders.selectExpr(
-        "order_id", "ts_ms", "msg_id", "info_msg_id", "user_id", "info_consignee AS consignee", "ds", "comment_txt AS msg"
-    )
-    matched = with_matches(earliest(pairs, GRADED_COMMENTS.key, ["msg_id", "info_msg_id"]), "msg", words)
+def with_grades(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``is_violation``, ``violation_grade`` and the offending words, ``violation_msg``, for the column ``msg``."""
     # A banned last piece is among the words found in the text, so one scan answers both questions.
-    checked = matched.withColumns(
-        {
-            "found": F.expr("sort_array(array_distinct(matches.word))"),
-            "last_piece": F.try_element_at(comma_pieces("msg"), F.lit(-1)),
-        }
-    ).withColumn("is_violation", F.expr("int(array_contains(found, last_piece) IS TRUE)"))
+    found = F.expr("sort_array(array_distinct(matches.word))")
+    checked = (
+        with_matches(texts, "msg", words)
+        .withColumns({"found": found, "last_piece": F.try_element_at(comma_pieces("msg"), F.lit(-1))})
+        .withColumn("is_violation", F.expr("int(array_contains(found, last_piece) IS TRUE)"))
+    )
     return checked.selectExpr(
-        *("order_id", "ts_ms", "user_id", "consignee", "ds", "msg", "is_violation"),
+        *texts.columns,
+        "is_violation",
         "CASE WHEN is_violation = 1 THEN 'P0' WHEN size(found) > 0 THEN 'P1' ELSE '' END AS violation_grade",
         "if(is_violation = 1, last_piece, concat_ws(', ', found)) AS violation_msg",
     )
 
 
+def grade_comments(comment_orders: DataFrame, words: DataFrame) -> DataFrame:
+    """One grade per order and comment time, for the pair of comment and order change that arrived first."""
+    pairs = comment_orders.selectExpr(
+        "order_id", "ts_ms", "msg_id", "info_msg_id", "user_id", "info_consignee AS consignee", "ds", "comment_txt AS msg"
+    )
+    return with_grades(earliest(pairs, GRADED_COMMENTS.key, ["msg_id", "info_msg_id"]), words)
+
+
 def offenders(graded: DataFrame) -> DataFrame:
     """Each user with a graded comment: how many of each grade, over which period, and the latest offence."""
     offences = graded.where("user_id <> '' AND violation_grade <> ''")
@@ -74,8 +80,10 @@ def user_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose comments broke the word rules. Editing or deleting a comment doesn't clear the offence."""
     inputs = Inputs(spark, data_dir)
     changes = materialize(comments.comment_and_order_changes(inputs.topic("topic_db")))
-    # Only the first message of an order and time can be graded, so repeats are dropped before they form pairs.
-    sides = [
-        earliest(side(changes), GRADED_COMMENTS.key, ["msg_id"]) for side in (comments.comment_versions, comments.order_versions)
-    ]
-    return offenders(grade_comments(comments.comment_orders(*sides, inputs.lookup("base_dic")), listed_words(inputs)))
+    texts = comments.comment_versions(changes).selectExpr("order_id", "ts_ms", "msg_id", "user_id", "comment_txt AS msg")
+    # Nothing of the order is reported here, so it is enough to know that it changed near the comment.
+    order_times = comments.order_versions(changes).select("order_id", "ts_ms")
+    moderated = join_values_in_reach(
+        earliest(texts, GRADED_COMMENTS.key, ARRIVAL_ORDER), order_times, ["order_id"], comments.ORDER_REACH
+    )
+    return offenders(with_grades(moderated, listed_words(inputs)))

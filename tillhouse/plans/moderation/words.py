@@ -8,7 +8,7 @@ from tillhouse.operators.dedup import current_rows
 from tillhouse.sources.changes import Selection
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.text_files import lines_of, read_lines
-from tillhouse.streaming.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.warehouse import TableSpec
 
 BANNED_WORDS = TableSpec("banned_words", "word string", key=("word",))
 
@@ -26,13 +26,13 @@ def listed_words(inputs: Inputs) -> DataFrame:
     return clean_words(lines_of(inputs.lookup("text_files"), "words/", ".txt"))
 
 
-def load_word_set(warehouse: Warehouse, folder: str) -> None:
+def load_word_set(spark: SparkSession, folder: str, output_dir: str) -> None:
     """Make the words of the ``.txt`` files below ``folder`` the stored set, in one step.
 
     A running moderation job sees either the old set or the new one, and takes the new one up with its next batch.
     """
-    table = warehouse.table(BANNED_WORDS)
-    table.replace(clean_words(read_lines(warehouse.spark, folder, "*.txt")), table.next_batch_id())
+    table = BANNED_WORDS.open(spark, output_dir)
+    table.replace(clean_words(read_lines(spark, folder, "*.txt")), table.next_batch_id())
 
 
 def check_pieces(comments: DataFrame, words: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ def read_archive(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(f"{TOPIC_SCHEMAS['topic_log']}, day string").parquet(warehouse.path(ARCHIVE))
 
 
+def archive_sizes(warehouse: Warehouse) -> DataFrame:
+    """The messages and payload bytes in each of the archive's folders, counted from its files."""
+    by_folder = read_archive(warehouse).groupBy(F.expr(f"if(day = '{ERROR_BUCKET}', day, 'day=' || day) AS bucket"))
+    return by_folder.agg(F.expr("count(*) AS messages"), F.expr("sum(octet_length(payload)) AS payload_bytes"))
+
+
 def day_calendar(log_messages: DataFrame, change_messages: DataFrame) -> DataFrame:
     """Both topics' message counts for every day from the first to the last one that either has an event on."""
     logged = records(log_messages, []).selectExpr("ts AS ts_ms", "1 AS topic_log", "0 AS topic_db")
@@ -46,11 +52,8 @@ def day_calendar(log_messages: DataFrame, change_messages: DataFrame) -> DataFra
 
 
 def log_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages and payload bytes in each folder of the archive."""
-    archive = read_archive(Warehouse.scratch(spark, data_dir).run(start_log_archive))
-    return archive.groupBy(F.expr(f"if(day = '{ERROR_BUCKET}', day, 'day=' || day) AS bucket")).agg(
-        F.expr("count(*) AS messages"), F.expr("sum(octet_length(payload)) AS payload_bytes")
-    )
+    """The size of each day's folder after archiving the app log."""
+    return archive_sizes(Warehouse.scratch(spark, data_dir).run(start_log_archive))
 
 
 def missing_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

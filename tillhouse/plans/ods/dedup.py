@@ -29,13 +29,18 @@ DISTINCT_EVENTS = TableSpec(
 )
 
 
-def start_change_dedup(warehouse: Warehouse) -> StreamingQuery:
-    """Keep the first delivery of each table's row key and event time."""
-    changes = parse_envelopes(warehouse.topic("topic_db"), text_struct(ROW_KEY_FIELDS)).where(IS_CHANGE)
+def keyed_changes(messages: DataFrame) -> DataFrame:
+    """The changes that have a ``row_key``, with their raw payload."""
+    changes = parse_envelopes(messages, text_struct(ROW_KEY_FIELDS)).where(IS_CHANGE)
     row_key = ", ".join(f"if(op = 'd', before, after).{field}" for field in ROW_KEY_FIELDS)
     keyed = changes.selectExpr("source_table", f"coalesce({row_key}) AS row_key", "ts_ms", "msg_id", "op", "payload")
+    return keyed.where("row_key IS NOT NULL")
+
+
+def start_change_dedup(warehouse: Warehouse) -> StreamingQuery:
+    """Keep the first delivery of each table's row key and event time."""
     first_delivery = partial(earliest, key=DISTINCT_CHANGES.key, order=ARRIVAL_ORDER)
-    return warehouse.start_merge(DISTINCT_CHANGES, keyed.where("row_key IS NOT NULL"), first_delivery)
+    return warehouse.start_merge(DISTINCT_CHANGES, keyed_changes(warehouse.topic("topic_db")), first_delivery)
 
 
 def fingerprint_bits(expected: int, error_rate: float) -> int:

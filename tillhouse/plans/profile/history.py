@@ -79,7 +79,7 @@ def scored_users(history: ShopHistory, events: DataFrame) -> DataFrame:
     return (
         scored.withColumn("scores", F.expr(f"coalesce(scores, array_repeat(0.000BD, {len(AGE_BANDS)}))"))
         .withColumn("best_score", F.expr("if(array_max(scores) > 0, array_max(scores), NULL)"))
-        .withColumn("best_band", F.expr(f"element_at(array{AGE_BANDS}, int(array_position(scores, best_score)))"))
+        .withColumn("best_band", F.expr(f"get(array{AGE_BANDS}, int(array_position(scores, best_score)) - 1)"))
     )
 
 

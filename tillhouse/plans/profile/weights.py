@@ -17,7 +17,7 @@ def band_scores(weights: DataFrame) -> DataFrame:
     Scores stay decimal throughout, because sums of them are compared with thresholds that they can hit exactly.
     """
     factors = ", ".join(f"'{feature}', {factor}BD" for feature, factor in FEATURE_FACTORS.items())
-    score = f"CAST(round(decode(feature, {factors}) * weight, 3) AS {SCORE})"
+    score = f"CAST(round(map({factors})[feature] * weight, 3) AS {SCORE})"
     by_value = weights.where(f"age_band IN {(*AGE_BANDS, UNKNOWN)}").groupBy("feature", F.expr("feature_value AS value"))
     return by_value.agg(F.expr(f"map_from_entries(collect_set(struct(age_band, {score}))) AS scores"))
 

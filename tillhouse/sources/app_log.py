@@ -28,6 +28,7 @@ SECTION_TYPES = {
 }
 
 IS_PAGE_VIEW = "page IS NOT NULL AND start IS NULL"
+SEARCH_SIGNATURE = {"item_type": ["keyword"]}
 
 # The id that phones report when they cannot tell their own.
 PLACEHOLDER_DEVICE = "mid_0"
@@ -70,7 +71,7 @@ def page_views(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
 def keyword_views(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The page views that show results for a search, with the text typed as ``phrase``."""
     views = records(
-        possibly_holding(messages, ["keyword"]),
+        possibly_holding(messages, SEARCH_SIGNATURE),
         ["item", "item_type", *fields],
         f"{IS_PAGE_VIEW} AND item_type = 'keyword' AND item IS NOT NULL",
     )

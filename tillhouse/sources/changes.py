@@ -4,7 +4,7 @@ A *change* is a message whose payload is one JSON object with a known ``op``, a
 ``ts_ms``. Its *fields* are those of ``after``, or of ``before`` for a delete, and are read as text.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -24,11 +24,14 @@ FIELD_MAP = "map<string, string>"
 IS_CHANGE = f"op IN {ANY_OP} AND source_table IS NOT NULL AND ts_ms IS NOT NULL"
 
 
-def parse_envelopes(messages: DataFrame, image_type: str = FIELD_MAP) -> DataFrame:
-    """Every message with its envelope as columns. Where ``readable`` is false they are all null."""
+def parse_envelopes(messages: DataFrame, image_type: str = FIELD_MAP, before_type: str | None = None) -> DataFrame:
+    """Every message with its envelope as columns. Where ``readable`` is false they are all null.
+
+    Both row images are read as ``image_type``, unless ``before_type`` asks for less of the old one.
+    """
     source_type = text_struct(["db", "table", "server_id"])
-    members = f"op: string, ts_ms: string, before: {image_type}, after: {image_type}, source: {source_type}"
-    envelopes = with_body(messages, members).selectExpr(
+    images = f"before: {before_type or image_type}, after: {image_type}"
+    envelopes = with_body(messages, f"op: string, ts_ms: string, source: {source_type}, {images}").selectExpr(
         *messages.columns,
         "body IS NOT NULL AS readable",
         "body.source.db",
@@ -42,13 +45,13 @@ def parse_envelopes(messages: DataFrame, image_type: str = FIELD_MAP) -> DataFra
     return envelopes.withColumn("ts_ms", epoch_ms("ts_ms"))
 
 
-def changes_with_all_fields(messages: DataFrame, tables: Iterable[str] | None = None, strict: bool = False) -> DataFrame:
+def changes_with_all_fields(messages: DataFrame, tables: Collection[str] | None = None, strict: bool = False) -> DataFrame:
     """The changes of ``tables`` (all tables by default) with their fields as the map ``fields``.
 
     With ``strict``, a payload that is present but no JSON object stops the job instead of being skipped.
     """
     if tables is not None and not strict:
-        messages = possibly_holding(messages, tables)
+        messages = possibly_holding(messages, {"table": tables})
     wanted = F.expr(IS_CHANGE)
     if tables is not None:
         wanted &= F.col("source_table").isin(*tables)
@@ -95,9 +98,17 @@ class Selection:
             conditions.append(self.transition.condition())
         return " AND ".join(conditions)
 
-    def members(self) -> list[str]:
-        """The members of the row images that must be parsed."""
-        return [*self.fields, *self.previous, *([self.transition.status] if self.transition else [])]
+    def new_members(self) -> list[str]:
+        """The members of ``after`` that must be parsed."""
+        return [*self.fields, *self._status]
+
+    def old_members(self) -> list[str]:
+        """The members of ``before`` that must be parsed."""
+        return [*(self.fields if "d" in self.ops else ()), *self.previous, *self._status]
+
+    @property
+    def _status(self) -> list[str]:
+        return [self.transition.status] if self.transition else []
 
     def rows(self, changes: DataFrame, envelope: Sequence[str] = ()) -> DataFrame:
         """``msg_id``, ``ts_ms``, any further ``envelope`` columns and the fields, out of ``parse_changes`` rows."""
@@ -123,6 +134,13 @@ def parse_changes(messages: DataFrame, *selections: Selection) -> DataFrame:
 
 
 def _parse(messages: DataFrame, selections: Sequence[Selection]) -> DataFrame:
-    members = dict.fromkeys(member for selection in selections for member in selection.members())
-    candidates = possibly_holding(messages, [selection.table for selection in selections])
-    return parse_envelopes(candidates, text_struct(members)).where(IS_CHANGE)
+    signatures = {}
+    for selection in selections:
+        status = {selection.transition.status: [selection.transition.to]} if selection.transition else {}
+        op = {"op": selection.ops} if len(selection.ops) == 1 and not status else {}
+        signature = signatures.setdefault((selection.transition, *op.get("op", ())), {**status, "table": [], **op})
+        signature["table"].append(selection.table)
+    new = dict.fromkeys(member for selection in selections for member in selection.new_members())
+    old = dict.fromkeys(member for selection in selections for member in selection.old_members())
+    candidates = possibly_holding(messages, *signatures.values())
+    return parse_envelopes(candidates, text_struct(new), text_struct(old or ["id"])).where(IS_CHANGE)

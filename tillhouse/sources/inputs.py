@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.connectors import Database, Kafka
 from tillhouse.sources.folders import FileSystem
 
 MESSAGE_SCHEMA = "msg_id bigint, arrived_at timestamp, payload string"
@@ -33,26 +34,37 @@ PARSE_TASK_BYTES = 512 << 10
 
 @dataclass(frozen=True)
 class Inputs:
-    """The topics and lookup tables in ``folder``, each named ``<name>.parquet``."""
+    """The topics and lookup tables in ``folder``, each named ``<name>.parquet``.
+
+    With ``kafka`` the topics are read from there instead, and with ``database`` the lookup tables.
+    """
 
     spark: SparkSession
     folder: str
+    kafka: Kafka | None = None
+    database: Database | None = None
 
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table as it stands now. Joins leave it to Spark to broadcast it when its measured size allows."""
+        if self.database:
+            return self.database.read(self.spark, name, LOOKUP_SCHEMAS[name])
         return self.spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(self.path(name))
 
     def topic(self, name: str) -> DataFrame:
         """The messages that a topic holds now."""
+        if self.kafka:
+            return self.kafka.load(self.spark.read, name)
         path = self.path(name)
         messages = self.spark.read.schema(TOPIC_SCHEMAS[name]).parquet(path)
         return _spread(messages, FileSystem(self.spark, path).size(path))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A topic as a stream that picks up every file added to it."""
+        if self.kafka:
+            return self.kafka.load(self.spark.readStream, name)
         path = self.path(name)
         files = FileSystem(self.spark, path)
         reader = self.spark.readStream.schema(TOPIC_SCHEMAS[name])

@@ -1,13 +1,15 @@
-"""Strict JSON parsing of message payloads."""
+"""Strict JSON parsing of message payloads, and a cheap test that spares most of it."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
+from tillhouse.functions.values import literal
+
+Signature = Mapping[str, Collection[str]]
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 
 
 def text_struct(members: Iterable[str]) -> str:
@@ -21,21 +23,29 @@ def with_body(messages: DataFrame, members: str) -> DataFrame:
     A member of the wrong type is null and spoils nothing else.
     """
     # from_json ignores whatever follows the first value, so the payload is framed by a member that is only reached
-    # if it ends cleanly. Parsing inside a generator stops Catalyst from repeating the parse in every later filter.
-    framed = F.concat(F.lit('{"body":'), "payload", F.lit(',"_complete":true}'))
-    parsed = F.from_json(framed, f"body struct<{members}>, _complete boolean, _flawed string", _STRICT_JSON)
+    # if the payload ends cleanly.
+    frame = literal(f"body struct<{members}>, complete boolean, flawed string")
+    parsed = f"""from_json('{{"body":' || payload || ',"complete":true}}', {frame}, {_STRICT})"""
     # Wrong types and broken syntax are both reported as flaws; only those few rows are parsed again to tell which.
-    body = F.expr("if(_complete AND (_flawed IS NULL OR try_parse_json(_flawed) IS NOT NULL), body, NULL) AS body")
-    return messages.select("*", F.inline_outer(F.array(parsed))).select(*messages.columns, body)
+    checked = "json -> if(json.complete AND (json.flawed IS NULL OR try_parse_json(json.flawed) IS NOT NULL), json.body, NULL)"
+    # Parsing inside a generator stops Catalyst from repeating the parse in every later filter.
+    return messages.selectExpr("*", f"explode_outer(transform(array({parsed}), {checked})) AS body")
 
 
-def possibly_holding(messages: DataFrame, values: Iterable[str]) -> DataFrame:
-    """Skip, without parsing them, messages that cannot hold any of ``values`` as a JSON string.
+def possibly_holding(messages: DataFrame, *signatures: Signature) -> DataFrame:
+    """Skip, without parsing them, the messages that can match none of ``signatures``.
 
-    A payload with an escape sequence could spell a value differently and is always kept. Searching for more than
-    two values costs about as much as parsing, so then nothing is skipped.
+    A signature maps member names, at any depth, to the values of which each must have one. Searching the text costs a
+    tenth of parsing it. It never loses a match: a payload that escapes an ASCII character is always kept.
     """
-    values = sorted(set(values))
-    if len(values) > 2:
-        return messages
-    return messages.where(reduce(or_, [F.contains("payload", F.lit(text)) for text in (*values, "\\")]))
+    alternatives = [
+        " AND ".join([_holds(member, values) for member, values in signature.items()] or ["true"])
+        for signature in signatures
+    ]
+    return messages.where(" OR ".join([*alternatives, r"payload RLIKE r'\\u00'"]))
+
+
+def _holds(member: str, values: Collection[str]) -> str:
+    if not all(re.fullmatch(r"\w+", text, re.ASCII) for text in (member, *values)):
+        return "true"
+    return rf"""payload RLIKE r'"{member}"\s*:\s*"?(?:{"|".join(values)})'"""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import scratch_folder
+from tillhouse.sources.folders import FileSystem
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.tables import AppendTable, KeyedTable
 
@@ -29,6 +30,14 @@ class TableSpec:
     visible: str = "true"
     file_format: str = "parquet"
 
+    def open(self, spark: SparkSession, output_dir: str) -> AppendTable | KeyedTable:
+        """The table in a warehouse's ``output_dir``, with all its columns."""
+        path = f"{output_dir}/{self.name}"
+        schema = StructType.fromDDL(", ".join(filter(None, [self.columns, self.bookkeeping])))
+        if self.key:
+            return KeyedTable(spark, path, schema, self.key, self.file_format)
+        return AppendTable(spark, path, schema, self.file_format)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -68,10 +77,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
         """A stored table with all its columns, for the jobs that maintain it."""
-        schema = StructType.fromDDL(", ".join(filter(None, [spec.columns, spec.bookkeeping])))
-        if spec.key:
-            return KeyedTable(self.spark, self.path(spec.name), schema, spec.key, spec.file_format)
-        return AppendTable(self.spark, self.path(spec.name), schema, spec.file_format)
+        return spec.open(self.spark, self.output_dir)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current content of a stored table."""
@@ -83,6 +89,7 @@ class Warehouse:
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that keeps its progress under ``name``."""
+        self._check_progress(name)
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.progress_dir}/{name}").trigger(**trigger).start()
 
@@ -107,6 +114,15 @@ class Warehouse:
             self._run_together(group)
         return self
 
+    def _check_progress(self, name: str) -> None:
+        """Refuse to start over on tables that a job has written to: it would take their batches for its own."""
+        marker, progress = self.path(f"_jobs/{name}"), f"{self.progress_dir}/{name}"
+        outputs, checkpoints = FileSystem(self.spark, marker), FileSystem(self.spark, progress)
+        if outputs.exists(marker) and not checkpoints.exists(progress):
+            raise ValueError(f"Job {name} has written to {self.output_dir}, but its progress is not in {progress}.")
+        checkpoints.make_folder(progress)
+        outputs.make_folder(marker)
+
     def _run_together(self, jobs: Sequence[Job]) -> None:
         queries = []
         try:
