@@ -26,9 +26,9 @@ def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
 def assert_equals_sql(result: pa.Table, sql: str, data_dir: Path) -> None:
     """Check that ``result`` has the statement's columns and, in any order, its rows."""
     columns, expected = run_sql(sql, data_dir)
-    assert result.column_names == columns
+    assert result.column_names == columns, f"{result.column_names} instead of {columns}"
     actual, wanted = _bag(zip(*result.to_pydict().values())), _bag(expected)
-    assert {"missing": list(wanted - actual), "unexpected": list(actual - wanted)} == {"missing": [], "unexpected": []}
+    assert actual == wanted, f"missing: {list(wanted - actual)[:5]}, unexpected: {list(actual - wanted)[:5]}"
 
 
 def _bag(table: Iterable[tuple]) -> Counter:

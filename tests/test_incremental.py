@@ -24,7 +24,9 @@ from tillhouse.plans.profile import base, devices, scoring
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
-WATERMARKED_JOBS = {"live-traffic", "live-changes", "live-comments"}
+# These depend on arrival by design, and have tests of their own: three drop late messages, and the plain fact router
+# applies an edited rule only to what arrives after its restart.
+ARRIVAL_DEPENDENT_JOBS = {"live-traffic", "live-changes", "live-comments", "fact-routing"}
 DELIVERIES = 3
 
 # What to read from the warehouse for each SQL statement.
@@ -35,7 +37,6 @@ STORED_RESULTS = {
     "current_orders": replicas.ORDERS,
     "sku_snapshot_merge": replicas.PRODUCTS,
     "dim_tables_sync": lambda warehouse: Dimensions(warehouse).cells(),
-    "dwd_fact_routing": routing.routed_fields,
     "routing_with_live_rules": routing.live_routes,
     "dwd_log_split": traffic_facts.branch_summaries,
     "visitor_flag_state": lambda warehouse: traffic_facts.flag_audit(warehouse.read(traffic_facts.DEVICE_DAYS)),
@@ -84,7 +85,7 @@ def grown(spark, tmp_path_factory) -> Warehouse:
         if delivery == DELIVERIES - 1:
             for job_progress in (folder / "progress").iterdir():
                 lose_last_commit(job_progress)
-        warehouse.run(*stages(set(JOB_NAMES) - WATERMARKED_JOBS))
+        warehouse.run(*stages(set(JOB_NAMES) - ARRIVAL_DEPENDENT_JOBS))
     return warehouse
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 
 def literal(value: str | None) -> str:
-    """A string as a SQL literal, for use inside SQL fragments."""
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a SQL literal, for use inside SQL fragments. Spark's ``${...}`` substitution is escaped too."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def amount(text: str) -> Column:

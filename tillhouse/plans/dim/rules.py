@@ -3,7 +3,9 @@
 The rules live in two database tables and arrive as a change feed of their own.
 """
 
-from collections.abc import Collection
+import hashlib
+import json
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +48,14 @@ def current_rules(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleSet:
-    """The rules of one kind that were in force, and named somewhere to route to, at the moment they were loaded."""
+    """The rules of one kind that were in force, and named somewhere to route to, at the moment they were loaded.
+
+    ``versions`` gives each sink table a digest that changes whenever one of its rules does.
+    """
 
     rules: DataFrame
     source_tables: list[str]
-    sink_tables: list[str]
+    versions: dict[str, str]
 
     @classmethod
     def load(cls, inputs: Inputs, kind: str, only: Collection[str] | None = None) -> "RuleSet":
@@ -61,8 +66,17 @@ class RuleSet:
         loaded = active.limit(MAX_RULES + 1).toArrow()
         if loaded.num_rows > MAX_RULES:
             raise ValueError(f"More than {MAX_RULES} {kind} rules are in force; run them in groups with `only`.")
-        tables = [sorted(set(loaded[column].to_pylist())) for column in ("source_table", "sink_table")]
-        return cls(inputs.spark.createDataFrame(loaded, active.schema), *tables)
+        rules_by_sink = {}
+        for rule in loaded.drop_columns("ts_ms").to_pylist():
+            rules_by_sink.setdefault(rule["sink_table"], []).append(json.dumps(rule))
+        versions = {sink_table: digest(rules) for sink_table, rules in sorted(rules_by_sink.items())}
+        source_tables = sorted(set(loaded["source_table"].to_pylist()))
+        return cls(inputs.spark.createDataFrame(loaded, active.schema), source_tables, versions)
+
+
+def digest(texts: Iterable[str]) -> str:
+    """A short name for a set of texts."""
+    return hashlib.sha256("\n".join(sorted(texts)).encode()).hexdigest()[:16]
 
 
 def routing_rules_current(spark: SparkSession, data_dir: str) -> DataFrame:

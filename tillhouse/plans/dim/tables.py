@@ -1,7 +1,10 @@
 """Dimension tables that routing rules define and the change feed keeps current.
 
-A rule's columns can be edited at any time, so a table holds *cells*: one row per row key and column. A change writes
-only its non-empty fields. A delete is stored as a cell without a column name, which hides everything older than it.
+A table holds *cells*: one row per row key and column. A change writes only its non-empty fields. A delete is stored as
+a cell without a column name, which hides everything older than it.
+
+A rule holds for the whole feed. When the sync starts under edited rules, it reads the feed again from the beginning:
+a table whose rules changed is built anew in a folder of its own, and for the others the repeated merges change nothing.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import latest
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans.dim.rules import RuleSet
+from tillhouse.plans.dim.rules import RuleSet, digest
 from tillhouse.plans.dwd.order_lines import read_placed_lines
 from tillhouse.session import cached
 from tillhouse.sources.changes import SHOP_DATABASE, changes_with_all_fields
@@ -24,14 +27,15 @@ from tillhouse.sources.folders import safe_name
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 USER_DIMENSION = "dim_user_info"
+CELL_COLUMNS = "sink_table string, row_key string, column_name string, cell_value string"
 PARALLEL_MERGES = 8
 
 
-def dimension_spec(sink_table: str) -> TableSpec:
-    """The stored table of a dimension."""
+def dimension_spec(sink_table: str, version: str) -> TableSpec:
+    """The stored table of a dimension under one version of its rules."""
     return TableSpec(
-        f"dim/{safe_name(sink_table)}",
-        "sink_table string, row_key string, column_name string, cell_value string",
+        f"dim/{safe_name(sink_table)}/{version}",
+        CELL_COLUMNS,
         key=("row_key",),
         bookkeeping="ts_ms bigint, msg_id bigint",
         visible="column_name IS NOT NULL",
@@ -62,29 +66,30 @@ class Dimensions:
     def __init__(self, warehouse: Warehouse, only: Collection[str] | None = None):
         self._warehouse = warehouse
         self._rule_set = RuleSet.load(warehouse.inputs, "dim", only)
-        self._job_name = "dim_sync" if only is None else safe_name(f"dim_sync_{'_'.join(sorted(only))}")
-        self.names = self._rule_set.sink_tables
+        self.specs = {name: dimension_spec(name, version) for name, version in self._rule_set.versions.items()}
 
     def start_sync(self, warehouse: Warehouse) -> StreamingQuery:
         """Merge the shop database's changes into the tables, parsing each micro-batch once for all of them."""
         changes = changes_with_all_fields(warehouse.topic("topic_db"), self._rule_set.source_tables)
         writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rule_set.rules)
 
-        def merge_all(batch: DataFrame, batch_id: int) -> None:
+        def merge_all(batch: DataFrame, _: int) -> None:
             def merge(name: str) -> None:
-                own_writes = batch.where(f"sink_table = {literal(name)}")
-                warehouse.table(dimension_spec(name)).merge(own_writes, batch_id, surviving_cells)
+                table = warehouse.table(self.specs[name])
+                table.merge(batch.where(f"sink_table = {literal(name)}"), table.next_batch_id(), surviving_cells)
 
             with cached(batch), ThreadPoolExecutor(PARALLEL_MERGES) as pool:
-                list(pool.map(inheritable_thread_target(batch.sparkSession)(merge), self.names))
+                written = [row.sink_table for row in batch.select("sink_table").distinct().collect()]
+                list(pool.map(inheritable_thread_target(batch.sparkSession)(merge), written))
 
-        return warehouse.start_batches(self._job_name, writes, merge_all)
+        for spec in self.specs.values():
+            warehouse.table(spec).create()
+        return warehouse.start_batches(f"dim_sync_{digest(self._rule_set.versions.values())}", writes, merge_all)
 
     def cells(self, *names: str) -> DataFrame:
         """The cells of the named tables, or of all. A table that no rule defines is empty."""
-        none = self._warehouse.read(dimension_spec(USER_DIMENSION)).limit(0)
-        tables = [self._warehouse.read(dimension_spec(name)) for name in names or self.names if name in self.names]
-        return reduce(DataFrame.union, tables, none)
+        tables = [self._warehouse.read(spec) for name, spec in self.specs.items() if name in names or not names]
+        return reduce(DataFrame.union, tables or [self._warehouse.spark.createDataFrame([], CELL_COLUMNS)])
 
     def rows(self, name: str) -> DataFrame:
         """One table as ``row_key`` and a map of ``cells``."""

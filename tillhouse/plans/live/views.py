@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import DAY, SECOND, window_labels
+from tillhouse.operators.dedup import latest
 from tillhouse.plans.dwd.comments import COMMENT_VERSIONS, ORDER_REACH
 from tillhouse.plans.dwd.traffic import raw_page_views
-from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.plans.ods.dedup import keyed_changes
 from tillhouse.sources.changes import Selection
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -21,7 +21,14 @@ from tillhouse.streaming.watermarks import start_stateful, with_event_time
 
 ORDER_STATUSES = Selection("order_info", ("id", "order_status"), rename={"id": "order_id"})
 
-LIVE_TRAFFIC = WindowTable("live_traffic", 10 * SECOND, dimensions=("vc", "ch", "ar"), counts=("sv_ct", "pv_ct", "dur_sum"))
+WINDOW_LENGTH = 10 * SECOND
+DIMENSIONS = ("vc", "ch", "ar")
+
+TRAFFIC_UPDATES = TableSpec(
+    "live_traffic_updates",
+    "stt string, vc string, ch string, ar string, edt string, cur_date string,"
+    " sv_ct bigint, pv_ct bigint, dur_sum bigint, batch_id bigint",
+)
 LIVE_CHANGES = TableSpec("live_changed_rows", "source_table string, row_key string, ts_ms bigint")
 LIVE_COMMENTS = TableSpec(
     "live_comment_orders",
@@ -31,19 +38,24 @@ LIVE_COMMENTS = TableSpec(
 
 def start_live_traffic(warehouse: Warehouse, tolerance_ms: int = SECOND) -> StreamingQuery:
     """Count sessions, page views and dwell time per window, updating a window's row until the watermark closes it."""
-    views = raw_page_views(warehouse, [*LIVE_TRAFFIC.dimensions, "last_page_id", "during_time"], {})
+    views = raw_page_views(warehouse, [*DIMENSIONS, "last_page_id", "during_time"], {})
     windows = (
         with_event_time(views, "ts", tolerance_ms=tolerance_ms)
-        .groupBy(F.window("event_time", f"{LIVE_TRAFFIC.length} milliseconds"), *LIVE_TRAFFIC.dimensions)
+        .groupBy(F.window("event_time", f"{WINDOW_LENGTH} milliseconds"), *DIMENSIONS)
         .agg(
             F.expr("count_if(coalesce(last_page_id, '') = '') AS sv_ct"),
             F.expr("count(*) AS pv_ct"),
             F.expr("coalesce(sum(try_cast(during_time AS bigint)), 0) AS dur_sum"),
         )
         .withColumn("window_ms", F.unix_millis("window.start"))
-        .withColumns(window_labels("window_ms", LIVE_TRAFFIC.length))
+        .withColumns(window_labels("window_ms", WINDOW_LENGTH))
     )
-    return start_stateful(warehouse, LIVE_TRAFFIC.spec, windows)
+    return start_stateful(warehouse, TRAFFIC_UPDATES, windows, mode="update")
+
+
+def read_live_traffic(warehouse: Warehouse) -> DataFrame:
+    """The last update of every window row."""
+    return latest(warehouse.read(TRAFFIC_UPDATES), ["stt", *DIMENSIONS], ["batch_id"]).drop("batch_id")
 
 
 def start_live_changes(warehouse: Warehouse, tolerance_ms: int = DAY) -> StreamingQuery:
@@ -73,7 +85,7 @@ def start_live_comments(warehouse: Warehouse, tolerance_ms: int = 3 * SECOND) ->
 
 def live_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, page views and dwell time per ten seconds, app version, channel and area, with bounded state."""
-    return Warehouse.scratch(spark, data_dir).run(start_live_traffic).read(LIVE_TRAFFIC.spec)
+    return read_live_traffic(Warehouse.scratch(spark, data_dir).run(start_live_traffic))
 
 
 def live_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

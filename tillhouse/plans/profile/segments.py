@@ -26,13 +26,13 @@ def category_mixes(purchases: DataFrame, categories: list[str]) -> DataFrame:
 
 def segment(mixes: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each buyer's k-means ``segment`` and ``distance`` from the mean of that segment's points."""
-    if mixes.isEmpty():
-        return mixes.selectExpr("user_id", "line_count", "0 AS segment", "0D AS distance")
-    buyers = mixes.withColumn("features", array_to_vector(F.col("point")))
     # Most buyers share their point with many others, so the model is fitted to the distinct points, weighted.
-    points = mixes.groupBy("point").count().withColumn("features", array_to_vector(F.col("point")))
+    features = array_to_vector(F.col("point"))
+    points = mixes.groupBy("point").count().withColumn("features", features)
+    if len(points.take(2)) < 2:
+        return mixes.selectExpr("user_id", "line_count", "0 AS segment", "0D AS distance")
     model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100).fit(points)
-    assigned = model.transform(buyers)
+    assigned = model.transform(mixes.withColumn("features", features))
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = "sqrt(aggregate(zip_with(point, mean, (a, b) -> pow(a - b, 2)), 0D, (total, square) -> total + square))"
     return lookup_join(assigned, means, ["segment"]).selectExpr("user_id", "line_count", "segment", f"{distance} AS distance")

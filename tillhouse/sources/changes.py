@@ -24,14 +24,16 @@ FIELD_MAP = "map<string, string>"
 IS_CHANGE = f"op IN {ANY_OP} AND source_table IS NOT NULL AND ts_ms IS NOT NULL"
 
 
-def parse_envelopes(messages: DataFrame, image_type: str = FIELD_MAP, before_type: str | None = None) -> DataFrame:
+def parse_envelopes(
+    messages: DataFrame, image_type: str = FIELD_MAP, before_type: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every message with its envelope as columns. Where ``readable`` is false they are all null.
 
     Both row images are read as ``image_type``, unless ``before_type`` asks for less of the old one.
     """
     source_type = text_struct(["db", "table", "server_id"])
     images = f"before: {before_type or image_type}, after: {image_type}"
-    envelopes = with_body(messages, f"op: string, ts_ms: string, source: {source_type}, {images}").selectExpr(
+    envelopes = with_body(messages, f"op: string, ts_ms: string, source: {source_type}, {images}", strict).selectExpr(
         *messages.columns,
         "body IS NOT NULL AS readable",
         "body.source.db",
@@ -52,13 +54,10 @@ def changes_with_all_fields(messages: DataFrame, tables: Collection[str] | None
     """
     if tables is not None and not strict:
         messages = possibly_holding(messages, {"table": tables})
-    wanted = F.expr(IS_CHANGE)
+    changes = parse_envelopes(messages, strict=strict).where(IS_CHANGE)
     if tables is not None:
-        wanted &= F.col("source_table").isin(*tables)
-    if strict:
-        failure = F.expr("raise_error(concat('Unreadable JSON in message ', msg_id))")
-        wanted = F.when(F.expr("readable OR payload IS NULL"), wanted).otherwise(failure)
-    return parse_envelopes(messages).where(wanted).withColumn("fields", F.expr("if(op = 'd', before, after)"))
+        changes = changes.where(F.col("source_table").isin(list(tables)))
+    return changes.withColumn("fields", F.expr("if(op = 'd', before, after)"))
 
 
 @dataclass(frozen=True)

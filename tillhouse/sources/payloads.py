@@ -9,7 +9,8 @@ from tillhouse.functions.values import literal
 
 Signature = Mapping[str, Collection[str]]
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
+_PARSER_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"""
 
 
 def text_struct(members: Iterable[str]) -> str:
@@ -17,19 +18,25 @@ def text_struct(members: Iterable[str]) -> str:
     return f"struct<{', '.join(f'`{member}`: string' for member in members)}>"
 
 
-def with_body(messages: DataFrame, members: str) -> DataFrame:
+def with_body(messages: DataFrame, members: str, strict: bool = False) -> DataFrame:
     """Add ``body``: the payload's declared ``members``, or null unless the whole payload is one JSON object.
 
-    A member of the wrong type is null and spoils nothing else.
+    A member of the wrong type is null and spoils nothing else. With ``strict``, a payload that is present but no JSON
+    object raises an error.
     """
-    # from_json ignores whatever follows the first value, so the payload is framed by a member that is only reached
-    # if the payload ends cleanly.
-    frame = literal(f"body struct<{members}>, complete boolean, flawed string")
-    parsed = f"""from_json('{{"body":' || payload || ',"complete":true}}', {frame}, {_STRICT})"""
+    # from_json ignores whatever follows the first value, so the payload is put into a frame that only comes out
+    # whole if the payload is exactly one value.
+    framed = """'{"pair":[' || payload || ',null],"complete":true}'"""
+    frame_type = literal(f"pair array<struct<{members}>>, complete boolean, flawed string")
+    is_whole = "json.complete AND size(json.pair) = 2 AND get(json.pair, 1) IS NULL"
     # Wrong types and broken syntax are both reported as flaws; only those few rows are parsed again to tell which.
-    checked = "json -> if(json.complete AND (json.flawed IS NULL OR try_parse_json(json.flawed) IS NOT NULL), json.body, NULL)"
+    is_valid = "json.flawed IS NULL OR try_parse_json(json.flawed) IS NOT NULL"
+    body = f"if({is_whole} AND ({is_valid}), get(json.pair, 0), NULL)"
+    if strict:
+        body = f"coalesce({body}, if(payload IS NULL, NULL, raise_error('Unreadable JSON in message ' || msg_id)))"
     # Parsing inside a generator stops Catalyst from repeating the parse in every later filter.
-    return messages.selectExpr("*", f"explode_outer(transform(array({parsed}), {checked})) AS body")
+    parsed = f"array(from_json({framed}, {frame_type}, {_PARSER_OPTIONS}))"
+    return messages.selectExpr("*", f"explode_outer(transform({parsed}, json -> {body})) AS body")
 
 
 def possibly_holding(messages: DataFrame, *signatures: Signature) -> DataFrame:

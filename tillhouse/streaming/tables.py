@@ -51,6 +51,10 @@ class AppendTable:
         self.file_format = file_format
         self._files = FileSystem(spark, path)
 
+    def create(self) -> None:
+        """Make the table, empty, unless it exists. Writing a batch does so too."""
+        self._files.make_folder(f"{self.path}/batches")
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` as batch ``batch_id``, unless it is stored already, and return the stored batch."""
         if not self.has_batch(batch_id):
@@ -78,7 +82,7 @@ class AppendTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's batches as a stream, from the first."""
-        self._files.make_folder(f"{self.path}/batches")
+        self.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -170,13 +174,6 @@ class KeyedTable(AppendTable):
             changes = self._net(self._conform(changes).unionByName(_signed(self.read(scope, before=batch_id), -1)))
         return self.append(changes, batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert ``rows``, replacing stored rows of the same key. Returns the signed changes."""
-        if self.is_new(before=batch_id):
-            return self.replace(rows, batch_id)
-        with cached(rows):
-            return self.replace(rows, batch_id, matching(rows.select(self.key)))
-
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> DataFrame:
         """Fold ``rows`` into the table. Returns the signed changes.
 

@@ -23,17 +23,15 @@ def with_event_time(stream: DataFrame, *times: str, tolerance_ms: int, name: str
     return stream.withColumn(name, event_time).withWatermark(name, f"{tolerance_ms} milliseconds")
 
 
-def start_stateful(warehouse: Warehouse, target: TableSpec, stream: DataFrame) -> StreamingQuery:
-    """Start a stream whose state is kept in RocksDB. It updates the rows of a keyed ``target`` and appends to any other."""
+def start_stateful(warehouse: Warehouse, target: TableSpec, stream: DataFrame, mode: str = "append") -> StreamingQuery:
+    """Start a stream whose state is kept in RocksDB, appending what it emits to ``target`` with its ``batch_id``."""
     table = warehouse.table(target)
-    mode, write = ("update", table.upsert) if target.key else ("append", table.append)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # A replayed batch has nothing left to write, but its state is only committed if it is computed.
             batch.write.format("noop").save(mode="append")
-        else:
-            write(batch, batch_id)
+        table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     with session_settings(warehouse.spark, STATE_SETTINGS):
         return warehouse.start(target.name, stream.writeStream.outputMode(mode).foreachBatch(step))
