@@ -25,7 +25,14 @@ BIRTHDAYS = [5025, "9000", 11016, 13674, 13675, 7000, 4000, -8000, 19000, 30000,
 
 # Whatever the random rule edits leave, two source tables end up sharing the user dimension.
 _LAST_RULES = [
-    insert("table_process_dim", MIDNIGHT + 9 * DAY, source_table=source, sink_table=sink, sink_columns=columns, sink_row_key=key)
+    insert(
+        "table_process_dim",
+        MIDNIGHT + 9 * DAY,
+        source_table=source,
+        sink_table=sink,
+        sink_columns=columns,
+        sink_row_key=key,
+    )
     for source, sink, columns, key in [
         ("user_info", "dim_user_info", "nick_name,gender,user_level", "id"),
         ("user_info_sup_msg", "dim_user_info", "weight,height", "uid"),
@@ -54,7 +61,9 @@ class OddShop:
 
     def _object(self, **choices) -> dict:
         """One of the choices for each member, except that a few are null or missing."""
-        members = {name: None if self._random.random() < 0.04 else self._pick(values) for name, values in choices.items()}
+        members = {
+            name: None if self._random.random() < 0.04 else self._pick(values) for name, values in choices.items()
+        }
         return {name: value for name, value in members.items() if self._random.random() > 0.03}
 
     def _record(self) -> dict:
@@ -71,7 +80,9 @@ class OddShop:
         )
         if self._random.random() < 0.15:
             common |= {"mid": f"n{self._random.randrange(40)}", "uid": str(100 + self._random.randrange(40))}
-        item = self._pick([{"item_type": ["keyword"], "item": SEARCHES}, *2 * [{"item_type": ["sku_id"], "item": PRODUCTS}]])
+        item = self._pick(
+            [{"item_type": ["keyword"], "item": SEARCHES}, *2 * [{"item_type": ["sku_id"], "item": PRODUCTS}]]
+        )
         sections = {
             "page": self._object(
                 page_id=["home", "good_detail", "cart"],
@@ -80,18 +91,35 @@ class OddShop:
                 from_pos_id=[1, "2"],
                 **item,
             ),
-            "displays": [self._object(item=PRODUCTS, item_type=["sku_id", "ad"], pos_id=[1, 2]) for _ in range(self._pick(range(3)))],
+            "displays": [
+                self._object(item=PRODUCTS, item_type=["sku_id", "ad"], pos_id=[1, 2])
+                for _ in range(self._pick(range(3)))
+            ],
             "actions": [self._object(action_id=["cart_add", "favor_add"]) for _ in range(self._pick(range(3)))],
-            "start": self._pick([*8 * [None], {}, "cold", self._object(entry=["icon"], loading_time=[100, 255, "slow"])]),
+            "start": self._pick(
+                [*8 * [None], {}, "cold", self._object(entry=["icon"], loading_time=[100, 255, "slow"])]
+            ),
             "err": self._pick([*8 * [None], {}, 17, self._object(error_code=[500], msg=["oops"])]),
         }
-        ts = self._pick([*20 * [self._time(days=(-9, -8, -1, 0, 0, 1, 8))], str(self._time()), MIDNIGHT // 1000, "noon", None])
-        return {"common": common, "ts": ts, **{name: value for name, value in sections.items() if self._random.random() > 0.1}}
+        ts = self._pick(
+            [*20 * [self._time(days=(-9, -8, -1, 0, 0, 1, 8))], str(self._time()), MIDNIGHT // 1000, "noon", None]
+        )
+        return {
+            "common": common,
+            "ts": ts,
+            **{name: value for name, value in sections.items() if self._random.random() > 0.1},
+        }
 
     def _image(self, table: str) -> dict:
         times = [self._time(), self._time(), self._time(days=range(2, 12)), MIDNIGHT // 1000]
         order = {"order_id": [*ORDERS, 99], "sku_id": PRODUCTS}
-        payment = {"id": LINES, **order, "payment_type": [1101, "1102", "9"], "total_amount": AMOUNTS, "callback_time": times}
+        payment = {
+            "id": LINES,
+            **order,
+            "payment_type": [1101, "1102", "9"],
+            "total_amount": AMOUNTS,
+            "callback_time": times,
+        }
         choices = {
             "order_info": {
                 "id": ORDERS,
@@ -108,9 +136,16 @@ class OddShop:
                 "sku_name": ["Phone", "灯"],
                 "sku_num": QUANTITIES,
                 "create_time": times,
-                **dict.fromkeys(["order_price", "split_activity_amount", "split_coupon_amount", "split_total_amount"], AMOUNTS),
+                **dict.fromkeys(
+                    ["order_price", "split_activity_amount", "split_coupon_amount", "split_total_amount"], AMOUNTS
+                ),
+            },
+            "order_detail_activity": {
+                "id": LINES,
+                "order_detail_id": LINES,
+                "activity_id": [1, 2],
+                "activity_rule_id": [3, 4],
             },
-            "order_detail_activity": {"id": LINES, "order_detail_id": LINES, "activity_id": [1, 2], "activity_rule_id": [3, 4]},
             "order_detail_coupon": {"id": LINES, "order_detail_id": LINES, "coupon_id": [1, 2]},
             "payment_info": {**payment, "payment_status": ["1601", "1602"]},
             "refund_payment": {**payment, "refund_status": ["1601", "1602"]},
@@ -125,7 +160,13 @@ class OddShop:
                 "refund_status": ["0701", "0705", "0705"],
                 "create_time": times,
             },
-            "comment_info": {"id": LINES, **order, "user_id": USERS, "appraise": ["1201", "1202", "9"], "comment_txt": COMMENTS},
+            "comment_info": {
+                "id": LINES,
+                **order,
+                "user_id": USERS,
+                "appraise": ["1201", "1202", "9"],
+                "comment_txt": COMMENTS,
+            },
             "cart_info": {"id": [1, 2], "user_id": USERS, "sku_id": PRODUCTS, "sku_num": QUANTITIES},
             "user_info": {
                 "id": [*USERS, 100, 50],
@@ -150,7 +191,14 @@ class OddShop:
 
     def _change(self) -> dict:
         common = ("order_detail", "payment_info", "refund_payment", "order_refund_info", "comment_info", "cart_info")
-        rare = ("order_detail_activity", "order_detail_coupon", "user_info", "user_info_sup_msg", "sku_info", "base_dic")
+        rare = (
+            "order_detail_activity",
+            "order_detail_coupon",
+            "user_info",
+            "user_info_sup_msg",
+            "sku_info",
+            "base_dic",
+        )
         table = self._pick([*8 * ["order_info"], *3 * common, *rare])
         return self._envelope(table, self._image(table), self._image(table))
 
@@ -160,7 +208,11 @@ class OddShop:
                 source_table=["user_info", "sku_info", "cart_info", "user_info_sup_msg"],
                 source_type=["insert", "update", "delete", "c", "r"],
                 sink_table=[*3 * ["dim_user_info"], "dim_other", "Dim_Other", "../up=1", ""],
-                sink_columns=["id,nick_name,gender,user_level,sku_num", "id, price,sku_name,weight,nope,id", "gender,user_id"],
+                sink_columns=[
+                    "id,nick_name,gender,user_level,sku_num",
+                    "id, price,sku_name,weight,nope,id",
+                    "gender,user_id",
+                ],
                 sink_row_key=["id", "id", "id", "uid"],
             )
 
@@ -169,7 +221,13 @@ class OddShop:
     def _text(self, message: dict) -> str | None:
         text = json.dumps(message, ensure_ascii=self._pick([True, False]), indent=self._pick([None, None, 1]))
         escaped = text.replace("_info", "_\\u0069nfo").replace("keyword", "\\u006beyword")
-        corrupted = [text[: self._random.randrange(len(text))], text + text, f"{text} x", f"[{text}]", self._pick(_BROKEN)]
+        corrupted = [
+            text[: self._random.randrange(len(text))],
+            text + text,
+            f"{text} x",
+            f"[{text}]",
+            self._pick(_BROKEN),
+        ]
         return self._pick([*12 * [text], f" {text}\n", escaped, self._pick(corrupted)])
 
     def _rows(self, messages: list[dict], stored_twice: float = 0.0) -> list[tuple]:

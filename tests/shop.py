@@ -59,7 +59,14 @@ LOOKUPS = {
         ("9", 3, "台灯", "21"),
     ],
     "base_province": [("1", "North"), ("2", "North"), ("3", None)],
-    "base_dic": [("1101", "Card"), ("1102", None), ("1201", "Good"), ("1202", None), ("1501", "Return"), ("1301", "Broken")],
+    "base_dic": [
+        ("1101", "Card"),
+        ("1102", None),
+        ("1201", "Good"),
+        ("1202", None),
+        ("1501", "Return"),
+        ("1301", "Broken"),
+    ],
     "category_compare_dic": [(2, "Gadgets", "toys"), (1, "Gadgets", "tech"), (3, "Kitchen", "home"), (4, "", "none")],
     "age_weights": [
         (feature, value, band, Decimal((175 * (i + 3 * j + len(feature))) % 1000) / 1000)
@@ -78,9 +85,17 @@ LOOKUPS = {
 }
 
 
-def change(table: str, op: str, ts_ms: object, after: dict | None = None, before: dict | None = None, db: str = "shop") -> dict:
+def change(
+    table: str, op: str, ts_ms: object, after: dict | None = None, before: dict | None = None, db: str = "shop"
+) -> dict:
     """A message of the change feed."""
-    return {"op": op, "before": before, "after": after, "source": {"db": db, "table": table, "server_id": 7}, "ts_ms": ts_ms}
+    return {
+        "op": op,
+        "before": before,
+        "after": after,
+        "source": {"db": db, "table": table, "server_id": 7},
+        "ts_ms": ts_ms,
+    }
 
 
 def insert(table: str, ts_ms: int, **fields: object) -> dict:

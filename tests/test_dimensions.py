@@ -33,7 +33,9 @@ def test_lookups_and_scans_see_merged_cells(users):
 
 
 def test_a_column_added_to_a_rule_is_filled_from_the_whole_feed(users, warehouse, shop):
-    shop.deliver("topic_config", change("table_process_dim", "u", MIDNIGHT + 5, rule(sink_columns="user_level"), rule()))
+    shop.deliver(
+        "topic_config", change("table_process_dim", "u", MIDNIGHT + 5, rule(sink_columns="user_level"), rule())
+    )
     assert Dimensions(warehouse.run(start_dimension_sync)).get("dim_user", "9") == {"user_level": "2"}
     assert users.get("dim_user", "9") == {"nick_name": "new", "gender": "F"}
 
@@ -43,7 +45,9 @@ def test_an_edited_rule_recreates_its_table_empty_and_keeps_the_old_files(spark,
         actions = catalog.table_actions(warehouse.inputs.topic("topic_config").where(f"msg_id > {since}"))
         return catalog.apply_table_actions(actions, "lifecycle", str(tmp_path / "catalog"))
 
-    shop.deliver("topic_config", *[insert("table_process_dim", MIDNIGHT, **rule(name)) for name in ("dim_user", "Odd Name")])
+    shop.deliver(
+        "topic_config", *[insert("table_process_dim", MIDNIGHT, **rule(name)) for name in ("dim_user", "Odd Name")]
+    )
     assert apply(since=0) == ["Odd Name", "dim_user"]
     spark.sql("INSERT INTO lifecycle.dim_user VALUES ('1', 'gender', 'F')")
     shop.deliver(

@@ -27,12 +27,21 @@ def favor_rule(ts_ms, sink_table):
 
 
 def test_each_traffic_topic_carries_its_own_parts_of_a_record(spark, warehouse, shop):
-    failed_view = {**record(MIDNIGHT), "err": {"msg": "x"}, "displays": [{"item": 5}], "actions": [{"action_id": "tap"}]}
+    failed_view = {
+        **record(MIDNIGHT),
+        "err": {"msg": "x"},
+        "displays": [{"item": 5}],
+        "actions": [{"action_id": "tap"}],
+    }
     shop.deliver("topic_log", failed_view, {**record(MIDNIGHT), "start": {"entry": "icon"}, "err": {}}, " ping\n")
     warehouse.run(traffic.start_log_split)
 
     def stored_parts(branch):
-        first = spark.read.parquet(f"{warehouse.path(traffic.BRANCH_TOPICS[branch].name)}/batches/*").orderBy("msg_id").first()
+        first = (
+            spark.read.parquet(f"{warehouse.path(traffic.BRANCH_TOPICS[branch].name)}/batches/*")
+            .orderBy("msg_id")
+            .first()
+        )
         return {name for name, value in first.asDict().items() if value is not None} - {"msg_id", "seq", "ts"}
 
     assert {branch: stored_parts(branch) for branch in traffic.BRANCHES} == {
@@ -65,13 +74,19 @@ def test_comment_facts_carry_their_source_and_every_order_field(warehouse, shop)
     shop.deliver("topic_db", insert("comment_info", MIDNIGHT, id=1, order_id=7), ORDER)
     stored = warehouse.run(comments.start_comment_orders).read(comments.COMMENT_ORDERS)
     order_fields = {"info_id": "7", "info_user_id": "3", "info_province_id": "1"}
-    assert rows(stored, "db", "table", "server_id", "dic_name", "order_fields") == [("shop", "comment_info", "7", "N/A", order_fields)]
+    assert rows(stored, "db", "table", "server_id", "dic_name", "order_fields") == [
+        ("shop", "comment_info", "7", "N/A", order_fields)
+    ]
 
 
 def test_retracting_a_negative_amount_gives_a_positive_one(warehouse, shop):
     shop.deliver("topic_db", line(split_total_amount="-5.00"), line())
     signed = warehouse.run(start_line_retractions).read(SIGNED_LINES)
-    assert rows(signed, "msg_id", "sign", "total_amount") == [(1, 1, Decimal(-5)), (2, -1, Decimal(5)), (2, 1, Decimal(0))]
+    assert rows(signed, "msg_id", "sign", "total_amount") == [
+        (1, 1, Decimal(-5)),
+        (2, -1, Decimal(5)),
+        (2, 1, Decimal(0)),
+    ]
 
 
 def test_routed_facts_are_json_messages_written_once(warehouse, shop):
@@ -119,7 +134,9 @@ def test_a_load_rewrites_only_touched_days_and_can_be_repeated(warehouse, shop):
         daily_partitions.load_order_lines(warehouse, warehouse.inputs.topic("topic_db").where(condition), run_id)
         return rows(daily_partitions.read_lines_by_day(warehouse), "id", "date_id", "coupon_id")
 
-    shop.deliver("topic_db", ORDER, line(id=1, create_time=MIDNIGHT), line(id=2, create_time=MIDNIGHT + DAY), line(id=3))
+    shop.deliver(
+        "topic_db", ORDER, line(id=1, create_time=MIDNIGHT), line(id=2, create_time=MIDNIGHT + DAY), line(id=3)
+    )
     load(0, "msg_id <= 4")
     quiet_day = Path(warehouse.path(daily_partitions.LINES_BY_DAY), "date_id=2025-06-01")
     files_before = set(quiet_day.iterdir())

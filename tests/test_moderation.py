@@ -9,7 +9,9 @@ from tillhouse.plans.moderation.words import BANNED_WORDS, load_word_set
 
 
 def test_a_load_replaces_the_whole_word_set(spark, warehouse, tmp_path):
-    first = write_files(tmp_path / "first", {"a.txt": "zorp\r\n blip blap　,,Zorp", "sub/b.txt": "zorp", "c.bak": "old"})
+    first = write_files(
+        tmp_path / "first", {"a.txt": "zorp\r\n blip blap　,,Zorp", "sub/b.txt": "zorp", "c.bak": "old"}
+    )
     load_word_set(spark, str(first), warehouse.output_dir)
     assert rows(warehouse.read(BANNED_WORDS)) == [("Zorp",), ("blip blap",), ("zorp",)]
     load_word_set(spark, str(write_files(tmp_path / "second", {"a.txt": "zorp\r咕噜"})), warehouse.output_dir)

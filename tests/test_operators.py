@@ -43,15 +43,21 @@ def test_latest_and_earliest_break_ties_by_message_id(spark):
 
 
 def test_a_late_old_change_does_not_revive_a_deleted_row(spark):
-    changes = spark.createDataFrame([("a", 2, 1, "d"), ("a", 1, 2, "u"), ("b", 1, 3, "u"), (None, 1, 4, "c")], f"{EVENT}, op string")
+    changes = spark.createDataFrame(
+        [("a", 2, 1, "d"), ("a", 1, 2, "u"), ("b", 1, 3, "u"), (None, 1, 4, "c")], f"{EVENT}, op string"
+    )
     assert rows(current_rows(changes, "key"), "key") == [("b",)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("cut", [lambda df: with_time_chunks(df, "msg_id", 7), lambda df: with_quantile_chunks(df, "msg_id")])
+@pytest.mark.parametrize(
+    "cut", [lambda df: with_time_chunks(df, "msg_id", 7), lambda df: with_quantile_chunks(df, "msg_id")]
+)
 def test_running_aggregates_carry_across_chunks(spark, cut, inclusive):
     events = random_events(1)
-    frame = spark.createDataFrame(events, EVENT).selectExpr("key", "msg_id", "ts_ms AS most", "1L AS n", "array(ts_ms) AS seen")
+    frame = spark.createDataFrame(events, EVENT).selectExpr(
+        "key", "msg_id", "ts_ms AS most", "1L AS n", "array(ts_ms) AS seen"
+    )
     result = running(cut(frame), ["key"], ["msg_id"], {"most": Fold.MAX, "n": Fold.SUM, "seen": Fold.CONCAT}, inclusive)
     expected = []
     for key, _, position in events:
@@ -63,7 +69,9 @@ def test_running_aggregates_carry_across_chunks(spark, cut, inclusive):
 @pytest.mark.parametrize("reach", REACHES)
 def test_interval_join_finds_each_pair_once(spark, reach):
     left, right = random_events(2), random_events(3)
-    pairs = joins.interval_join(spark.createDataFrame(left, EVENT), spark.createDataFrame(right, EVENT), ["key"], reach, "p")
+    pairs = joins.interval_join(
+        spark.createDataFrame(left, EVENT), spark.createDataFrame(right, EVENT), ["key"], reach, "p"
+    )
     expected = [(row[2], n) for row in left for _, n in partners_of(row, right, reach)]
     assert rows(pairs, "msg_id", "p.msg_id") == sorted(expected, key=repr)
 
@@ -73,7 +81,9 @@ def test_join_latest(spark, reach):
     left, right = random_events(4), random_events(5, count=60)
     frames = spark.createDataFrame(left, EVENT), spark.createDataFrame(right, EVENT)
     expected = [(row[2], max(partners_of(row, right, reach), default=(None, None))[1]) for row in left]
-    assert rows(joins.join_latest(*frames, ["key"], reach, "p", "left"), "msg_id", "p.msg_id") == sorted(expected, key=repr)
+    assert rows(joins.join_latest(*frames, ["key"], reach, "p", "left"), "msg_id", "p.msg_id") == sorted(
+        expected, key=repr
+    )
 
 
 @pytest.mark.parametrize("reach", REACHES)
@@ -117,13 +127,21 @@ def test_hold_openers_follow_long_chains(spark):
         for time in times:
             if opened is None or time - opened >= length:
                 expected.append((key, opened := time))
-    points = spark.createDataFrame([(key, time) for key, times in arrivals.items() for time in times], "key string, at bigint")
+    points = spark.createDataFrame(
+        [(key, time) for key, times in arrivals.items() for time in times], "key string, at bigint"
+    )
     assert rows(hold_openers(points, "key", length)) == sorted(expected, key=repr)
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain, star = [f"c{n}" for n in range(150)], [f"s{n}" for n in range(300)]
-    edges = [*itertools.pairwise(chain), *[(leaf, star[0]) for leaf in star], ("x", "y"), ("y", "x"), ("alone", "alone")]
+    edges = [
+        *itertools.pairwise(chain),
+        *[(leaf, star[0]) for leaf in star],
+        ("x", "y"),
+        ("y", "x"),
+        ("alone", "alone"),
+    ]
     groups = {}
     for node, component in connected_components(spark.createDataFrame(edges, "a string, b string")).collect():
         groups.setdefault(component, []).append(node)
@@ -137,7 +155,9 @@ def test_matches_include_nested_and_overlapping_words(spark, broadcast_limit):
     frame = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     found = with_matches(frame, "text", words(spark, *dictionary), broadcast_limit).orderBy("n").collect()
     assert [sorted(map(tuple, row.matches)) for row in found] == [
-        sorted((start + 1, word) for word in dictionary for start in range(len(text or "")) if text.startswith(word, start))
+        sorted(
+            (start + 1, word) for word in dictionary for start in range(len(text or "")) if text.startswith(word, start)
+        )
         for text in texts
     ]
 
@@ -155,7 +175,9 @@ CUTS = {
 
 @pytest.mark.parametrize("inline_limit", [100, 0])
 def test_keywords_take_the_longest_word_from_the_left(spark, inline_limit):
-    cut = with_keywords(words(spark, *CUTS).toDF("phrase"), "phrase", words(spark, "手机", "手机壳", "机壳", "iP", ""), inline_limit)
+    cut = with_keywords(
+        words(spark, *CUTS).toDF("phrase"), "phrase", words(spark, "手机", "手机壳", "机壳", "iP", ""), inline_limit
+    )
     assert dict(cut.collect()) == CUTS
 
 

@@ -18,7 +18,13 @@ from tillhouse.sources.exports import write_csv
 @pytest.fixture
 def one_buyer(shop):
     # The contact details are made up for the test.
-    account = {"name": "Ann", "birthday": 5025, "email": "ann@example.com", "phone_num": "555-0100", "login_name": "ann7"}
+    account = {
+        "name": "Ann",
+        "birthday": 5025,
+        "email": "ann@example.com",
+        "phone_num": "555-0100",
+        "login_name": "ann7",
+    }
     shop.deliver(
         "topic_db",
         insert("user_info", MIDNIGHT, id=3, **account),
@@ -27,16 +33,23 @@ def one_buyer(shop):
         insert("order_detail", MIDNIGHT, id=1, order_id=7, sku_id=1),
     )
     searches = [{"item_type": "keyword", "item": item} for item in ("手机", "台灯", "耳机")]
-    shop.deliver("topic_log", *[record(MIDNIGHT + 180_000 * n, page=page, uid="3", os="iOS 17") for n, page in enumerate(searches)])
+    shop.deliver(
+        "topic_log",
+        *[record(MIDNIGHT + 180_000 * n, page=page, uid="3", os="iOS 17") for n, page in enumerate(searches)],
+    )
     return str(shop.folder)
 
 
 def test_the_day_on_which_ages_are_taken_is_a_setting(spark, one_buyer):
-    assert rows(labels.user_labels(spark, one_buyer, as_of=datetime.date(2008, 10, 4)), "age", "age_group") == [(24, "18-24")]
+    assert rows(labels.user_labels(spark, one_buyer, as_of=datetime.date(2008, 10, 4)), "age", "age_group") == [
+        (24, "18-24")
+    ]
 
 
 def test_negative_totals_are_set_aside_and_keep_their_row(spark, shop, tmp_path):
-    shop.deliver("topic_db", *[insert("order_info", MIDNIGHT, id=total, user_id=3, total_amount=total) for total in ("-1", "0")])
+    shop.deliver(
+        "topic_db", *[insert("order_info", MIDNIGHT, id=total, user_id=3, total_amount=total) for total in ("-1", "0")]
+    )
     labelled = labels.order_labels(spark, str(shop.folder), rejects_dir=str(tmp_path / "rejects"))
     assert rows(labelled, "order_id", "price_range") == [("-1", None), ("0", "low")]
     assert rows(spark.read.parquet(str(tmp_path / "rejects")), "order_id") == [("-1",)]
@@ -50,7 +63,9 @@ def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_
     assert all(set(row.device_scores) == set(row.search_scores) == set(AGE_BANDS) for row in device_scores)
 
     write_csv(warehouse.read(scoring.SCORED_AGE_BANDS), str(tmp_path / "csv"))
-    exported = [row for part in (tmp_path / "csv").glob("part-*") for row in csv.DictReader(part.read_text().splitlines())]
+    exported = [
+        row for part in (tmp_path / "csv").glob("part-*") for row in csv.DictReader(part.read_text().splitlines())
+    ]
     assert len(exported) == 3
     assert not {"login_name", "user_level", "email", "phone_num"} & set(exported[0])
 

@@ -43,7 +43,11 @@ def test_the_archive_keeps_payloads_unchanged_in_day_folders(warehouse, shop):
     in_seconds, before_midnight = f'{{"ts":\n{MIDNIGHT // 1000}}} ', json.dumps({"ts": MIDNIGHT - 1})
     shop.deliver("topic_log", in_seconds, before_midnight, "", None)
     stored = archive.read_archive(warehouse.run(archive.start_log_archive))
-    assert rows(stored, "day", "payload") == [("20250531", before_midnight), ("20250601", in_seconds), ("error_bucket", "")]
+    assert rows(stored, "day", "payload") == [
+        ("20250531", before_midnight),
+        ("20250601", in_seconds),
+        ("error_bucket", ""),
+    ]
 
 
 def test_the_archive_cuts_a_busy_day_into_files_of_limited_size(warehouse, shop):
@@ -58,12 +62,17 @@ def test_the_archive_cuts_a_busy_day_into_files_of_limited_size(warehouse, shop)
 def test_bucket_count_and_hot_keys_are_settings(spark, tmp_path):
     keyed = spark.createDataFrame([(f"m{n}",) for n in range(40)] + [("Busy",), ("busy",), (None,)], "msg_key string")
     counts = buckets.write_device_buckets(keyed, str(tmp_path / "out"), buckets=2, overrides={"busy": "7000"})
-    assert sorted(folder.name for folder in (tmp_path / "out").glob("bucket=*")) == ["bucket=0000", "bucket=0001", "bucket=7000"]
+    assert sorted(folder.name for folder in (tmp_path / "out").glob("bucket=*")) == [
+        "bucket=0000",
+        "bucket=0001",
+        "bucket=7000",
+    ]
     assert rows(counts.where("bucket = '7000'")) == [("7000", 2, 2)]
 
 
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'one percent' WHEN id % 300 = 5 THEN 'warm' ELSE string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 IN (1, 2, 4) THEN 'one percent'
+                  WHEN id % 300 = 5 THEN 'warm' ELSE string(id) END"""
     found = buckets.hot_keys(spark.range(300_000).selectExpr("'user' AS kind", f"{key} AS key_value"))
     estimates = {row.key_value: row.estimated_count for row in found.collect()}
     assert estimates == pytest.approx({"third": 100_000, "one percent": 3_000}, abs=300)
@@ -82,13 +91,19 @@ def test_hot_keys_of_the_sample_shop(spark, test_data):
 
 
 def test_event_dedup_keeps_signed_out_and_empty_users_apart(warehouse, shop):
-    shop.deliver("topic_log", record(MIDNIGHT), record(MIDNIGHT, uid="-1"), record(MIDNIGHT, uid=""), record(MIDNIGHT, uid=""))
+    shop.deliver(
+        "topic_log", record(MIDNIGHT), record(MIDNIGHT, uid="-1"), record(MIDNIGHT, uid=""), record(MIDNIGHT, uid="")
+    )
     assert rows(dedup.log_dedup_approx(warehouse.spark, str(shop.folder)), "uid", "msg_id") == [("", 3), ("-1", 1)]
 
 
 def test_event_dedup_loses_no_more_than_its_error_rate(spark, test_data, tmp_path):
-    _, pairs = run_sql(f"SELECT DISTINCT coalesce(uid, '-1'), ts FROM ({expected_sql('log_records')})", test_data / "sf0.01")
-    warehouse = Warehouse(Inputs(spark, str(test_data / "sf0.01")), str(tmp_path / "tables"), str(tmp_path / "progress"))
+    _, pairs = run_sql(
+        f"SELECT DISTINCT coalesce(uid, '-1'), ts FROM ({expected_sql('log_records')})", test_data / "sf0.01"
+    )
+    warehouse = Warehouse(
+        Inputs(spark, str(test_data / "sf0.01")), str(tmp_path / "tables"), str(tmp_path / "progress")
+    )
     warehouse.run(partial(dedup.start_event_dedup, expected_per_day=600, error_rate=0.01))
     passed = rows(warehouse.read(dedup.DISTINCT_EVENTS), "uid", "ts")
     assert len(set(passed)) == len(passed)

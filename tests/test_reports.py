@@ -12,7 +12,9 @@ def test_unpivot_can_keep_missing_amounts(spark, shop):
     assert orders.order_amounts_unpivot(spark, str(shop.folder), keep_nulls=True).count() == 4
 
 
-@pytest.mark.parametrize(("window_ms", "tolerance_ms", "late"), [(10_000, 1000, 1), (10_000, 1001, 0), (20_000, 1000, 0)])
+@pytest.mark.parametrize(
+    ("window_ms", "tolerance_ms", "late"), [(10_000, 1000, 1), (10_000, 1001, 0), (20_000, 1000, 0)]
+)
 def test_lateness_depends_on_window_length_and_tolerance(spark, shop, window_ms, tolerance_ms, late):
     shop.deliver("topic_log", record(MIDNIGHT + 11_000), record(MIDNIGHT))
     windows = traffic.late_page_views(spark, str(shop.folder), window_ms, tolerance_ms)

@@ -55,7 +55,9 @@ def test_records_need_a_device_and_a_time_in_milliseconds(spark):
 
 
 def test_a_delete_shows_its_old_fields(spark):
-    feed = messages(spark, change("t", "d", MIDNIGHT, before={"id": 5_000_000_000}), change("t", "bootstrap-insert", MIDNIGHT))
+    feed = messages(
+        spark, change("t", "d", MIDNIGHT, before={"id": 5_000_000_000}), change("t", "bootstrap-insert", MIDNIGHT)
+    )
     assert rows(Selection("t", ["id"]).read(feed, ["op"]), "op", "id") == [("d", "5000000000")]
 
 

@@ -83,7 +83,9 @@ def test_a_job_that_fails_between_two_writes_resumes_cleanly(warehouse, shop, mo
     def full_disk(*_):
         raise OSError("disk full")
 
-    shop.deliver("topic_db", insert("order_detail", MIDNIGHT, id=1, order_id=7), insert("order_info", MIDNIGHT, id=7, user_id=3))
+    shop.deliver(
+        "topic_db", insert("order_detail", MIDNIGHT, id=1, order_id=7), insert("order_info", MIDNIGHT, id=7, user_id=3)
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
         patch.setattr(KeyedTable, "replace", full_disk)
         warehouse.run(start_order_lines)

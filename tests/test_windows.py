@@ -52,7 +52,9 @@ def test_smart_keywords_spell_the_same_characters_in_no_more_pieces(spark, test_
 
     plain = by_phrase(run_sql(expected_sql("keyword_segmentation"), test_data / "sf0.01")[1])
     smart = by_phrase(rows(search.keyword_smart_segmentation(spark, str(test_data / "sf0.01"))))
-    assert {phrase: "".join(cut).replace(".", "") for phrase, cut in smart.items()} == {p: "".join(cut) for p, cut in plain.items()}
+    assert {phrase: "".join(cut).replace(".", "") for phrase, cut in smart.items()} == {
+        p: "".join(cut) for p, cut in plain.items()
+    }
     assert sum(map(len, smart.values())) < sum(map(len, plain.values()))
 
 
@@ -63,7 +65,10 @@ def test_live_traffic_drops_and_reports_views_behind_the_watermark(warehouse, sh
     query = views.start_live_traffic(warehouse)
     query.awaitTermination()
     assert rows_dropped_as_late(query) == 1
-    assert rows(views.read_live_traffic(warehouse), "stt", "pv_ct") == [("2025-06-01 00:00:00", 1), ("2025-06-01 00:01:00", 2)]
+    assert rows(views.read_live_traffic(warehouse), "stt", "pv_ct") == [
+        ("2025-06-01 00:00:00", 1),
+        ("2025-06-01 00:01:00", 2),
+    ]
 
 
 def test_live_dedup_keeps_its_state_through_a_replayed_batch(warehouse, shop):

@@ -58,9 +58,8 @@ def _band(value: str, starts: Sequence[tuple[int | Decimal, str]], below: str |
 
 def birth_date(epoch_days: str) -> Column:
     """The date for a birthday field, which counts days since 1970 in up to five digits; null for other text."""
-    return F.expr(
-        rf"CASE WHEN {epoch_days} RLIKE r'\A-?[0-9]{{1,5}}\z' THEN date_from_unix_date(try_cast({epoch_days} AS int)) END"
-    )
+    is_readable = rf"{epoch_days} RLIKE r'\A-?[0-9]{{1,5}}\z'"
+    return F.expr(f"CASE WHEN {is_readable} THEN date_from_unix_date(try_cast({epoch_days} AS int)) END")
 
 
 def birthday_label(epoch_days: str) -> Column:
@@ -105,7 +104,9 @@ def time_period(ms: str) -> Column:
 
 def price_range(total: str) -> Column:
     """``low`` below 1000, ``mid`` up to and including 4000 and ``high`` above; null for a negative total."""
-    return F.expr(f"CASE WHEN {total} > 4000 THEN 'high' WHEN {total} >= 1000 THEN 'mid' WHEN {total} >= 0 THEN 'low' END")
+    return F.expr(
+        f"CASE WHEN {total} > 4000 THEN 'high' WHEN {total} >= 1000 THEN 'mid' WHEN {total} >= 0 THEN 'low' END"
+    )
 
 
 def scored_age_band(score: str) -> Column:

@@ -34,7 +34,9 @@ def epoch_ms(text: str) -> Column:
 def epoch_ms_or_seconds(text: str) -> Column:
     """Epoch milliseconds from a time of up to 13 digits, read as seconds when it is below ten billion."""
     number = f"try_cast({text} AS bigint)"
-    return F.expr(rf"CASE WHEN {text} RLIKE r'\A[0-9]{{1,13}}\z' THEN {number} * if({number} < 10000000000, 1000, 1) END")
+    return F.expr(
+        rf"CASE WHEN {text} RLIKE r'\A[0-9]{{1,13}}\z' THEN {number} * if({number} < 10000000000, 1000, 1) END"
+    )
 
 
 def total(amounts: str) -> Column:

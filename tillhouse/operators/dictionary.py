@@ -13,7 +13,9 @@ MATCHES_TYPE = "array<struct<start: int, word: string>>"
 BROADCAST_CHARACTERS = 2_000_000
 
 
-def with_matches(rows: DataFrame, text: str, words: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS) -> DataFrame:
+def with_matches(
+    rows: DataFrame, text: str, words: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS
+) -> DataFrame:
     """Add ``matches``: every occurrence in ``text`` of a ``word`` of ``words``, nested and overlapping ones too.
 
     ``start`` counts characters from 1, and the order of the matches is open. The words must be distinct and non-empty.

@@ -13,7 +13,10 @@ HOLDS_PER_SLICE = 60
 
 
 def hold_openers(arrivals: DataFrame, key: str, length: int) -> DataFrame:
-    """The ``key`` and ``at`` of the arrivals that open a hold. ``arrivals`` has one row per key and integer time ``at``."""
+    """The ``key`` and ``at`` of the arrivals that open a hold.
+
+    ``arrivals`` has one row per key and integer time ``at``.
+    """
     points = materialize(_with_successors(arrivals.select(key, "at"), key, length))
     openers = points.where("opens").select(key, "at")
     jumps = points.where("successor IS NOT NULL")
@@ -45,7 +48,9 @@ def _with_successors(points: DataFrame, key: str, length: int) -> DataFrame:
         "first_beyond": F.min("at").over(backwards.rangeBetween(Window.unboundedPreceding, -length)),
     }
     return (
-        points.selectExpr("*", f"explode(sequence((at - {2 * length}) div {width}, (at + {length}) div {width})) AS slice")
+        points.selectExpr(
+            "*", f"explode(sequence((at - {2 * length}) div {width}, (at + {length}) div {width})) AS slice"
+        )
         .withColumns(neighbours)
         .where(f"slice = at div {width}")
         .selectExpr(

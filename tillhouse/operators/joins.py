@@ -119,7 +119,14 @@ def join_earliest(
 
 
 def _join_nearest(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], reach: Reach, alias: str, how: str, time: str, direction: int
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    reach: Reach,
+    alias: str,
+    how: str,
+    time: str,
+    direction: int,
 ) -> DataFrame:
     instant = f"{direction} * {time}"
     asking = rows.selectExpr("*", f"{instant} + {reach.after} AS _at")

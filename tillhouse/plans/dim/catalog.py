@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.plans.dim.rules import DIM_RULE_TABLE
+from tillhouse.plans.dim.tables import CELL_COLUMNS
 from tillhouse.session import scratch_folder
 from tillhouse.sources.changes import changes_with_all_fields
 from tillhouse.sources.folders import safe_name
@@ -46,10 +47,8 @@ def apply_table_actions(actions: DataFrame, database: str, folder: str) -> list[
         if action.action == "drop":
             spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         else:
-            spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS `{database}`.`{name}` (row_key string, column_name string, cell_value string)
-                    USING parquet LOCATION {literal(f"{folder}/{name}/{action.msg_id}")}"""
-            )
+            storage = f"USING parquet LOCATION {literal(f'{folder}/{name}/{action.msg_id}')}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({CELL_COLUMNS}) {storage}")
     found = {row.tableName for row in spark.sql(f"SHOW TABLES IN `{database}`").collect() if not row.isTemporary}
     return sorted(sink_table for name, sink_table in sink_tables.items() if name in found)
 

@@ -16,7 +16,8 @@ def parse_region_lines(lines: DataFrame) -> DataFrame:
     """Each non-empty line with its ``verdict``, ``good`` or ``rejected``, and its parts. Missing parts are null."""
     halves = lines.where("line <> ''").selectExpr("line", "split(line, ' ', 2) AS halves")
     parts = halves.selectExpr("line", "halves[0] AS code", "split(get(halves, 1), ',', 3) AS names")
-    is_good = rf"code RLIKE r'\A[0-9]{{1,18}}\z' AND exists(names, name -> length(name) > {MAX_NAME_LENGTH}) IS NOT TRUE"
+    too_long = f"exists(names, name -> length(name) > {MAX_NAME_LENGTH})"
+    is_good = rf"code RLIKE r'\A[0-9]{{1,18}}\z' AND {too_long} IS NOT TRUE"
     return parts.selectExpr(
         f"if({is_good}, 'good', 'rejected') AS verdict",
         "line",

@@ -9,7 +9,7 @@ a table whose rules changed is built anew in a folder of its own, and for the ot
 
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,13 +49,19 @@ def cell_writes(changes: DataFrame, rules: DataFrame) -> DataFrame:
                    filter(map_entries(fields), cell -> cell.value <> '' AND {listed}))"""
     ruled = changes.join(rules.select("source_table", "sink_table", "sink_columns", "sink_row_key"), "source_table")
     return ruled.where("fields[sink_row_key] <> ''").selectExpr(
-        "sink_table", "fields[sink_row_key] AS row_key", f"inline({cells}) AS (column_name, cell_value)", "ts_ms", "msg_id"
+        "sink_table",
+        "fields[sink_row_key] AS row_key",
+        f"inline({cells}) AS (column_name, cell_value)",
+        "ts_ms",
+        "msg_id",
     )
 
 
 def surviving_cells(writes: DataFrame) -> DataFrame:
     """One table's latest write of each cell, unless the row was deleted after it. The latest delete stays too."""
-    deleted_at = F.max(F.expr("if(column_name IS NULL, struct(ts_ms, msg_id), NULL)")).over(Window.partitionBy("row_key"))
+    deleted_at = F.max(F.expr("if(column_name IS NULL, struct(ts_ms, msg_id), NULL)")).over(
+        Window.partitionBy("row_key")
+    )
     cells = latest(writes, ["row_key", "column_name"]).withColumn("deleted_at", deleted_at)
     return cells.where("deleted_at IS NULL OR struct(ts_ms, msg_id) >= deleted_at").drop("deleted_at")
 

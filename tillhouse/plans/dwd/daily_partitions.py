@@ -42,7 +42,9 @@ def load_order_lines(warehouse: Warehouse, messages: DataFrame, run_id: int) ->
 
 def read_lines_by_day(warehouse: Warehouse) -> DataFrame:
     """The stored fact. A day that has lost all its lines holds one row without an id, which is left out."""
-    return warehouse.spark.read.schema(ORDER_LINES.columns).parquet(warehouse.path(LINES_BY_DAY)).where("id IS NOT NULL")
+    return (
+        warehouse.spark.read.schema(ORDER_LINES.columns).parquet(warehouse.path(LINES_BY_DAY)).where("id IS NOT NULL")
+    )
 
 
 def daily_line_totals(lines: DataFrame) -> DataFrame:
@@ -71,7 +73,10 @@ def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> list[str | None]:
 
 
 def _rebuild_days(days: list[str | None], lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
-    """The whole content of ``days``. An emptied day gets a row without an id, as Spark replaces only days it has rows for."""
+    """The whole content of ``days``.
+
+    An emptied day gets a row without an id, as Spark replaces only days it has rows for.
+    """
     touched = lines.sparkSession.range(1).select(F.explode(F.lit(days).cast("array<string>")).alias("date_id"))
     on_touched_day = F.coalesce(F.col("date_id").isin([day for day in days if day]), F.lit(False))
     if None in days:

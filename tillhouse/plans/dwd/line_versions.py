@@ -27,7 +27,9 @@ LINE_VERSIONS = Selection("order_detail", ("id", "sku_id", "sku_num", "order_pri
 AMOUNTS = ("original_amount", "activity_amount", "coupon_amount", "total_amount")
 _VERSION_COLUMNS = "id string, sku_id string, ts_ms bigint, " + ", ".join(f"{name} decimal(38,2)" for name in AMOUNTS)
 
-LAST_VERSIONS = TableSpec("dwd_order_line_last_version", f"msg_id bigint, {_VERSION_COLUMNS}, arrived_ms bigint", key=("id",))
+LAST_VERSIONS = TableSpec(
+    "dwd_order_line_last_version", f"msg_id bigint, {_VERSION_COLUMNS}, arrived_ms bigint", key=("id",)
+)
 SIGNED_LINES = TableSpec(
     "dwd_order_line_signed",
     f"msg_id bigint, sign int, {_VERSION_COLUMNS}",
@@ -84,7 +86,11 @@ def settled_lines(versions: DataFrame, hold_ms: int = 5 * SECOND) -> DataFrame:
     openers = arrivals.select("id", "at", "msg_id").join(hold_openers(arrivals, "id", hold_micros), ["id", "at"])
     held = join_latest(arrivals, openers, ["id"], Reach(before=hold_micros - 1, after=0), "opener", time="at")
     holds = held.groupBy("id", F.expr("opener.msg_id AS opener_msg_id"))
-    return holds.agg(F.expr("sum(versions) AS versions"), F.expr("max(newest) AS newest")).select("*", "newest.*").drop("newest")
+    return (
+        holds.agg(F.expr("sum(versions) AS versions"), F.expr("max(newest) AS newest"))
+        .select("*", "newest.*")
+        .drop("newest")
+    )
 
 
 def start_line_retractions(warehouse: Warehouse) -> StreamingQuery:
@@ -96,7 +102,9 @@ def start_line_retractions(warehouse: Warehouse) -> StreamingQuery:
             changes = last_versions.merge(batch, batch_id, partial(latest, key=["id"], order=ARRIVAL_ORDER))
             output.append(signed_versions(batch, earlier=changes.where("sign = -1").drop("sign")), batch_id)
 
-    return warehouse.start_batches(SIGNED_LINES.name, version_amounts(line_versions(warehouse.topic("topic_db"))), retract)
+    return warehouse.start_batches(
+        SIGNED_LINES.name, version_amounts(line_versions(warehouse.topic("topic_db"))), retract
+    )
 
 
 def start_settled_lines(warehouse: Warehouse, hold_ms: int = 5 * SECOND) -> StreamingQuery:

@@ -31,12 +31,20 @@ ORDER_CHANNELS = TableSpec(
 
 def products_as_ordered(lines: DataFrame, product_changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each line with its product's last change up to then or, without one, the product's row in the snapshot."""
-    initial = snapshot.selectExpr("id AS sku_id", "struct(bigint(NULL) AS ts_ms, 'r' AS op, sku_name, price) AS initial")
+    initial = snapshot.selectExpr(
+        "id AS sku_id", "struct(bigint(NULL) AS ts_ms, 'r' AS op, sku_name, price) AS initial"
+    )
     changed = join_latest(latest_per_id(lines), product_changes, ["sku_id"], AS_OF, "change", how="left")
     version = F.coalesce(F.col("change").dropFields("msg_id"), "initial")
     versioned = changed.join(initial, "sku_id", "left").withColumn("product", F.when(version["op"] != "d", version))
     return versioned.selectExpr(
-        "id", "sku_id", "ts_ms", "product IS NOT NULL AS found", "product.sku_name", "product.price", "product.ts_ms AS version_ts_ms"
+        "id",
+        "sku_id",
+        "ts_ms",
+        "product IS NOT NULL AS found",
+        "product.sku_name",
+        "product.price",
+        "product.ts_ms AS version_ts_ms",
     )
 
 
@@ -47,7 +55,9 @@ def attribute_channels(orders: DataFrame, views: DataFrame, lookback_ms: int = D
     difference between the readings at the two ends of its lookback.
     """
     placed = latest_per_id(orders, "order_id").withColumn("since_ms", F.expr(f"ts_ms - {lookback_ms} - 1"))
-    asked = placed.where("user_id <> ''").selectExpr("user_id", "explode(array(since_ms, ts_ms)) AS at", "true AS asked")
+    asked = placed.where("user_id <> ''").selectExpr(
+        "user_id", "explode(array(since_ms, ts_ms)) AS at", "true AS asked"
+    )
     timeline = (
         views.selectExpr("user_id", "ts_ms AS at", "struct(ts_ms, msg_id, ch) AS last_view")
         .unionByName(asked, allowMissingColumns=True)
@@ -56,14 +66,19 @@ def attribute_channels(orders: DataFrame, views: DataFrame, lookback_ms: int = D
     )
     folds = {"views": Fold.SUM, "last_view": Fold.MAX}
     readings = running(with_time_chunks(timeline, "at", HOUR), ["user_id"], ["at"], folds).where("asked")
-    # A reading closes the lookback of an order placed at its instant and opens that of an order placed one lookback later.
+    # A reading closes the lookback of an order placed at its instant, and opens that of one placed a lookback later.
     sides = readings.selectExpr("*", f"stack(2, at, 1, at + {lookback_ms} + 1, -1) AS (ts_ms, side)")
     lookbacks = sides.groupBy("user_id", "ts_ms").agg(
         F.expr("sum(side * views) AS view_count"), F.expr("max(last_view) AS last_view")
     )
     attributed = placed.join(lookbacks.where("view_count > 0").hint("rebalance"), ["user_id", "ts_ms"], "left")
     return attributed.selectExpr(
-        "order_id", "user_id", "ts_ms", "coalesce(view_count, 0) AS view_count", "last_view.ch", "last_view.ts_ms AS view_ts"
+        "order_id",
+        "user_id",
+        "ts_ms",
+        "coalesce(view_count, 0) AS view_count",
+        "last_view.ch",
+        "last_view.ts_ms AS view_ts",
     )
 
 
@@ -81,7 +96,11 @@ def start_line_products(warehouse: Warehouse) -> StreamingQuery:
 
 def start_channel_attribution(warehouse: Warehouse, lookback_ms: int = DAY) -> StreamingQuery:
     """Keep each order's last channel, from the change feed and the app log."""
-    views = raw_page_views(warehouse, ["uid", "ch"], {}).where("uid <> ''").withColumnsRenamed({"uid": "user_id", "ts": "ts_ms"})
+    views = (
+        raw_page_views(warehouse, ["uid", "ch"], {})
+        .where("uid <> ''")
+        .withColumnsRenamed({"uid": "user_id", "ts": "ts_ms"})
+    )
     return start_late_join(
         warehouse,
         ORDER_CHANNELS,

@@ -16,13 +16,20 @@ from tillhouse.streaming.warehouse import TableSpec, Warehouse
 SPLIT_AMOUNTS = ("split_activity_amount", "split_coupon_amount", "split_total_amount")
 
 LINE_INSERTS = Selection(
-    "order_detail", ("id", "order_id", "sku_id", "sku_name", "create_time", "sku_num", "order_price", *SPLIT_AMOUNTS), INSERT
+    "order_detail",
+    ("id", "order_id", "sku_id", "sku_name", "create_time", "sku_num", "order_price", *SPLIT_AMOUNTS),
+    INSERT,
 )
 ORDER_INSERTS = Selection("order_info", ("id", "user_id", "province_id"), INSERT, rename={"id": "order_id"})
 ACTIVITY_INSERTS = Selection(
-    "order_detail_activity", ("order_detail_id", "activity_id", "activity_rule_id"), INSERT, rename={"order_detail_id": "id"}
+    "order_detail_activity",
+    ("order_detail_id", "activity_id", "activity_rule_id"),
+    INSERT,
+    rename={"order_detail_id": "id"},
+)
+COUPON_INSERTS = Selection(
+    "order_detail_coupon", ("order_detail_id", "coupon_id"), INSERT, rename={"order_detail_id": "id"}
 )
-COUPON_INSERTS = Selection("order_detail_coupon", ("order_detail_id", "coupon_id"), INSERT, rename={"order_detail_id": "id"})
 ORDER_LINE_INPUTS = (LINE_INSERTS, ORDER_INSERTS, ACTIVITY_INSERTS, COUPON_INSERTS)
 
 ORDER_LINES = TableSpec(

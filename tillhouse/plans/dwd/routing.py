@@ -19,12 +19,15 @@ FACT_SCHEMA = f"msg_id bigint, ts_ms bigint, fields {FIELD_MAP}, sink_table stri
 
 ROUTED_CHANGES = TableSpec("dwd_routed_changes", f"{FACT_SCHEMA}, rule_ts_ms bigint", key=("msg_id",))
 
-_KEPT_FIELDS = "map_filter(fields, (name, value) -> value IS NOT NULL AND array_contains(split(sink_columns, ','), name))"
+_KEPT_FIELDS = """
+    map_filter(fields, (name, value) -> value IS NOT NULL AND array_contains(split(sink_columns, ','), name))"""
 
 
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Each change that has a rule for its table and operation, cut down to the rule's fields."""
-    ruled = changes.join(rules.selectExpr("source_table", "source_op AS op", "sink_table", "sink_columns"), ["source_table", "op"])
+    ruled = changes.join(
+        rules.selectExpr("source_table", "source_op AS op", "sink_table", "sink_columns"), ["source_table", "op"]
+    )
     return ruled.selectExpr("msg_id", "ts_ms", f"{_KEPT_FIELDS} AS fields", "sink_table")
 
 
@@ -35,7 +38,9 @@ def route_as_of(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
     """
     key = ["source_table", "op"]
     valid_until = F.lead("ts_ms").over(Window.partitionBy(key).orderBy("ts_ms", "msg_id"))
-    periods = rule_versions.select(*key, "sink_table", "sink_columns", F.expr("ts_ms AS rule_ts_ms"), valid_until.alias("valid_until"))
+    periods = rule_versions.select(
+        *key, "sink_table", "sink_columns", F.expr("ts_ms AS rule_ts_ms"), valid_until.alias("valid_until")
+    )
     ruled = lookup_join(changes, periods.where("sink_table <> ''"), key)
     in_force = ruled.where("ts_ms >= rule_ts_ms AND (valid_until IS NULL OR ts_ms < valid_until)")
     return in_force.selectExpr("msg_id", "ts_ms", f"{_KEPT_FIELDS} AS fields", "sink_table", "rule_ts_ms")
@@ -49,8 +54,13 @@ def start_fact_routing(warehouse: Warehouse, strict: bool = False) -> StreamingQ
 
 
 def start_live_routing(warehouse: Warehouse) -> StreamingQuery:
-    """Route the change feed while the rules are being edited. A rule that arrives late re-routes the changes it covers."""
-    changes = changes_with_all_fields(warehouse.topic("topic_db")).select("msg_id", "ts_ms", "source_table", "op", "fields")
+    """Route the change feed while the rules are being edited.
+
+    A rule that arrives late re-routes the changes it covers.
+    """
+    changes = changes_with_all_fields(warehouse.topic("topic_db")).select(
+        "msg_id", "ts_ms", "source_table", "op", "fields"
+    )
     rule_versions = (
         rule_changes(warehouse.topic("topic_config"))
         .where("kind = 'dwd'")
@@ -80,7 +90,9 @@ def live_routes(warehouse: Warehouse) -> DataFrame:
 
 
 def _start_topics(warehouse: Warehouse, name: str, facts: DataFrame) -> StreamingQuery:
-    return warehouse.start(name, facts.writeStream.format("json").partitionBy("sink_table").option("path", warehouse.path(name)))
+    return warehouse.start(
+        name, facts.writeStream.format("json").partitionBy("sink_table").option("path", warehouse.path(name))
+    )
 
 
 def dwd_fact_routing(spark: SparkSession, data_dir: str) -> DataFrame:

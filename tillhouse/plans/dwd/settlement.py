@@ -26,7 +26,11 @@ def settlements(table: str, status_field: str, status: str = PAYMENT_SETTLED) ->
 
 
 CANCELLATIONS = Selection(
-    "order_info", ("id", "operate_time"), UPDATE, Transition("order_status", CANCELLED, PLACED), rename={"id": "order_id"}
+    "order_info",
+    ("id", "operate_time"),
+    UPDATE,
+    Transition("order_status", CANCELLED, PLACED),
+    rename={"id": "order_id"},
 )
 PAYMENTS = settlements("payment_info", "payment_status")
 PAYOUTS = settlements("refund_payment", "refund_status")

@@ -36,7 +36,9 @@ def learned_words(phrases: DataFrame, lexicon: DataFrame, min_phrases: int = 3)
     phrases and holds no word that is known already.
     """
     short_runs = f"array_distinct(regexp_extract_all(phrase, '(?<![{HAN}])[{HAN}]{{2,4}}(?![{HAN}])', 0))"
-    frequent = phrases.selectExpr(f"explode({short_runs}) AS word").groupBy("word").count().where(f"count >= {min_phrases}")
+    frequent = (
+        phrases.selectExpr(f"explode({short_runs}) AS word").groupBy("word").count().where(f"count >= {min_phrases}")
+    )
     cut = with_keywords(frequent.selectExpr("word AS run"), "run", lexicon)
     return cut.where("size(keywords) = length(run)").selectExpr("run AS word")
 
@@ -48,7 +50,9 @@ def start_keyword_windows(warehouse: Warehouse, source: PageViewSource = stored_
     searches = views.where("item IS NOT NULL").select("ts", "item")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        keywords = with_keywords(batch, "item", read_lexicon(warehouse.inputs)).selectExpr("ts", "explode(keywords) AS keyword")
+        keywords = with_keywords(batch, "item", read_lexicon(warehouse.inputs)).selectExpr(
+            "ts", "explode(keywords) AS keyword"
+        )
         windows.merge(KEYWORDS.contributions(keywords, "ts", keyword_count="1L"), batch_id, KEYWORDS.add_up)
 
     return warehouse.start_batches(KEYWORDS.name, searches, count)
@@ -72,7 +76,9 @@ def keyword_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     phrases, lexicon = search_phrases(inputs), read_lexicon(inputs)
     if register_keyword_function(lexicon):
-        return spark.sql("SELECT p.phrase, seq, keyword FROM {phrases} p, LATERAL cut_keywords(p.phrase)", phrases=phrases)
+        return spark.sql(
+            "SELECT p.phrase, seq, keyword FROM {phrases} p, LATERAL cut_keywords(p.phrase)", phrases=phrases
+        )
     return _numbered(with_keywords(phrases, "phrase", lexicon))
 
 

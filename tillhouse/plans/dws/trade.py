@@ -40,7 +40,11 @@ PROVINCE_ORDERS = WindowTable(
     amounts=("order_amount",),
 )
 PRODUCT_ARRIVALS = WindowTable(
-    "dws_sku_order_by_arrival", 10 * SECOND, dimensions=("sku_id",), counts=("versions", "retractions"), amounts=_ORDER_AMOUNTS
+    "dws_sku_order_by_arrival",
+    10 * SECOND,
+    dimensions=("sku_id",),
+    counts=("versions", "retractions"),
+    amounts=_ORDER_AMOUNTS,
 )
 
 CART_TIMES = TableSpec(
@@ -95,7 +99,9 @@ def start_province_windows(warehouse: Warehouse) -> StreamingQuery:
     )
 
     def per_order(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*ORDERS_PER_WINDOW.key).agg(F.expr("sum(line_count) AS line_count"), total("amount").alias("amount"))
+        sums = rows.groupBy(*ORDERS_PER_WINDOW.key).agg(
+            F.expr("sum(line_count) AS line_count"), total("amount").alias("amount")
+        )
         return sums.where("line_count <> 0 OR amount <> 0")
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -117,9 +123,15 @@ def start_product_arrival_windows(warehouse: Warehouse, memory_ms: int = 10 * SE
     The clock is the broker's arrival time, so a replay gives the same windows. A version takes its predecessor back
     only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted.
     """
-    signed = warehouse.table(SIGNED_LINES).stream(warehouse.files_per_batch).where(f"emitted_ms - arrived_ms < {memory_ms}")
+    signed = (
+        warehouse.table(SIGNED_LINES).stream(warehouse.files_per_batch).where(f"emitted_ms - arrived_ms < {memory_ms}")
+    )
     contributions = PRODUCT_ARRIVALS.contributions(
-        signed, "emitted_ms", versions="int(sign > 0)", retractions="int(sign < 0)", **dict(zip(_ORDER_AMOUNTS, AMOUNTS))
+        signed,
+        "emitted_ms",
+        versions="int(sign > 0)",
+        retractions="int(sign < 0)",
+        **dict(zip(_ORDER_AMOUNTS, AMOUNTS)),
     )
     return warehouse.start_merge(PRODUCT_ARRIVALS.spec, contributions, PRODUCT_ARRIVALS.add_up)
 

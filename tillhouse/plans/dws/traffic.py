@@ -41,7 +41,9 @@ def first_times(rows: DataFrame) -> DataFrame:
 def mark_returns(first_logins: DataFrame, gap_days: int) -> DataFrame:
     """Add ``is_return``: whether the user's previous login day lies at least ``gap_days`` back."""
     previous_day = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
-    return first_logins.select("ts", F.coalesce(F.datediff("day", previous_day) >= gap_days, F.lit(False)).alias("is_return"))
+    return first_logins.select(
+        "ts", F.coalesce(F.datediff("day", previous_day) >= gap_days, F.lit(False)).alias("is_return")
+    )
 
 
 def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
@@ -53,7 +55,11 @@ def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
     def count(batch: DataFrame, batch_id: int) -> None:
         moved = first_visits.merge(batch.selectExpr(*first_visits.columns), batch_id, first_of_day)
         viewed = TRAFFIC.contributions(
-            batch, "ts", pv_ct="1", sv_ct="int(coalesce(last_page_id, '') = '')", dur_sum="try_cast(during_time AS bigint)"
+            batch,
+            "ts",
+            pv_ct="1",
+            sv_ct="int(coalesce(last_page_id, '') = '')",
+            dur_sum="try_cast(during_time AS bigint)",
         )
         windows.merge(viewed.union(TRAFFIC.contributions(moved, "ts", uv_ct="sign")), batch_id, TRAFFIC.add_up)
 
@@ -71,22 +77,30 @@ def start_home_detail_windows(warehouse: Warehouse, source: PageViewSource = sto
         moved = first_visits.merge(batch, batch_id, first_times)
         windows.merge(HOME_AND_DETAIL.contributions(moved, "ts", **visitors), batch_id, HOME_AND_DETAIL.add_up)
 
-    return warehouse.start_batches(HOME_AND_DETAIL.name, views.withColumn("day", local_date("ts")).drop("msg_id"), count)
+    return warehouse.start_batches(
+        HOME_AND_DETAIL.name, views.withColumn("day", local_date("ts")).drop("msg_id"), count
+    )
 
 
-def start_login_windows(warehouse: Warehouse, source: PageViewSource = stored_page_views, gap_days: int = 8) -> StreamingQuery:
+def start_login_windows(
+    warehouse: Warehouse, source: PageViewSource = stored_page_views, gap_days: int = 8
+) -> StreamingQuery:
     """Keep the counts of daily logins and of users who come back after ``gap_days`` or more.
 
     A login is a signed-in page view that follows the login page or opens a session.
     """
     first_logins, windows = warehouse.table(FIRST_LOGINS), warehouse.table(LOGINS.spec)
-    logins = source(warehouse, ["uid", "last_page_id"], {}).where("uid <> '' AND coalesce(last_page_id, '') IN ('', 'login')")
+    logins = source(warehouse, ["uid", "last_page_id"], {}).where(
+        "uid <> '' AND coalesce(last_page_id, '') IN ('', 'login')"
+    )
 
     def count(batch: DataFrame, batch_id: int) -> None:
         moved = first_logins.merge(batch, batch_id, first_times)
         # A late login day can also end a later day's status as a return, so the users concerned are marked anew.
         marked = first_logins.derived_changes(moved, batch_id, ["uid"], partial(mark_returns, gap_days=gap_days))
-        windows.merge(LOGINS.contributions(marked, "ts", uu_ct="sign", back_ct="sign * int(is_return)"), batch_id, LOGINS.add_up)
+        windows.merge(
+            LOGINS.contributions(marked, "ts", uu_ct="sign", back_ct="sign * int(is_return)"), batch_id, LOGINS.add_up
+        )
 
     return warehouse.start_batches(LOGINS.name, logins.select(local_date("ts").alias("day"), "uid", "ts"), count)
 
@@ -95,7 +109,7 @@ TRAFFIC_STAGES = (partial(start_log_split, branches=["page"]), start_traffic_win
 
 
 def dws_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors, sessions, page views and dwell time per ten seconds, app version, channel, area and new-visitor flag."""
+    """Visitors, sessions, page views and dwell time per ten seconds, version, channel, area and new-visitor flag."""
     return Warehouse.scratch(spark, data_dir).run(*TRAFFIC_STAGES).read(TRAFFIC.spec)
 
 

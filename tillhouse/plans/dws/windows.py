@@ -47,7 +47,9 @@ class WindowTable:
     def contributions(self, events: DataFrame, time: str, **measures: str) -> DataFrame:
         """What each event adds to the window of its ``time``. ``measures`` are SQL expressions; others get nothing."""
         added = [f"{measures.get(name, 0)} AS {name}" for name in self.measures]
-        return events.withColumn("window_ms", window_start(time, self.length)).selectExpr("window_ms", *self.dimensions, *added)
+        return events.withColumn("window_ms", window_start(time, self.length)).selectExpr(
+            "window_ms", *self.dimensions, *added
+        )
 
     def add_up(self, contributions: DataFrame) -> DataFrame:
         """The labelled window rows. A window whose events have all been taken back has none."""

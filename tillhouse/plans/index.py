@@ -80,7 +80,9 @@ def stages(names: Collection[str] = JOB_NAMES) -> list[list[Job]]:
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` in this package."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
+    modules = [
+        importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    ]
     return {
         name: function
         for module in modules

@@ -59,7 +59,10 @@ def read_live_traffic(warehouse: Warehouse) -> DataFrame:
 
 
 def start_live_changes(warehouse: Warehouse, tolerance_ms: int = DAY) -> StreamingQuery:
-    """Announce each changed row once per change, for example to invalidate caches. Keys are kept for ``tolerance_ms``."""
+    """Announce each changed row once per change, for example to invalidate caches.
+
+    Keys are kept for ``tolerance_ms``.
+    """
     changes = keyed_changes(warehouse.topic("topic_db")).select("source_table", "row_key", "ts_ms")
     distinct = with_event_time(changes, "ts_ms", tolerance_ms=tolerance_ms).dropDuplicates()
     return start_stateful(warehouse, LIVE_CHANGES, distinct)
@@ -69,7 +72,9 @@ def start_live_comments(warehouse: Warehouse, tolerance_ms: int = 3 * SECOND) ->
     """Pair comments with their order's changes within a minute, as soon as both have arrived."""
     messages, reach = warehouse.topic("topic_db"), ORDER_REACH
     # The time slot joins the key so that a busy order's state spreads over tasks and each lookup stays short.
-    comments = COMMENT_VERSIONS.read(messages).selectExpr("order_id", "msg_id", "ts_ms", "comment_txt", f"{reach.slots} AS slot")
+    comments = COMMENT_VERSIONS.read(messages).selectExpr(
+        "order_id", "msg_id", "ts_ms", "comment_txt", f"{reach.slots} AS slot"
+    )
     orders = ORDER_STATUSES.read(messages).selectExpr("*", f"{reach.slot} AS slot")
     prefixed = orders.toDF(*[f"info_{column}" for column in orders.columns])
     pairs = with_event_time(comments, "ts_ms", tolerance_ms=tolerance_ms).join(

@@ -46,7 +46,14 @@ def with_grades(texts: DataFrame, words: DataFrame) -> DataFrame:
 def grade_comments(comment_orders: DataFrame, words: DataFrame) -> DataFrame:
     """One grade per order and comment time, for the pair of comment and order change that arrived first."""
     pairs = comment_orders.selectExpr(
-        "order_id", "ts_ms", "msg_id", "info_msg_id", "user_id", "info_consignee AS consignee", "ds", "comment_txt AS msg"
+        "order_id",
+        "ts_ms",
+        "msg_id",
+        "info_msg_id",
+        "user_id",
+        "info_consignee AS consignee",
+        "ds",
+        "comment_txt AS msg",
     )
     return with_grades(earliest(pairs, GRADED_COMMENTS.key, ["msg_id", "info_msg_id"]), words)
 
@@ -80,7 +87,9 @@ def user_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose comments broke the word rules. Editing or deleting a comment doesn't clear the offence."""
     inputs = Inputs(spark, data_dir)
     changes = materialize(comments.comment_and_order_changes(inputs.topic("topic_db")))
-    texts = comments.comment_versions(changes).selectExpr("order_id", "ts_ms", "msg_id", "user_id", "comment_txt AS msg")
+    texts = comments.comment_versions(changes).selectExpr(
+        "order_id", "ts_ms", "msg_id", "user_id", "comment_txt AS msg"
+    )
     # Nothing of the order is reported here, so it is enough to know that it changed near the comment.
     order_times = comments.order_versions(changes).select("order_id", "ts_ms")
     moderated = join_values_in_reach(

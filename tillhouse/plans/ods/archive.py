@@ -48,7 +48,9 @@ def day_calendar(log_messages: DataFrame, change_messages: DataFrame) -> DataFra
     counts = materialize(by_day.agg(F.expr("sum(topic_log) AS topic_log"), F.expr("sum(topic_db) AS topic_db")))
     days = counts.selectExpr("explode(sequence(min(day), max(day))) AS day")
     calendar = days.join(counts, "day", "left").fillna(0).unpivot("day", ["topic_log", "topic_db"], "topic", "messages")
-    return calendar.selectExpr("topic", "int(replace(string(day), '-')) AS day_id", "messages", "messages = 0 AS is_missing")
+    return calendar.selectExpr(
+        "topic", "int(replace(string(day), '-')) AS day_id", "messages", "messages = 0 AS is_missing"
+    )
 
 
 def log_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,13 @@ def base_profiles(accounts: DataFrame, supplements: DataFrame) -> DataFrame:
     """One row per account change and supplement of the same user within an hour, without repeated deliveries."""
     users = earliest(accounts, PROFILE_KEY, ARRIVAL_ORDER).withColumn("born", birth_date("birthday"))
     dated = users.withColumns({"birthday": birthday_label("birthday"), "decade": decade("born")})
-    pairs = interval_join(dated, earliest(supplements, PROFILE_KEY, ARRIVAL_ORDER), ["uid"], SUPPLEMENT_REACH, "supplement")
+    pairs = interval_join(
+        dated, earliest(supplements, PROFILE_KEY, ARRIVAL_ORDER), ["uid"], SUPPLEMENT_REACH, "supplement"
+    )
     return pairs.selectExpr(
-        "* EXCEPT (supplement, born, msg_id)", "supplement.ts_ms AS sup_ts_ms", *[f"supplement.{name}" for name in _MEASUREMENTS]
+        "* EXCEPT (supplement, born, msg_id)",
+        "supplement.ts_ms AS sup_ts_ms",
+        *[f"supplement.{name}" for name in _MEASUREMENTS],
     )
 
 

@@ -27,12 +27,13 @@ ACTIVITY_WINDOW = 3 * MINUTE
 
 ACTIVITY = TableSpec(
     "profile_activity",
-    "window_ms bigint, uid string, ts_ms bigint, pv bigint, " + ", ".join(f"{name} array<string>" for name in ATTRIBUTES),
+    "window_ms bigint, uid string, ts_ms bigint, pv bigint, os array<string>, ch array<string>, md array<string>,"
+    " ba array<string>, search_item array<string>",
     key=("window_ms", "uid"),
 )
 DEVICE_PROFILES = TableSpec(
     "profile_device_windows",
-    "uid string, stt string, ts bigint, pv bigint, " + ", ".join(f"{name} string" for name in ATTRIBUTES),
+    "uid string, stt string, ts bigint, pv bigint, os string, ch string, md string, ba string, search_item string",
     key=("stt", "uid"),
 )
 
@@ -55,18 +56,26 @@ def window_activity(events: DataFrame) -> DataFrame:
     return (
         distinct_events(events)
         .groupBy(*ACTIVITY.key)
-        .agg(F.expr("max(ts_ms) AS ts_ms"), F.expr("count(*) AS pv"), *[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in ATTRIBUTES])
+        .agg(
+            F.expr("max(ts_ms) AS ts_ms"),
+            F.expr("count(*) AS pv"),
+            *[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in ATTRIBUTES],
+        )
     )
 
 
 def first_sightings(activity: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """When each user was first seen with each ``value`` of each ``attribute``. The attribute columns are arrays."""
     by_attribute = activity.unpivot(["uid", "ts_ms"], list(attributes), "attribute", "values")
-    values = by_attribute.selectExpr("uid", "ts_ms", "attribute", "explode(`values`) AS value").where("value IS NOT NULL")
+    values = by_attribute.selectExpr("uid", "ts_ms", "attribute", "explode(`values`) AS value").where(
+        "value IS NOT NULL"
+    )
     return values.groupBy("uid", "attribute", "value").agg(F.expr("min(ts_ms) AS ts_ms"))
 
 
-def accumulate(activity: DataFrame, sightings: DataFrame, listed: Sequence[str], counted: Sequence[str] = ()) -> DataFrame:
+def accumulate(
+    activity: DataFrame, sightings: DataFrame, listed: Sequence[str], counted: Sequence[str] = ()
+) -> DataFrame:
     """For each row of ``activity``, its user's total ``pv`` and sightings up to and including its time.
 
     Values of ``listed`` attributes are sorted and joined by commas; of ``counted`` ones only the number is given.
@@ -78,7 +87,9 @@ def accumulate(activity: DataFrame, sightings: DataFrame, listed: Sequence[str],
         *[f"if(attribute = '{name}', array(value), NULL) AS {name}" for name in listed],
         *[f"bigint(attribute = '{name}') AS {name}" for name in counted],
     )
-    timeline = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv").unionByName(news, allowMissingColumns=True)
+    timeline = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv").unionByName(
+        news, allowMissingColumns=True
+    )
     folds = {"pv": Fold.SUM, **dict.fromkeys(listed, Fold.CONCAT), **dict.fromkeys(counted, Fold.SUM)}
     so_far = running(with_time_chunks(timeline, "ts_ms", HOUR), ["uid"], ["ts_ms", "is_activity"], folds)
     return so_far.where("is_activity").selectExpr(
@@ -104,7 +115,9 @@ def window_profiles(activity: DataFrame) -> DataFrame:
 def running_profiles(events: DataFrame) -> DataFrame:
     """Each user's profile so far at every one of the ``distinct_events``."""
     activity = events.selectExpr("uid", "ts_ms", "1L AS pv", *[f"array({name}) AS {name}" for name in ATTRIBUTES])
-    profiles = accumulate(activity, first_sightings(activity, ATTRIBUTES), listed=DEVICE_ATTRIBUTES, counted=["search_item"])
+    profiles = accumulate(
+        activity, first_sightings(activity, ATTRIBUTES), listed=DEVICE_ATTRIBUTES, counted=["search_item"]
+    )
     return profiles.withColumnRenamed("ts_ms", "ts")
 
 

@@ -60,7 +60,9 @@ def favourites(history: ShopHistory, events: DataFrame) -> DataFrame:
     """Each user's commonest non-empty ``value`` of each ``feature``; of equally common ones the smallest."""
     browsed = events.where("uid IS NOT NULL").groupBy("uid", "os", "search_item").count()
     browsing = with_interest(browsed, term_dictionary(history.inputs)).selectExpr(
-        "uid", "count", f"stack(2, 'device', os, 'search', nullif(search_category, '{UNKNOWN_INTEREST}')) AS (feature, value)"
+        "uid",
+        "count",
+        f"stack(2, 'device', os, 'search', nullif(search_category, '{UNKNOWN_INTEREST}')) AS (feature, value)",
     )
     ordering = history.orders.selectExpr("user_id", "1", "stack(2, 'time', time_period, 'price', price_range)")
     buying = history.lines.join(history.products, "sku_id").selectExpr(
@@ -72,7 +74,7 @@ def favourites(history: ShopHistory, events: DataFrame) -> DataFrame:
 
 
 def scored_users(history: ShopHistory, events: DataFrame) -> DataFrame:
-    """Every user with the array ``scores``, one per age band, and the ``best_band`` and ``best_score`` if any is above 0."""
+    """Every user with ``scores``, one per age band, and the ``best_band`` and ``best_score`` if any is above 0."""
     sums = ", ".join(f"CAST(coalesce(sum(scores['{band}']), 0) AS {SCORE})" for band in AGE_BANDS)
     weighted = favourites(history, events).join(band_scores(history.inputs.lookup("age_weights")), ["feature", "value"])
     scored = history.users.join(weighted.groupBy("uid").agg(F.expr(f"array({sums}) AS scores")), "uid", "left")
@@ -88,10 +90,17 @@ def device_labels(events: DataFrame) -> DataFrame:
     days = (
         distinct_events(events)
         .groupBy("uid", local_date("ts_ms"))
-        .agg(F.expr("max(ts_ms) AS ts_ms"), F.expr("count(*) AS pv"), *[F.expr(f"collect_set({name}) AS {name}") for name in DEVICE_ATTRIBUTES])
+        .agg(
+            F.expr("max(ts_ms) AS ts_ms"),
+            F.expr("count(*) AS pv"),
+            *[F.expr(f"collect_set({name}) AS {name}") for name in DEVICE_ATTRIBUTES],
+        )
     )
     return days.groupBy("uid").agg(
-        *[F.expr(f"concat_ws(',', sort_array(array_distinct(flatten(collect_list({name}))))) AS {name}") for name in DEVICE_ATTRIBUTES],
+        *[
+            F.expr(f"concat_ws(',', sort_array(array_distinct(flatten(collect_list({name}))))) AS {name}")
+            for name in DEVICE_ATTRIBUTES
+        ],
         time_period("max(ts_ms)").alias("login_time_slot"),
         F.expr("max_by(pv, ts_ms) AS intraday_pv"),
     )
@@ -99,7 +108,9 @@ def device_labels(events: DataFrame) -> DataFrame:
 
 def profile_documents(history: ShopHistory, events: DataFrame) -> DataFrame:
     """One nested row per user. ``history`` must include ``MEASUREMENT_CHANGES``."""
-    measurements = current_rows(MEASUREMENT_CHANGES.rows(history.changes, ["op"]), "uid").select("uid", "height", "weight")
+    measurements = current_rows(MEASUREMENT_CHANGES.rows(history.changes, ["op"]), "uid").select(
+        "uid", "height", "weight"
+    )
     last_lines = latest(history.lines.select("user_id", "ts_ms", "id", "sku_id"), ["user_id"], ["ts_ms", "id"])
     last_purchases = last_lines.join(history.products, "sku_id", "left").selectExpr(
         "user_id AS uid", "sku_id", "trademark_name AS tm_name", "category1_name AS b1_name"
@@ -108,7 +119,11 @@ def profile_documents(history: ShopHistory, events: DataFrame) -> DataFrame:
     for more in (measurements, device_labels(events), last_purchases):
         labels = labels.join(more, "uid", "left")
     groups = [f"struct({', '.join(names)}) AS {group}" for group, names in DOCUMENT_GROUPS.items()]
-    return labels.fillna({"intraday_pv": 0}).withColumn("ds", day_stamp("ts_ms")).selectExpr("uid", "uname", *groups, "ts_ms", "ds")
+    return (
+        labels.fillna({"intraday_pv": 0})
+        .withColumn("ds", day_stamp("ts_ms"))
+        .selectExpr("uid", "uname", *groups, "ts_ms", "ds")
+    )
 
 
 def audience_sizes(history: ShopHistory, events: DataFrame) -> DataFrame:
@@ -130,7 +145,9 @@ def user_age_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profile_document(spark: SparkSession, data_dir: str, documents_dir: str | None = None) -> DataFrame:
     """Write one JSON document per user to ``documents_dir``, and return the documents' labels as flat rows."""
     inputs, folder = Inputs(spark, data_dir), documents_dir or scratch_folder(spark)
-    documents = profile_documents(ShopHistory(inputs, MEASUREMENT_CHANGES), materialize(user_events(inputs.topic("topic_log"))))
+    documents = profile_documents(
+        ShopHistory(inputs, MEASUREMENT_CHANGES), materialize(user_events(inputs.topic("topic_log")))
+    )
     documents.write.json(folder)
     stored = spark.read.schema(documents.schema).json(folder)
     return stored.selectExpr("uid", "uname", *[f"{group}.*" for group in DOCUMENT_GROUPS], "ts_ms", "ds")

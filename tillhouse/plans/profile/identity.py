@@ -15,7 +15,9 @@ def identity_groups(logins: DataFrame) -> DataFrame:
 
     A group is named after its smallest member. The placeholder device is many phones at once and links nothing.
     """
-    pairs = logins.selectExpr(f"'device:' || nullif(mid, '{PLACEHOLDER_DEVICE}') AS a", "'user:' || nullif(uid, '') AS b")
+    pairs = logins.selectExpr(
+        f"'device:' || nullif(mid, '{PLACEHOLDER_DEVICE}') AS a", "'user:' || nullif(uid, '') AS b"
+    )
     seen = materialize(pairs.distinct())
     nodes = seen.selectExpr("explode(array(a, b)) AS node").dropna().distinct()
     linked = nodes.join(connected_components(seen.dropna()), "node", "left")
@@ -26,7 +28,11 @@ def identity_groups(logins: DataFrame) -> DataFrame:
         F.expr("count_if(startswith(node, 'user:')) AS user_count"),
     )
     return lookup_join(members, groups, ["component"]).selectExpr(
-        "split(node, ':', 2)[0] AS kind", "split(node, ':', 2)[1] AS member_id", "group_id", "device_count", "user_count"
+        "split(node, ':', 2)[0] AS kind",
+        "split(node, ':', 2)[1] AS member_id",
+        "group_id",
+        "device_count",
+        "user_count",
     )
 
 

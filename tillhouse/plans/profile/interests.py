@@ -16,9 +16,13 @@ def term_dictionary(inputs: Inputs) -> DataFrame:
     Names can repeat in both dictionaries: the leaf with the greatest id and the interest with the lowest id win.
     """
     leaves = category_paths(inputs.lookup("base_category"), how="inner").where("category3_name <> ''")
-    terms = leaves.groupBy(F.expr("category3_name AS search_item")).agg(F.expr("max_by(category1_name, category3_id) AS b1_category"))
+    terms = leaves.groupBy(F.expr("category3_name AS search_item")).agg(
+        F.expr("max_by(category1_name, category3_id) AS b1_category")
+    )
     named = inputs.lookup("category_compare_dic").where("category_name <> ''")
-    interests = named.groupBy(F.expr("category_name AS b1_category")).agg(F.expr("min_by(search_category, id) AS search_category"))
+    interests = named.groupBy(F.expr("category_name AS b1_category")).agg(
+        F.expr("min_by(search_category, id) AS search_category")
+    )
     return terms.join(interests, "b1_category", "left")
 
 
@@ -30,5 +34,11 @@ def with_interest(rows: DataFrame, terms: DataFrame) -> DataFrame:
 def search_term_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search term with how often it was used, its top category and its interest group."""
     inputs = Inputs(spark, data_dir)
-    searched = keyword_views(inputs.topic("topic_log")).groupBy(F.expr("phrase AS search_item")).agg(F.expr("count(*) AS searches"))
-    return with_interest(searched, term_dictionary(inputs)).select("search_item", "searches", "b1_category", "search_category")
+    searched = (
+        keyword_views(inputs.topic("topic_log"))
+        .groupBy(F.expr("phrase AS search_item"))
+        .agg(F.expr("count(*) AS searches"))
+    )
+    return with_interest(searched, term_dictionary(inputs)).select(
+        "search_item", "searches", "b1_category", "search_category"
+    )

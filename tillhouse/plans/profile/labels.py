@@ -27,14 +27,20 @@ def label_users(user_changes: DataFrame, as_of: datetime.date = AGES_AS_OF, mino
     """Every existing user with the birthday as a date, and the age, age group, era and zodiac sign it gives."""
     users = current_rows(user_changes, "uid").withColumn("born", labels.birth_date("birthday"))
     return with_age(users, "born", as_of, minors).withColumns(
-        {"birthday": labels.birthday_label("birthday"), "era": labels.era("born"), "constellation": labels.zodiac_sign("born")}
+        {
+            "birthday": labels.birthday_label("birthday"),
+            "era": labels.era("born"),
+            "constellation": labels.zodiac_sign("born"),
+        }
     )
 
 
 def with_order_labels(orders: DataFrame) -> DataFrame:
     """Add ``time_period`` and ``price_range``, and turn ``total_amount`` into a number."""
     typed = orders.withColumns({"total_amount": amount("total_amount"), "create_time": epoch_ms("create_time")})
-    labelled = typed.withColumns({"time_period": labels.time_period("create_time"), "price_range": labels.price_range("total_amount")})
+    labelled = typed.withColumns(
+        {"time_period": labels.time_period("create_time"), "price_range": labels.price_range("total_amount")}
+    )
     return labelled.drop("create_time")
 
 

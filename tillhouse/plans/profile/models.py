@@ -39,7 +39,11 @@ def behaviour_tokens(history: ShopHistory, signals: Sequence[str]) -> DataFrame:
     inputs = history.inputs
     logged = records(inputs.topic("topic_log"), ["uid", "os", "item", "item_type"], where="uid IS NOT NULL")
     events = logged.withColumns({"os": first_word("os"), "active": time_period("ts")}).selectExpr(
-        "uid", "os", "active", "if(item_type = 'sku_id', item, NULL) AS sku_id", "if(item_type = 'keyword', item, NULL) AS search_item"
+        "uid",
+        "os",
+        "active",
+        "if(item_type = 'sku_id', item, NULL) AS sku_id",
+        "if(item_type = 'keyword', item, NULL) AS search_item",
     )
     for more in (
         history.lines.selectExpr("user_id AS uid", "sku_id"),
@@ -53,15 +57,17 @@ def behaviour_tokens(history: ShopHistory, signals: Sequence[str]) -> DataFrame:
     terms = term_dictionary(inputs).selectExpr("search_item", "b1_category AS searched")
     described = events.groupBy(events.columns).count().join(goods, "sku_id", "left").join(terms, "search_item", "left")
     uses = described.unpivot(["uid", "count"], list(signals), "signal", "value").where("value <> ''")
-    return uses.groupBy("uid", F.expr("signal || ':' || value AS token")).agg(F.expr("length(bin(sum(count))) AS weight"))
+    return uses.groupBy("uid", F.expr("signal || ':' || value AS token")).agg(
+        F.expr("length(bin(sum(count))) AS weight")
+    )
 
 
 def training_table(users: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Every ``uid`` and ``label`` with the user's bag of ``tokens`` and a ``split`` that holds out a quarter by hash."""
+    """Every ``uid`` and ``label`` with a bag of ``tokens`` and a ``split`` that holds out a quarter by hash."""
     bags = tokens.groupBy("uid").agg(F.expr("flatten(collect_list(array_repeat(token, weight))) AS tokens"))
     return users.join(bags, "uid", "left").selectExpr(
         "uid",
-        "CASE WHEN label IS NULL THEN 'unlabelled' WHEN right(md5(uid), 1) <= '3' THEN 'test' ELSE 'train' END AS split",
+        "if(label IS NULL, 'unlabelled', if(right(md5(uid), 1) <= '3', 'test', 'train')) AS split",
         "label",
         "coalesce(tokens, array()) AS tokens",
     )
@@ -75,7 +81,9 @@ def train(examples: DataFrame, classes: Sequence[str], folder: str) -> None:
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="features")
     # One user without behaviour per class smooths the priors, so that the model knows classes that no one has yet.
     one_of_each = training.sparkSession.range(1).select(F.explode(F.lit(list(classes))), F.array())
-    indexed = training.union(one_of_each).withColumn("label", F.array_position(F.lit(list(classes)), F.col("label")) - 1)
+    indexed = training.union(one_of_each).withColumn(
+        "label", F.array_position(F.lit(list(classes)), F.col("label")) - 1
+    )
     NaiveBayes().fit(vectorizer.transform(indexed)).save(f"{folder}/classifier")
     vectorizer.save(f"{folder}/vectorizer")
 
@@ -87,7 +95,9 @@ def predict(examples: DataFrame, folder: str) -> DataFrame:
     return scored.select(*examples.columns, vector_to_array(F.col("probability")).alias("probabilities"))
 
 
-def _learn(inputs: Inputs, label: str, classes: Sequence[str], signals: Sequence[str], model_dir: str | None) -> DataFrame:
+def _learn(
+    inputs: Inputs, label: str, classes: Sequence[str], signals: Sequence[str], model_dir: str | None
+) -> DataFrame:
     history = ShopHistory(inputs, CART_CHANGES)
     users = history.users.selectExpr("uid", f"{label} AS label")
     examples = materialize(training_table(users, behaviour_tokens(history, signals)))
@@ -97,7 +107,7 @@ def _learn(inputs: Inputs, label: str, classes: Sequence[str], signals: Sequence
 
 
 def age_band_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every user's predicted age band, learned from adults' declared ages, devices, searches, goods, times and prices."""
+    """Every user's predicted age band, learned from adults' devices, searches, goods, times and prices."""
     scored = _learn(Inputs(spark, data_dir), "if(age >= 18, age_group, NULL)", AGE_BANDS, AGE_SIGNALS, model_dir)
     best = "int(array_position(probabilities, array_max(probabilities)))"
     return scored.selectExpr("uid", "split", "label", f"element_at(array{AGE_BANDS}, {best}) AS predicted")
@@ -105,7 +115,9 @@ def age_band_model(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def gender_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every user's predicted gender, learned from the goods viewed, carted, bought and searched for."""
-    scored = _learn(Inputs(spark, data_dir), f"if(gender IN {GENDERS}, gender, NULL)", GENDERS, GOODS_SIGNALS, model_dir)
+    scored = _learn(
+        Inputs(spark, data_dir), f"if(gender IN {GENDERS}, gender, NULL)", GENDERS, GOODS_SIGNALS, model_dir
+    )
     return scored.selectExpr(
         "uid", "split", "label", "if(probabilities[0] >= 0.5, 'F', 'M') AS predicted", "probabilities[0] AS p_female"
     )

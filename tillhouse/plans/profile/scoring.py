@@ -33,12 +33,19 @@ ACTIVITY_REACH = Reach.within(DAY)
 SEARCH_SCORE_REACH = Reach.within(5 * SECOND)
 GOODS_SCORE_REACH = Reach.within(5 * HOUR)
 
-ORDERS = Selection("order_info", ("id", "user_id", "total_amount", "create_time"), NOT_DELETE, rename={"id": "order_id", "user_id": "uid"})
+ORDERS = Selection(
+    "order_info",
+    ("id", "user_id", "total_amount", "create_time"),
+    NOT_DELETE,
+    rename={"id": "order_id", "user_id": "uid"},
+)
 BUYERS = Selection("order_info", ("id", "user_id"), NOT_DELETE, rename=ORDERS.rename)
 GOODS = Selection("order_detail", ("order_id", "sku_id"), NOT_DELETE)
 
 PURCHASES = TableSpec(
-    "profile_purchases", "order_id string, uid string, sku_id string, ts_ms bigint", key=("ts_ms", "order_id", "uid", "sku_id")
+    "profile_purchases",
+    "order_id string, uid string, sku_id string, ts_ms bigint",
+    key=("ts_ms", "order_id", "uid", "sku_id"),
 )
 TIME_PRICE_SCORES = TableSpec(
     "profile_score_time_price",
@@ -98,7 +105,9 @@ def category_brand_scores(profiles: DataFrame, bought: DataFrame, inputs: Inputs
         .groupBy(profiles.columns)
         .agg(F.expr("collect_set(category_name) AS categories"), F.expr("collect_set(tm_name) AS brands"))
     )
-    combined = baskets.selectExpr(*profiles.columns, "explode(categories) AS category_name", "explode(brands) AS tm_name")
+    combined = baskets.selectExpr(
+        *profiles.columns, "explode(categories) AS category_name", "explode(brands) AS tm_name"
+    )
     scores = band_scores(inputs.lookup("age_weights"))
     return with_score(with_score(combined, scores, "category", "category_name"), scores, "brand", "tm_name")
 
@@ -137,7 +146,9 @@ def _telling_sightings(activity: DataFrame, categories: DataFrame) -> DataFrame:
 def total_scores(time_price: DataFrame, device_search: DataFrame, category_brand: DataFrame) -> DataFrame:
     """Add up each combination of a user's three scores that belong together in time, and name its age band."""
     searches = device_search.selectExpr(*PROFILE_KEY, "stt", "score_sum")
-    goods = category_brand.selectExpr(*PROFILE_KEY, "category_name", "tm_name", "category_score + brand_score AS score_sum")
+    goods = category_brand.selectExpr(
+        *PROFILE_KEY, "category_name", "tm_name", "category_score + brand_score AS score_sum"
+    )
     with_searches = interval_join(time_price, searches, ["uid"], SEARCH_SCORE_REACH, "search")
     totals = interval_join(with_searches, goods, ["uid"], GOODS_SCORE_REACH, "goods").selectExpr(
         *PROFILE_KEY,
@@ -178,7 +189,9 @@ def start_device_search_scores(warehouse: Warehouse, as_of: datetime.date = AGES
     return _start_scores(warehouse, DEVICE_SEARCH_SCORES, device_search_scores, activity, as_of)
 
 
-def _start_scores(warehouse: Warehouse, target: TableSpec, score: Scorer, evidence: Side, as_of: datetime.date) -> StreamingQuery:
+def _start_scores(
+    warehouse: Warehouse, target: TableSpec, score: Scorer, evidence: Side, as_of: datetime.date
+) -> StreamingQuery:
     def build(birthdays: DataFrame, rows: DataFrame) -> DataFrame:
         return score(base.profile_age_groups(birthdays, as_of), rows, warehouse.inputs)
 
@@ -217,7 +230,9 @@ def score_time_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile scored by the top categories and brands bought within an hour of it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return warehouse.run((start_purchases, base.start_base_profiles), start_category_brand_scores).read(CATEGORY_BRAND_SCORES)
+    return warehouse.run((start_purchases, base.start_base_profiles), start_category_brand_scores).read(
+        CATEGORY_BRAND_SCORES
+    )
 
 
 def score_device_search(spark: SparkSession, data_dir: str) -> DataFrame:

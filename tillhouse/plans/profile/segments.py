@@ -17,7 +17,8 @@ def category_mixes(purchases: DataFrame, categories: list[str]) -> DataFrame:
     """Each buyer's ``line_count`` and ``point``: the share of the lines that falls on each of ``categories``."""
     counts = purchases.groupBy("user_id", "category1_name").count().groupBy("user_id")
     mixes = counts.agg(
-        F.expr("sum(count) AS line_count"), F.expr("map_from_entries(collect_list(struct(category1_name, count))) AS lines")
+        F.expr("sum(count) AS line_count"),
+        F.expr("map_from_entries(collect_list(struct(category1_name, count))) AS lines"),
     )
     return mixes.withColumn("categories", F.lit(categories).cast("array<string>")).selectExpr(
         "user_id", "line_count", "transform(categories, name -> coalesce(lines[name], 0) / line_count) AS point"
@@ -35,13 +36,17 @@ def segment(mixes: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     assigned = model.transform(mixes.withColumn("features", features))
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = "sqrt(aggregate(zip_with(point, mean, (a, b) -> pow(a - b, 2)), 0D, (total, square) -> total + square))"
-    return lookup_join(assigned, means, ["segment"]).selectExpr("user_id", "line_count", "segment", f"{distance} AS distance")
+    return lookup_join(assigned, means, ["segment"]).selectExpr(
+        "user_id", "line_count", "segment", f"{distance} AS distance"
+    )
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer in one of eight segments of similar taste."""
     inputs = Inputs(spark, data_dir)
-    top_categories = inputs.lookup("base_category").where("cat_level = 1").selectExpr("sort_array(collect_set(name))").first()[0]
+    top_categories = (
+        inputs.lookup("base_category").where("cat_level = 1").selectExpr("sort_array(collect_set(name))").first()[0]
+    )
     goods = categorised_products(inputs).where("category1_name IS NOT NULL").select("sku_id", "category1_name")
     purchases = read_placed_lines(inputs).where("user_id <> ''").join(goods, "sku_id")
     return segment(materialize(category_mixes(purchases, top_categories)))

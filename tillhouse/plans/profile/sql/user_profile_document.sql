@@ -7,7 +7,10 @@ WITH measurements AS (
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts_ms DESC, msg_id DESC) = 1 AND op <> 'd'
 ),
 last_events AS (
-    SELECT *, hour(epoch_ms(ts + 28800000)) AS hour, count(*) OVER (PARTITION BY uid, (ts + 28800000) // 86400000) AS day_pv
+    SELECT
+        *,
+        hour(epoch_ms(ts + 28800000)) AS hour,
+        count(*) OVER (PARTITION BY uid, (ts + 28800000) // 86400000) AS day_pv
     FROM running_device_profile
     QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts DESC) = 1
 ),

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import AGE_BANDS, UNKNOWN
 
 # How much each feature counts. The factors add up to one.
-FEATURE_FACTORS = {"device": "0.10", "search": "0.15", "time": "0.10", "price": "0.15", "category": "0.30", "brand": "0.20"}
+FEATURE_FACTORS = {
+    "device": "0.10",
+    "search": "0.15",
+    "time": "0.10",
+    "price": "0.15",
+    "category": "0.30",
+    "brand": "0.20",
+}
 
 SCORE = "decimal(5,3)"
 
@@ -18,7 +25,9 @@ def band_scores(weights: DataFrame) -> DataFrame:
     """
     factors = ", ".join(f"'{feature}', {factor}BD" for feature, factor in FEATURE_FACTORS.items())
     score = f"CAST(round(map({factors})[feature] * weight, 3) AS {SCORE})"
-    by_value = weights.where(f"age_band IN {(*AGE_BANDS, UNKNOWN)}").groupBy("feature", F.expr("feature_value AS value"))
+    by_value = weights.where(f"age_band IN {(*AGE_BANDS, UNKNOWN)}").groupBy(
+        "feature", F.expr("feature_value AS value")
+    )
     return by_value.agg(F.expr(f"map_from_entries(collect_set(struct(age_band, {score}))) AS scores"))
 
 
@@ -31,5 +40,7 @@ def with_score(rows: DataFrame, scores: DataFrame, feature: str, value: str) ->
     own = scores.where(f"feature = '{feature}'").selectExpr(f"value AS {value}", "scores")
     all_bands = ", ".join(f"'{band}', coalesce(scores['{band}'], 0.000BD)" for band in AGE_BANDS)
     return rows.join(own, value, "left").selectExpr(
-        "* EXCEPT (scores)", f"coalesce(scores[age_group], 0.000BD) AS {feature}_score", f"map({all_bands}) AS {feature}_scores"
+        "* EXCEPT (scores)",
+        f"coalesce(scores[age_group], 0.000BD) AS {feature}_score",
+        f"map({all_bands}) AS {feature}_scores",
     )

@@ -40,7 +40,9 @@ VISITORS_BY_CHANNEL = Chart(TRAFFIC, "ch", "uv_ct", TRAFFIC_STAGES)
 ORDERS_BY_PROVINCE = Chart(PROVINCE_ORDERS, "province_name", "order_count", _PROVINCE_STAGES)
 AMOUNT_BY_PROVINCE = Chart(PROVINCE_ORDERS, "province_name", "order_amount", _PROVINCE_STAGES)
 KEYWORD_TOTALS = Chart(KEYWORDS, "keyword", "keyword_count", (start_keyword_windows_from_log,))
-AMOUNT_BY_TRADEMARK = Chart(PRODUCT_ORDERS, "trademark_name", "order_amount", (start_order_lines, start_product_windows))
+AMOUNT_BY_TRADEMARK = Chart(
+    PRODUCT_ORDERS, "trademark_name", "order_amount", (start_order_lines, start_product_windows)
+)
 
 
 def report_visitors_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from tillhouse.sources.inputs import Inputs
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Per day, the distinct users of each stage and those who reached all. Each stage has ``user_id`` and ``ts_ms``."""
-    steps = reduce(DataFrame.union, [rows.selectExpr("user_id", "ts_ms", f"'{name}' AS stage") for name, rows in stages.items()])
+    steps = reduce(
+        DataFrame.union, [rows.selectExpr("user_id", "ts_ms", f"'{name}' AS stage") for name, rows in stages.items()]
+    )
     user_days = steps.where("user_id <> ''").groupBy(local_date("ts_ms").alias("day"), "user_id")
     reached = user_days.agg(*[F.expr(f"any(stage = '{name}') AS reached_{name}") for name in stages])
     return reached.groupBy(F.expr("string(day) AS cur_date")).agg(

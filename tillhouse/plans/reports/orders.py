@@ -1,4 +1,4 @@
-"""Reports on orders: their way through the statuses, their amounts, and what is left after cancellations and refunds."""
+"""Reports on orders: their statuses, their amounts, and what is left after cancellations and refunds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,17 @@ LINE_TOTALS = Selection("order_detail", ("id", "order_id", "split_total_amount")
 def order_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with the last time at which it was seen in each status."""
     statuses = STATUSES.read(Inputs(spark, data_dir).topic("topic_db")).where("order_id IS NOT NULL")
-    times = [F.expr(f"max(ts_ms) FILTER (WHERE order_status = '{code}') AS {name}") for code, name in STATUS_COLUMNS.items()]
+    times = [
+        F.expr(f"max(ts_ms) FILTER (WHERE order_status = '{code}') AS {name}") for code, name in STATUS_COLUMNS.items()
+    ]
     return statuses.groupBy("order_id").agg(*times)
 
 
 def order_amounts_unpivot(spark: SparkSession, data_dir: str, keep_nulls: bool = False) -> DataFrame:
-    """Each current order's four amounts as rows of name and amount. Missing amounts give a row only with ``keep_nulls``."""
+    """Each current order's four amounts as rows of name and amount.
+
+    Missing amounts give a row only with ``keep_nulls``.
+    """
     orders = current_rows(AMOUNT_CHANGES.read(Inputs(spark, data_dir).topic("topic_db"), ["op"]), "order_id")
     typed = orders.withColumns({name: amount(name) for name in ORDER_AMOUNTS})
     amounts = typed.unpivot("order_id", list(ORDER_AMOUNTS), "amount_name", "amount")
@@ -84,7 +89,11 @@ def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     problem = """CASE WHEN NOT has_header THEN 'no_header' WHEN line_count = 0 THEN 'no_lines'
                       WHEN header_amount IS DISTINCT FROM line_amount THEN 'mismatch' END"""
     return orders.selectExpr(
-        "order_id", f"{problem} AS problem", "header_amount", "if(line_count > 0, line_amount, NULL) AS line_amount", "line_count"
+        "order_id",
+        f"{problem} AS problem",
+        "header_amount",
+        "if(line_count > 0, line_amount, NULL) AS line_amount",
+        "line_count",
     ).where("problem IS NOT NULL")
 
 
@@ -92,7 +101,9 @@ def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts ordered, cancelled and refunded, and what is left, per day of each event and top category."""
     inputs = Inputs(spark, data_dir)
     refund_inputs = (SETTLED_PAYOUTS, SETTLED_REQUESTS, REFUNDED_ORDERS)
-    changes = materialize(parse_changes(inputs.topic("topic_db"), LINE_INSERTS, ORDER_INSERTS, CANCELLATIONS, *refund_inputs))
+    changes = materialize(
+        parse_changes(inputs.topic("topic_db"), LINE_INSERTS, ORDER_INSERTS, CANCELLATIONS, *refund_inputs)
+    )
     lines = placed_lines_in(changes).select("order_id", "sku_id", "ts_ms", "split_total_amount")
     cancelled = cancelled_lines(lines, CANCELLATIONS.rows(changes))
     refunds = completed_refunds(*[selection.rows(changes) for selection in refund_inputs], inputs.lookup("base_dic"))

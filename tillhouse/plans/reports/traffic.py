@@ -60,7 +60,9 @@ def rolling_visitors_approx(spark: SparkSession, data_dir: str, days: int = 7) -
     return periods.where("pv_ct IS NOT NULL")
 
 
-def late_page_views(spark: SparkSession, data_dir: str, window_ms: int = 10 * SECOND, tolerance_ms: int = SECOND) -> DataFrame:
+def late_page_views(
+    spark: SparkSession, data_dir: str, window_ms: int = 10 * SECOND, tolerance_ms: int = SECOND
+) -> DataFrame:
     """Per window, the page views that a live job would count and those that it would drop as late.
 
     Such a job's clock is the greatest event time that has arrived so far, and it closes a window once the clock has
@@ -69,7 +71,9 @@ def late_page_views(spark: SparkSession, data_dir: str, window_ms: int = 10 * SE
     views = page_views(Inputs(spark, data_dir).topic("topic_log"), [])
     arrivals = materialize(views.groupBy("msg_id", "ts").agg(F.expr("count(*) AS copies")))
     # Counting a view's own time into its clock is harmless: a view that moves the clock is neither late nor lagging.
-    clocked = running(with_quantile_chunks(arrivals.selectExpr("*", "ts AS clock"), "msg_id"), [], ["msg_id"], {"clock": Fold.MAX})
+    clocked = running(
+        with_quantile_chunks(arrivals.selectExpr("*", "ts AS clock"), "msg_id"), [], ["msg_id"], {"clock": Fold.MAX}
+    )
     is_late = f"window_ms + {window_ms} <= clock - {tolerance_ms}"
     windows = clocked.withColumn("window_ms", window_start("ts", window_ms)).groupBy("window_ms").agg(
         time_label("window_ms").alias("stt"),

@@ -10,19 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next operator a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that affect only speed.
+TUNING = {
+    # Spark cuts no file split below this size, and half a megabyte of compressed JSON is a task's worth of parsing.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+    # Split a hot join key even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(app_name: str = "tillhouse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply each of the ``TUNING`` settings that the session's owner has left unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

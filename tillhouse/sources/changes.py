@@ -47,7 +47,9 @@ def parse_envelopes(
     return envelopes.withColumn("ts_ms", epoch_ms("ts_ms"))
 
 
-def changes_with_all_fields(messages: DataFrame, tables: Collection[str] | None = None, strict: bool = False) -> DataFrame:
+def changes_with_all_fields(
+    messages: DataFrame, tables: Collection[str] | None = None, strict: bool = False
+) -> DataFrame:
     """The changes of ``tables`` (all tables by default) with their fields as the map ``fields``.
 
     With ``strict``, a payload that is present but no JSON object stops the job instead of being skipped.

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import tune
 from tillhouse.sources.connectors import Database, Kafka
 from tillhouse.sources.folders import FileSystem
 
@@ -27,10 +28,6 @@ LOOKUP_SCHEMAS = {
     "text_files": "path_name string, content string",
 }
 
-# Spark cuts no file split below 4 MB, but half a megabyte of compressed JSON is already a task's worth of parsing.
-SMALLEST_SPLIT_BYTES = 4 << 20
-PARSE_TASK_BYTES = 512 << 10
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -44,6 +41,9 @@ class Inputs:
     kafka: Kafka | None = None
     database: Database | None = None
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
@@ -57,26 +57,16 @@ class Inputs:
         """The messages that a topic holds now."""
         if self.kafka:
             return self.kafka.load(self.spark.read, name)
-        path = self.path(name)
-        messages = self.spark.read.schema(TOPIC_SCHEMAS[name]).parquet(path)
-        return _spread(messages, FileSystem(self.spark, path).size(path))
+        return self.spark.read.schema(TOPIC_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A topic as a stream that picks up every file added to it."""
         if self.kafka:
             return self.kafka.load(self.spark.readStream, name)
         path = self.path(name)
-        files = FileSystem(self.spark, path)
         reader = self.spark.readStream.schema(TOPIC_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes only folders and patterns, so a single file is named by a pattern that matches just it.
-        source = f"{path[:-1]}[{path[-1]}]" if files.is_file(path) else path
-        return _spread(reader.parquet(source), files.size(path))
-
-
-def _spread(messages: DataFrame, stored_bytes: int) -> DataFrame:
-    """Share a topic out over the cores if it is too small to be split among them. Larger ones are not shuffled."""
-    tasks = min(messages.sparkSession.sparkContext.defaultParallelism, stored_bytes // PARSE_TASK_BYTES)
-    splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
-    return messages.repartition(tasks, "msg_id") if tasks > 2 * splits else messages
+        is_file = FileSystem(self.spark, path).is_file(path)
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path)

@@ -87,7 +87,8 @@ class _Inputs:
         sources = [id(side.source) for side in sides]
         self._columns = [f"source_{sources.index(source)}" for source in sources]
         feeds = [
-            self._feed(side).selectExpr(f"struct(*) AS {column}") for column, side in dict(zip(self._columns, sides)).items()
+            self._feed(side).selectExpr(f"struct(*) AS {column}")
+            for column, side in dict(zip(self._columns, sides)).items()
         ]
         self.stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
         self._history = AppendTable(warehouse.spark, warehouse.path(name), self.stream.schema)

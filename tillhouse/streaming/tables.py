@@ -164,7 +164,7 @@ class KeyedTable(AppendTable):
         return (self._net(rows) if len(folders) > 1 else rows).drop("sign")
 
     def read_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """At least the rows that match ``keys``, as they stand after a batch: the lookup side for joining that batch."""
+        """At least the rows that match ``keys``, as they stand after a batch: a lookup side for that batch."""
         return self.read(unchanged if self.is_new(before=batch_id) else matching(keys), before=batch_id + 1)
 
     def replace(self, rows: DataFrame, batch_id: int, scope: Transform = unchanged) -> DataFrame:

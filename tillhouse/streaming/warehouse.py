@@ -97,7 +97,9 @@ class Warehouse:
         """Start a stream that hands each micro-batch and its id to ``step``."""
         return self.start(name, stream.writeStream.foreachBatch(step))
 
-    def start_merge(self, spec: TableSpec, stream: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    def start_merge(
+        self, spec: TableSpec, stream: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
         """Start a stream that folds each micro-batch into a keyed table; see ``KeyedTable.merge``."""
         table = self.table(spec)
         return self.start_batches(spec.name, stream, lambda batch, batch_id: table.merge(batch, batch_id, combine))
@@ -105,7 +107,7 @@ class Warehouse:
     def run(self, *stages: Stage) -> "Warehouse":
         """Run jobs, upstream ones first. A stage is one job, or several that run side by side.
 
-        Jobs that keep running are all started at once. If one job fails, the others are stopped and its error is raised.
+        Jobs that keep running are all started at once. If one fails, the others are stopped and its error is raised.
         """
         groups = [[stage] if callable(stage) else list(stage) for stage in stages]
         if self.trigger_interval:

@@ -39,4 +39,6 @@ def start_stateful(warehouse: Warehouse, target: TableSpec, stream: DataFrame, m
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
     """How many rows the query's stateful operators turned away in its recent batches, for monitoring."""
-    return sum(operator.numRowsDroppedByWatermark for batch in query.recentProgress for operator in batch.stateOperators)
+    return sum(
+        operator.numRowsDroppedByWatermark for batch in query.recentProgress for operator in batch.stateOperators
+    )
