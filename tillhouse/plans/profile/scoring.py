@@ -55,7 +55,8 @@ TIME_PRICE_SCORES = TableSpec(
 )
 CATEGORY_BRAND_SCORES = TableSpec(
     "profile_score_category_brand",
-    f"uid string, ts_ms bigint, category_name string, tm_name string, age_group string, category_score {SCORE}, brand_score {SCORE}",
+    "uid string, ts_ms bigint, category_name string, tm_name string, age_group string,"
+    f" category_score {SCORE}, brand_score {SCORE}",
     key=(*PROFILE_KEY, "category_name", "tm_name"),
 )
 DEVICE_SEARCH_SCORES = TableSpec(
