@@ -100,6 +100,14 @@ def test_a_backlog_can_be_worked_off_file_by_file(warehouse, shop):
     assert rows(warehouse.read(CART_ADDITIONS), "id") == [("1",), ("2",)]
 
 
+def test_a_keyed_table_can_be_mirrored_as_upserts(warehouse, shop):
+    sent = []
+    kafka = SimpleNamespace(send=lambda records: sent.extend(rows(records, "topic", "key")))
+    shop.deliver("topic_db", insert("cart_info", MIDNIGHT, id=1))
+    warehouse.run(start_cart_additions, lambda own: own.start_publishing(CART_ADDITIONS, kafka))
+    assert sent == [(CART_ADDITIONS.name, f'{{"ts_ms":{MIDNIGHT},"id":"1"}}')]
+
+
 def test_a_job_refuses_to_start_over_on_its_old_tables(warehouse, tmp_path):
     warehouse.run(start_cart_additions)
     with pytest.raises(ValueError, match="its progress is not in"):

@@ -64,8 +64,15 @@ def start_live_changes(warehouse: Warehouse, tolerance_ms: int = DAY) -> Streami
     Keys are kept for ``tolerance_ms``.
     """
     changes = keyed_changes(warehouse.topic("topic_db")).select("source_table", "row_key", "ts_ms")
-    distinct = with_event_time(changes, "ts_ms", tolerance_ms=tolerance_ms).dropDuplicates()
-    return start_stateful(warehouse, LIVE_CHANGES, distinct)
+    # Unlike dropDuplicates, an aggregation thins out a flood of repeats before the shuffle. The current timestamp is
+    # fixed per micro-batch, also when it is replayed, and so marks the keys that this batch is the first to see.
+    first_seen = (
+        with_event_time(changes, "ts_ms", tolerance_ms=tolerance_ms)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("event_time", *changes.columns)
+        .agg(F.expr("min(seen_at) AS seen_at"))
+    )
+    return start_stateful(warehouse, LIVE_CHANGES, first_seen.where("seen_at = current_timestamp()"), mode="update")
 
 
 def start_live_comments(warehouse: Warehouse, tolerance_ms: int = 3 * SECOND) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import scratch_folder
+from tillhouse.sources.connectors import Kafka, to_upsert_records
 from tillhouse.sources.folders import FileSystem
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.tables import AppendTable, KeyedTable
@@ -104,6 +105,14 @@ class Warehouse:
         table = self.table(spec)
         return self.start_batches(spec.name, stream, lambda batch, batch_id: table.merge(batch, batch_id, combine))
 
+    def start_publishing(self, spec: TableSpec, kafka: Kafka) -> StreamingQuery:
+        """Mirror a keyed table to the compacted Kafka topic of the same name. A replayed batch is merely sent again."""
+        # Without a limit on files, a row's retraction and its new version always come in the same micro-batch.
+        changes = self.table(spec).stream()
+        return self.start_batches(
+            f"{spec.name}_kafka", changes, lambda batch, _: kafka.send(to_upsert_records(batch, spec.key, spec.name))
+        )
+
     def run(self, *stages: Stage) -> "Warehouse":
         """Run jobs, upstream ones first. A stage is one job, or several that run side by side.
 
