@@ -4,12 +4,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.values import amount, total
-from tillhouse.plans.dwd.order_lines import ORDER_LINE_INPUTS, ORDER_LINES, placed_lines, with_date_id
+from tillhouse.plans.dwd.order_lines import ORDER_LINE_INPUTS, ORDER_LINES, order_line_facts, with_date_id
+from tillhouse.session import cached, materialize
 from tillhouse.sources.changes import parse_changes
-from tillhouse.streaming.tables import AppendTable
+from tillhouse.streaming.tables import AppendTable, matching
 from tillhouse.streaming.warehouse import Warehouse
 
 LINES_BY_DAY = "dwd_trade_order_detail_by_day"
@@ -28,16 +28,14 @@ def load_order_lines(warehouse: Warehouse, messages: DataFrame, run_id: int) ->
     arrived, known = staged.append(parsed, run_id), staged.read()
     inserts = [selection.rows(known) for selection in ORDER_LINE_INPUTS]
     if staged.is_new(before=run_id):
-        rows = placed_lines(*inserts)
-    else:
-        rows = _rebuild_days(_touched_days(arrived, inserts[0]), *inserts)
-    (
-        rows.selectExpr(*StructType.fromDDL(ORDER_LINES.columns).fieldNames())
-        .hint("rebalance", "date_id")
-        .write.partitionBy("date_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(warehouse.path(LINES_BY_DAY), mode="overwrite")
-    )
+        _replace_days(warehouse, order_line_facts(*inserts))
+        return
+
+    days = materialize(_touched_days(arrived, inserts[0]))
+    with cached(_lines_of_days(days, *inserts)) as facts:
+        # Spark replaces only the days it has rows for, so a day that has lost all its lines gets an empty row.
+        emptied = days.subtract(facts.select("date_id").distinct())
+        _replace_days(warehouse, facts.unionByName(emptied, allowMissingColumns=True))
 
 
 def read_lines_by_day(warehouse: Warehouse) -> DataFrame:
@@ -62,34 +60,33 @@ def daily_line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> list[str | None]:
+def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> DataFrame:
     """The days of all versions of the lines that ``arrived`` concerns, so also the day that a line moves away from."""
     lines, orders, activities, coupons = [selection.rows(arrived) for selection in ORDER_LINE_INPUTS]
     ids = all_lines.join(orders.select("order_id").distinct(), "order_id", "left_semi").select("id")
     for rows in (lines, activities, coupons):
         ids = ids.union(rows.select("id"))
-    days = with_date_id(all_lines.join(ids.distinct(), "id", "left_semi"), "create_time").select("date_id").distinct()
-    return [row.date_id for row in days.collect()]
+    return with_date_id(all_lines.join(ids.distinct(), "id", "left_semi"), "create_time").select("date_id").distinct()
 
 
-def _rebuild_days(days: list[str | None], lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
-    """The whole content of ``days``.
+def _lines_of_days(days: DataFrame, lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
+    """The fact rows of ``days``, built from only the inserts that can belong to them."""
+    on_days = matching(days)
+    ids = on_days(with_date_id(lines, "create_time")).select("id").distinct()
+    versions = lines.join(ids, "id", "left_semi")
+    their_orders = orders.join(versions.select("order_id").distinct(), "order_id", "left_semi")
+    their_promotions = [promotion.join(ids, "id", "left_semi") for promotion in promotions]
+    return on_days(order_line_facts(versions, their_orders, *their_promotions))
 
-    An emptied day gets a row without an id, as Spark replaces only days it has rows for.
-    """
-    touched = lines.sparkSession.range(1).select(F.explode(F.lit(days).cast("array<string>")).alias("date_id"))
-    on_touched_day = F.coalesce(F.col("date_id").isin([day for day in days if day]), F.lit(False))
-    if None in days:
-        on_touched_day |= F.isnull("date_id")
 
-    ids = with_date_id(lines, "create_time").where(on_touched_day).select("id").distinct()
-    versions = lines.join(ids, "id", "left_semi")
-    facts = placed_lines(
-        versions,
-        orders.join(versions.select("order_id").distinct(), "order_id", "left_semi"),
-        *[promotion.join(ids, "id", "left_semi") for promotion in promotions],
-    ).where(on_touched_day)
-    return facts.unionByName(touched.subtract(facts.select("date_id").distinct()), allowMissingColumns=True)
+def _replace_days(warehouse: Warehouse, rows: DataFrame) -> None:
+    (
+        rows.selectExpr(*ORDER_LINES.column_names())
+        .hint("rebalance", "date_id")
+        .write.partitionBy("date_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(warehouse.path(LINES_BY_DAY), mode="overwrite")
+    )
 
 
 def order_lines_incremental_load(

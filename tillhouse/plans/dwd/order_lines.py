@@ -1,5 +1,7 @@
 """The order-line fact: each line as it was placed, with its buyer, province, promotion and coupon."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +34,9 @@ COUPON_INSERTS = Selection(
 )
 ORDER_LINE_INPUTS = (LINE_INSERTS, ORDER_INSERTS, ACTIVITY_INSERTS, COUPON_INSERTS)
 
+# The smaller part of them that is enough to tell who bought what for how much.
+PLACED_LINE_INPUTS = (replace(LINE_INSERTS, fields=("id", "order_id", "sku_id", "split_total_amount")), ORDER_INSERTS)
+
 ORDER_LINES = TableSpec(
     "dwd_trade_order_detail",
     "id string, order_id string, user_id string, sku_id string, sku_name string, province_id string,"
@@ -57,22 +62,26 @@ def placed_lines(lines: DataFrame, orders: DataFrame, *promotions: DataFrame) ->
 
     Promotions are joined first, while the lines are still partitioned by their id.
     """
-    facts = latest_per_id(lines)
+    facts = latest_per_id(lines).drop("msg_id")
     for promotion in promotions:
         facts = facts.join(latest_per_id(promotion).drop("msg_id", "ts_ms"), "id", "left")
-    facts = lookup_join(facts, latest_per_id(orders, "order_id").drop("msg_id", "ts_ms"), ["order_id"])
-    priced = facts.withColumn("split_original_amount", original_amount().cast("string"))
-    return with_date_id(priced, "create_time").drop("msg_id", "order_price")
+    return lookup_join(facts, latest_per_id(orders, "order_id").drop("msg_id", "ts_ms"), ["order_id"])
+
+
+def order_line_facts(lines: DataFrame, orders: DataFrame, activities: DataFrame, coupons: DataFrame) -> DataFrame:
+    """The rows of the order-line fact, from the rows of the four ``ORDER_LINE_INPUTS``."""
+    placed = with_date_id(placed_lines(lines, orders, activities, coupons), "create_time")
+    return placed.withColumn("split_original_amount", original_amount().cast("string")).drop("order_price")
 
 
 def placed_lines_in(changes: DataFrame) -> DataFrame:
-    """The order lines, without promotions, in changes that were parsed for ``LINE_INSERTS`` and ``ORDER_INSERTS``."""
-    return placed_lines(LINE_INSERTS.rows(changes), ORDER_INSERTS.rows(changes))
+    """Each line's order, buyer, product, amount and time, from changes parsed for ``PLACED_LINE_INPUTS``."""
+    return placed_lines(*[selection.rows(changes) for selection in PLACED_LINE_INPUTS])
 
 
 def read_placed_lines(inputs: Inputs) -> DataFrame:
-    """The order lines, without promotions, in the change feed as it stands now."""
-    return placed_lines_in(materialize(parse_changes(inputs.topic("topic_db"), LINE_INSERTS, ORDER_INSERTS)))
+    """The same from the change feed as it stands now."""
+    return placed_lines_in(materialize(parse_changes(inputs.topic("topic_db"), *PLACED_LINE_INPUTS)))
 
 
 def start_order_lines(warehouse: Warehouse) -> StreamingQuery:
@@ -81,7 +90,7 @@ def start_order_lines(warehouse: Warehouse) -> StreamingQuery:
     return start_late_join(
         warehouse,
         ORDER_LINES,
-        placed_lines,
+        order_line_facts,
         Side(changes, on=["id"], rows=LINE_INSERTS.rows),
         Side(changes, on=["order_id"], rows=ORDER_INSERTS.rows),
         Side(changes, on=["id"], rows=ACTIVITY_INSERTS.rows),

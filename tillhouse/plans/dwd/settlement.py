@@ -71,7 +71,7 @@ def paid_lines(lines: DataFrame, payments: DataFrame, codes: DataFrame, reach: R
     else:
         paid = join_latest(lines, named, ["order_id"], reach, "payment")
     return paid.selectExpr(
-        "* EXCEPT (payment, ts_ms, date_id, create_time)",
+        "* EXCEPT (payment, ts_ms)",
         "payment.payment_type AS payment_type_code",
         "payment.payment_type_name",
         "payment.callback_time",

@@ -10,7 +10,7 @@ from tillhouse.functions.clock import day_stamp, local_date
 from tillhouse.functions.labels import AGE_BANDS, time_period
 from tillhouse.operators.dedup import current_rows, latest
 from tillhouse.plans.dim.products import branded_products
-from tillhouse.plans.dwd.order_lines import LINE_INSERTS, ORDER_INSERTS, placed_lines_in
+from tillhouse.plans.dwd.order_lines import PLACED_LINE_INPUTS, placed_lines_in
 from tillhouse.plans.profile.devices import DEVICE_ATTRIBUTES, distinct_events, user_events
 from tillhouse.plans.profile.interests import UNKNOWN_INTEREST, term_dictionary, with_interest
 from tillhouse.plans.profile.labels import AGES_AS_OF, ORDER_CHANGES, USER_CHANGES, label_orders, label_users
@@ -38,7 +38,7 @@ class ShopHistory:
 
     def __init__(self, inputs: Inputs, *more: Selection, as_of: datetime.date = AGES_AS_OF):
         self.inputs = inputs
-        selections = (USER_CHANGES, ORDER_CHANGES, LINE_INSERTS, ORDER_INSERTS, *more)
+        selections = (USER_CHANGES, ORDER_CHANGES, *PLACED_LINE_INPUTS, *more)
         self.changes = materialize(parse_changes(inputs.topic("topic_db"), *selections))
         self.users = label_users(USER_CHANGES.rows(self.changes, ["op"]), as_of)
 

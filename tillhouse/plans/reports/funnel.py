@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import local_date
 from tillhouse.plans.dwd.cart import CART_CHANGES, cart_additions, without_repeats
-from tillhouse.plans.dwd.order_lines import LINE_INSERTS, ORDER_INSERTS, placed_lines_in
+from tillhouse.plans.dwd.order_lines import PLACED_LINE_INPUTS, placed_lines_in
 from tillhouse.plans.dwd.settlement import PAYMENTS, paid_lines
 from tillhouse.session import materialize
 from tillhouse.sources.app_log import page_views
@@ -32,7 +32,7 @@ def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
 def daily_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with a page view, a cart addition, an order and a payment on each day."""
     inputs = Inputs(spark, data_dir)
-    changes = materialize(parse_changes(inputs.topic("topic_db"), CART_CHANGES, LINE_INSERTS, ORDER_INSERTS, PAYMENTS))
+    changes = materialize(parse_changes(inputs.topic("topic_db"), CART_CHANGES, *PLACED_LINE_INPUTS, PAYMENTS))
     lines = placed_lines_in(changes)
     return funnel(
         {

@@ -8,7 +8,7 @@ from tillhouse.functions.values import amount, total
 from tillhouse.operators.dedup import current_rows, latest_per_id
 from tillhouse.plans.dim import codes
 from tillhouse.plans.dim.products import categorised_products
-from tillhouse.plans.dwd.order_lines import LINE_INSERTS, ORDER_INSERTS, placed_lines_in
+from tillhouse.plans.dwd.order_lines import PLACED_LINE_INPUTS, placed_lines_in
 from tillhouse.plans.dwd.refunds import REFUNDED_ORDERS, SETTLED_PAYOUTS, SETTLED_REQUESTS, completed_refunds
 from tillhouse.plans.dwd.settlement import CANCELLATIONS, cancelled_lines
 from tillhouse.session import materialize
@@ -102,7 +102,7 @@ def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     refund_inputs = (SETTLED_PAYOUTS, SETTLED_REQUESTS, REFUNDED_ORDERS)
     changes = materialize(
-        parse_changes(inputs.topic("topic_db"), LINE_INSERTS, ORDER_INSERTS, CANCELLATIONS, *refund_inputs)
+        parse_changes(inputs.topic("topic_db"), *PLACED_LINE_INPUTS, CANCELLATIONS, *refund_inputs)
     )
     lines = placed_lines_in(changes).select("order_id", "sku_id", "ts_ms", "split_total_amount")
     cancelled = cancelled_lines(lines, CANCELLATIONS.rows(changes))

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Dozens of jobs repeat the same plans batch after batch; the default cache forgets their code in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that affect only speed.

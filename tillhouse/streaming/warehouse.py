@@ -31,6 +31,9 @@ class TableSpec:
     visible: str = "true"
     file_format: str = "parquet"
 
+    def column_names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).fieldNames()
+
     def open(self, spark: SparkSession, output_dir: str) -> AppendTable | KeyedTable:
         """The table in a warehouse's ``output_dir``, with all its columns."""
         path = f"{output_dir}/{self.name}"
@@ -82,7 +85,7 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current content of a stored table."""
-        return self.table(spec).read().where(spec.visible).selectExpr(*StructType.fromDDL(spec.columns).fieldNames())
+        return self.table(spec).read().where(spec.visible).selectExpr(*spec.column_names())
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A stored table as a stream. Rows of a keyed table come with their ``sign``."""
