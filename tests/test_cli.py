@@ -2,7 +2,6 @@ from tests.compare import rows
 from tests.shop import MIDNIGHT, insert, write_files
 from tillhouse.cli import main
 from tillhouse.plans.dws.trade import CART_USERS
-from tillhouse.plans.moderation.words import BANNED_WORDS
 
 
 def test_list_names_jobs_and_queries(capsys):
@@ -17,9 +16,17 @@ def test_run_puts_jobs_in_order(warehouse, shop):
     assert rows(warehouse.read(CART_USERS.spec), "stt", "cart_add_uu_ct") == [("2025-06-01 00:00:00", 1)]
 
 
-def test_load_stores_a_word_list(warehouse, tmp_path):
-    main(["load", "words", str(write_files(tmp_path / "lists", {"a.txt": "zorp"})), "--output", warehouse.output_dir])
-    assert rows(warehouse.read(BANNED_WORDS)) == [("zorp",)]
+def test_sql_sees_a_loaded_word_list(warehouse, tmp_path, capsys):
+    lists = write_files(tmp_path / "lists", {"a.txt": "zorp"})
+    main(["load", "words", str(lists), "--output", warehouse.output_dir])
+    main(["sql", "SELECT upper(word) FROM banned_words", "--output", f"{warehouse.output_dir}/"])
+    assert "ZORP" in capsys.readouterr().out
+
+
+def test_count_words_writes_the_counts(spark, tmp_path):
+    texts = write_files(tmp_path / "texts", {"a.txt": "tea tea"})
+    main(["count-words", str(texts), "--output", str(tmp_path / "counts")])
+    assert rows(spark.read.parquet(str(tmp_path / "counts"))) == [("tea", 2)]
 
 
 def test_query_writes_its_result(spark, shop, tmp_path):

@@ -40,6 +40,11 @@ def test_a_column_added_to_a_rule_is_filled_from_the_whole_feed(users, warehouse
     assert users.get("dim_user", "9") == {"nick_name": "new", "gender": "F"}
 
 
+def test_published_dimensions_can_be_queried_in_sql(spark, users, warehouse):
+    catalog.publish_dimensions(warehouse, "published")
+    assert rows(spark.table("published.dim_user")) == rows(users.cells())
+
+
 def test_an_edited_rule_recreates_its_table_empty_and_keeps_the_old_files(spark, warehouse, shop, tmp_path):
     def apply(since):
         actions = catalog.table_actions(warehouse.inputs.topic("topic_config").where(f"msg_id > {since}"))
@@ -49,7 +54,7 @@ def test_an_edited_rule_recreates_its_table_empty_and_keeps_the_old_files(spark,
         "topic_config", *[insert("table_process_dim", MIDNIGHT, **rule(name)) for name in ("dim_user", "Odd Name")]
     )
     assert apply(since=0) == ["Odd Name", "dim_user"]
-    spark.sql("INSERT INTO lifecycle.dim_user VALUES ('1', 'gender', 'F')")
+    spark.sql("INSERT INTO lifecycle.dim_user VALUES ('dim_user', '1', 'gender', 'F')")
     shop.deliver(
         "topic_config",
         change("table_process_dim", "u", MIDNIGHT + 1, rule(), rule()),
@@ -60,6 +65,15 @@ def test_an_edited_rule_recreates_its_table_empty_and_keeps_the_old_files(spark,
     assert list((tmp_path / "catalog").rglob("*.parquet"))
 
 
+def test_rules_are_not_let_loose_on_managed_tables(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE shared LOCATION '{tmp_path / 'shared'}'")
+    spark.sql("CREATE TABLE shared.dim_user (id int) USING parquet")
+    with pytest.raises(ValueError, match="managed tables"):
+        catalog.apply_table_actions(
+            catalog.table_actions(warehouse.inputs.topic("topic_config")), "shared", str(tmp_path)
+        )
+
+
 def test_region_loads_append_good_lines_and_set_others_aside(spark, warehouse, tmp_path):
     too_long = "16 " + "省" * 51
     folder = write_files(tmp_path / "files", {"a.txt": f"11\r\n12 \n\n13 a, b ,c,d\nx1 a\n15\ta\n{too_long}"})

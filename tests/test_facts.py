@@ -71,7 +71,8 @@ def test_payment_table_and_status_are_settings(warehouse, shop):
 
 
 def test_comment_facts_carry_their_source_and_every_order_field(warehouse, shop):
-    shop.deliver("topic_db", insert("comment_info", MIDNIGHT, id=1, order_id=7), ORDER)
+    member_twice = json.dumps(ORDER).replace('"id": 7', '"id": 7, "id": 7')
+    shop.deliver("topic_db", insert("comment_info", MIDNIGHT, id=1, order_id=7), member_twice)
     stored = warehouse.run(comments.start_comment_orders).read(comments.COMMENT_ORDERS)
     order_fields = {"info_id": "7", "info_user_id": "3", "info_province_id": "1"}
     assert rows(stored, "db", "table", "server_id", "dic_name", "order_fields") == [
@@ -138,12 +139,12 @@ def test_a_load_rewrites_only_touched_days_and_can_be_repeated(warehouse, shop):
         "topic_db", ORDER, line(id=1, create_time=MIDNIGHT), line(id=2, create_time=MIDNIGHT + DAY), line(id=3)
     )
     load(0, "msg_id <= 4")
-    quiet_day = Path(warehouse.path(daily_partitions.LINES_BY_DAY), "date_id=2025-06-01")
-    files_before = set(quiet_day.iterdir())
 
     moved = line(MIDNIGHT + 1, id=2, create_time=MIDNIGHT + 2 * DAY)
     shop.deliver("topic_db", moved, insert("order_detail_coupon", MIDNIGHT, order_detail_id=3, coupon_id=4))
     expected = [("1", "2025-06-01", None), ("2", "2025-06-03", None), ("3", None, "4")]
     assert load(1, "msg_id > 4") == expected
     assert load(1, "msg_id > 4") == expected
-    assert set(quiet_day.iterdir()) == files_before
+    assert load(0, "msg_id <= 4") == expected
+    folders = [Path(file).parts[-3:-1] for file in daily_partitions.read_lines_by_day(warehouse).inputFiles()]
+    assert [day for run, day in folders if run == "run=0000000000"] == ["date_id=2025-06-01"]

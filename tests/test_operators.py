@@ -103,6 +103,12 @@ def test_join_values_in_reach(spark, reach):
     assert rows(result, "msg_id", "value") == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_a_usually_tiny_lookup_is_joined_whole_beyond_its_limit(spark, limit):
+    joined = joins.join_usually_tiny(words(spark, "a", "b", "b", "c"), words(spark, "a", "b"), ["word"], limit)
+    assert rows(joined) == [("a",), ("b",), ("b",)]
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -2,6 +2,7 @@ import csv
 import datetime
 import json
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,6 @@ from tests.shop import MIDNIGHT, insert, record
 from tillhouse.functions.labels import AGE_BANDS
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.profile import history, labels, models, scoring, segments
-from tillhouse.sources.exports import write_csv
 
 
 @pytest.fixture
@@ -55,17 +55,15 @@ def test_negative_totals_are_set_aside_and_keep_their_row(spark, shop, tmp_path)
     assert rows(spark.read.parquet(str(tmp_path / "rejects")), "order_id") == [("-1",)]
 
 
-def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_buyer, tmp_path):
+def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_buyer):
     warehouse.run(*scoring.scoring_stages())
     device_scores = warehouse.read(scoring.DEVICE_SEARCH_SCORES).orderBy("stt").collect()
     # The list of the first two searches happens to be the name of a category.
     assert [row.search_category for row in device_scores] == ["tech", "home", "unknown"]
     assert all(set(row.device_scores) == set(row.search_scores) == set(AGE_BANDS) for row in device_scores)
 
-    write_csv(warehouse.read(scoring.SCORED_AGE_BANDS), str(tmp_path / "csv"))
-    exported = [
-        row for part in (tmp_path / "csv").glob("part-*") for row in csv.DictReader(part.read_text().splitlines())
-    ]
+    parts = Path(warehouse.path(scoring.CSV_EXPORT)).glob("part-*")
+    exported = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert len(exported) == 3
     assert not {"login_name", "user_level", "email", "phone_num"} & set(exported[0])
 

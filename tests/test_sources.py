@@ -33,6 +33,11 @@ def test_a_member_of_the_wrong_type_spoils_nothing_else(spark):
     assert rows(parsed, "body.a", "body.s") == [("7", None), ("7", None)]
 
 
+def test_a_list_keeps_its_length_around_elements_of_the_wrong_type(spark):
+    parsed = with_body(messages(spark, {"items": [1, {"x": 2}, None, "three"]}), "items: array<struct<x: string>>")
+    assert rows(parsed, "body.items.x") == [([None, "2", None, None],)]
+
+
 def test_filters_do_not_repeat_the_parse(spark):
     views = page_views(messages(spark, record(MIDNIGHT)), ["uid", "page_id"]).where("uid = '1' AND page_id = 'home'")
     assert views._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

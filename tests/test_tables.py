@@ -68,7 +68,7 @@ def test_replacing_deletes_within_the_scope_only(warehouse, frame):
 
 
 def test_compaction_shortens_reads_without_changing_them(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    monkeypatch.setattr(tables, "COMPACTED_RUNS", (2, 4))
     table, chance, newest = warehouse.table(STATE), random.Random(1), {}
     for batch_id in range(5):
         batch = [(chance.choice("abcde"), chance.randrange(100)) for _ in range(4)]
@@ -76,7 +76,7 @@ def test_compaction_shortens_reads_without_changing_them(warehouse, frame, monke
         for key, version in batch:
             newest[key] = max(version, newest.get(key, 0))
     assert rows(table.read()) == sorted(newest.items())
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000000-0000000004", "0000000004"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000000", "0000000001-0000000005"}
 
 
 def test_a_job_that_fails_between_two_writes_resumes_cleanly(warehouse, shop, monkeypatch):

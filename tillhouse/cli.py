@@ -1,12 +1,13 @@
-"""The command line: run streaming jobs, load files into the warehouse, or evaluate a query."""
+"""The command line: run streaming jobs, load files into the warehouse, and ask questions."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
 from tillhouse.plans.dim.regions import load_region_codes
-from tillhouse.plans.index import JOB_NAMES, JOB_TIERS, find_queries, stages
+from tillhouse.plans.index import JOB_NAMES, JOB_TIERS, find_queries, find_tables, register_tables, stages
 from tillhouse.plans.moderation.words import load_word_set
+from tillhouse.plans.reports.text import count_words
 from tillhouse.session import build_session
 from tillhouse.sources.connectors import Kafka
 from tillhouse.sources.exports import write_csv, write_json_messages
@@ -28,6 +29,7 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{title}:")
         for name, function in functions.items():
             print(f"  {name:<30}{inspect.getdoc(function).splitlines()[0]}")
+    print("Tables:", *sorted(find_tables()), sep="\n  ")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -48,11 +50,21 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    register_tables(spark, arguments.output)
+    spark.sql(arguments.statement).show(arguments.rows, truncate=40)
+
+
+def _count_words(arguments: argparse.Namespace) -> None:
+    count_words(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="list the jobs and queries").set_defaults(command=_list)
+    commands.add_parser("list", help="list the jobs, queries and tables").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run streaming jobs, carrying on where they left off")
     run.add_argument("jobs", nargs="+", choices=["all", *JOB_NAMES], metavar="job", help="job names, or 'all'")
@@ -76,4 +88,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; without one, the first rows are printed")
     query.add_argument("--format", choices=WRITERS, default="parquet")
     query.set_defaults(command=_query)
+
+    sql = commands.add_parser("sql", help="run a SQL statement over the stored tables")
+    sql.add_argument("statement")
+    sql.add_argument("--output", required=True, help="folder of the warehouse's tables")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    sql.set_defaults(command=_sql)
+
+    words = commands.add_parser("count-words", help="count the words in a folder tree of text files")
+    words.add_argument("folder")
+    words.add_argument("--output", required=True, help="new folder for the counts")
+    words.set_defaults(command=_count_words)
     return parser

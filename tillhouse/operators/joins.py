@@ -52,6 +52,8 @@ class Reach:
 ANY_TIME = Reach()
 AS_OF = Reach(after=0)
 
+TINY_ROWS = 10_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, many of which may share a key, to the result of an aggregation by that key.
@@ -62,6 +64,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
+def semi_join(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return lookup_join(rows, others.select(on).distinct(), [on], "left_semi")
+
+
+def join_usually_tiny(rows: DataFrame, lookup: DataFrame, on: Sequence[str], limit: int = TINY_ROWS) -> DataFrame:
+    """Join a lookup whose size Spark would overestimate. Up to ``limit`` rows, that spares ``rows`` a shuffle."""
+    loaded = lookup.limit(limit + 1).toArrow()
+    if loaded.num_rows > limit:
+        return lookup_join(rows, lookup, on)
+    return rows.join(rows.sparkSession.createDataFrame(loaded, lookup.schema), list(on))
+
+
 def interval_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], reach: Reach, alias: str) -> DataFrame:
     """Pair each row with every partner of equal key whose ``ts_ms`` lies within a bounded ``reach``.
 

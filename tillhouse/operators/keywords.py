@@ -21,12 +21,10 @@ INLINE_WORDS = 2_000
 
 # Chinese numerals, and the measure words and units that shoppers put after a number.
 NUMERALS = "零一二两三四五六七八九十百千万亿半"
-UNITS = (
-    *("个", "件", "只", "双", "套", "条", "张", "本", "支", "把", "台", "部", "片", "粒", "块", "对", "层", "人"),
-    *("盒", "瓶", "包", "袋", "箱", "罐", "桶", "卷"),
-    *("克", "千克", "斤", "公斤", "升", "毫升", "米", "厘米", "毫米", "寸", "英寸", "码", "瓦", "匹", "毫安"),
-    *("元", "岁", "天", "个月", "年", "小时", "分钟"),
-)
+UNITS = """
+    个 件 只 双 套 条 张 本 支 把 台 部 片 粒 块 对 层 人 盒 瓶 包 袋 箱 罐 桶 卷
+    克 千克 斤 公斤 升 毫升 米 厘米 毫米 寸 英寸 码 瓦 匹 毫安 元 岁 天 个月 年 小时 分钟
+""".split()
 QUANTITY = (
     rf"(?:(?<![A-Za-z0-9.])[0-9]+(?:\.[0-9]+)?[A-Za-z0-9]*|[{NUMERALS}]+)"
     rf"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})?"

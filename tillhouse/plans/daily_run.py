@@ -24,8 +24,17 @@ WINDOW_JOBS = (
 WINDOW_TABLES = (traffic.TRAFFIC, traffic.HOME_AND_DETAIL, traffic.LOGINS, trade.CART_USERS, trade.PROVINCE_ORDERS)
 
 FIGURES = (
-    *("uv_ct", "sv_ct", "pv_ct", "dur_sum", "home_uv_ct", "good_detail_uv_ct"),
-    *("uu_ct", "back_ct", "cart_add_uu_ct", "order_count", "order_amount"),
+    "uv_ct",
+    "sv_ct",
+    "pv_ct",
+    "dur_sum",
+    "home_uv_ct",
+    "good_detail_uv_ct",
+    "uu_ct",
+    "back_ct",
+    "cart_add_uu_ct",
+    "order_count",
+    "order_amount",
 )
 
 

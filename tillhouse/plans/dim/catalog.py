@@ -1,4 +1,4 @@
-"""Creating and dropping catalog tables as the dimension rules change."""
+"""The dimensions as catalog tables for SQL users, created and dropped as their rules change."""
 
 import uuid
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.plans.dim.rules import DIM_RULE_TABLE
-from tillhouse.plans.dim.tables import CELL_COLUMNS
+from tillhouse.plans.dim.tables import CELL_COLUMNS, Dimensions
 from tillhouse.session import scratch_folder
 from tillhouse.sources.changes import changes_with_all_fields
 from tillhouse.sources.folders import safe_name
 from tillhouse.sources.inputs import Inputs
+from tillhouse.streaming.warehouse import Warehouse
 
 
 def table_actions(messages: DataFrame) -> DataFrame:
@@ -39,6 +40,10 @@ def apply_table_actions(actions: DataFrame, database: str, folder: str) -> list[
     starts empty, and a mistaken rule can drop a table but never its files.
     """
     spark = actions.sparkSession
+    if spark.catalog.databaseExists(database):
+        managed = [table.name for table in spark.catalog.listTables(database) if table.tableType == "MANAGED"]
+        if managed:
+            raise ValueError(f"{database} holds managed tables, whose files a rule could drop: {managed}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(folder)}")
     sink_tables = {}
     for action in actions.orderBy("ts_ms", "msg_id", F.desc("action")).toLocalIterator():
@@ -53,6 +58,17 @@ def apply_table_actions(actions: DataFrame, database: str, folder: str) -> list[
     return sorted(sink_table for name, sink_table in sink_tables.items() if name in found)
 
 
+def publish_dimensions(warehouse: Warehouse, database: str) -> None:
+    """Bring the tables of ``database`` in line with the rules, and point each at a new snapshot of its dimension."""
+    folder = warehouse.path(f"catalog/{database}")
+    tables = apply_table_actions(table_actions(warehouse.inputs.topic("topic_config")), database, folder)
+    dimensions = Dimensions(warehouse)
+    for sink_table in tables:
+        snapshot = f"{folder}/{safe_name(sink_table)}/snapshot-{uuid.uuid4().hex}"
+        dimensions.cells(sink_table).write.parquet(snapshot)
+        warehouse.spark.sql(f"ALTER TABLE `{database}`.`{safe_name(sink_table)}` SET LOCATION {literal(snapshot)}")
+
+
 def dim_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every create and drop that the rule history causes, and whether its table exists in the end."""
     actions = table_actions(Inputs(spark, data_dir).topic("topic_config"))

@@ -74,8 +74,9 @@ class Dimensions:
         self._rule_set = RuleSet.load(warehouse.inputs, "dim", only)
         self.specs = {name: dimension_spec(name, version) for name, version in self._rule_set.versions.items()}
 
-    def start_sync(self, warehouse: Warehouse) -> StreamingQuery:
+    def start_sync(self) -> StreamingQuery:
         """Merge the shop database's changes into the tables, parsing each micro-batch once for all of them."""
+        warehouse = self._warehouse
         changes = changes_with_all_fields(warehouse.topic("topic_db"), self._rule_set.source_tables)
         writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rule_set.rules)
 
@@ -127,12 +128,12 @@ class Dimensions:
 
 def start_dimension_sync(warehouse: Warehouse) -> StreamingQuery:
     """Keep all dimension tables current under the rules in force when the job starts."""
-    return Dimensions(warehouse).start_sync(warehouse)
+    return Dimensions(warehouse).start_sync()
 
 
 def _synced(warehouse: Warehouse, only: Collection[str] | None = None) -> Dimensions:
     dimensions = Dimensions(warehouse, only)
-    warehouse.run(dimensions.start_sync)
+    warehouse.run(lambda _: dimensions.start_sync())
     return dimensions
 
 

@@ -48,21 +48,22 @@ def comment_versions(changes: DataFrame) -> DataFrame:
 
 
 def order_versions(changes: DataFrame) -> DataFrame:
-    """Every change of an order, with its fields prefixed ``info_``."""
-    return changes.where("source_table = 'order_info'").selectExpr(
-        "msg_id", "ts_ms", "op", "after.id AS order_id", "transform_keys(after, (name, _) -> 'info_' || name) AS fields"
-    )
+    """Every change of an order, with all its fields."""
+    orders = changes.where("source_table = 'order_info'")
+    return orders.selectExpr("msg_id", "ts_ms", "op", "after.id AS order_id", "after AS fields")
 
 
 def comment_orders(comments: DataFrame, orders: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per comment version and change of its order within a minute, with the rating's name."""
     rated = with_code_name(comments, "appraise", codes, "dic_name", "left").fillna({"dic_name": UNKNOWN_RATING})
     pairs = interval_join(rated.withColumn("ds", day_stamp("ts_ms")), orders, ["order_id"], ORDER_REACH, "info")
+    # A message may repeat a member, which a map that is built anew must not.
+    prefixed = "transform(array_distinct(map_keys(info.fields)), name -> struct('info_' || name, info.fields[name]))"
     return pairs.selectExpr(
         "* EXCEPT (info)",
         *[f"info.{name} AS info_{name}" for name in ("msg_id", "op", "ts_ms")],
-        *[f"info.fields.info_{name} AS info_{name}" for name in ("order_status", "consignee", "total_amount")],
-        "info.fields AS order_fields",
+        *[f"info.fields.{name} AS info_{name}" for name in ("order_status", "consignee", "total_amount")],
+        f"map_from_entries({prefixed}) AS order_fields",
     )
 
 

@@ -1,48 +1,73 @@
-"""The order-line fact as a plain table partitioned by day, loaded in scheduled runs."""
+"""The order-line fact partitioned by day, loaded in scheduled runs.
+
+A run writes the whole new content of each day it touches, as ``run=<id>/date_id=<day>``, and publishes all of them at
+once. The table consists of every day's folder from the last run that touched it.
+"""
 
 import datetime
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import amount, total
+from tillhouse.operators.joins import semi_join
 from tillhouse.plans.dwd.order_lines import ORDER_LINE_INPUTS, ORDER_LINES, order_line_facts, with_date_id
-from tillhouse.session import cached, materialize
 from tillhouse.sources.changes import parse_changes
-from tillhouse.streaming.tables import AppendTable, matching
+from tillhouse.sources.folders import FileSystem
+from tillhouse.streaming.tables import AppendTable
 from tillhouse.streaming.warehouse import Warehouse
 
 LINES_BY_DAY = "dwd_trade_order_detail_by_day"
 
+# The folder name that Spark gives to the partition of null.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 FIRST_RUN_CUTOFF = datetime.datetime.fromisoformat("2025-06-06 20:00:01+08:00")
 
 
 def load_order_lines(warehouse: Warehouse, messages: DataFrame, run_id: int) -> None:
     """Add ``messages`` to the fact as run ``run_id``, counted from 0, rewriting only the days that they touch.
 
-    The run's inserts are staged first and the touched days are rebuilt from all staged inserts. A run that failed or
-    is repeated therefore leaves the same table.
+    The run's inserts are stored first, and the touched days are rebuilt from the inserts of all runs. A run that
+    failed can be started again; repeating one that succeeded changes nothing.
     """
+    root = warehouse.path(LINES_BY_DAY)
+    files = FileSystem(warehouse.spark, root)
+    staging, target = f"{root}/staging/{uuid.uuid4().hex}", f"{root}/runs/run={run_id:010d}"
+    if files.exists(target):
+        return
+
     parsed = parse_changes(messages, *ORDER_LINE_INPUTS)
-    staged = AppendTable(warehouse.spark, warehouse.path(f"{LINES_BY_DAY}_inputs"), parsed.schema)
-    arrived, known = staged.append(parsed, run_id), staged.read()
+    history = AppendTable(warehouse.spark, f"{root}_inputs", parsed.schema)
+    arrived, known = history.append(parsed, run_id), history.read()
     inserts = [selection.rows(known) for selection in ORDER_LINE_INPUTS]
-    if staged.is_new(before=run_id):
-        _replace_days(warehouse, order_line_facts(*inserts))
-        return
+    if history.is_new(before=run_id):
+        days, facts = [], order_line_facts(*inserts)
+    else:
+        days = _touched_days(arrived, all_lines=inserts[0])
+        facts = _lines_of_days(days, *inserts)
 
-    days = materialize(_touched_days(arrived, inserts[0]))
-    with cached(_lines_of_days(days, *inserts)) as facts:
-        # Spark replaces only the days it has rows for, so a day that has lost all its lines gets an empty row.
-        emptied = days.subtract(facts.select("date_id").distinct())
-        _replace_days(warehouse, facts.unionByName(emptied, allowMissingColumns=True))
+    facts.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(staging)
+    for day in days:
+        # A day that has lost all its lines needs an empty folder to supersede its old one.
+        files.make_folder(f"{staging}/date_id={day}")
+    files.publish(staging, target)
 
 
 def read_lines_by_day(warehouse: Warehouse) -> DataFrame:
-    """The stored fact. A day that has lost all its lines holds one row without an id, which is left out."""
-    return (
-        warehouse.spark.read.schema(ORDER_LINES.columns).parquet(warehouse.path(LINES_BY_DAY)).where("id IS NOT NULL")
-    )
+    """The stored fact. A filter on ``date_id`` reads only the matching folders."""
+    runs = f"{warehouse.path(LINES_BY_DAY)}/runs"
+    files = FileSystem(warehouse.spark, runs)
+    current = {
+        day: f"{runs}/{run}/{day}"
+        for run in sorted(files.names(runs))
+        for day in files.names(f"{runs}/{run}")
+        if day.startswith("date_id=")
+    }
+    reader = warehouse.spark.read.schema(ORDER_LINES.columns).option("basePath", runs)
+    return reader.parquet(*current.values()).selectExpr(*ORDER_LINES.column_names())
 
 
 def daily_line_totals(lines: DataFrame) -> DataFrame:
@@ -60,33 +85,22 @@ def daily_line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> DataFrame:
+def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> list[str]:
     """The days of all versions of the lines that ``arrived`` concerns, so also the day that a line moves away from."""
     lines, orders, activities, coupons = [selection.rows(arrived) for selection in ORDER_LINE_INPUTS]
-    ids = all_lines.join(orders.select("order_id").distinct(), "order_id", "left_semi").select("id")
+    ids = semi_join(all_lines, orders, "order_id").select("id")
     for rows in (lines, activities, coupons):
         ids = ids.union(rows.select("id"))
-    return with_date_id(all_lines.join(ids.distinct(), "id", "left_semi"), "create_time").select("date_id").distinct()
+    concerned = with_date_id(semi_join(all_lines, ids, "id"), "create_time")
+    return [row.date_id or NO_DAY for row in concerned.select("date_id").distinct().collect()]
 
 
-def _lines_of_days(days: DataFrame, lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
+def _lines_of_days(days: Sequence[str], lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
     """The fact rows of ``days``, built from only the inserts that can belong to them."""
-    on_days = matching(days)
-    ids = on_days(with_date_id(lines, "create_time")).select("id").distinct()
-    versions = lines.join(ids, "id", "left_semi")
-    their_orders = orders.join(versions.select("order_id").distinct(), "order_id", "left_semi")
-    their_promotions = [promotion.join(ids, "id", "left_semi") for promotion in promotions]
-    return on_days(order_line_facts(versions, their_orders, *their_promotions))
-
-
-def _replace_days(warehouse: Warehouse, rows: DataFrame) -> None:
-    (
-        rows.selectExpr(*ORDER_LINES.column_names())
-        .hint("rebalance", "date_id")
-        .write.partitionBy("date_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(warehouse.path(LINES_BY_DAY), mode="overwrite")
-    )
+    on_those_days = F.coalesce("date_id", F.lit(NO_DAY)).isin(days)
+    candidates = with_date_id(lines, "create_time").where(on_those_days)
+    versions, *their_promotions = [semi_join(rows, candidates, "id") for rows in (lines, *promotions)]
+    return order_line_facts(versions, semi_join(orders, candidates, "order_id"), *their_promotions).where(on_those_days)
 
 
 def order_lines_incremental_load(

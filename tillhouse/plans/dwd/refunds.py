@@ -24,8 +24,16 @@ def _orders_reaching(status: str) -> Selection:
 REQUEST_INSERTS = Selection(
     "order_refund_info",
     (
-        *("id", "user_id", "order_id", "sku_id", "create_time"),
-        *("refund_type", "refund_reason_type", "refund_reason_txt", "refund_num", "refund_amount"),
+        "id",
+        "user_id",
+        "order_id",
+        "sku_id",
+        "create_time",
+        "refund_type",
+        "refund_reason_type",
+        "refund_reason_txt",
+        "refund_num",
+        "refund_amount",
     ),
     INSERT,
     rename={"refund_type": "refund_type_code", "refund_reason_type": "refund_reason_type_code"},

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import AS_OF, lookup_join
+from tillhouse.operators.joins import AS_OF, join_usually_tiny
 from tillhouse.plans.dim.rules import RuleSet, rule_changes
 from tillhouse.sources.changes import FIELD_MAP, changes_with_all_fields
 from tillhouse.streaming.late_join import Side, start_late_join
@@ -41,7 +41,7 @@ def route_as_of(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
     periods = rule_versions.select(
         *key, "sink_table", "sink_columns", F.expr("ts_ms AS rule_ts_ms"), valid_until.alias("valid_until")
     )
-    ruled = lookup_join(changes, periods.where("sink_table <> ''"), key)
+    ruled = join_usually_tiny(changes, periods.where("sink_table <> ''"), key)
     in_force = ruled.where("ts_ms >= rule_ts_ms AND (valid_until IS NULL OR ts_ms < valid_until)")
     return in_force.selectExpr("msg_id", "ts_ms", f"{_KEPT_FIELDS} AS fields", "sink_table", "rule_ts_ms")
 

@@ -25,8 +25,17 @@ PRODUCT_ORDERS = WindowTable(
     10 * SECOND,
     dimensions=("sku_id",),
     labels=(
-        *("sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name"),
-        *("category3_id", "category3_name", "category2_id", "category2_name", "category1_id", "category1_name"),
+        "sku_name",
+        "spu_id",
+        "spu_name",
+        "trademark_id",
+        "trademark_name",
+        "category3_id",
+        "category3_name",
+        "category2_id",
+        "category2_name",
+        "category1_id",
+        "category1_name",
     ),
     amounts=_ORDER_AMOUNTS,
     hidden=("line_count",),
@@ -123,9 +132,7 @@ def start_product_arrival_windows(warehouse: Warehouse, memory_ms: int = 10 * SE
     The clock is the broker's arrival time, so a replay gives the same windows. A version takes its predecessor back
     only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted.
     """
-    signed = (
-        warehouse.table(SIGNED_LINES).stream(warehouse.files_per_batch).where(f"emitted_ms - arrived_ms < {memory_ms}")
-    )
+    signed = warehouse.stream(SIGNED_LINES).where(f"emitted_ms - arrived_ms < {memory_ms}")
     contributions = PRODUCT_ARRIVALS.contributions(
         signed,
         "emitted_ms",

@@ -1,22 +1,24 @@
-"""The library's streaming jobs and queries by name."""
+"""The library's streaming jobs, queries and tables by name."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans
 from tillhouse.plans.dim import tables as dimensions
 from tillhouse.plans.dwd import cart, comments, line_versions, order_context, order_lines, refunds, routing, settlement
 from tillhouse.plans.dwd import traffic as traffic_facts
 from tillhouse.plans.dws import search, trade, traffic
+from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.plans.live import views as live
 from tillhouse.plans.moderation import grading
 from tillhouse.plans.ods import archive, dedup, ingest, replicas
 from tillhouse.plans.profile import base, devices, scoring
-from tillhouse.streaming.warehouse import Job
+from tillhouse.sources.folders import FileSystem
+from tillhouse.streaming.warehouse import Job, TableSpec
 
 # The jobs of each tier read only the input topics and the tables of earlier tiers.
 JOB_TIERS: tuple[dict[str, Job], ...] = (
@@ -69,6 +71,7 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "device-search-scores": scoring.start_device_search_scores,
     },
     {"total-scores": scoring.start_total_scores},
+    {"score-export": scoring.start_score_export},
 )
 JOB_NAMES = tuple(name for tier in JOB_TIERS for name in tier)
 
@@ -80,12 +83,27 @@ def stages(names: Collection[str] = JOB_NAMES) -> list[list[Job]]:
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` in this package."""
-    modules = [
-        importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    ]
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        member.__name__: member
+        for member in _members()
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def find_tables() -> dict[str, TableSpec]:
+    """Every table that this package declares."""
+    specs = [member.spec if isinstance(member, WindowTable) else member for member in _members()]
+    return {spec.name: spec for spec in specs if isinstance(spec, TableSpec)}
+
+
+def register_tables(spark: SparkSession, output_dir: str) -> None:
+    """Offer the current content of each table stored in ``output_dir`` to SQL, as a temporary view of its name."""
+    stored = FileSystem(spark, output_dir).names(output_dir)
+    for name, spec in find_tables().items():
+        if name in stored:
+            spec.read(spark, output_dir).createOrReplaceTempView(name)
+
+
+def _members() -> Iterator[object]:
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        yield from vars(importlib.import_module(module.name)).values()

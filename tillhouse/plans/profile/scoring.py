@@ -21,7 +21,7 @@ from tillhouse.plans.profile.interests import term_dictionary, with_interest
 from tillhouse.plans.profile.labels import AGES_AS_OF, with_order_labels
 from tillhouse.plans.profile.weights import SCORE, band_scores, with_score
 from tillhouse.sources.changes import NOT_DELETE, Selection, parse_changes
-from tillhouse.sources.exports import write_csv
+from tillhouse.sources.exports import CSV_OPTIONS
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import Stage, TableSpec, Warehouse
@@ -72,6 +72,7 @@ SCORED_AGE_BANDS = TableSpec(
     f" tm_name string, order_id string, age_group string, all_sum {SCORE}, new_age_group string",
     key=(*PROFILE_KEY, "search_ts_ms", "stt", "goods_ts_ms", "category_name", "tm_name"),
 )
+CSV_EXPORT = f"{SCORED_AGE_BANDS.name}_csv"
 
 
 def time_price_scores(profiles: DataFrame, orders: DataFrame, inputs: Inputs) -> DataFrame:
@@ -212,6 +213,12 @@ def start_total_scores(warehouse: Warehouse) -> StreamingQuery:
     )
 
 
+def start_score_export(warehouse: Warehouse) -> StreamingQuery:
+    """Write the total scores as CSV files, each row once. A row with ``sign`` -1 withdraws one that was revised."""
+    writer = warehouse.stream(SCORED_AGE_BANDS).writeStream.format("csv")
+    return warehouse.start(CSV_EXPORT, writer.options(path=warehouse.path(CSV_EXPORT), **CSV_OPTIONS))
+
+
 def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:
     """All jobs from the raw topics to the scored age bands."""
     scorers = (start_device_search_scores, start_category_brand_scores, start_time_price_scores)
@@ -219,6 +226,7 @@ def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:
         (devices.start_activity, start_purchases, base.start_base_profiles),
         [partial(scorer, as_of=as_of) for scorer in scorers],
         start_total_scores,
+        start_score_export,
     ]
 
 
@@ -243,9 +251,6 @@ def score_device_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DEVICE_SEARCH_SCORES).drop("device_scores", "search_scores")
 
 
-def age_band_scoring(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """The total scores with the age band each points to. They are also exported as CSV files, to ``csv_dir``."""
-    warehouse = Warehouse.scratch(spark, data_dir).run(*scoring_stages())
-    scored = warehouse.read(SCORED_AGE_BANDS)
-    write_csv(scored, csv_dir or warehouse.path(f"{SCORED_AGE_BANDS.name}_csv"))
-    return scored
+def age_band_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total scores, each with the age band that it points to."""
+    return Warehouse.scratch(spark, data_dir).run(*scoring_stages()).read(SCORED_AGE_BANDS)

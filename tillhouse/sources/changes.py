@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import epoch_ms, literal
-from tillhouse.sources.payloads import possibly_holding, text_struct, with_body
+from tillhouse.sources.payloads import Signature, possibly_holding, text_struct, with_body
 
 SHOP_DATABASE = "shop"
 
@@ -99,6 +99,12 @@ class Selection:
             conditions.append(self.transition.condition())
         return " AND ".join(conditions)
 
+    def marks(self) -> Signature:
+        """What, besides the table's name, sets the selected messages apart in raw text."""
+        if self.transition:
+            return {self.transition.status: (self.transition.to,)}
+        return {"op": tuple(self.ops)} if len(self.ops) == 1 else {}
+
     def new_members(self) -> list[str]:
         """The members of ``after`` that must be parsed."""
         return [*self.fields, *self._status]
@@ -135,12 +141,11 @@ def parse_changes(messages: DataFrame, *selections: Selection) -> DataFrame:
 
 
 def _parse(messages: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    # Selections that differ only in their table share one text search.
     signatures = {}
     for selection in selections:
-        status = {selection.transition.status: [selection.transition.to]} if selection.transition else {}
-        op = {"op": selection.ops} if len(selection.ops) == 1 and not status else {}
-        signature = signatures.setdefault((selection.transition, *op.get("op", ())), {**status, "table": [], **op})
-        signature["table"].append(selection.table)
+        marks = selection.marks()
+        signatures.setdefault(tuple(marks.items()), {"table": [], **marks})["table"].append(selection.table)
     new = dict.fromkeys(member for selection in selections for member in selection.new_members())
     old = dict.fromkeys(member for selection in selections for member in selection.old_members())
     candidates = possibly_holding(messages, *signatures.values())

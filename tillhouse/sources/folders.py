@@ -27,7 +27,7 @@ class FileSystem:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
         # Fetched as one text, "{path,path,...}", since thousands of entries take seconds at one JVM call each.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.findall(rf"/{re.escape(folder.rpartition('/')[2])}/([^/,]+)[,}}]", listing)
+        return re.findall(rf"/{re.escape(self._path(folder).getName())}/([^/,]+)[,}}]", listing)
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

@@ -27,16 +27,17 @@ def with_body(messages: DataFrame, members: str, strict: bool = False) -> DataFr
     # from_json ignores whatever follows the first value, so the payload is put into a frame that only comes out
     # whole if the payload is exactly one value.
     framed = """'{"pair":[' || payload || ',null],"complete":true}'"""
-    frame_type = literal(f"pair array<struct<{members}>>, complete boolean, flawed string")
-    is_whole = "json.complete AND size(json.pair) = 2 AND get(json.pair, 1) IS NULL"
-    # Wrong types and broken syntax are both reported as flaws; only those few rows are parsed again to tell which.
-    is_valid = "json.flawed IS NULL OR try_parse_json(json.flawed) IS NOT NULL"
-    body = f"if({is_whole} AND ({is_valid}), get(json.pair, 0), NULL)"
+    frame_type = f"struct<pair: array<struct<{members}>>, complete: boolean, flawed: string>"
+    parsed = f"from_json({framed}, {literal(frame_type)}, {_PARSER_OPTIONS})"
+    # Wrong types and broken syntax are both reported as flaws. Those few rows are parsed again as a variant, which
+    # fails on broken syntax and nulls just the members and list elements of a wrong type.
+    settled = f"if(json.flawed IS NULL, json, try_cast(try_parse_json(json.flawed) AS {frame_type}))"
+    body = "if(json.complete AND size(json.pair) = 2 AND get(json.pair, 1) IS NULL, get(json.pair, 0), NULL)"
     if strict:
         body = f"coalesce({body}, if(payload IS NULL, NULL, raise_error('Unreadable JSON in message ' || msg_id)))"
     # Parsing inside a generator stops Catalyst from repeating the parse in every later filter.
-    parsed = f"array(from_json({framed}, {frame_type}, {_PARSER_OPTIONS}))"
-    return messages.selectExpr("*", f"explode_outer(transform({parsed}, json -> {body})) AS body")
+    bodies = f"transform(transform(array({parsed}), json -> {settled}), json -> {body})"
+    return messages.selectExpr("*", f"explode_outer({bodies}) AS body")
 
 
 def possibly_holding(messages: DataFrame, *signatures: Signature) -> DataFrame:

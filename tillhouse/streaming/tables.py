@@ -19,8 +19,8 @@ from tillhouse.sources.folders import FileSystem
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# This many batches are compacted into one folder, this many of those into the next, and so on.
-COMPACTION_FAN_IN = 16
+# Runs of this many batches are compacted into one folder. The first batch, which may be a backfill, is left alone.
+COMPACTED_RUNS = (16, 256, 4096)
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class AppendTable:
         """Store ``rows`` as batch ``batch_id``, unless it is stored already, and return the stored batch."""
         if not self.has_batch(batch_id):
             self._write(self._conform(rows), self._batch_folder(batch_id))
-        self._compact(batch_id + 1)
+        self._compact(batch_id)
         return self._load([self._batch_folder(batch_id)])
 
     @staticmethod
@@ -74,7 +74,7 @@ class AppendTable:
                 table._files.make_folder(f"{staged}/{column}={name}")
                 table._files.publish(f"{staged}/{column}={name}", table._batch_folder(batch_id))
         for table in tables.values():
-            table._compact(batch_id + 1)
+            table._compact(batch_id)
 
     def read(self, scope: Transform = unchanged, before: int | None = None) -> DataFrame:
         """The rows that the filter ``scope`` keeps, as the table stands now or stood ``before`` a batch."""
@@ -112,14 +112,13 @@ class AppendTable:
                 start = after
         return folders
 
-    def _compact(self, end: int) -> None:
-        """Keep the number of folders that a read opens logarithmic in the number of batches."""
-        length = 1
-        while end % (length * COMPACTION_FAN_IN) == 0:
-            length *= COMPACTION_FAN_IN
-        target = f"{self.path}/compacted/{end - length:010d}-{end:010d}"
-        if length > 1 and not self._files.exists(target):
-            self._write(self._condense(self._load(self._folders(end - length, end))), target)
+    def _compact(self, batch_id: int) -> None:
+        """Compact the longest run that ends with this batch, so that reads open few folders."""
+        length = max((run for run in COMPACTED_RUNS if batch_id > 0 and batch_id % run == 0), default=0)
+        start, end = batch_id + 1 - length, batch_id + 1
+        target = f"{self.path}/compacted/{start:010d}-{end:010d}"
+        if length and not self._files.exists(target):
+            self._write(self._condense(self._load(self._folders(start, end))), target)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows

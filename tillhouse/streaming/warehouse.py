@@ -42,6 +42,10 @@ class TableSpec:
             return KeyedTable(spark, path, schema, self.key, self.file_format)
         return AppendTable(spark, path, schema, self.file_format)
 
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The table's current content as readers see it."""
+        return self.open(spark, output_dir).read().where(self.visible).selectExpr(*self.column_names())
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -85,7 +89,7 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current content of a stored table."""
-        return self.table(spec).read().where(spec.visible).selectExpr(*spec.column_names())
+        return spec.read(self.spark, self.output_dir)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A stored table as a stream. Rows of a keyed table come with their ``sign``."""
