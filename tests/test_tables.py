@@ -114,11 +114,14 @@ def test_a_job_refuses_to_start_over_on_its_old_tables(warehouse, tmp_path):
         replace(warehouse, progress_dir=str(tmp_path / "elsewhere")).run(start_cart_additions)
 
 
-def test_scratch_space_lies_under_the_checkpoint_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+def cluster_session(conf):
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_scratch_space_lies_under_the_checkpoint_folder():
+    assert scratch_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/t")
 
 
 def test_a_cluster_gets_no_machine_local_scratch_space():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster)
+        scratch_folder(cluster_session({}))

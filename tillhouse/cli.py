@@ -19,6 +19,7 @@ WRITERS = {"parquet": lambda rows, folder: rows.write.parquet(folder), "json": w
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out the command in ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 

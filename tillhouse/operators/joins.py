@@ -154,7 +154,7 @@ def _join_nearest(
         .agg(F.expr("max(_offer) AS _offer"), F.expr("max(_asked) AS _asked"))
     )
     if reach.before is None:
-        answers = running(with_time_chunks(timeline, "_at", HOUR), on, ["_at"], {"_offer": Fold.MAX})
+        answers = running(with_time_chunks(timeline, "_at", HOUR), on, ["_at"], {"_offer": Fold.MAX}, wanted="_asked")
     else:
         answers = _recent_offers(timeline, on, reach.span)
     answers = answers.where("_asked AND _offer IS NOT NULL").selectExpr(*on, "_at", f"_offer.partner AS {alias}")

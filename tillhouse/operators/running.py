@@ -39,25 +39,34 @@ def with_quantile_chunks(rows: DataFrame, position: str) -> DataFrame:
 
 
 def running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold], inclusive: bool = True
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    inclusive: bool = True,
+    wanted: str = "true",
 ) -> DataFrame:
     """Replace each column in ``folds`` with its aggregate over the key's rows up to the current one.
 
     ``rows`` must have been cut into chunks along ``order`` by one of the ``with_*_chunks`` functions. Without
-    ``inclusive``, a row's own value is left out.
+    ``inclusive``, a row's own value is left out. All rows count, but only those that meet ``wanted`` are returned.
 
     Every chunk is first reduced to one row. A small window over those rows gives what each chunk inherits from the
     earlier ones; that is put in front of the chunk, and the chunks are then scanned independently.
     """
-    totals = rows.groupBy(*key, CHUNK).agg(*[F.expr(fold.sql(name)) for name, fold in folds.items()])
+    marked = rows.selectExpr("*", f"{wanted} AS _wanted")
+    totals = marked.groupBy(*key, CHUNK).agg(
+        F.expr("any(_wanted) AS _inherited"), *[F.expr(fold.sql(name)) for name, fold in folds.items()]
+    )
     earlier_chunks = _over(key, [CHUNK], inclusive=False)
     inherited = totals.selectExpr(
-        *key, CHUNK, "true AS _inherited", *[fold.sql(name, earlier_chunks) for name, fold in folds.items()]
-    )
+        *key, CHUNK, "_inherited", *[fold.sql(name, earlier_chunks) for name, fold in folds.items()]
+    ).where("_inherited")
+
     so_far = _over([*key, CHUNK], ["_inherited NULLS LAST", *order], inclusive)
     columns = [folds[name].sql(name, so_far) if name in folds else name for name in rows.columns if name != CHUNK]
-    scanned = rows.unionByName(inherited, allowMissingColumns=True).selectExpr(*columns, "_inherited")
-    return scanned.where("_inherited IS NULL").drop("_inherited")
+    scanned = marked.unionByName(inherited, allowMissingColumns=True).selectExpr(*columns, "_wanted")
+    return scanned.where("_wanted").drop("_wanted")
 
 
 def _over(partition: Sequence[str], order: Sequence[str], inclusive: bool) -> str:

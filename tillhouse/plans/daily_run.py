@@ -1,10 +1,11 @@
 """The core of the warehouse in one call: raw topics to facts to window tables to daily figures."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.cart import start_cart_additions
 from tillhouse.plans.dwd.order_lines import start_order_lines
 from tillhouse.plans.dwd.traffic import start_log_split
@@ -41,7 +42,7 @@ FIGURES = (
 def daily_figures(warehouse: Warehouse) -> DataFrame:
     """The stored window tables added up per day; zero where a table has no window on a day."""
     tables = [warehouse.read(table.spec).selectExpr("cur_date", *table.measures) for table in WINDOW_TABLES]
-    windows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    windows = union_all(*tables)
     return windows.groupBy("cur_date").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FIGURES])
 
 

@@ -63,7 +63,7 @@ def signed_versions(versions: DataFrame, earlier: DataFrame) -> DataFrame:
     kept = ("sku_id", "ts_ms", "arrived_ms")
     both = versions.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     chunked = with_quantile_chunks(both.withColumn("previous", F.struct("msg_id", *kept, *AMOUNTS)), "msg_id")
-    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False).where("is_new")
+    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False, wanted="is_new")
     signed = linked.selectExpr("*", "explode(if(previous IS NULL, array(1), array(-1, 1))) AS sign")
     return signed.selectExpr(
         "msg_id",

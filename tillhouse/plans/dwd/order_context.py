@@ -65,7 +65,7 @@ def attribute_channels(orders: DataFrame, views: DataFrame, lookback_ms: int = D
         .agg(F.expr("count(last_view) AS views"), F.expr("max(last_view) AS last_view"), F.expr("max(asked) AS asked"))
     )
     folds = {"views": Fold.SUM, "last_view": Fold.MAX}
-    readings = running(with_time_chunks(timeline, "at", HOUR), ["user_id"], ["at"], folds).where("asked")
+    readings = running(with_time_chunks(timeline, "at", HOUR), ["user_id"], ["at"], folds, wanted="asked")
     # A reading closes the lookback of an order placed at its instant, and opens that of one placed a lookback later.
     sides = readings.selectExpr("*", f"stack(2, at, 1, at + {lookback_ms} + 1, -1) AS (ts_ms, side)")
     lookbacks = sides.groupBy("user_id", "ts_ms").agg(

@@ -66,11 +66,15 @@ def window_activity(events: DataFrame) -> DataFrame:
 
 def first_sightings(activity: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """When each user was first seen with each ``value`` of each ``attribute``. The attribute columns are arrays."""
-    by_attribute = activity.unpivot(["uid", "ts_ms"], list(attributes), "attribute", "values")
-    values = by_attribute.selectExpr("uid", "ts_ms", "attribute", "explode(`values`) AS value").where(
-        "value IS NOT NULL"
+    # Unlike unpivot, stack lets Spark reuse this shuffle in both passes of a running aggregate.
+    named = ", ".join(f"'{name}', {name}" for name in attributes)
+    return (
+        activity.selectExpr("uid", "ts_ms", f"stack({len(attributes)}, {named}) AS (attribute, seen)")
+        .selectExpr("uid", "ts_ms", "attribute", "explode(seen) AS value")
+        .where("value IS NOT NULL")
+        .groupBy("uid", "attribute", "value")
+        .agg(F.expr("min(ts_ms) AS ts_ms"))
     )
-    return values.groupBy("uid", "attribute", "value").agg(F.expr("min(ts_ms) AS ts_ms"))
 
 
 def accumulate(
@@ -80,19 +84,20 @@ def accumulate(
 
     Values of ``listed`` attributes are sorted and joined by commas; of ``counted`` ones only the number is given.
     """
-    news = sightings.selectExpr(
-        "uid",
-        "ts_ms",
-        "false AS is_activity",
-        *[f"if(attribute = '{name}', array(value), NULL) AS {name}" for name in listed],
-        *[f"bigint(attribute = '{name}') AS {name}" for name in counted],
-    )
-    timeline = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv").unionByName(
-        news, allowMissingColumns=True
+    # Sightings of the same moment share a row, so that the growing lists are built at most twice per result row.
+    news = (
+        sightings.groupBy("uid", "ts_ms")
+        .agg(
+            *[F.expr(f"collect_list(if(attribute = '{name}', value, NULL)) AS {name}") for name in listed],
+            *[F.expr(f"count_if(attribute = '{name}') AS {name}") for name in counted],
+        )
+        .withColumns({name: F.expr(f"if(size({name}) > 0, {name}, NULL)") for name in listed})
     )
+    events = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv")
+    timeline = with_time_chunks(events.unionByName(news, allowMissingColumns=True), "ts_ms", HOUR)
     folds = {"pv": Fold.SUM, **dict.fromkeys(listed, Fold.CONCAT), **dict.fromkeys(counted, Fold.SUM)}
-    so_far = running(with_time_chunks(timeline, "ts_ms", HOUR), ["uid"], ["ts_ms", "is_activity"], folds)
-    return so_far.where("is_activity").selectExpr(
+    so_far = running(timeline, ["uid"], ["ts_ms", "is_activity NULLS FIRST"], folds, wanted="is_activity")
+    return so_far.selectExpr(
         "uid",
         "ts_ms",
         "pv",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import AGE_BANDS, price_range, time_period
 from tillhouse.functions.text import first_word
 from tillhouse.functions.values import amount
+from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.cart import CART_CHANGES, cart_additions
 from tillhouse.plans.profile.history import ShopHistory
 from tillhouse.plans.profile.interests import term_dictionary
@@ -29,36 +30,43 @@ AGE_SIGNALS = (*GOODS_SIGNALS, "os", "active", "price", "ordered", "spent")
 
 # The model keeps a weight per class for this many of the most widely used tokens.
 VOCABULARY_SIZE = 100_000
+# Apps report their system as free text. Hashing it bounds a user's bag, whose other tokens all come from the catalogue.
+OS_BUCKETS = 1024
 
 
-def behaviour_tokens(history: ShopHistory, signals: Sequence[str]) -> DataFrame:
-    """Each user's ``token``s of the given ``signals``, with a ``weight`` that grows with the logarithm of their use.
+def behaviour(history: ShopHistory) -> DataFrame:
+    """One row per thing that a user did: an app event, an order line, a cart addition or an order.
 
     ``history`` must include ``CART_CHANGES``.
     """
-    inputs = history.inputs
-    logged = records(inputs.topic("topic_log"), ["uid", "os", "item", "item_type"], where="uid IS NOT NULL")
-    events = logged.withColumns({"os": first_word("os"), "active": time_period("ts")}).selectExpr(
+    logged = records(history.inputs.topic("topic_log"), ["uid", "os", "item", "item_type"], where="uid IS NOT NULL")
+    app_events = logged.select(
         "uid",
-        "os",
-        "active",
-        "if(item_type = 'sku_id', item, NULL) AS sku_id",
-        "if(item_type = 'keyword', item, NULL) AS search_item",
+        F.pmod(F.hash(first_word("os")), F.lit(OS_BUCKETS)).cast("string").alias("os"),
+        time_period("ts").alias("active"),
+        F.expr("if(item_type = 'sku_id', item, NULL) AS sku_id"),
+        F.expr("if(item_type = 'keyword', item, NULL) AS search_item"),
     )
-    for more in (
+    return union_all(
+        app_events,
         history.lines.selectExpr("user_id AS uid", "sku_id"),
         cart_additions(CART_CHANGES.rows(history.changes, ["op"])).selectExpr("user_id AS uid", "sku_id"),
         history.orders.selectExpr("user_id AS uid", "time_period AS ordered", "price_range AS spent"),
-    ):
-        events = events.unionByName(more, allowMissingColumns=True)
+    )
 
+
+def behaviour_tokens(history: ShopHistory, signals: Sequence[str]) -> DataFrame:
+    """Each user's ``token``s of the given ``signals``, with a ``weight`` that grows with the logarithm of their use."""
     priced = history.products.withColumn("price", amount("price")).withColumn("price", price_range("price"))
     goods = priced.selectExpr("sku_id", "category1_name AS category", "trademark_name AS brand", "price")
-    terms = term_dictionary(inputs).selectExpr("search_item", "b1_category AS searched")
+    terms = term_dictionary(history.inputs).selectExpr("search_item", "b1_category AS searched")
+    events = behaviour(history)
     described = events.groupBy(events.columns).count().join(goods, "sku_id", "left").join(terms, "search_item", "left")
-    uses = described.unpivot(["uid", "count"], list(signals), "signal", "value").where("value <> ''")
-    return uses.groupBy("uid", F.expr("signal || ':' || value AS token")).agg(
-        F.expr("length(bin(sum(count))) AS weight")
+    return (
+        described.unpivot(["uid", "count"], list(signals), "signal", "value")
+        .where("value <> ''")
+        .groupBy("uid", F.expr("signal || ':' || value AS token"))
+        .agg(F.expr("int(log2(sum(count))) + 1 AS weight"))
     )
 
 

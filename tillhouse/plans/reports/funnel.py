@@ -1,12 +1,12 @@
 """The daily funnel: how many users looked, filled a cart, ordered and paid."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import local_date
+from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.cart import CART_CHANGES, cart_additions, without_repeats
 from tillhouse.plans.dwd.order_lines import PLACED_LINE_INPUTS, placed_lines_in
 from tillhouse.plans.dwd.settlement import PAYMENTS, paid_lines
@@ -18,9 +18,7 @@ from tillhouse.sources.inputs import Inputs
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Per day, the distinct users of each stage and those who reached all. Each stage has ``user_id`` and ``ts_ms``."""
-    steps = reduce(
-        DataFrame.union, [rows.selectExpr("user_id", "ts_ms", f"'{name}' AS stage") for name, rows in stages.items()]
-    )
+    steps = union_all(*[rows.selectExpr("user_id", "ts_ms", f"'{name}' AS stage") for name, rows in stages.items()])
     user_days = steps.where("user_id <> ''").groupBy(local_date("ts_ms").alias("day"), "user_id")
     reached = user_days.agg(*[F.expr(f"any(stage = '{name}') AS reached_{name}") for name in stages])
     return reached.groupBy(F.expr("string(day) AS cur_date")).agg(

@@ -33,29 +33,23 @@ HEADER_TOTALS = Selection("order_info", ("id", "total_amount"), INSERT, rename=_
 LINE_TOTALS = Selection("order_detail", ("id", "order_id", "split_total_amount"), INSERT)
 
 
-def order_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order, with the last time at which it was seen in each status."""
-    statuses = STATUSES.read(Inputs(spark, data_dir).topic("topic_db")).where("order_id IS NOT NULL")
+def status_times(statuses: DataFrame) -> DataFrame:
+    """One row per order and one column per status. Filtered aggregates do in one shuffle what ``pivot`` does in two."""
     times = [
         F.expr(f"max(ts_ms) FILTER (WHERE order_status = '{code}') AS {name}") for code, name in STATUS_COLUMNS.items()
     ]
-    return statuses.groupBy("order_id").agg(*times)
-
+    return statuses.where("order_id IS NOT NULL").groupBy("order_id").agg(*times)
 
-def order_amounts_unpivot(spark: SparkSession, data_dir: str, keep_nulls: bool = False) -> DataFrame:
-    """Each current order's four amounts as rows of name and amount.
 
-    Missing amounts give a row only with ``keep_nulls``.
-    """
-    orders = current_rows(AMOUNT_CHANGES.read(Inputs(spark, data_dir).topic("topic_db"), ["op"]), "order_id")
+def amount_rows(orders: DataFrame, keep_nulls: bool) -> DataFrame:
+    """One row per order and amount field."""
     typed = orders.withColumns({name: amount(name) for name in ORDER_AMOUNTS})
     amounts = typed.unpivot("order_id", list(ORDER_AMOUNTS), "amount_name", "amount")
     return amounts if keep_nulls else amounts.where("amount IS NOT NULL")
 
 
-def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many status changes, of how many orders, led from each status to each other one per day."""
-    updates = STATUS_UPDATES.read(Inputs(spark, data_dir).topic("topic_db"))
+def count_transitions(updates: DataFrame) -> DataFrame:
+    """The status changes per day and pair of statuses. A change that is delivered twice counts once."""
     transitions = updates.where("id IS NOT NULL AND order_status <> before_order_status").selectExpr(
         "id", "ts_ms", "before_order_status AS from_status", "order_status AS to_status"
     )
@@ -63,61 +57,66 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day.agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT id) AS order_count"))
 
 
-def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the order-line fact would lose or misstate: no header, no lines, or totals that disagree."""
-    inserts = parse_changes(Inputs(spark, data_dir).topic("topic_db"), HEADER_TOTALS, LINE_TOTALS).selectExpr(
-        "msg_id", "ts_ms", "after.*", f"source_table = '{HEADER_TOTALS.table}' AS is_header"
+def reconcile(header_inserts: DataFrame, line_inserts: DataFrame) -> DataFrame:
+    """The orders whose header and lines don't agree, each with its ``problem``."""
+    headers = latest_per_id(header_inserts, "order_id").select(
+        "order_id", F.lit(True).alias("has_header"), amount("total_amount").alias("header_amount")
     )
-    rows = inserts.withColumns(
-        {
-            "id": F.expr("is_header || id"),
-            "order_id": F.expr("if(is_header, id, order_id)"),
-            "amount": amount("if(is_header, total_amount, split_total_amount)"),
-        }
-    ).select("id", "msg_id", "ts_ms", "is_header", "order_id", "amount")
-    orders = (
-        latest_per_id(rows)
+    lines = (
+        latest_per_id(line_inserts.withColumn("amount", amount("split_total_amount")))
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(
-            F.expr("any(is_header) AS has_header"),
-            F.expr("max(if(is_header, amount, NULL)) AS header_amount"),
-            total("if(is_header, NULL, amount)").alias("line_amount"),
-            F.expr("count_if(NOT is_header) AS line_count"),
-        )
+        .agg(total("amount").alias("line_amount"), F.expr("count(*) AS line_count"))
     )
-    problem = """CASE WHEN NOT has_header THEN 'no_header' WHEN line_count = 0 THEN 'no_lines'
+    problem = """CASE WHEN has_header IS NULL THEN 'no_header'
+                      WHEN line_count IS NULL THEN 'no_lines'
                       WHEN header_amount IS DISTINCT FROM line_amount THEN 'mismatch' END"""
-    return orders.selectExpr(
-        "order_id",
-        f"{problem} AS problem",
-        "header_amount",
-        "if(line_count > 0, line_amount, NULL) AS line_amount",
-        "line_count",
-    ).where("problem IS NOT NULL")
+    checked = headers.join(lines, "order_id", "full").selectExpr(
+        "order_id", f"{problem} AS problem", "header_amount", "line_amount", "coalesce(line_count, 0) AS line_count"
+    )
+    return checked.where("problem IS NOT NULL")
 
 
-def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts ordered, cancelled and refunded, and what is left, per day of each event and top category."""
-    inputs = Inputs(spark, data_dir)
-    refund_inputs = (SETTLED_PAYOUTS, SETTLED_REQUESTS, REFUNDED_ORDERS)
-    changes = materialize(
-        parse_changes(inputs.topic("topic_db"), *PLACED_LINE_INPUTS, CANCELLATIONS, *refund_inputs)
-    )
-    lines = placed_lines_in(changes).select("order_id", "sku_id", "ts_ms", "split_total_amount")
-    cancelled = cancelled_lines(lines, CANCELLATIONS.rows(changes))
-    refunds = completed_refunds(*[selection.rows(changes) for selection in refund_inputs], inputs.lookup("base_dic"))
+def net_sales(lines: DataFrame, cancelled: DataFrame, refunds: DataFrame, products: DataFrame) -> DataFrame:
+    """The three facts' amounts, and the first less the other two, per day and top category."""
     movements = (
         lines.selectExpr("'order' AS kind", "sku_id", "ts_ms", "split_total_amount AS amount")
         .union(cancelled.selectExpr("'cancel'", "sku_id", "ts_ms", "split_total_amount"))
         .union(refunds.selectExpr("'refund'", "sku_id", "ts_ms", "refund_amount"))
         .withColumns({"cur_date": day_label("ts_ms"), "amount": amount("amount")})
     )
-    kinds = ("order", "cancel", "refund")
-    # Adding up per product first leaves a hot product one row per day for the join.
-    per_product = movements.groupBy("cur_date", "sku_id").agg(
-        *[total(f"if(kind = '{kind}', amount, NULL)").alias(f"{kind}_amount") for kind in kinds]
-    )
-    by_category = per_product.join(categorised_products(inputs), "sku_id", "left").groupBy("cur_date", "category1_name")
-    sums = by_category.agg(*[total(f"{kind}_amount").alias(f"{kind}_amount") for kind in kinds])
-    return sums.withColumn("net_amount", F.expr("order_amount - cancel_amount - refund_amount"))
+    by_category = movements.join(products, "sku_id", "left").groupBy("cur_date", "category1_name")
+    sums = [total(f"if(kind = '{kind}', amount, 0)").alias(f"{kind}_amount") for kind in ("order", "cancel", "refund")]
+    return by_category.agg(*sums).withColumn("net_amount", F.expr("order_amount - cancel_amount - refund_amount"))
+
+
+def order_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the last time at which it was seen in each status."""
+    return status_times(STATUSES.read(Inputs(spark, data_dir).topic("topic_db")))
+
+
+def order_amounts_unpivot(spark: SparkSession, data_dir: str, keep_nulls: bool = False) -> DataFrame:
+    """Each current order's four amounts as rows of name and amount; missing ones only with ``keep_nulls``."""
+    changes = AMOUNT_CHANGES.read(Inputs(spark, data_dir).topic("topic_db"), ["op"])
+    return amount_rows(current_rows(changes, "order_id"), keep_nulls)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many status changes, of how many orders, led from each status to each other one per day."""
+    return count_transitions(STATUS_UPDATES.read(Inputs(spark, data_dir).topic("topic_db")))
+
+
+def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the order-line fact would lose or misstate: no header, no lines, or totals that disagree."""
+    inserts = materialize(parse_changes(Inputs(spark, data_dir).topic("topic_db"), HEADER_TOTALS, LINE_TOTALS))
+    return reconcile(HEADER_TOTALS.rows(inserts), LINE_TOTALS.rows(inserts))
+
+
+def net_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts ordered, cancelled and refunded, and what is left, per day of each event and top category."""
+    inputs = Inputs(spark, data_dir)
+    refund_inputs = (SETTLED_PAYOUTS, SETTLED_REQUESTS, REFUNDED_ORDERS)
+    changes = materialize(parse_changes(inputs.topic("topic_db"), *PLACED_LINE_INPUTS, CANCELLATIONS, *refund_inputs))
+    lines = placed_lines_in(changes)
+    refunds = completed_refunds(*[selection.rows(changes) for selection in refund_inputs], inputs.lookup("base_dic"))
+    return net_sales(lines, cancelled_lines(lines, CANCELLATIONS.rows(changes)), refunds, categorised_products(inputs))

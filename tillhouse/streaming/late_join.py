@@ -8,12 +8,12 @@ everything that has arrived, in whatever order and in whatever batches.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import ANY_TIME, Reach
+from tillhouse.operators.union import union_all
 from tillhouse.session import cached
 from tillhouse.streaming.tables import AppendTable, Transform, matching, unchanged
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -90,7 +90,7 @@ class _Inputs:
             self._feed(side).selectExpr(f"struct(*) AS {column}")
             for column, side in dict(zip(self._columns, sides)).items()
         ]
-        self.stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+        self.stream = union_all(*feeds)
         self._history = AppendTable(warehouse.spark, warehouse.path(name), self.stream.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -24,6 +24,7 @@ COMPACTED_RUNS = (16, 256, 4096)
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
+    """The filter that keeps every row."""
     return rows
 
 

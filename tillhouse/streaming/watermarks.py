@@ -33,7 +33,10 @@ def start_stateful(warehouse: Warehouse, target: TableSpec, stream: DataFrame, m
             batch.write.format("noop").save(mode="append")
         table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    with session_settings(warehouse.spark, STATE_SETTINGS):
+    # Every state partition is a store to commit in each batch, so unless told otherwise there is one per core.
+    spark, partitions = warehouse.spark, "spark.sql.shuffle.partitions"
+    state_partitions = spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {**STATE_SETTINGS, partitions: state_partitions}):
         return warehouse.start(target.name, stream.writeStream.outputMode(mode).foreachBatch(step))
 
 
