@@ -68,6 +68,14 @@ def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_
     assert not {"login_name", "user_level", "email", "phone_num"} & set(exported[0])
 
 
+def test_a_search_page_beside_a_launch_is_no_search(spark, shop):
+    search = {"item_type": "keyword", "item": "手机"}
+    shop.deliver("topic_db", insert("user_info", MIDNIGHT, id=1), insert("user_info", MIDNIGHT, id=2))
+    launch = {**record(MIDNIGHT, page=search, uid="2"), "start": {}}
+    shop.deliver("topic_log", record(MIDNIGHT, page=search, uid="1"), launch)
+    assert rows(history.user_age_scores(spark, str(shop.folder)).where("is_best"), "uid") == [("1",)]
+
+
 def test_profile_documents_are_nested_json(spark, one_buyer, tmp_path):
     history.user_profile_document(spark, one_buyer, documents_dir=str(tmp_path / "documents"))
     document = json.loads("".join(part.read_text() for part in (tmp_path / "documents").glob("part-*")))

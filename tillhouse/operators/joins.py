@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import HOUR
 from tillhouse.operators.running import Fold, running, with_time_chunks
+from tillhouse.session import TINY_ROWS, load_if_tiny
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,6 @@ class Reach:
 ANY_TIME = Reach()
 AS_OF = Reach(after=0)
 
-TINY_ROWS = 10_000
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, many of which may share a key, to the result of an aggregation by that key.
@@ -71,10 +70,8 @@ def semi_join(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
 
 def join_usually_tiny(rows: DataFrame, lookup: DataFrame, on: Sequence[str], limit: int = TINY_ROWS) -> DataFrame:
     """Join a lookup whose size Spark would overestimate. Up to ``limit`` rows, that spares ``rows`` a shuffle."""
-    loaded = lookup.limit(limit + 1).toArrow()
-    if loaded.num_rows > limit:
-        return lookup_join(rows, lookup, on)
-    return rows.join(rows.sparkSession.createDataFrame(loaded, lookup.schema), list(on))
+    tiny = load_if_tiny(lookup, limit)
+    return lookup_join(rows, lookup, on) if tiny is None else rows.join(tiny, list(on))
 
 
 def interval_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], reach: Reach, alias: str) -> DataFrame:

@@ -40,9 +40,14 @@ DEVICE_PROFILES = TableSpec(
 
 def user_events(messages: DataFrame) -> DataFrame:
     """Every record's ``uid``, time and attributes, with the operating system's version cut off."""
-    logged = records(messages, ["uid", *DEVICE_ATTRIBUTES, "item", "item_type"]).withColumn("os", first_word("os"))
-    return logged.selectExpr(
-        "uid", "ts AS ts_ms", "msg_id", *DEVICE_ATTRIBUTES, "if(item_type = 'keyword', item, NULL) AS search_item"
+    logged = records(messages, ["uid", *DEVICE_ATTRIBUTES, "item", "item_type", "start"])
+    return logged.withColumn("os", first_word("os")).selectExpr(
+        "uid",
+        "ts AS ts_ms",
+        "msg_id",
+        *DEVICE_ATTRIBUTES,
+        "if(item_type = 'keyword', item, NULL) AS search_item",
+        "start IS NOT NULL AS is_launch",
     )
 
 

@@ -58,7 +58,8 @@ class ShopHistory:
 
 def favourites(history: ShopHistory, events: DataFrame) -> DataFrame:
     """Each user's commonest non-empty ``value`` of each ``feature``; of equally common ones the smallest."""
-    browsed = events.where("uid IS NOT NULL").groupBy("uid", "os", "search_item").count()
+    searched = F.expr("if(is_launch, NULL, search_item) AS search_item")
+    browsed = events.where("uid IS NOT NULL").groupBy("uid", "os", searched).count()
     browsing = with_interest(browsed, term_dictionary(history.inputs)).selectExpr(
         "uid",
         "count",

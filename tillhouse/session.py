@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+TINY_ROWS = 10_000
+
 
 def build_session(app_name: str = "tillhouse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
@@ -67,6 +69,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def load_if_tiny(rows: DataFrame, limit: int = TINY_ROWS) -> DataFrame | None:
+    """``rows`` computed once and held as a local table, or nothing if there are more than ``limit`` of them.
+
+    Spark knows such a table's true size when it plans a join, and so doesn't shuffle the other side.
+    """
+    loaded = rows.limit(limit + 1).toArrow()
+    return rows.sparkSession.createDataFrame(loaded, rows.schema) if loaded.num_rows <= limit else None
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block."""
