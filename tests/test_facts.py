@@ -55,6 +55,13 @@ def test_each_traffic_topic_carries_its_own_parts_of_a_record(spark, warehouse,
     assert rows(warehouse.read(traffic.BRANCH_TOPICS["dirty"]), "payload") == [(" ping\n",)]
 
 
+def test_a_traffic_topic_once_begun_gets_no_gaps(warehouse, shop):
+    for branches in (["page", "dirty"], ["page"]):
+        shop.deliver("topic_log", "ping")
+        warehouse.run(partial(traffic.start_log_split, branches=branches))
+    assert rows(warehouse.read(traffic.BRANCH_TOPICS["dirty"]), "msg_id") == [(1,), (2,)]
+
+
 def test_a_late_coupon_updates_the_stored_line(warehouse, shop):
     shop.deliver("topic_db", line(sku_num=2, order_price="1299.00"), ORDER)
     columns = ("split_original_amount", "coupon_id")

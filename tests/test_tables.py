@@ -67,6 +67,16 @@ def test_replacing_deletes_within_the_scope_only(warehouse, frame):
     assert rows(table.read()) == [("a", 2), ("b", 1)]
 
 
+def test_the_range_of_wanted_keys_reaches_the_scan(warehouse, frame):
+    table = warehouse.table(STATE)
+    for batch_id in (0, 1):
+        table.replace(frame(("a", batch_id), ("b", batch_id)), batch_id)
+    found = table.read(matching(frame(("b", 0)).select("id")))
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(id,b)" in scan.metadata().apply("PushedFilters")
+    assert rows(found) == [("b", 1)]
+
+
 def test_compaction_shortens_reads_without_changing_them(warehouse, frame, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTED_RUNS", (2, 4))
     table, chance, newest = warehouse.table(STATE), random.Random(1), {}

@@ -3,13 +3,7 @@
 The rules live in two database tables and arrive as a change feed of their own.
 """
 
-import hashlib
-import json
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import latest
 from tillhouse.sources.changes import changes_with_all_fields
@@ -20,9 +14,6 @@ FACT_RULE_TABLE = "table_process_dwd"
 
 RULE_KEY = ("kind", "source_table", "source_op")
 
-# Each rule names an output that is written in every micro-batch, so one job takes no more than this many.
-MAX_RULES = 10_000
-
 # Fact rules name an operation by its SQL verb or by its op code.
 _SOURCE_OP = "decode(fields.source_type, 'insert', 'c', 'update', 'u', 'delete', 'd', fields.source_type)"
 
@@ -46,37 +37,9 @@ def current_rules(messages: DataFrame) -> DataFrame:
     return latest(rule_changes(messages), RULE_KEY).where("op <> 'd'").drop("msg_id", "op")
 
 
-@dataclass(frozen=True)
-class RuleSet:
-    """The rules of one kind that were in force, and named somewhere to route to, at the moment they were loaded.
-
-    ``versions`` gives each sink table a digest that changes whenever one of its rules does.
-    """
-
-    rules: DataFrame
-    source_tables: list[str]
-    versions: dict[str, str]
-
-    @classmethod
-    def load(cls, inputs: Inputs, kind: str, only: Collection[str] | None = None) -> "RuleSet":
-        """Read the whole rule feed, keeping the rules for all sink tables or ``only`` for some."""
-        active = current_rules(inputs.topic("topic_config")).where(f"kind = '{kind}' AND sink_table <> ''")
-        if only is not None:
-            active = active.where(F.col("sink_table").isin(*only))
-        loaded = active.limit(MAX_RULES + 1).toArrow()
-        if loaded.num_rows > MAX_RULES:
-            raise ValueError(f"More than {MAX_RULES} {kind} rules are in force; run them in groups with `only`.")
-        rules_by_sink = {}
-        for rule in loaded.drop_columns("ts_ms").to_pylist():
-            rules_by_sink.setdefault(rule["sink_table"], []).append(json.dumps(rule))
-        versions = {sink_table: digest(rules) for sink_table, rules in sorted(rules_by_sink.items())}
-        source_tables = sorted(set(loaded["source_table"].to_pylist()))
-        return cls(inputs.spark.createDataFrame(loaded, active.schema), source_tables, versions)
-
-
-def digest(texts: Iterable[str]) -> str:
-    """A short name for a set of texts."""
-    return hashlib.sha256("\n".join(sorted(texts)).encode()).hexdigest()[:16]
+def active_rules(inputs: Inputs, kind: str) -> DataFrame:
+    """The rules of one kind that are in force now and name somewhere to route to."""
+    return current_rules(inputs.topic("topic_config")).where(f"kind = '{kind}' AND sink_table <> ''").drop("ts_ms")
 
 
 def routing_rules_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ A rule holds for the whole feed. When the sync starts under edited rules, it rea
 a table whose rules changed is built anew in a folder of its own, and for the others the repeated merges change nothing.
 """
 
-from collections.abc import Collection, Sequence
+import hashlib
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -19,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import latest
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans.dim.rules import RuleSet, digest
+from tillhouse.plans.dim.rules import active_rules
 from tillhouse.plans.dwd.order_lines import read_placed_lines
-from tillhouse.session import cached
+from tillhouse.session import cached, load_if_tiny
 from tillhouse.sources.changes import SHOP_DATABASE, changes_with_all_fields
 from tillhouse.sources.folders import safe_name
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -70,15 +73,23 @@ class Dimensions:
     """A warehouse's dimension tables under the rules in force now, or ``only`` some of them."""
 
     def __init__(self, warehouse: Warehouse, only: Collection[str] | None = None):
+        active = active_rules(warehouse.inputs, "dim")
         self._warehouse = warehouse
-        self._rule_set = RuleSet.load(warehouse.inputs, "dim", only)
-        self.specs = {name: dimension_spec(name, version) for name, version in self._rule_set.versions.items()}
+        self._rules = load_if_tiny(active if only is None else active.where(F.col("sink_table").isin(*only)))
+        if self._rules is None:
+            raise ValueError("One job cannot write this many dimension tables; sync them in groups with `only`.")
+
+        rules_by_sink = defaultdict(list)
+        for rule in self._rules.collect():
+            rules_by_sink[rule.sink_table].append(rule)
+        self._source_tables = sorted(rule.source_table for rules in rules_by_sink.values() for rule in rules)
+        self.specs = {name: dimension_spec(name, _digest(rules)) for name, rules in sorted(rules_by_sink.items())}
 
     def start_sync(self) -> StreamingQuery:
         """Merge the shop database's changes into the tables, parsing each micro-batch once for all of them."""
         warehouse = self._warehouse
-        changes = changes_with_all_fields(warehouse.topic("topic_db"), self._rule_set.source_tables)
-        writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rule_set.rules)
+        changes = changes_with_all_fields(warehouse.topic("topic_db"), self._source_tables)
+        writes = cell_writes(changes.where(f"db = '{SHOP_DATABASE}'"), self._rules)
 
         def merge_all(batch: DataFrame, _: int) -> None:
             def merge(name: str) -> None:
@@ -91,7 +102,8 @@ class Dimensions:
 
         for spec in self.specs.values():
             warehouse.table(spec).create()
-        return warehouse.start_batches(f"dim_sync_{digest(self._rule_set.versions.values())}", writes, merge_all)
+        version = _digest(spec.name for spec in self.specs.values())
+        return warehouse.start_batches(f"dim_sync_{version}", writes, merge_all)
 
     def cells(self, *names: str) -> DataFrame:
         """The cells of the named tables, or of all. A table that no rule defines is empty."""
@@ -123,7 +135,7 @@ class Dimensions:
         """The number of rows and cells in each table, empty ones included."""
         stored = self.cells().groupBy("sink_table")
         counted = stored.agg(F.expr("count(DISTINCT row_key) AS row_count"), F.expr("count(*) AS cell_count"))
-        return self._rule_set.rules.select("sink_table").distinct().join(counted, "sink_table", "left").fillna(0)
+        return self._rules.select("sink_table").distinct().join(counted, "sink_table", "left").fillna(0)
 
 
 def start_dimension_sync(warehouse: Warehouse) -> StreamingQuery:
@@ -131,6 +143,11 @@ def start_dimension_sync(warehouse: Warehouse) -> StreamingQuery:
     return Dimensions(warehouse).start_sync()
 
 
+def _digest(values: Iterable[object]) -> str:
+    """A short name for some values, whatever their order."""
+    return hashlib.sha256("".join(sorted(map(json.dumps, values))).encode()).hexdigest()[:16]
+
+
 def _synced(warehouse: Warehouse, only: Collection[str] | None = None) -> Dimensions:
     dimensions = Dimensions(warehouse, only)
     warehouse.run(lambda _: dimensions.start_sync())

@@ -83,14 +83,15 @@ def settled_lines(versions: DataFrame, hold_ms: int = 5 * SECOND) -> DataFrame:
         F.expr("count(*) AS versions"),
         F.expr("max(struct(ts_ms, msg_id, split_total_amount)) AS newest"),
     )
-    openers = arrivals.select("id", "at", "msg_id").join(hold_openers(arrivals, "id", hold_micros), ["id", "at"])
+    # No two openers of a line share a time, so they need no message id to break ties.
+    openers = hold_openers(arrivals, "id", hold_micros).withColumn("msg_id", F.lit(0))
     held = join_latest(arrivals, openers, ["id"], Reach(before=hold_micros - 1, after=0), "opener", time="at")
-    holds = held.groupBy("id", F.expr("opener.msg_id AS opener_msg_id"))
-    return (
-        holds.agg(F.expr("sum(versions) AS versions"), F.expr("max(newest) AS newest"))
-        .select("*", "newest.*")
-        .drop("newest")
+    holds = held.groupBy("id", F.expr("opener.at AS opened_at")).agg(
+        F.expr("min_by(msg_id, at) AS opener_msg_id"),
+        F.expr("sum(versions) AS versions"),
+        F.expr("max(newest) AS newest"),
     )
+    return holds.selectExpr("id", "opener_msg_id", "versions", "newest.*")
 
 
 def start_line_retractions(warehouse: Warehouse) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import DAY, HOUR
 from tillhouse.operators.dedup import latest_per_id
-from tillhouse.operators.joins import AS_OF, Reach, join_latest
+from tillhouse.operators.joins import AS_OF, Reach, join_latest, lookup_join
 from tillhouse.operators.running import Fold, running, with_time_chunks
 from tillhouse.plans.dwd.traffic import raw_page_views
 from tillhouse.sources.changes import INSERT, SHOP_DATABASE, Selection, parse_changes
@@ -71,7 +71,7 @@ def attribute_channels(orders: DataFrame, views: DataFrame, lookback_ms: int = D
     lookbacks = sides.groupBy("user_id", "ts_ms").agg(
         F.expr("sum(side * views) AS view_count"), F.expr("max(last_view) AS last_view")
     )
-    attributed = placed.join(lookbacks.where("view_count > 0").hint("rebalance"), ["user_id", "ts_ms"], "left")
+    attributed = lookup_join(placed, lookbacks.where("view_count > 0"), ["user_id", "ts_ms"], "left")
     return attributed.selectExpr(
         "order_id",
         "user_id",

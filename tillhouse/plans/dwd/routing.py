@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import AS_OF, join_usually_tiny
-from tillhouse.plans.dim.rules import RuleSet, rule_changes
+from tillhouse.plans.dim.rules import active_rules, rule_changes
+from tillhouse.session import load_if_tiny, materialize
 from tillhouse.sources.changes import FIELD_MAP, changes_with_all_fields
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -48,9 +49,14 @@ def route_as_of(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
 
 def start_fact_routing(warehouse: Warehouse, strict: bool = False) -> StreamingQuery:
     """Route the change feed by the rules in force at the start. With ``strict``, unreadable JSON stops the job."""
-    rule_set = RuleSet.load(warehouse.inputs, "dwd")
-    changes = changes_with_all_fields(warehouse.topic("topic_db"), rule_set.source_tables, strict)
-    return _start_topics(warehouse, FACT_TOPICS, route(changes, rule_set.rules))
+    active = active_rules(warehouse.inputs, "dwd")
+    rules = load_if_tiny(active)
+    if rules is None:
+        rules, tables = materialize(active), None
+    else:
+        tables = sorted({rule.source_table for rule in rules.collect()})
+    changes = changes_with_all_fields(warehouse.topic("topic_db"), tables, strict)
+    return _start_topics(warehouse, FACT_TOPICS, route(changes, rules))
 
 
 def start_live_routing(warehouse: Warehouse) -> StreamingQuery:
