@@ -59,7 +59,7 @@ def fit_pii_model(
     examples: Iterable[tuple[str, Sequence[Span]]],
     kinds: Sequence[str] = KINDS,
     cue_words: Sequence[str] = CUE_WORDS,
-    epochs: int = 1,
+    epochs: int = 2,
 ) -> PiiModel:
     """Learn from short texts with their true spans. Words other than ``cue_words`` count only by their shape."""
     listed = Block([word.encode() for word in cue_words]).lowered()
@@ -168,6 +168,7 @@ def _lattice(tokens: _Tokens) -> Lattice:
         near(cues, -1),
         near(cues, -1) << 16 | shapes,
         near(cues, -1) << 8 | near(gaps, -1),
+        looks & ~np.uint32(0xFF00),
         near(cues, -2) << 16 | near(cues, -1),
         near(looks, -1),
     ]

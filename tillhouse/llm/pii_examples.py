@@ -42,6 +42,7 @@ LOOK_ALIKES = (
     "~W ~W{| ~W| ~W ~W ~W}",
     "{password|token|secret|call|name is|phone|Dear|Dr.|~W Street|road}",
     "~U{|!!} ~U{|!!} ~U",
+    "{is|Is|is is|name} ~W {~W|~w}",
 )
 KINDS = tuple(FORMS)
 
@@ -55,12 +56,12 @@ _ALPHABETS = {
 }
 
 # The fixed words of the forms, which are the only words that the model tells apart.
-CUE_WORDS = tuple(
-    sorted(set(re.findall(r"[^\W\d]{2,}", _WILDCARD.sub(" ", " ".join(map(" ".join, FORMS.values()))).lower())))
-)
+_FIXED_TEXT = _WILDCARD.sub(" ", " ".join(form for forms in FORMS.values() for form in forms if "@" not in form))
+CUE_WORDS = tuple(sorted(set(re.findall(r"[^\W\d]{2,}", _FIXED_TEXT.lower()))))
 
 _EXCERPT_WORDS = 16
 _LONGEST_WORD = 100
+_LONG_CODE = re.compile(r"(?=[A-Za-z]{0,11}[0-9])[A-Za-z0-9]{12}")
 
 
 def excerpt(text: str) -> str:
@@ -69,7 +70,13 @@ def excerpt(text: str) -> str:
     words = text.split(" ")
     middle = text.count(" ", 0, spans[0].start) if spans else Random(len(text)).randrange(len(words))
     chosen = words[max(middle - _EXCERPT_WORDS // 2, 0) :][:_EXCERPT_WORDS]
-    return " ".join(word for word in chosen if len(word) <= _LONGEST_WORD)
+    return " ".join(filter(_has_known_label, chosen))
+
+
+def _has_known_label(word: str) -> bool:
+    """A long string with digits that no pattern accepts may well be personal, so it must not pass for harmless."""
+    is_doubtful = _LONG_CODE.search(word) and not pattern_spans(word)
+    return len(word) <= _LONGEST_WORD and not is_doubtful
 
 
 def labelled_examples(excerpts: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
