@@ -118,4 +118,5 @@ def _join_sources(rows: DataFrame, sources: DataFrame, slot: str, is_small: bool
         return rows.join(F.broadcast(sources.select(F.struct("*").alias(slot))), same_source)
     salted = sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     same_salt = F.pmod(F.hash("doc_id"), F.lit(SALTS)) == F.col(slot)["salt"]
-    return rows.join(salted.select(F.struct("*").alias(slot)), same_source & same_salt)
+    joined = rows.join(salted.select(F.struct("*").alias(slot)), same_source & same_salt)
+    return joined.withColumn(slot, F.col(slot).dropFields("salt"))
