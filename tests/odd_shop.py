@@ -80,6 +80,7 @@ class OddShop:
         )
         if self._random.random() < 0.15:
             common |= {"mid": f"n{self._random.randrange(40)}", "uid": str(100 + self._random.randrange(40))}
+        common["sid"] = {"v1": "s1", "v2": common.get("ch")}.get(common.get("vc"))
         item = self._pick(
             [{"item_type": ["keyword"], "item": SEARCHES}, *2 * [{"item_type": ["sku_id"], "item": PRODUCTS}]]
         )

@@ -74,6 +74,8 @@ LOOKUPS = {
         for j, value in enumerate(values)
         for i, band in enumerate(AGE_BANDS)
     ],
+    "general_lexicon": [(1, "水壶", "word"), (2, " 坛", "unit"), (3, None, None)],
+    "search_phrases": [(1, "2坛水壶"), (2, None)],
     # The banned words are made up for the tests.
     "text_files": [
         ("words/a.txt", "zorp\r\n blip blap\t,咕噜　\n\nzorp,Zorp\rzorpix"),

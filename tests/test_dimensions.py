@@ -82,3 +82,10 @@ def test_region_loads_append_good_lines_and_set_others_aside(spark, warehouse, t
     good = [(11, None, None, None), (12, "", None, None), (13, "a", " b ", "c,d")]
     assert rows(warehouse.read(regions.REGIONS)) == sorted(2 * good, key=repr)
     assert set(rows(warehouse.read(regions.REJECTED_LINES))) == {("x1 a",), ("15\ta",), (too_long,)}
+
+
+def test_any_number_of_rules_can_feed_a_dimension(warehouse, shop):
+    shards = [{**rule(), "source_table": f"user_info_{number}"} for number in range(10_001)]
+    shop.deliver("topic_config", *[insert("table_process_dim", MIDNIGHT, **fields) for fields in shards])
+    shop.deliver("topic_db", insert("user_info_10000", MIDNIGHT, id=1, gender="F"))
+    assert Dimensions(warehouse.run(start_dimension_sync)).get("dim_user", "1") == {"gender": "F"}

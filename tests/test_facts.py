@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import rows
-from tests.shop import MIDNIGHT, change, insert, lose_last_commit, record
+from tests.shop import MIDNIGHT, change, insert, lose_last_commit, message_row, record
 from tillhouse.functions.clock import DAY
 from tillhouse.plans.dwd import comments, daily_partitions, routing, settlement, traffic
-from tillhouse.plans.dwd.line_versions import SIGNED_LINES, start_line_retractions
+from tillhouse.plans.dwd.line_versions import read_signed_lines, start_line_retractions
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
 
 ORDER = insert("order_info", MIDNIGHT, id=7, user_id=3, province_id=1)
@@ -37,16 +37,13 @@ def test_each_traffic_topic_carries_its_own_parts_of_a_record(spark, warehouse,
     warehouse.run(traffic.start_log_split)
 
     def stored_parts(branch):
-        first = (
-            spark.read.parquet(f"{warehouse.path(traffic.BRANCH_TOPICS[branch].name)}/batches/*")
-            .orderBy("msg_id")
-            .first()
-        )
-        return {name for name, value in first.asDict().items() if value is not None} - {"msg_id", "seq", "ts"}
+        files = spark.read.parquet(f"{warehouse.path(traffic.BRANCH_TOPICS[branch].name)}/batches/*/*")
+        first = files.orderBy("msg_id").drop("msg_id", "seq", "ts", "is_revision", "message").first()
+        return {name for name, value in first.asDict().items() if value is not None}
 
     assert {branch: stored_parts(branch) for branch in traffic.BRANCHES} == {
         "dirty": {"payload"},
-        "err": {"common", "page", "displays", "actions", "err", "payload"},
+        "err": {"common", "page", "displays", "actions", "err"},
         "start": {"common", "page", "start"},
         "page": {"common", "page"},
         "display": {"common", "page", "display"},
@@ -89,7 +86,7 @@ def test_comment_facts_carry_their_source_and_every_order_field(warehouse, shop)
 
 def test_retracting_a_negative_amount_gives_a_positive_one(warehouse, shop):
     shop.deliver("topic_db", line(split_total_amount="-5.00"), line())
-    signed = warehouse.run(start_line_retractions).read(SIGNED_LINES)
+    signed = read_signed_lines(warehouse.run(start_line_retractions))
     assert rows(signed, "msg_id", "sign", "total_amount") == [
         (1, 1, Decimal(-5)),
         (2, -1, Decimal(5)),
@@ -155,3 +152,42 @@ def test_a_load_rewrites_only_touched_days_and_can_be_repeated(warehouse, shop):
     assert load(0, "msg_id <= 4") == expected
     folders = [Path(file).parts[-3:-1] for file in daily_partitions.read_lines_by_day(warehouse).inputFiles()]
     assert [day for run, day in folders if run == "run=0000000000"] == ["date_id=2025-06-01"]
+
+
+def test_traffic_topics_pass_on_undeclared_members(warehouse, shop):
+    page, shown, tap = {"page_id": "home", "source_type": {"a": [1, None]}}, {"item": 5, "rank": 0.5}, {"x": True}
+    sent = {**record(MIDNIGHT, page=page, is_new=1, extra=None), "ab": ["b"], "displays": [shown], "actions": [tap]}
+    repeating = json.dumps({**sent, "err": {"trace": "x"}}).replace("{", '{"ab": "overridden", ', 1)
+    shop.deliver("topic_log", record(MIDNIGHT), repeating, {**sent, "start": {"cold": False}})
+    warehouse.run(traffic.start_log_split)
+
+    def last_message(branch):
+        return json.loads(max(rows(warehouse.read(traffic.BRANCH_TOPICS[branch]), "msg_id", "message"))[1])
+
+    kept = {"common": {"mid": "m1", "is_new": "0", "extra": None}, "page": page}
+    assert last_message("err") == {**sent, **kept, "err": {"trace": "x"}}
+    assert last_message("start") == {**sent, **kept, "start": {"cold": False}}
+    assert last_message("page") == {**kept, "ts": MIDNIGHT, "ab": ["b"]}
+    assert last_message("display") == {**kept, "ts": MIDNIGHT, "display": shown}
+    assert last_message("action") == {**kept, "action": tap}
+
+
+def test_a_first_record_that_comes_last_revises_the_flags_already_written(warehouse, shop):
+    for msg_id, day in ((3, 0), (2, 1), (1, 0)):
+        shop.deliver_rows("topic_log", [message_row(msg_id, MIDNIGHT, record(MIDNIGHT + day * DAY, is_new="1"))] * 2)
+        pages = warehouse.run(traffic.start_log_split).read(traffic.BRANCH_TOPICS["page"])
+        in_message = "get_json_object(message, '$.common.is_new')"
+        flags = rows(pages, f"ts = {MIDNIGHT + day * DAY}", "common.is_new", in_message)
+        assert len(flags) == 2 * (4 - msg_id)
+        assert set(flags) <= {(True, "1", "1"), (False, "0", "0")}
+
+
+def test_live_routing_writes_topics_and_withdraws_what_a_late_rule_reroutes(spark, warehouse, shop):
+    shop.deliver("topic_db", insert("favor_info", MIDNIGHT + 9, id=1, sku_id=2, user_id=3))
+    for sink_table, ts_ms in (("old_topic", MIDNIGHT), ("new_topic", MIDNIGHT + 5)):
+        shop.deliver("topic_config", favor_rule(ts_ms, sink_table))
+        warehouse.run(routing.start_live_routing, routing.start_live_topics)
+    topics = spark.read.schema(f"{routing.FACT_SCHEMA}, sign int").json(warehouse.path(routing.LIVE_FACT_TOPICS))
+    fields = {"id": "1", "sku_id": "2"}
+    expected = [("new_topic", 1, fields), ("old_topic", -1, fields), ("old_topic", 1, fields)]
+    assert rows(topics, "sink_table", "sign", "fields") == expected

@@ -1,7 +1,7 @@
 """The stored tables depend neither on how messages are cut into batches nor on restarts and failures.
 
-One warehouse gets the odd shop in three deliveries. After the second, every job is made to replay its last batch, as
-after a crash between writing the batch and recording its progress.
+One warehouse gets the odd shop in three deliveries, the last third of each topic first. After the second, every job is
+made to replay its last batch, as after a crash between writing the batch and recording its progress.
 """
 
 from pathlib import Path
@@ -12,10 +12,11 @@ from tests.compare import assert_equals_sql, rows, run_sql
 from tests.odd_shop import OddShop
 from tests.shop import LOOKUPS, Shop, lose_last_commit, write_files
 from tillhouse.plans import daily_run
+from tillhouse.plans.dim.history import USER_VERSIONS
 from tillhouse.plans.dim.tables import Dimensions
 from tillhouse.plans.dwd import cart, comments, line_versions, order_context, order_lines, refunds, routing, settlement
 from tillhouse.plans.dwd import traffic as traffic_facts
-from tillhouse.plans.dws import search, trade, traffic
+from tillhouse.plans.dws import search, sessions, trade, traffic
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.index import JOB_NAMES, stages
 from tillhouse.plans.moderation import grading, words
@@ -27,7 +28,7 @@ from tillhouse.streaming.warehouse import TableSpec, Warehouse
 # These depend on arrival by design, and have tests of their own: three drop late messages, and the plain fact router
 # applies an edited rule only to what arrives after its restart.
 ARRIVAL_DEPENDENT_JOBS = {"live-traffic", "live-changes", "live-comments", "fact-routing"}
-DELIVERIES = 3
+DELIVERIES = (2, 0, 1)
 
 # What to read from the warehouse for each SQL statement.
 STORED_RESULTS = {
@@ -37,6 +38,8 @@ STORED_RESULTS = {
     "current_orders": replicas.ORDERS,
     "sku_snapshot_merge": replicas.PRODUCTS,
     "dim_tables_sync": lambda warehouse: Dimensions(warehouse).cells(),
+    "dim_user_history": USER_VERSIONS,
+    "dws_traffic_session": sessions.SESSIONS,
     "routing_with_live_rules": routing.live_routes,
     "dwd_log_split": traffic_facts.branch_summaries,
     "visitor_flag_state": lambda warehouse: traffic_facts.flag_audit(warehouse.read(traffic_facts.DEVICE_DAYS)),
@@ -49,7 +52,7 @@ STORED_RESULTS = {
     "dwd_refund_success": refunds.COMPLETED_REFUNDS,
     "dwd_comment_info": comments.COMMENTS,
     "comment_order_fact": comments.COMMENT_ORDERS,
-    "order_line_retractions": line_versions.SIGNED_LINES,
+    "order_line_retractions": line_versions.read_signed_lines,
     "order_line_settled": line_versions.SETTLED_LINES,
     "order_lines_sku_as_of": order_context.LINES_WITH_PRODUCT,
     "order_channel_attribution": order_context.ORDER_CHANNELS,
@@ -78,11 +81,11 @@ def grown(spark, tmp_path_factory) -> Warehouse:
     shop, topics = Shop(folder / "input"), OddShop(seed=2).topics
     warehouse = Warehouse(Inputs(spark, str(shop.folder)), str(folder / "tables"), str(folder / "progress"))
     words.load_word_set(spark, str(write_files(folder, dict(LOOKUPS["text_files"])) / "words"), warehouse.output_dir)
-    for delivery in range(DELIVERIES):
+    for delivery in DELIVERIES:
         for topic, messages in topics.items():
-            cut = [len(messages) * part // DELIVERIES for part in (delivery, delivery + 1)]
+            cut = [len(messages) * part // len(DELIVERIES) for part in (delivery, delivery + 1)]
             shop.deliver_rows(topic, messages[slice(*cut)])
-        if delivery == DELIVERIES - 1:
+        if delivery == DELIVERIES[-1]:
             for job_progress in (folder / "progress").iterdir():
                 lose_last_commit(job_progress)
         warehouse.run(*stages(set(JOB_NAMES) - ARRIVAL_DEPENDENT_JOBS))
@@ -104,7 +107,7 @@ def test_event_dedup_remembers_pairs_across_restarts(grown):
 
 
 def test_later_batches_revised_earlier_rows(grown):
-    feed = grown.spark.read.parquet(f"{grown.path(order_lines.ORDER_LINES.name)}/batches/*")
+    feed = grown.spark.read.parquet(f"{grown.path(order_lines.ORDER_LINES.name)}/batches/*/*")
     assert feed.where("sign = -1").count() > 0
 
 

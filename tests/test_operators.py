@@ -187,10 +187,39 @@ def test_keywords_take_the_longest_word_from_the_left(spark, inline_limit):
     assert dict(cut.collect()) == CUTS
 
 
-def test_sql_can_call_the_keyword_cutter(spark):
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
+@pytest.mark.parametrize(("smart", "ambiguous"), [(False, ["研究生", "命"]), (True, ["研究", "生命"])])
+def test_sql_can_call_the_cutters_with_a_lexicon_of_any_size(spark, smart, ambiguous, broadcast_limit):
     session = spark.newSession()
-    assert register_keyword_function(words(session, "手机"))
-    assert rows(session.sql("SELECT * FROM cut_keywords('5G手机壳')")) == [(1, "5g"), (2, "手机"), (3, "壳")]
+    generated = session.range(100_000).selectExpr("'龍' || translate(id, '0123456789', '甲乙丙丁戊己庚辛壬癸') AS word")
+    lexicon = words(session, "手机", "手机壳", "机壳", "研究", "研究生", "生命").union(generated)
+    register_keyword_function(words(session, "新手"))
+    register_keyword_function(lexicon, smart=smart, broadcast_limit=broadcast_limit)
+    assert rows(session.sql("SELECT * FROM cut_keywords('5G手机套')")) == [(1, "5g"), (2, "手机"), (3, "套")]
+
+    cuts = CUTS | {"研究生命": ambiguous, "龍癸癸癸癸癸癸": ["龍癸癸癸癸癸", "癸"], "no word": ["no", "word"], None: []}
+    phrases = words(session, *cuts, "no word")
+    found = session.sql("SELECT p.word, seq, keyword FROM {p} p, LATERAL cut_keywords(p.word)", p=phrases)
+    expected = [(phrase, *numbered) for phrase in [*cuts, "no word"] for numbered in enumerate(cuts[phrase], 1)]
+    assert rows(found) == sorted(expected, key=repr)
+
+
+def test_a_word_set_is_broadcast_once_per_version(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(len(value)) or broadcast(value))
+    for dictionary in (["one", "set"], ["set", "one"], ["one", "set", "more"]):
+        with_matches(words(spark, "text"), "word", words(spark, *dictionary))
+    assert sent == [2, 3]
+
+
+def test_the_number_of_chunks_follows_the_rows(spark):
+    sizes = with_quantile_chunks(spark.range(20_000), "id", rows_per_chunk=100).groupBy("_chunk").count().collect()
+    assert max(size for _, size in sizes) <= 150
+
+
+def test_units_can_come_from_the_dictionary(spark):
+    cut = with_smart_keywords(words(spark, "3坛酒").toDF("phrase"), "phrase", words(spark), units=words(spark, "坛"))
+    assert cut.first().keywords == ["3坛", "酒"]
 
 
 def test_smart_keywords_resolve_ambiguity_and_keep_quantities(spark):

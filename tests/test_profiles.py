@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows, run_sql
-from tests.shop import MIDNIGHT, insert, record
+from tests.shop import MIDNIGHT, insert, lose_last_commit, record
 from tillhouse.functions.labels import AGE_BANDS
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.profile import history, labels, models, scoring, segments
@@ -62,12 +62,27 @@ def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_
     assert [row.search_category for row in device_scores] == ["tech", "home", "unknown"]
     assert all(set(row.device_scores) == set(row.search_scores) == set(AGE_BANDS) for row in device_scores)
 
-    parts = Path(warehouse.path(scoring.CSV_EXPORT)).glob("part-*")
-    exported = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    exported = exported_rows(warehouse)
     assert len(exported) == 3
     assert not {"login_name", "user_level", "email", "phone_num"} & set(exported[0])
 
 
+def test_the_export_equals_the_result_after_a_late_correction_and_a_restart(warehouse, shop, one_buyer):
+    warehouse.run(*scoring.scoring_stages())
+    late = insert("order_info", MIDNIGHT - 1, id=8, user_id=3, total_amount="5000", create_time=MIDNIGHT)
+    shop.deliver("topic_db", late)
+    lose_last_commit(Path(warehouse.progress_dir, scoring.CSV_EXPORT))
+    result = warehouse.run(*scoring.scoring_stages()).read(scoring.SCORED_AGE_BANDS).collect()
+    assert {row.order_id for row in result} == {"8"}
+    expected = [{name: str(value) for name, value in row.asDict().items()} for row in result]
+    assert sorted(exported_rows(warehouse), key=str) == sorted(expected, key=str)
+
+
+def exported_rows(warehouse):
+    parts = Path(scoring.exported_scores(warehouse)).glob("part-*")
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def test_a_search_page_beside_a_launch_is_no_search(spark, shop):
     search = {"item_type": "keyword", "item": "手机"}
     shop.deliver("topic_db", insert("user_info", MIDNIGHT, id=1), insert("user_info", MIDNIGHT, id=2))

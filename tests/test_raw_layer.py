@@ -1,5 +1,6 @@
 import json
 import random
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -104,7 +105,8 @@ def test_event_dedup_loses_no_more_than_its_error_rate(spark, test_data, tmp_pat
     warehouse = Warehouse(
         Inputs(spark, str(test_data / "sf0.01")), str(tmp_path / "tables"), str(tmp_path / "progress")
     )
-    warehouse.run(partial(dedup.start_event_dedup, expected_per_day=600, error_rate=0.01))
+    usual_crowd = sum(size**2 for size in Counter(ts // 60_000 for _, ts in pairs).values()) // len(pairs)
+    warehouse.run(partial(dedup.start_event_dedup, expected_per_minute=usual_crowd, error_rate=0.01))
     passed = rows(warehouse.read(dedup.DISTINCT_EVENTS), "uid", "ts")
     assert len(set(passed)) == len(passed)
     assert set(passed) < set(pairs)

@@ -4,6 +4,7 @@ from tests.compare import rows, run_sql
 from tests.shop import MIDNIGHT, insert, record, write_files
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.reports import orders, text, traffic
+from tillhouse.plans.reports.members import member_counts
 
 
 def test_unpivot_can_keep_missing_amounts(spark, shop):
@@ -30,3 +31,20 @@ def test_rolling_visitors_are_close_to_the_exact_counts(spark, test_data):
 def test_words_are_counted_over_a_folder_tree(spark, tmp_path):
     write_files(tmp_path, {"a.txt": "Tea tea\r\ntea,  　 a\tb", "deep/b.log": "tea\rTea\n"})
     assert rows(text.count_words(spark, str(tmp_path))) == [("Tea", 2), ("a\tb", 1), ("tea", 2), ("tea,", 1)]
+
+
+def test_members_are_counted_at_any_depth(spark):
+    message = '{"a": [[{"B": {"c": [1, null, {"": true}]}}], []], "a.b": "x"}'
+    messages = [("page", message, ts) for ts in (1, 2)]
+    counts = member_counts(spark.createDataFrame(messages, "branch string, message string, ts long"))
+    assert set(rows(counts, "branch", "first_ts", "last_ts")) == {("page", 1, 2)}
+    assert set(rows(counts, "member_path", "json_type", "value_ct")) == {
+        ("a", "array", 2),
+        ("a.b", "string", 2),
+        ("a[]", "array", 4),
+        ("a[][]", "object", 2),
+        ("a[][].B", "object", 2),
+        ("a[][].B.c", "array", 2),
+        *[("a[][].B.c[]", json_type, 2) for json_type in ("number", "null", "object")],
+        ("a[][].B.c[].", "boolean", 2),
+    }

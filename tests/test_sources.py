@@ -24,6 +24,7 @@ def test_only_one_whole_json_object_has_a_body(spark):
     # Corrupted on purpose for this test.
     broken = [None, "", " ", "17", "null", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":2}']
     broken += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"s":{"x":oops},"a":1}', '{"a":1},"b":2', '{"a":1},{"a":2}']
+    broken += ['{"a":1},null],"complete":true} junk', '{"a":1}],"x":[1', '{"a":true}] junk', '{"a":01.5}', '{"a":1.}']
     parsed = with_body(messages(spark, ' {"a":1}\n', "{}", *broken), "a: string, s: struct<x: string>")
     assert rows(parsed.where("body IS NOT NULL"), "msg_id", "body.a") == [(0, "1"), (1, None)]
 
@@ -33,6 +34,26 @@ def test_a_member_of_the_wrong_type_spoils_nothing_else(spark):
     assert rows(parsed, "body.a", "body.s") == [("7", None), ("7", None)]
 
 
+def test_numbers_read_as_written_and_other_values_are_no_text(spark):
+    numbers = ["12.50", "12345678.90", "99999999999999.99", "-1E3", "1e999", "7", "123456789012345678901234567890"]
+    strings = ["12.50", "true", "{}", '":1.0,\\']
+    expected = dict(zip(numbers, numbers)) | {json.dumps(text): text for text in strings}
+    expected |= dict.fromkeys(["true", "false", "null", "{}", "[1.5]"])
+    payloads = ['{"a": #, "s": {"x":#}, "m": {"x":#}, "items": [{"x": # }]}'.replace("#", raw) for raw in expected]
+    members = "a: string, s: struct<x: string>, m: map<string, string>, items: array<struct<x: string>>"
+    parsed = with_body(messages(spark, *payloads), members).select("msg_id", "body.*")
+    found = sorted(rows(parsed, "msg_id", "a", "s.x", "m.x", "items[0].x"))
+    assert found == [(number, *[text] * 4) for number, text in enumerate(expected.values())]
+
+
+@pytest.mark.parametrize("name", ["_notes.txt", "deep/_drafts/a.txt", ".secret.txt"])
+def test_text_that_spark_would_skip_is_an_error(spark, tmp_path, name):
+    folder = write_files(tmp_path, {"a.txt": "seen", "_SUCCESS": "", name: "unseen"})
+    assert read_lines(spark, str(folder), "*.csv").count() == 0
+    with pytest.raises(ValueError, match=name):
+        read_lines(spark, str(folder))
+
+
 def test_a_list_keeps_its_length_around_elements_of_the_wrong_type(spark):
     parsed = with_body(messages(spark, {"items": [1, {"x": 2}, None, "three"]}), "items: array<struct<x: string>>")
     assert rows(parsed, "body.items.x") == [([None, "2", None, None],)]

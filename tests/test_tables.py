@@ -1,3 +1,4 @@
+import os
 import random
 from dataclasses import replace
 from functools import partial
@@ -14,7 +15,8 @@ from tillhouse.plans.dwd.cart import CART_ADDITIONS, start_cart_additions
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
 from tillhouse.session import scratch_folder
 from tillhouse.streaming import tables
-from tillhouse.streaming.tables import AppendTable, KeyedTable, matching
+from tillhouse.streaming.pruning import MAX_RANGES, matching, value_ranges
+from tillhouse.streaming.tables import AppendTable, KeyedTable
 from tillhouse.streaming.warehouse import TableSpec
 
 COLUMNS = "id string, version int"
@@ -110,6 +112,40 @@ def test_a_backlog_can_be_worked_off_file_by_file(warehouse, shop):
     assert rows(warehouse.read(CART_ADDITIONS), "id") == [("1",), ("2",)]
 
 
+def test_a_backlog_is_worked_off_completely_in_batches_of_bounded_size(warehouse, shop):
+    for cart_id in (1, 2):
+        shop.deliver("topic_db", insert("cart_info", MIDNIGHT, id=cart_id))
+    replace(warehouse, bytes_per_batch=1).run(start_cart_additions)
+    assert warehouse.table(CART_ADDITIONS).next_batch_id() == 3
+    assert rows(warehouse.read(CART_ADDITIONS), "id") == [("1",), ("2",)]
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(warehouse, shop):
+    warehouse.run(start_cart_additions)
+    shop.deliver("topic_db", insert("cart_info", MIDNIGHT, id=1))
+    for file in (shop.folder / "topic_db.parquet").iterdir():
+        os.utime(file, (10**9, 10**9))
+    assert rows(warehouse.run(start_cart_additions).read(CART_ADDITIONS), "id") == [("1",)]
+
+
+def test_reading_a_keyed_table_touches_no_unused_column(warehouse, frame):
+    table = warehouse.table(STATE)
+    for batch_id in (0, 1):
+        table.replace(frame(("a", batch_id)), batch_id)
+    ids = table.read().select("id")
+    assert "version" not in ids._jdf.queryExecution().sparkPlan().toString()
+    assert rows(ids) == [("a",)]
+
+
+@pytest.mark.parametrize("value", ["id * 100000", "string(id * 37)", "date_from_unix_date(int(id))"])
+def test_key_ranges_hold_every_value_and_leave_the_widest_gap_open(spark, value):
+    keys = spark.range(10_000, 20_300).where("id = 10000 OR id >= 20000").selectExpr(f"{value} AS key")
+    late, *others = sorted(row.key for row in keys.collect())
+    ranges = value_ranges(keys, "key", limit=100)
+    assert len(ranges) <= MAX_RANGES and (late, late) in ranges
+    assert all(any(low <= key <= high for low, high in ranges) for key in others)
+
+
 def test_a_keyed_table_can_be_mirrored_as_upserts(warehouse, shop):
     sent = []
     kafka = SimpleNamespace(send=lambda records: sent.extend(rows(records, "topic", "key")))

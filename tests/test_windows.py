@@ -12,7 +12,7 @@ from tillhouse.plans.dwd.traffic import raw_page_views
 from tillhouse.plans.dws import search, trade, traffic
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.live import views
-from tillhouse.streaming.watermarks import rows_dropped_as_late
+from tillhouse.streaming.watermarks import with_event_time
 
 
 def test_a_late_earlier_visit_moves_the_visitor_to_its_window(warehouse, shop):
@@ -52,23 +52,45 @@ def test_smart_keywords_spell_the_same_characters_in_no_more_pieces(spark, test_
 
     plain = by_phrase(run_sql(expected_sql("keyword_segmentation"), test_data / "sf0.01")[1])
     smart = by_phrase(rows(search.keyword_smart_segmentation(spark, str(test_data / "sf0.01"))))
+    assert len(smart) > len(plain)
+    smart = {phrase: smart[phrase] for phrase in plain}
     assert {phrase: "".join(cut).replace(".", "") for phrase, cut in smart.items()} == {
         p: "".join(cut) for p, cut in plain.items()
     }
     assert sum(map(len, smart.values())) < sum(map(len, plain.values()))
 
 
-def test_live_traffic_drops_and_reports_views_behind_the_watermark(warehouse, shop):
+def test_live_traffic_drops_and_counts_every_view_behind_the_watermark(warehouse, shop):
     shop.deliver("topic_log", record(MIDNIGHT), record(MIDNIGHT + MINUTE))
     warehouse.run(views.start_live_traffic)
-    shop.deliver("topic_log", record(MIDNIGHT + 1), record(MIDNIGHT + MINUTE + 1))
-    query = views.start_live_traffic(warehouse)
-    query.awaitTermination()
-    assert rows_dropped_as_late(query) == 1
-    assert rows(views.read_live_traffic(warehouse), "stt", "pv_ct") == [
-        ("2025-06-01 00:00:00", 1),
-        ("2025-06-01 00:01:00", 2),
-    ]
+    shop.deliver("topic_log", *[record(MIDNIGHT + 1)] * 50, record(MIDNIGHT + MINUTE + 1))
+    warehouse.run(views.start_live_traffic)
+    lose_last_commit(Path(warehouse.progress_dir, views.TRAFFIC_UPDATES.name))
+    windows = views.read_live_traffic(warehouse.run(views.start_live_traffic))
+    assert rows(windows, "right(stt, 5)", "pv_ct", "dropped_ct") == [("00:00", 1, 50), ("01:00", 2, 0)]
+
+
+def test_a_view_from_the_future_costs_no_other_view(warehouse, shop):
+    for delivery in ([record(MIDNIGHT), record(9 * 10**12)], [record(MIDNIGHT + 1)]):
+        shop.deliver("topic_log", *delivery)
+        warehouse.run(views.start_live_traffic)
+    windows = views.read_live_traffic(warehouse)
+    assert rows(windows, "left(stt, 4)", "pv_ct", "dropped_ct") == [("2025", 2, 0), ("2255", 0, 1)]
+
+
+def test_event_time_is_the_first_readable_field(spark):
+    given = [("1700000000", "5"), (None, "1700000001000"), ("noon", "1700000002"), (None, None)]
+    events = spark.createDataFrame(given, "first string, second string").selectExpr("*", "now() AS arrived_at")
+    timed = with_event_time(events, "first", "second", tolerance_ms=0)
+    assert rows(timed, "unix_seconds(event_time) - 1700000000") == [(0,), (1,), (2,)]
+
+
+def test_original_amounts_are_rounded_once_after_adding_up(warehouse, shop):
+    shop.deliver("topic_db", insert("order_info", MIDNIGHT, id=7))
+    for line in (1, 2):
+        shop.deliver("topic_db", insert("order_detail", MIDNIGHT, id=line, order_id=7, sku_num=1.5, order_price=0.33))
+        warehouse.run(start_order_lines, trade.start_product_windows)
+    assert rows(warehouse.read(trade.PRODUCT_ORDERS.spec), "string(original_amount)") == [("0.99",)]
 
 
 def test_live_dedup_keeps_its_state_through_a_replayed_batch(warehouse, shop):

@@ -12,7 +12,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.connectors import Kafka
 from tillhouse.sources.exports import write_csv, write_json_messages
 from tillhouse.sources.inputs import Inputs
-from tillhouse.streaming.warehouse import Warehouse
+from tillhouse.streaming.warehouse import BYTES_PER_BATCH, Warehouse
 
 LOADERS = {"words": load_word_set, "regions": load_region_codes}
 WRITERS = {"parquet": lambda rows, folder: rows.write.parquet(folder), "json": write_json_messages, "csv": write_csv}
@@ -35,7 +35,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     inputs = Inputs(build_session(), arguments.input, Kafka(arguments.kafka) if arguments.kafka else None)
-    warehouse = Warehouse(inputs, arguments.output, arguments.progress, arguments.every, arguments.files_per_batch)
+    limits = arguments.files_per_batch, arguments.bytes_per_batch
+    warehouse = Warehouse(inputs, arguments.output, arguments.progress, arguments.every, *limits)
     warehouse.run(*stages(JOB_NAMES if "all" in arguments.jobs else arguments.jobs))
 
 
@@ -74,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--progress", required=True, help="folder in which the streams keep their progress")
     run.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch per interval such as '5 seconds'")
     run.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    run.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, help="or else of this many bytes")
     run.add_argument("--kafka", metavar="SERVERS", help="read the topics from these Kafka servers")
     run.set_defaults(command=_run)
 

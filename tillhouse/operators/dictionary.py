@@ -1,11 +1,16 @@
 """Finding all words of a dictionary inside texts."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
+from tillhouse.session import materialize
 
 MATCHES_TYPE = "array<struct<start: int, word: string>>"
 
@@ -13,32 +18,73 @@ MATCHES_TYPE = "array<struct<start: int, word: string>>"
 BROADCAST_CHARACTERS = 2_000_000
 
 
+@dataclass(frozen=True)
+class _Dictionary:
+    """A version of a word set, told from others by its content."""
+
+    words: DataFrame = field(compare=False)
+    application: str
+    characters: int
+    lengths: str
+    digest: int | None
+
+    @classmethod
+    def of(cls, words: DataFrame) -> "_Dictionary":
+        lengths = "concat_ws(', ', sort_array(collect_set(string(length(word)))))"
+        summary = words.selectExpr("coalesce(sum(length(word)), 0)", lengths, "bit_xor(xxhash64(word))").first()
+        return cls(words, words.sparkSession.sparkContext.applicationId, *summary)
+
+    def substrings(self, text: str) -> str:
+        """SQL for the ``start`` and ``word`` of every part of ``text`` that is as long as some word."""
+        parts = f"""flatten(transform(letters, (letter, at) -> transform(
+            filter(array({self.lengths}), length -> at + length <= size(letters)),
+            length -> struct(at + 1 AS start, array_join(slice(letters, at + 1, length), '') AS word))))"""
+        return f"inline(transform(array(split({text}, '')), letters -> {parts})[0])"
+
+
 def with_matches(
     rows: DataFrame, text: str, words: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS
 ) -> DataFrame:
     """Add ``matches``: every occurrence in ``text`` of a ``word`` of ``words``, nested and overlapping ones too.
 
     ``start`` counts characters from 1, and the order of the matches is open. The words must be distinct and non-empty.
+    A dictionary too large to broadcast is joined to the texts' substrings instead.
     """
-    characters, lengths = words.selectExpr("sum(length(word))", "collect_set(length(word))").first()
-    if not characters:
-        return rows.withColumn("matches", F.array().cast(MATCHES_TYPE))
-    if characters <= broadcast_limit:
-        return _match_with_automaton(rows, text, words)
-    return _match_with_join(rows, text, words, lengths)
+    dictionary = _Dictionary.of(words)
+    if dictionary.characters <= broadcast_limit:
+        return rows.withColumn("matches", _matcher(dictionary)(text))
+    keyed = rows.withColumn("_digest", F.expr(f"unhex(sha2({text}, 256))"))
+    substrings = keyed.select("_digest", text).distinct().selectExpr("_digest", dictionary.substrings(text))
+    found = substrings.join(words, "word", "left_semi").groupBy("_digest")
+    matches = found.agg(F.expr("collect_list(struct(start, word)) AS matches"))
+    matched = lookup_join(keyed, matches, ["_digest"], "left")
+    return matched.select(*rows.columns, F.expr("coalesce(matches, array()) AS matches"))
+
+
+def matches_query(text: str, words: DataFrame, name: str, broadcast_limit: int = BROADCAST_CHARACTERS) -> str:
+    """A SQL subquery for the same ``matches`` of an outer column. It relies on a function or view called ``name``."""
+    dictionary = _Dictionary.of(words)
+    if dictionary.characters <= broadcast_limit:
+        words.sparkSession.udf.register(name, _matcher(dictionary))
+        return f"SELECT {text} AS searched, {name}({text}) AS matches"
+    materialize(words).createOrReplaceTempView(name)
+    return f"""SELECT {text} AS searched, matches FROM (
+        SELECT collect_list(struct(start, word)) AS matches
+        FROM {dictionary.substrings(text)} JOIN {name} USING (word))"""
 
 
-def _match_with_automaton(rows: DataFrame, text: str, words: DataFrame) -> DataFrame:
-    """One Aho-Corasick pass over each text, without a shuffle."""
+@lru_cache(maxsize=4)
+def _matcher(dictionary: _Dictionary) -> Callable[[str], Column]:
+    """One Aho-Corasick pass over each text. The automaton is built and sent once per version of the words."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for row in words.select("word").collect():
-        automaton.add_word(row.word)
+    for word in dictionary.words.toArrow()["word"].to_pylist():
+        automaton.add_word(word)
     automaton.make_automaton()
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+    shared = dictionary.words.sparkSession.sparkContext.broadcast(automaton)
 
     @F.pandas_udf(MATCHES_TYPE)
     def find(texts: pd.Series) -> pd.Series:
-        scan = shared.value.iter
+        scan = shared.value.iter if len(shared.value) else lambda _: ()
         return texts.map(
             lambda value: [
                 {"start": last - length + 2, "word": value[last - length + 1 : last + 1]}
@@ -46,23 +92,4 @@ def _match_with_automaton(rows: DataFrame, text: str, words: DataFrame) -> DataF
             ]
         )
 
-    return rows.withColumn("matches", find(text))
-
-
-def _match_with_join(rows: DataFrame, text: str, words: DataFrame, lengths: list[int]) -> DataFrame:
-    """Look up every substring that is as long as some word. This works for a dictionary of any size."""
-    keyed = rows.withColumn("_digest", F.expr(f"unhex(sha2({text}, 256))"))
-    substrings = (
-        keyed.where(f"{text} <> ''")
-        .select("_digest", text)
-        .distinct()
-        .selectExpr("_digest", f"split({text}, '') AS characters")
-        .selectExpr("*", "explode(sequence(1, size(characters))) AS start")
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where("start + length - 1 <= size(characters)")
-        .selectExpr("_digest", "start", "array_join(slice(characters, start, length), '') AS word")
-    )
-    found = substrings.join(words, "word", "left_semi").groupBy("_digest")
-    matches = found.agg(F.expr("collect_list(struct(start, word)) AS matches"))
-    matched = lookup_join(keyed, matches, ["_digest"], "left")
-    return matched.select(*rows.columns, F.expr("coalesce(matches, array()) AS matches"))
+    return find

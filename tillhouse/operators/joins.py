@@ -68,10 +68,12 @@ def semi_join(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return lookup_join(rows, others.select(on).distinct(), [on], "left_semi")
 
 
-def join_usually_tiny(rows: DataFrame, lookup: DataFrame, on: Sequence[str], limit: int = TINY_ROWS) -> DataFrame:
+def join_usually_tiny(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], limit: int = TINY_ROWS, how: str = "inner"
+) -> DataFrame:
     """Join a lookup whose size Spark would overestimate. Up to ``limit`` rows, that spares ``rows`` a shuffle."""
     tiny = load_if_tiny(lookup, limit)
-    return lookup_join(rows, lookup, on) if tiny is None else rows.join(tiny, list(on))
+    return lookup_join(rows, lookup, on, how) if tiny is None else rows.join(tiny, list(on), how)
 
 
 def interval_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], reach: Reach, alias: str) -> DataFrame:

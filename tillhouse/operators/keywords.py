@@ -5,19 +5,20 @@ into the words of a lexicon, and characters that belong to no word stand alone.
 """
 
 import re
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import HAN
-from tillhouse.operators.dictionary import with_matches
+from tillhouse.operators.dictionary import BROADCAST_CHARACTERS, matches_query, with_matches
 
 LATIN_RUN = "[A-Za-z0-9]+"
 PLAIN_KEYWORD = f"{LATIN_RUN}|[{HAN}]"
 
 # A lexicon of up to this many words is inlined as one regular expression, which runs in the JVM without a shuffle.
-INLINE_WORDS = 2_000
+INLINE_WORDS = 300
 
 # Chinese numerals, and the measure words and units that shoppers put after a number.
 NUMERALS = "零一二两三四五六七八九十百千万亿半"
@@ -25,10 +26,7 @@ UNITS = """
     个 件 只 双 套 条 张 本 支 把 台 部 片 粒 块 对 层 人 盒 瓶 包 袋 箱 罐 桶 卷
     克 千克 斤 公斤 升 毫升 米 厘米 毫米 寸 英寸 码 瓦 匹 毫安 元 岁 天 个月 年 小时 分钟
 """.split()
-QUANTITY = (
-    rf"(?:(?<![A-Za-z0-9.])[0-9]+(?:\.[0-9]+)?[A-Za-z0-9]*|[{NUMERALS}]+)"
-    rf"(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})?"
-)
+NUMBER = rf"(?<![A-Za-z0-9.])[0-9]+(?:\.[0-9]+)?[A-Za-z0-9]*|[{NUMERALS}]+"
 
 
 def with_keywords(rows: DataFrame, text: str, lexicon: DataFrame, inline_limit: int = INLINE_WORDS) -> DataFrame:
@@ -37,44 +35,67 @@ def with_keywords(rows: DataFrame, text: str, lexicon: DataFrame, inline_limit:
     pattern = _inline_pattern(words, inline_limit)
     if pattern is not None:
         return rows.withColumn("keywords", F.expr(_extract(text, pattern)))
+    return with_matches(rows, text, words).withColumn("keywords", F.expr(_leftmost_longest(text))).drop("matches")
 
+
+def with_smart_keywords(rows: DataFrame, text: str, dictionary: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Add the array ``keywords``, weighing all possible cuts and keeping numbers together with their units.
+
+    The best cut leaves the fewest characters outside any word and then has the fewest keywords. Of cuts that tie,
+    the one with the longer words towards the end wins, as the head of a Chinese phrase comes last. The words of
+    ``units`` count as units besides the common ``UNITS``.
+    """
+    unit_words = (dictionary.limit(0) if units is None else units).where("word <> ''").select("word").distinct()
+    measured = with_matches(rows, text, unit_words).withColumnRenamed("matches", "units")
+    matched = with_matches(measured, text, _han_words(dictionary))
+    return matched.withColumn("keywords", _smart_cutter()(text, "matches", "units")).drop("matches", "units")
+
+
+def register_keyword_function(
+    lexicon: DataFrame, name: str = "cut_keywords", smart: bool = False, broadcast_limit: int = BROADCAST_CHARACTERS
+) -> None:
+    """Offer a cutter to SQL as a table function: ``SELECT seq, keyword FROM t, LATERAL cut_keywords(t.phrase)``.
+
+    It cuts like ``with_keywords``, or like ``with_smart_keywords``, by a lexicon of any size as it stands now.
+    """
+    spark, keywords = lexicon.sparkSession, _leftmost_longest("searched")
+    if smart:
+        spark.udf.register(f"{name}_best_cut", _smart_cutter())
+        keywords = f"{name}_best_cut(searched, matches, slice(matches, 1, 0))"
+    matches = matches_query("phrase", _han_words(lexicon), f"{name}_words", broadcast_limit)
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (seq INT, keyword STRING)
+            RETURN SELECT pos + 1, col FROM ({matches}) LATERAL VIEW posexplode({keywords}) pieces"""
+    )
+
+
+def _leftmost_longest(text: str) -> str:
+    """SQL for the keywords of ``text``, given its ``matches``."""
     gap = _extract(f"substring({text}, cut.next, found.start - cut.next)", PLAIN_KEYWORD)
     rest = _extract(f"substring({text}, cut.next)", PLAIN_KEYWORD)
-    leftmost_longest = f"""
+    return f"""
         aggregate(
             array_sort(transform(matches, m -> struct(m.start AS start, -length(m.word) AS rank, m.word AS word))),
             struct(1 AS next, CAST(array() AS array<string>) AS keywords),
             (cut, found) -> if(found.start < cut.next, cut, struct(
                 found.start + length(found.word) AS next, concat(cut.keywords, {gap}, array(found.word)) AS keywords)),
             cut -> concat(cut.keywords, {rest}))"""
-    return with_matches(rows, text, words).withColumn("keywords", F.expr(leftmost_longest)).drop("matches")
 
 
-def register_keyword_function(lexicon: DataFrame, name: str = "cut_keywords", inline_limit: int = INLINE_WORDS) -> bool:
-    """Offer the cutter to SQL as a table function: ``SELECT seq, keyword FROM t, LATERAL cut_keywords(t.phrase)``.
+def _smart_cutter() -> Callable[[str, str, str], Column]:
+    """The function from a phrase, its matches of words and its matches of further units to its best cut."""
+    plain, number = re.compile(PLAIN_KEYWORD), re.compile(NUMBER)
+    common_unit = re.compile("|".join([*sorted(UNITS, key=len, reverse=True), ""]))
 
-    Returns whether that was possible. A lexicon too large to inline needs ``with_keywords``.
-    """
-    pattern = _inline_pattern(_han_words(lexicon), inline_limit)
-    if pattern is not None:
-        lexicon.sparkSession.sql(
-            f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (seq INT, keyword STRING)
-                RETURN SELECT pos + 1, col FROM posexplode({_extract("phrase", pattern)})"""
-        )
-    return pattern is not None
-
-
-def with_smart_keywords(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
-    """Add the array ``keywords``, weighing all possible cuts and keeping numbers together with their units.
-
-    The best cut leaves the fewest characters outside any word and then has the fewest keywords. Of cuts that tie,
-    the one with the longer words towards the end wins, as the head of a Chinese phrase comes last.
-    """
-    plain, quantity = re.compile(PLAIN_KEYWORD), re.compile(QUANTITY)
+    def spans(matches: list[dict]) -> list[tuple[int, int]]:
+        return sorted((match["start"] - 1, match["start"] - 1 + len(match["word"])) for match in matches)
 
-    def best_cut(phrase: str, matches: list[dict]) -> list[str]:
-        words = {(match["start"] - 1, match["start"] - 1 + len(match["word"])) for match in matches}
-        words.update(match.span() for match in quantity.finditer(phrase) if len(match[0]) > 1)
+    def best_cut(phrase: str, matches: list[dict], units: list[dict]) -> list[str]:
+        words, unit_ends = set(spans(matches)), dict(spans(units))
+        for match in number.finditer(phrase):
+            end = max(common_unit.match(phrase, match.end()).end(), unit_ends.get(match.end(), 0))
+            if end - match.start() > 1:
+                words.add((match.start(), end))
         starts_by_end = {}
         for start, end in words.union(match.span() for match in plain.finditer(phrase)):
             starts_by_end.setdefault(end, []).append(start)
@@ -97,10 +118,10 @@ def with_smart_keywords(rows: DataFrame, text: str, dictionary: DataFrame) -> Da
         return keywords[::-1]
 
     @F.pandas_udf("array<string>")
-    def cut(phrases: pd.Series, matches: pd.Series) -> pd.Series:
-        return pd.Series([best_cut(phrase or "", found) for phrase, found in zip(phrases, matches)], dtype=object)
+    def cut(phrases: pd.Series, matches: pd.Series, units: pd.Series) -> pd.Series:
+        return pd.Series(list(map(best_cut, phrases.fillna(""), matches, units)), dtype=object)
 
-    return with_matches(rows, text, _han_words(dictionary)).withColumn("keywords", cut(text, "matches")).drop("matches")
+    return cut
 
 
 def _han_words(lexicon: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
-CHUNKS_PER_CORE = 4
+ROWS_PER_CHUNK = 2_000_000
+MIN_CHUNKS = 32
 
 
 class Fold(Enum):
@@ -27,12 +28,12 @@ def with_time_chunks(rows: DataFrame, time: str, length: int) -> DataFrame:
     return rows.withColumn(CHUNK, F.expr(f"{time} div {length}"))
 
 
-def with_quantile_chunks(rows: DataFrame, position: str) -> DataFrame:
-    """Prepare rows for ``running`` by cutting ``position`` into ranges of about equal size.
+def with_quantile_chunks(rows: DataFrame, position: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Prepare rows for ``running`` by cutting ``position`` into ranges of at most about ``rows_per_chunk`` rows.
 
-    This suits positions of unknown density, such as message ids. It reads ``rows`` once to find the cuts.
+    This suits positions of unknown density, such as message ids. It reads ``rows`` to count them and to find the cuts.
     """
-    chunks = CHUNKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    chunks = max(MIN_CHUNKS, -(-rows.count() // rows_per_chunk))
     cuts = rows.approxQuantile(position, [step / chunks for step in range(1, chunks)], 0.25 / chunks)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     return Bucketizer(splits=splits, inputCol=position, outputCol=CHUNK).transform(rows)

@@ -6,6 +6,7 @@ The rules live in two database tables and arrive as a change feed of their own.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.dedup import latest
+from tillhouse.session import load_if_tiny, materialize
 from tillhouse.sources.changes import changes_with_all_fields
 from tillhouse.sources.inputs import Inputs
 
@@ -42,6 +43,14 @@ def active_rules(inputs: Inputs, kind: str) -> DataFrame:
     return current_rules(inputs.topic("topic_config")).where(f"kind = '{kind}' AND sink_table <> ''").drop("ts_ms")
 
 
+def fixed_rules(rules: DataFrame) -> tuple[DataFrame, list[str] | None]:
+    """Any number of ``rules`` as they stand now, and their source tables if those are few enough to search text for."""
+    tiny = load_if_tiny(rules)
+    if tiny is None:
+        return materialize(rules), None
+    return tiny, sorted({rule.source_table for rule in tiny.collect()})
+
+
 def routing_rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routing rules in force after all their edits."""
     return current_rules(Inputs(spark, data_dir).topic("topic_config"))

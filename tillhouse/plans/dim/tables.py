@@ -9,12 +9,9 @@ a table whose rules changed is built anew in a folder of its own, and for the ot
 
 import hashlib
 import json
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,16 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.values import literal
 from tillhouse.operators.dedup import latest
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans.dim.rules import active_rules
+from tillhouse.plans.dim.rules import active_rules, fixed_rules
 from tillhouse.plans.dwd.order_lines import read_placed_lines
-from tillhouse.session import cached, load_if_tiny
+from tillhouse.session import cached, in_parallel
 from tillhouse.sources.changes import SHOP_DATABASE, changes_with_all_fields
 from tillhouse.sources.folders import safe_name
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 USER_DIMENSION = "dim_user_info"
 CELL_COLUMNS = "sink_table string, row_key string, column_name string, cell_value string"
-PARALLEL_MERGES = 8
 
 
 def dimension_spec(sink_table: str, version: str) -> TableSpec:
@@ -75,15 +71,10 @@ class Dimensions:
     def __init__(self, warehouse: Warehouse, only: Collection[str] | None = None):
         active = active_rules(warehouse.inputs, "dim")
         self._warehouse = warehouse
-        self._rules = load_if_tiny(active if only is None else active.where(F.col("sink_table").isin(*only)))
-        if self._rules is None:
-            raise ValueError("One job cannot write this many dimension tables; sync them in groups with `only`.")
-
-        rules_by_sink = defaultdict(list)
-        for rule in self._rules.collect():
-            rules_by_sink[rule.sink_table].append(rule)
-        self._source_tables = sorted(rule.source_table for rules in rules_by_sink.values() for rule in rules)
-        self.specs = {name: dimension_spec(name, _digest(rules)) for name, rules in sorted(rules_by_sink.items())}
+        chosen = active if only is None else active.where(F.col("sink_table").isin(*only))
+        self._rules, self._source_tables = fixed_rules(chosen)
+        versions = self._rules.groupBy("sink_table").agg(F.expr("lower(hex(bit_xor(xxhash64(to_json(struct(*))))))"))
+        self.specs = {name: dimension_spec(name, version) for name, version in sorted(versions.collect())}
 
     def start_sync(self) -> StreamingQuery:
         """Merge the shop database's changes into the tables, parsing each micro-batch once for all of them."""
@@ -96,9 +87,9 @@ class Dimensions:
                 table = warehouse.table(self.specs[name])
                 table.merge(batch.where(f"sink_table = {literal(name)}"), table.next_batch_id(), surviving_cells)
 
-            with cached(batch), ThreadPoolExecutor(PARALLEL_MERGES) as pool:
+            with cached(batch):
                 written = [row.sink_table for row in batch.select("sink_table").distinct().collect()]
-                list(pool.map(inheritable_thread_target(batch.sparkSession)(merge), written))
+                in_parallel(batch.sparkSession, merge, written)
 
         for spec in self.specs.values():
             warehouse.table(spec).create()

@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import SECOND
 from tillhouse.functions.values import amount, amount_or_zero
-from tillhouse.operators.dedup import ARRIVAL_ORDER, latest
+from tillhouse.operators.dedup import ARRIVAL_ORDER
 from tillhouse.operators.holds import hold_openers
 from tillhouse.operators.joins import Reach, join_latest
 from tillhouse.operators.running import Fold, running, with_quantile_chunks
 from tillhouse.plans.dwd.order_lines import SPLIT_AMOUNTS, original_amount
-from tillhouse.session import cached
 from tillhouse.sources.changes import NOT_DELETE, Selection
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -27,13 +26,8 @@ LINE_VERSIONS = Selection("order_detail", ("id", "sku_id", "sku_num", "order_pri
 AMOUNTS = ("original_amount", "activity_amount", "coupon_amount", "total_amount")
 _VERSION_COLUMNS = "id string, sku_id string, ts_ms bigint, " + ", ".join(f"{name} decimal(38,2)" for name in AMOUNTS)
 
-LAST_VERSIONS = TableSpec(
-    "dwd_order_line_last_version", f"msg_id bigint, {_VERSION_COLUMNS}, arrived_ms bigint", key=("id",)
-)
 SIGNED_LINES = TableSpec(
-    "dwd_order_line_signed",
-    f"msg_id bigint, sign int, {_VERSION_COLUMNS}",
-    bookkeeping="emitted_ms bigint, arrived_ms bigint",
+    "dwd_order_line_signed", f"msg_id bigint, direction int, {_VERSION_COLUMNS}", key=("id", "msg_id", "direction")
 )
 SETTLED_LINES = TableSpec(
     "dwd_order_line_settled",
@@ -54,24 +48,22 @@ def version_amounts(versions: DataFrame) -> DataFrame:
     return priced.selectExpr("msg_id", "id", "sku_id", "ts_ms", *AMOUNTS, "unix_millis(arrived_at) AS arrived_ms")
 
 
-def signed_versions(versions: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each version with sign 1, and its predecessor with sign -1 and negated amounts.
+def signed_versions(versions: DataFrame) -> DataFrame:
+    """Each version with ``direction`` 1, and its predecessor with direction -1 and negated amounts.
 
-    ``earlier`` holds the last version that each line had before ``versions``. Both rows carry the new version's
-    ``msg_id`` and, as ``emitted_ms``, its arrival time.
+    Both rows carry the new version's ``msg_id`` and, as ``emitted_ms``, its arrival time.
     """
     kept = ("sku_id", "ts_ms", "arrived_ms")
-    both = versions.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    chunked = with_quantile_chunks(both.withColumn("previous", F.struct("msg_id", *kept, *AMOUNTS)), "msg_id")
-    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False, wanted="is_new")
-    signed = linked.selectExpr("*", "explode(if(previous IS NULL, array(1), array(-1, 1))) AS sign")
+    chunked = with_quantile_chunks(versions.withColumn("previous", F.struct("msg_id", *kept, *AMOUNTS)), "msg_id")
+    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False)
+    signed = linked.selectExpr("*", "explode(if(previous IS NULL, array(1), array(-1, 1))) AS direction")
     return signed.selectExpr(
         "msg_id",
-        "sign",
+        "direction",
         "id",
         "arrived_ms AS emitted_ms",
-        *[f"if(sign = 1, {name}, previous.{name}) AS {name}" for name in kept],
-        *[f"if(sign = 1, {name}, -previous.{name}) AS {name}" for name in AMOUNTS],
+        *[f"if(direction = 1, {name}, previous.{name}) AS {name}" for name in kept],
+        *[f"if(direction = 1, {name}, -previous.{name}) AS {name}" for name in AMOUNTS],
     )
 
 
@@ -95,17 +87,12 @@ def settled_lines(versions: DataFrame, hold_ms: int = 5 * SECOND) -> DataFrame:
 
 
 def start_line_retractions(warehouse: Warehouse) -> StreamingQuery:
-    """Append the signed versions of all order lines, remembering each line's last version for good."""
-    last_versions, output = warehouse.table(LAST_VERSIONS), warehouse.table(SIGNED_LINES)
-
-    def retract(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            changes = last_versions.merge(batch, batch_id, partial(latest, key=["id"], order=ARRIVAL_ORDER))
-            output.append(signed_versions(batch, earlier=changes.where("sign = -1").drop("sign")), batch_id)
+    """Append the signed versions of all order lines.
 
-    return warehouse.start_batches(
-        SIGNED_LINES.name, version_amounts(line_versions(warehouse.topic("topic_db"))), retract
-    )
+    A version that is delivered after a later one of its line also corrects what that later one took back.
+    """
+    versions = version_amounts(line_versions(warehouse.topic("topic_db")))
+    return start_late_join(warehouse, SIGNED_LINES, signed_versions, Side(versions, on=["id"]))
 
 
 def start_settled_lines(warehouse: Warehouse, hold_ms: int = 5 * SECOND) -> StreamingQuery:
@@ -116,9 +103,14 @@ def start_settled_lines(warehouse: Warehouse, hold_ms: int = 5 * SECOND) -> Stre
     return start_late_join(warehouse, SETTLED_LINES, partial(settled_lines, hold_ms=hold_ms), Side(versions, on=["id"]))
 
 
+def read_signed_lines(warehouse: Warehouse) -> DataFrame:
+    """What ``start_line_retractions`` has written, with each row's direction as ``sign``."""
+    return warehouse.read(SIGNED_LINES).withColumnRenamed("direction", "sign")
+
+
 def order_line_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed stream of order-line versions, whose sums per line equal the line's last version."""
-    return Warehouse.scratch(spark, data_dir).run(start_line_retractions).read(SIGNED_LINES)
+    return read_signed_lines(Warehouse.scratch(spark, data_dir).run(start_line_retractions))
 
 
 def order_line_settled(spark: SparkSession, data_dir: str) -> DataFrame:

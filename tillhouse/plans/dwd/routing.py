@@ -3,13 +3,12 @@
 A topic is a folder ``sink_table=<name>`` of JSON lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import AS_OF, join_usually_tiny
-from tillhouse.plans.dim.rules import active_rules, rule_changes
-from tillhouse.session import load_if_tiny, materialize
+from tillhouse.plans.dim.rules import active_rules, fixed_rules, rule_changes
 from tillhouse.sources.changes import FIELD_MAP, changes_with_all_fields
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -35,26 +34,21 @@ def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
 def route_as_of(changes: DataFrame, rule_versions: DataFrame) -> DataFrame:
     """The same under the rule version that was in force at each change's own time.
 
-    A version holds until the next one, so a change matches at most one and the changes need no window or aggregation.
+    Each rule's versions are one sorted array, in which a change finds its own by binary search.
     """
     key = ["source_table", "op"]
-    valid_until = F.lead("ts_ms").over(Window.partitionBy(key).orderBy("ts_ms", "msg_id"))
-    periods = rule_versions.select(
-        *key, "sink_table", "sink_columns", F.expr("ts_ms AS rule_ts_ms"), valid_until.alias("valid_until")
-    )
-    ruled = join_usually_tiny(changes, periods.where("sink_table <> ''"), key)
-    in_force = ruled.where("ts_ms >= rule_ts_ms AND (valid_until IS NULL OR ts_ms < valid_until)")
+    version = "struct(ts_ms AS rule_ts_ms, msg_id AS rule_msg_id, sink_table, sink_columns)"
+    histories = rule_versions.groupBy(key).agg(F.expr(f"sort_array(collect_list({version})) AS versions"))
+    last_not_after = """aggregate(sequence(int(log2(size(versions))) + 1, 0), -1, (found, bit) ->
+        if(get(versions, found + shiftleft(1, bit)).rule_ts_ms <= ts_ms, found + shiftleft(1, bit), found))"""
+    ruled = join_usually_tiny(changes, histories, key)
+    in_force = ruled.selectExpr("*", f"inline(array(get(versions, {last_not_after})))").where("sink_table <> ''")
     return in_force.selectExpr("msg_id", "ts_ms", f"{_KEPT_FIELDS} AS fields", "sink_table", "rule_ts_ms")
 
 
 def start_fact_routing(warehouse: Warehouse, strict: bool = False) -> StreamingQuery:
     """Route the change feed by the rules in force at the start. With ``strict``, unreadable JSON stops the job."""
-    active = active_rules(warehouse.inputs, "dwd")
-    rules = load_if_tiny(active)
-    if rules is None:
-        rules, tables = materialize(active), None
-    else:
-        tables = sorted({rule.source_table for rule in rules.collect()})
+    rules, tables = fixed_rules(active_rules(warehouse.inputs, "dwd"))
     changes = changes_with_all_fields(warehouse.topic("topic_db"), tables, strict)
     return _start_topics(warehouse, FACT_TOPICS, route(changes, rules))
 

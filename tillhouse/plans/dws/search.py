@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import SECOND
@@ -74,17 +75,21 @@ def dws_keyword_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of every search phrase, numbered from the left."""
     inputs = Inputs(spark, data_dir)
-    phrases, lexicon = search_phrases(inputs), read_lexicon(inputs)
-    if register_keyword_function(lexicon):
-        return spark.sql(
-            "SELECT p.phrase, seq, keyword FROM {phrases} p, LATERAL cut_keywords(p.phrase)", phrases=phrases
-        )
-    return _numbered(with_keywords(phrases, "phrase", lexicon))
+    register_keyword_function(read_lexicon(inputs))
+    return spark.sql(
+        "SELECT p.phrase, seq, keyword FROM {phrases} p, LATERAL cut_keywords(p.phrase)", phrases=search_phrases(inputs)
+    )
 
 
 def keyword_smart_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with ambiguous cuts weighed, numbers joined to their units, and the lexicon widened by learned words."""
+    """The same by the general dictionary, with ambiguous cuts weighed and numbers joined to their units.
+
+    It cuts the phrases of the app log and of the ``search_phrases`` table. The dictionary is widened by the shop's own
+    lexicon and by words learned from the log.
+    """
     inputs = Inputs(spark, data_dir)
-    phrases, lexicon = materialize(search_phrases(inputs)), read_lexicon(inputs)
-    dictionary = materialize(lexicon.union(learned_words(phrases, lexicon)))
-    return _numbered(with_smart_keywords(phrases, "phrase", dictionary))
+    logged, lexicon = materialize(search_phrases(inputs)), read_lexicon(inputs)
+    phrases = logged.union(inputs.lookup("search_phrases").select("phrase")).distinct()
+    general = inputs.lookup("general_lexicon").withColumn("word", F.regexp_replace("word", r"(?U)^\s+|\s+$", ""))
+    dictionary = materialize(general.select("word").union(lexicon).union(learned_words(logged, lexicon)))
+    return _numbered(with_smart_keywords(phrases, "phrase", dictionary, units=general.where("kind = 'unit'")))

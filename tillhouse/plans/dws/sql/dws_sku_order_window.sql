@@ -10,7 +10,7 @@ FROM (
     SELECT
         epoch_ms(ts_ms - ts_ms % 10000 + 28800000) AS opens,
         sku_id,
-        coalesce(sum(try_cast(split_original_amount AS DECIMAL(38, 2))), 0) AS original_amount,
+        round(coalesce(sum(try_cast(split_original_amount AS DECIMAL(38, 4))), 0), 2) AS original_amount,
         coalesce(sum(try_cast(split_activity_amount AS DECIMAL(16, 2))), 0) AS activity_reduce_amount,
         coalesce(sum(try_cast(split_coupon_amount AS DECIMAL(16, 2))), 0) AS coupon_reduce_amount,
         coalesce(sum(try_cast(split_total_amount AS DECIMAL(16, 2))), 0) AS order_amount

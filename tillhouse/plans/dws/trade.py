@@ -12,9 +12,12 @@ from tillhouse.functions.clock import SECOND, local_date, window_start
 from tillhouse.functions.values import amount, total
 from tillhouse.plans.dim.products import wide_products
 from tillhouse.plans.dwd.cart import CART_ADDITIONS, start_cart_additions
-from tillhouse.plans.dwd.line_versions import AMOUNTS, SIGNED_LINES, start_line_retractions
+from tillhouse.plans.dwd.line_versions import AMOUNTS, line_versions, signed_versions, version_amounts
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, SPLIT_AMOUNTS, start_order_lines
 from tillhouse.plans.dws.windows import WindowTable
+from tillhouse.session import cached
+from tillhouse.streaming.pruning import value_ranges, within
+from tillhouse.streaming.tables import AppendTable
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 _ORDER_AMOUNTS = ("original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount")
@@ -39,6 +42,7 @@ PRODUCT_ORDERS = WindowTable(
     ),
     amounts=_ORDER_AMOUNTS,
     hidden=("line_count",),
+    rounded=("original_amount",),
 )
 PROVINCE_ORDERS = WindowTable(
     "dws_province_order",
@@ -87,7 +91,7 @@ def start_cart_windows(warehouse: Warehouse) -> StreamingQuery:
 def start_product_windows(warehouse: Warehouse) -> StreamingQuery:
     """Keep the ordered amounts per product. Names are looked up after adding up: once per window row, not per line."""
     lines = _signed_lines(warehouse).withColumns({name: amount(name) for name in SPLIT_AMOUNTS})
-    parts = ("try_cast(split_original_amount AS decimal(31,2))", *SPLIT_AMOUNTS)
+    parts = ("try_cast(split_original_amount AS decimal(33,4))", *SPLIT_AMOUNTS)
     amounts = {name: f"if(sign > 0, {part}, -{part})" for name, part in zip(_ORDER_AMOUNTS, parts)}
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -130,17 +134,31 @@ def start_product_arrival_windows(warehouse: Warehouse, memory_ms: int = 10 * SE
     """Keep the amounts per product by the time at which line versions arrive, as an operations screen shows them.
 
     The clock is the broker's arrival time, so a replay gives the same windows. A version takes its predecessor back
-    only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted.
+    only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted. Nothing is kept
+    per line: a batch looks only at the logged arrivals within ``memory_ms`` of its own.
     """
-    signed = warehouse.stream(SIGNED_LINES).where(f"emitted_ms - arrived_ms < {memory_ms}")
-    contributions = PRODUCT_ARRIVALS.contributions(
-        signed,
-        "emitted_ms",
-        versions="int(sign > 0)",
-        retractions="int(sign < 0)",
-        **dict(zip(_ORDER_AMOUNTS, AMOUNTS)),
-    )
-    return warehouse.start_merge(PRODUCT_ARRIVALS.spec, contributions, PRODUCT_ARRIVALS.add_up)
+    windows = warehouse.table(PRODUCT_ARRIVALS.spec)
+    versions = version_amounts(line_versions(warehouse.topic("topic_db")))
+    log = AppendTable(warehouse.spark, warehouse.path(f"{PRODUCT_ARRIVALS.name}_log"), versions.schema, ["arrived_ms"])
+    measures = {"versions": "int(direction > 0)", "retractions": "int(direction < 0)"}
+    measures |= dict(zip(_ORDER_AMOUNTS, AMOUNTS))
+
+    def contributions(arrivals: DataFrame, sign: str) -> DataFrame:
+        remembered = signed_versions(arrivals).where(f"emitted_ms - arrived_ms < {memory_ms}")
+        signed = {name: f"{sign}{measure}" for name, measure in measures.items()}
+        return PRODUCT_ARRIVALS.contributions(remembered, "emitted_ms", **signed)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        arrived = log.append(batch, batch_id)
+        if log.is_new(before=batch_id):
+            windows.merge(contributions(arrived, "+"), batch_id, PRODUCT_ARRIVALS.add_up)
+            return
+        periods = [(first - memory_ms, last + memory_ms) for first, last in value_ranges(arrived, "arrived_ms")]
+        with cached(log.read(before=batch_id).where(within("arrived_ms", periods))) as nearby:
+            difference = contributions(nearby.union(arrived), "+").union(contributions(nearby, "-"))
+            windows.merge(difference, batch_id, PRODUCT_ARRIVALS.add_up)
+
+    return warehouse.start_batches(PRODUCT_ARRIVALS.name, versions, count)
 
 
 def _signed_lines(warehouse: Warehouse) -> DataFrame:
@@ -165,5 +183,4 @@ def dws_province_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_order_wall_clock_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered amounts per product and ten seconds of arrival time, with line versions forgotten after ten seconds."""
-    warehouse = Warehouse.scratch(spark, data_dir).run(start_line_retractions, start_product_arrival_windows)
-    return warehouse.read(PRODUCT_ARRIVALS.spec)
+    return Warehouse.scratch(spark, data_dir).run(start_product_arrival_windows).read(PRODUCT_ARRIVALS.spec)

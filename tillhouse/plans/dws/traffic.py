@@ -24,13 +24,13 @@ LOGINS = WindowTable("dws_user_login", 3 * HOUR, counts=("back_ct", "uu_ct"))
 
 FIRST_VISITS = TableSpec(
     "dws_traffic_first_visits",
-    "day date, mid string, ts bigint, msg_id bigint, vc string, ch string, ar string, is_new string",
+    "day date, mid string, ts bigint, msg_id bigint, vc string, ch string, ar string, is_new string, basis bigint",
     key=("day", "mid"),
 )
 FIRST_PAGE_VISITS = TableSpec(
     "dws_home_detail_first_visits", "day date, mid string, page_id string, ts bigint", key=("day", "mid", "page_id")
 )
-FIRST_LOGINS = TableSpec("dws_user_login_first_logins", "day date, uid string, ts bigint", key=("day", "uid"))
+FIRST_LOGINS = TableSpec("dws_user_login_first_logins", "day date, uid string, ts bigint", key=("uid", "day"))
 
 
 def first_times(rows: DataFrame) -> DataFrame:
@@ -47,19 +47,24 @@ def mark_returns(first_logins: DataFrame, gap_days: int) -> DataFrame:
 
 
 def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
-    """Keep the traffic windows from the page topic, which ``start_log_split`` writes."""
+    """Keep the traffic windows from the page topic, which ``start_log_split`` writes.
+
+    A revision of a page view's ``is_new`` moves the view over from the opposite flag.
+    """
     first_visits, windows = warehouse.table(FIRST_VISITS), warehouse.table(TRAFFIC.spec)
-    views = stored_page_views(warehouse, ["mid", *TRAFFIC.dimensions, "last_page_id", "during_time"], {})
-    first_of_day = partial(earliest, key=FIRST_VISITS.key, order=["ts", "msg_id"])
+    fields = ["mid", *TRAFFIC.dimensions, "last_page_id", "during_time", "basis", "is_revision"]
+    views = stored_page_views(warehouse, fields, {})
+    first_of_day = partial(earliest, key=FIRST_VISITS.key, order=["ts", "msg_id", "basis"])
 
     def count(batch: DataFrame, batch_id: int) -> None:
         moved = first_visits.merge(batch.selectExpr(*first_visits.columns), batch_id, first_of_day)
+        signed = batch.selectExpr("*", "explode(if(is_revision, array(1, -1), array(1))) AS sign")
         viewed = TRAFFIC.contributions(
-            batch,
+            signed.withColumn("is_new", F.expr("if(sign > 0, is_new, if(is_new = '1', '0', '1'))")),
             "ts",
-            pv_ct="1",
-            sv_ct="int(coalesce(last_page_id, '') = '')",
-            dur_sum="try_cast(during_time AS bigint)",
+            pv_ct="sign",
+            sv_ct="sign * int(coalesce(last_page_id, '') = '')",
+            dur_sum="sign * try_cast(during_time AS bigint)",
         )
         windows.merge(viewed.union(TRAFFIC.contributions(moved, "ts", uv_ct="sign")), batch_id, TRAFFIC.add_up)
 
@@ -105,7 +110,7 @@ def start_login_windows(
     return warehouse.start_batches(LOGINS.name, logins.select(local_date("ts").alias("day"), "uid", "ts"), count)
 
 
-TRAFFIC_STAGES = (partial(start_log_split, branches=["page"]), start_traffic_windows)
+TRAFFIC_STAGES = (partial(start_log_split, branches=["page"], whole_messages=False), start_traffic_windows)
 
 
 def dws_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ class WindowTable:
     """Sums of ``counts`` and ``amounts`` per tumbling window of ``length`` milliseconds and ``dimensions``.
 
     ``labels`` are text columns that the job looks up for each row. ``hidden`` counts are not shown to readers.
+    Amounts listed in ``rounded`` have four decimals. They are added up exactly, and only the shown sum is rounded.
     """
 
     name: str
@@ -29,11 +30,17 @@ class WindowTable:
     counts: Sequence[str] = ()
     amounts: Sequence[str] = ()
     hidden: Sequence[str] = ()
+    rounded: Sequence[str] = ()
 
     @property
     def measures(self) -> list[str]:
         return [*self.counts, *self.amounts, *self.hidden]
 
+    @property
+    def _sums(self) -> dict[str, str]:
+        """The column that holds each measure's sum."""
+        return {name: f"exact_{name}" if name in self.rounded else name for name in self.measures}
+
     @property
     def spec(self) -> TableSpec:
         columns = [
@@ -42,18 +49,20 @@ class WindowTable:
             *[f"{name} decimal(38,2)" for name in self.amounts],
         ]
         bookkeeping = [f"{name} bigint" for name in ("window_ms", *self.hidden)]
+        bookkeeping += [f"{self._sums[name]} decimal(38,4)" for name in self.rounded]
         return TableSpec(self.name, ", ".join(columns), ("window_ms", *self.dimensions), ", ".join(bookkeeping))
 
     def contributions(self, events: DataFrame, time: str, **measures: str) -> DataFrame:
         """What each event adds to the window of its ``time``. ``measures`` are SQL expressions; others get nothing."""
-        added = [f"{measures.get(name, 0)} AS {name}" for name in self.measures]
+        added = [f"{measures.get(name, 0)} AS {column}" for name, column in self._sums.items()]
         return events.withColumn("window_ms", window_start(time, self.length)).selectExpr(
             "window_ms", *self.dimensions, *added
         )
 
     def add_up(self, contributions: DataFrame) -> DataFrame:
         """The labelled window rows. A window whose events have all been taken back has none."""
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.measures]
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self._sums.values()]
         totals = contributions.groupBy("window_ms", *self.dimensions).agg(*sums)
-        alive = " OR ".join(f"{name} <> 0" for name in self.measures)
-        return totals.where(alive).withColumns(window_labels("window_ms", self.length))
+        alive = " OR ".join(f"{name} <> 0" for name in self._sums.values())
+        shown = {name: F.round(self._sums[name], 2) for name in self.rounded}
+        return totals.where(alive).withColumns(window_labels("window_ms", self.length) | shown)

@@ -8,10 +8,11 @@ from collections.abc import Callable, Collection, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans
+from tillhouse.plans.dim import history
 from tillhouse.plans.dim import tables as dimensions
 from tillhouse.plans.dwd import cart, comments, line_versions, order_context, order_lines, refunds, routing, settlement
 from tillhouse.plans.dwd import traffic as traffic_facts
-from tillhouse.plans.dws import search, trade, traffic
+from tillhouse.plans.dws import search, sessions, trade, traffic
 from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.plans.live import views as live
 from tillhouse.plans.moderation import grading
@@ -30,6 +31,7 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "order-replica": replicas.start_order_replica,
         "product-replica": replicas.start_product_replica,
         "dimensions": dimensions.start_dimension_sync,
+        "user-history": history.start_history,
         "fact-routing": routing.start_fact_routing,
         "live-routing": routing.start_live_routing,
         "log-split": traffic_facts.start_log_split,
@@ -41,6 +43,7 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "comments": comments.start_comments,
         "comment-orders": comments.start_comment_orders,
         "line-retractions": line_versions.start_line_retractions,
+        "product-arrival-windows": trade.start_product_arrival_windows,
         "settled-lines": line_versions.start_settled_lines,
         "line-products": order_context.start_line_products,
         "channel-attribution": order_context.start_channel_attribution,
@@ -59,17 +62,17 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "traffic-windows": traffic.start_traffic_windows,
         "home-detail-windows": traffic.start_home_detail_windows,
         "login-windows": traffic.start_login_windows,
+        "sessions": sessions.start_sessions,
         "keyword-windows": search.start_keyword_windows,
         "cart-windows": trade.start_cart_windows,
         "product-windows": trade.start_product_windows,
         "province-windows": trade.start_province_windows,
-        "product-arrival-windows": trade.start_product_arrival_windows,
         "moderation": grading.start_moderation,
         "device-profiles": devices.start_device_profiles,
         "time-price-scores": scoring.start_time_price_scores,
         "category-brand-scores": scoring.start_category_brand_scores,
-        "device-search-scores": scoring.start_device_search_scores,
     },
+    {"device-search-scores": scoring.start_device_search_scores},
     {"total-scores": scoring.start_total_scores},
     {"score-export": scoring.start_score_export},
 )

@@ -1,2 +1,4 @@
--- uses: change_dedup
-SELECT source_table, row_key, ts_ms FROM change_dedup
+-- uses: changes
+SELECT DISTINCT source_table, coalesce(fields ->> 'id', fields ->> 'uid', fields ->> 'dic_code') AS row_key, ts_ms
+FROM changes
+WHERE row_key IS NOT NULL AND ts_ms <= arrived_us // 1000 + 60000

@@ -9,3 +9,4 @@ SELECT
 FROM changes c
 JOIN changes info ON info.id = c.order_id AND abs(info.ts_ms - c.ts_ms) <= 60000
 WHERE c.source_table = 'comment_info' AND c.op <> 'd' AND info.source_table = 'order_info'
+    AND c.ts_ms <= c.arrived_us // 1000 + 60000 AND info.ts_ms <= info.arrived_us // 1000 + 60000

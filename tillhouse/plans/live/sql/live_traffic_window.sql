@@ -1,8 +1,15 @@
--- uses: dws_traffic_window
+-- All messages are one batch here, so only views dated over a minute after their arrival are dropped.
+-- uses: log_records
 SELECT
-    stt, vc, ch, ar, edt, cur_date,
-    sum(sv_ct)::BIGINT AS sv_ct,
-    sum(pv_ct)::BIGINT AS pv_ct,
-    sum(dur_sum)::BIGINT AS dur_sum
-FROM dws_traffic_window
-GROUP BY ALL
+    opens::VARCHAR AS stt, vc, ch, ar, (opens + INTERVAL 10 SECOND)::VARCHAR AS edt, opens::DATE::VARCHAR AS cur_date,
+    count(*) FILTER (is_credible AND coalesce(last_page_id, '') = '') AS sv_ct,
+    count(*) FILTER (is_credible) AS pv_ct,
+    coalesce(sum(try_cast(during_time AS BIGINT)) FILTER (is_credible AND during_time NOT LIKE '%.%'), 0)::BIGINT
+        AS dur_sum,
+    count(*) FILTER (NOT is_credible) AS dropped_ct
+FROM (
+    SELECT *, epoch_ms(ts - ts % 10000 + 28800000) AS opens, ts <= arrived_ms + 60000 AS is_credible,
+        body ->> '$.page.during_time' AS during_time
+    FROM log_records WHERE is_page_view
+)
+GROUP BY opens, vc, ch, ar

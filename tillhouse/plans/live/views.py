@@ -3,31 +3,35 @@
 The other layers count every message however late, and read stored history to do so. These jobs read nothing but the
 new messages and forget whatever the watermark has passed, which suits screens and alerts that refresh every second.
 A message that arrives behind the watermark is dropped; ``late_page_views`` tells what a given tolerance would cost.
-The watermark only moves between batches, so a backlog that is worked off in one batch loses nothing.
+The watermark only moves between batches, so a backlog that is worked off in one batch loses nothing to it. A message
+dated more than ``max_ahead_ms`` after its arrival is dropped too, so that one wrong clock cannot close all windows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.clock import DAY, SECOND, window_labels
-from tillhouse.operators.dedup import latest
+from tillhouse.functions.clock import DAY, SECOND, window_labels, window_start
+from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.comments import COMMENT_VERSIONS, ORDER_REACH
-from tillhouse.plans.dwd.traffic import raw_page_views
 from tillhouse.plans.ods.dedup import keyed_changes
+from tillhouse.sources.app_log import page_views
 from tillhouse.sources.changes import Selection
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
-from tillhouse.streaming.watermarks import start_stateful, with_event_time
+from tillhouse.streaming.watermarks import MAX_AHEAD, start_stateful, with_event_time
 
 ORDER_STATUSES = Selection("order_info", ("id", "order_status"), rename={"id": "order_id"})
 
 WINDOW_LENGTH = 10 * SECOND
 DIMENSIONS = ("vc", "ch", "ar")
+_TOTALS = ("sv_ct", "pv_ct", "dur_sum")
 
 TRAFFIC_UPDATES = TableSpec(
     "live_traffic_updates",
     "stt string, vc string, ch string, ar string, edt string, cur_date string,"
-    " sv_ct bigint, pv_ct bigint, dur_sum bigint, batch_id bigint",
+    " sv_ct bigint, pv_ct bigint, dur_sum bigint, dropped_ct bigint, batch_id bigint",
 )
 LIVE_CHANGES = TableSpec("live_changed_rows", "source_table string, row_key string, ts_ms bigint")
 LIVE_COMMENTS = TableSpec(
@@ -36,56 +40,76 @@ LIVE_COMMENTS = TableSpec(
 )
 
 
-def start_live_traffic(warehouse: Warehouse, tolerance_ms: int = SECOND) -> StreamingQuery:
-    """Count sessions, page views and dwell time per window, updating a window's row until the watermark closes it."""
-    views = raw_page_views(warehouse, [*DIMENSIONS, "last_page_id", "during_time"], {})
-    windows = (
-        with_event_time(views, "ts", tolerance_ms=tolerance_ms)
+def start_live_traffic(
+    warehouse: Warehouse, tolerance_ms: int = SECOND, max_ahead_ms: int = MAX_AHEAD
+) -> StreamingQuery:
+    """Count sessions, page views and dwell time per window, updating a window's row until the watermark closes it.
+
+    Each batch also stores, as ``dropped_ct``, how many of its page views came too late or from a wrong clock.
+    """
+    views = page_views(warehouse.topic("topic_log"), [*DIMENSIONS, "last_page_id", "during_time", "arrived_at"])
+    updates = (
+        with_event_time(views, "ts", tolerance_ms=tolerance_ms, max_ahead_ms=max_ahead_ms)
         .groupBy(F.window("event_time", f"{WINDOW_LENGTH} milliseconds"), *DIMENSIONS)
         .agg(
             F.expr("count_if(coalesce(last_page_id, '') = '') AS sv_ct"),
             F.expr("count(*) AS pv_ct"),
             F.expr("coalesce(sum(try_cast(during_time AS bigint)), 0) AS dur_sum"),
         )
-        .withColumn("window_ms", F.unix_millis("window.start"))
-        .withColumns(window_labels("window_ms", WINDOW_LENGTH))
+        .select(F.unix_millis("window.start").alias("window_ms"), *DIMENSIONS, *_TOTALS)
     )
-    return start_stateful(warehouse, TRAFFIC_UPDATES, windows, mode="update")
+    is_ahead = F.expr(f"ts > unix_millis(arrived_at) + {max_ahead_ms} AS is_ahead")
+    arrivals = views.select(window_start("ts", WINDOW_LENGTH).alias("window_ms"), *DIMENSIONS, is_ahead)
+
+    def with_drops(batch: DataFrame) -> DataFrame:
+        # Any view that an open window accepts updates it, so a window without an update has turned all of them away.
+        windows = batch.groupBy("window_ms", *DIMENSIONS).agg(
+            *[F.max(name).alias(name) for name in _TOTALS],
+            F.expr("if(max(pv_ct) IS NULL, count(is_ahead), count_if(is_ahead)) AS dropped_ct"),
+        )
+        return windows.withColumns(window_labels("window_ms", WINDOW_LENGTH))
+
+    return start_stateful(warehouse, TRAFFIC_UPDATES, union_all(updates, arrivals), "update", with_drops)
 
 
 def read_live_traffic(warehouse: Warehouse) -> DataFrame:
-    """The last update of every window row."""
-    return latest(warehouse.read(TRAFFIC_UPDATES), ["stt", *DIMENSIONS], ["batch_id"]).drop("batch_id")
+    """The last totals of every window row, and all page views that it dropped."""
+    totals = [F.expr(f"coalesce(max_by({name}, pv_ct), 0) AS {name}") for name in _TOTALS]
+    windows = warehouse.read(TRAFFIC_UPDATES).groupBy("stt", *DIMENSIONS, "edt", "cur_date")
+    return windows.agg(*totals, F.expr("sum(dropped_ct) AS dropped_ct"))
 
 
-def start_live_changes(warehouse: Warehouse, tolerance_ms: int = DAY) -> StreamingQuery:
+def start_live_changes(warehouse: Warehouse, tolerance_ms: int = DAY, max_ahead_ms: int = MAX_AHEAD) -> StreamingQuery:
     """Announce each changed row once per change, for example to invalidate caches.
 
     Keys are kept for ``tolerance_ms``.
     """
-    changes = keyed_changes(warehouse.topic("topic_db")).select("source_table", "row_key", "ts_ms")
+    changes = keyed_changes(warehouse.topic("topic_db"))
     # Unlike dropDuplicates, an aggregation thins out a flood of repeats before the shuffle. The current timestamp is
     # fixed per micro-batch, also when it is replayed, and so marks the keys that this batch is the first to see.
     first_seen = (
-        with_event_time(changes, "ts_ms", tolerance_ms=tolerance_ms)
+        with_event_time(changes, "ts_ms", tolerance_ms=tolerance_ms, max_ahead_ms=max_ahead_ms)
         .withColumn("seen_at", F.current_timestamp())
-        .groupBy("event_time", *changes.columns)
+        .groupBy("event_time", *LIVE_CHANGES.column_names())
         .agg(F.expr("min(seen_at) AS seen_at"))
     )
     return start_stateful(warehouse, LIVE_CHANGES, first_seen.where("seen_at = current_timestamp()"), mode="update")
 
 
-def start_live_comments(warehouse: Warehouse, tolerance_ms: int = 3 * SECOND) -> StreamingQuery:
+def start_live_comments(
+    warehouse: Warehouse, tolerance_ms: int = 3 * SECOND, max_ahead_ms: int = MAX_AHEAD
+) -> StreamingQuery:
     """Pair comments with their order's changes within a minute, as soon as both have arrived."""
     messages, reach = warehouse.topic("topic_db"), ORDER_REACH
     # The time slot joins the key so that a busy order's state spreads over tasks and each lookup stays short.
-    comments = COMMENT_VERSIONS.read(messages).selectExpr(
-        "order_id", "msg_id", "ts_ms", "comment_txt", f"{reach.slots} AS slot"
+    comments = COMMENT_VERSIONS.read(messages, ["arrived_at"]).selectExpr(
+        "order_id", "msg_id", "ts_ms", "comment_txt", "arrived_at", f"{reach.slots} AS slot"
     )
-    orders = ORDER_STATUSES.read(messages).selectExpr("*", f"{reach.slot} AS slot")
-    prefixed = orders.toDF(*[f"info_{column}" for column in orders.columns])
-    pairs = with_event_time(comments, "ts_ms", tolerance_ms=tolerance_ms).join(
-        with_event_time(prefixed, "info_ts_ms", tolerance_ms=tolerance_ms, name="info_time"),
+    orders = ORDER_STATUSES.read(messages, ["arrived_at"]).selectExpr("*", f"{reach.slot} AS slot")
+    prefixed = orders.withColumnsRenamed({name: f"info_{name}" for name in orders.columns if name != "arrived_at"})
+    timed = partial(with_event_time, tolerance_ms=tolerance_ms, max_ahead_ms=max_ahead_ms)
+    pairs = timed(comments, "ts_ms").join(
+        timed(prefixed, "info_ts_ms", name="info_time"),
         F.expr(
             f"""order_id = info_order_id AND slot = info_slot
                 AND info_time >= event_time - INTERVAL {reach.before} MILLISECONDS
@@ -96,7 +120,7 @@ def start_live_comments(warehouse: Warehouse, tolerance_ms: int = 3 * SECOND) ->
 
 
 def live_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions, page views and dwell time per ten seconds, app version, channel and area, with bounded state."""
+    """Sessions, page views, dwell time and dropped views per ten seconds, app version, channel and area."""
     return read_live_traffic(Warehouse.scratch(spark, data_dir).run(start_live_traffic))
 
 

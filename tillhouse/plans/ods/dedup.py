@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.clock import DAY
+from tillhouse.functions.clock import MINUTE, window_start
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.session import cached
 from tillhouse.sources.app_log import SIGNED_OUT, records
 from tillhouse.sources.changes import IS_CHANGE, parse_envelopes
 from tillhouse.sources.payloads import text_struct
-from tillhouse.streaming.tables import matching
+from tillhouse.streaming.pruning import value_ranges, within
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 # The fields that identify a row, in the order in which they are tried.
@@ -25,22 +25,26 @@ DISTINCT_CHANGES = TableSpec(
     key=("ts_ms", "source_table", "row_key"),
 )
 DISTINCT_EVENTS = TableSpec(
-    "ods_distinct_events", "uid string, ts bigint, msg_id bigint", bookkeeping="day bigint, fingerprint bigint"
+    "ods_distinct_events",
+    "uid string, ts bigint, msg_id bigint",
+    bookkeeping="minute_ms bigint, fingerprint binary",
+    sorted_by=("minute_ms",),
 )
 
 
 def keyed_changes(messages: DataFrame) -> DataFrame:
-    """The changes that have a ``row_key``, with their raw payload."""
+    """The changes that have a ``row_key``, with the columns of their raw message."""
     changes = parse_envelopes(messages, text_struct(ROW_KEY_FIELDS)).where(IS_CHANGE)
     row_key = ", ".join(f"if(op = 'd', before, after).{field}" for field in ROW_KEY_FIELDS)
-    keyed = changes.selectExpr("source_table", f"coalesce({row_key}) AS row_key", "ts_ms", "msg_id", "op", "payload")
+    keyed = changes.selectExpr("source_table", f"coalesce({row_key}) AS row_key", "ts_ms", "op", *messages.columns)
     return keyed.where("row_key IS NOT NULL")
 
 
 def start_change_dedup(warehouse: Warehouse) -> StreamingQuery:
     """Keep the first delivery of each table's row key and event time."""
     first_delivery = partial(earliest, key=DISTINCT_CHANGES.key, order=ARRIVAL_ORDER)
-    return warehouse.start_merge(DISTINCT_CHANGES, keyed_changes(warehouse.topic("topic_db")), first_delivery)
+    changes = keyed_changes(warehouse.topic("topic_db")).select(DISTINCT_CHANGES.column_names())
+    return warehouse.start_merge(DISTINCT_CHANGES, changes, first_delivery)
 
 
 def fingerprint_bits(expected: int, error_rate: float) -> int:
@@ -50,28 +54,32 @@ def fingerprint_bits(expected: int, error_rate: float) -> int:
     return math.ceil(math.log2(expected / error_rate))
 
 
-def start_event_dedup(warehouse: Warehouse, expected_per_day: int = 10**10, error_rate: float = 1e-4) -> StreamingQuery:
+def start_event_dedup(
+    warehouse: Warehouse, expected_per_minute: int = 10**8, error_rate: float = 1e-4
+) -> StreamingQuery:
     """Pass each user and time of the app log once.
 
-    Pairs already seen are recognised by a short hash, so a batch is checked against one integer column of the days it
-    touches. A repeat never passes; a new pair is mistaken for a repeat at most at ``error_rate``.
+    Pairs already seen are recognised by a hash of as few bytes as the settings allow, so a batch is checked against
+    one narrow column of the minutes that it touches. A repeat never passes; a new pair is mistaken for a repeat at
+    most at ``error_rate``.
     """
-    table = warehouse.table(DISTINCT_EVENTS)
-    unused_bits = 64 - fingerprint_bits(expected_per_day, error_rate)
+    table, key = warehouse.table(DISTINCT_EVENTS), ["minute_ms", "fingerprint"]
+    unused_bits = 64 - fingerprint_bits(expected_per_minute, error_rate)
+    fingerprint = F.expr(f"unhex(hex(xxhash64(uid, ts) >>> {unused_bits}))")
     events = (
         records(warehouse.topic("topic_log"), ["uid"])
         .fillna({"uid": SIGNED_OUT})
-        .withColumns({"day": F.expr(f"ts div {DAY}"), "fingerprint": F.expr(f"xxhash64(uid, ts) >>> {unused_bits}")})
+        .withColumns({"minute_ms": window_start("ts", MINUTE), "fingerprint": fingerprint})
     )
 
     def pass_unseen(batch: DataFrame, batch_id: int) -> None:
-        distinct = earliest(batch, ["day", "fingerprint"], ARRIVAL_ORDER)
+        distinct = earliest(batch, key, ARRIVAL_ORDER)
         if table.is_new(before=batch_id):
             table.append(distinct, batch_id)
             return
         with cached(distinct):
-            seen = table.read(matching(distinct.select("day", "fingerprint")), before=batch_id)
-            table.append(distinct.join(seen, ["day", "fingerprint"], "left_anti"), batch_id)
+            seen = table.read(before=batch_id).where(within("minute_ms", value_ranges(distinct, "minute_ms")))
+            table.append(distinct.join(seen, key, "left_anti"), batch_id)
 
     return warehouse.start_batches(DISTINCT_EVENTS.name, events, pass_unseen)
 

@@ -2,6 +2,7 @@
 -- uses: log_objects
 SELECT
     msg_id,
+    epoch_ms(arrived_at) AS arrived_ms,
     body,
     try_cast(body ->> 'ts' AS BIGINT) AS ts,
     epoch_ms(ts + 28800000)::DATE AS day,

@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.clock import HOUR, MINUTE, time_label, window_start
 from tillhouse.functions.text import first_word
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.running import Fold, running, with_time_chunks
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize
 from tillhouse.sources.app_log import SIGNED_OUT, records
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.late_join import Side, start_late_join
+from tillhouse.streaming.pruning import value_ranges, within
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 DEVICE_ATTRIBUTES = ("os", "ch", "md", "ba")
@@ -29,12 +31,12 @@ ACTIVITY = TableSpec(
     "profile_activity",
     "window_ms bigint, uid string, ts_ms bigint, pv bigint, os array<string>, ch array<string>, md array<string>,"
     " ba array<string>, search_item array<string>",
-    key=("window_ms", "uid"),
+    key=("uid", "window_ms"),
 )
 DEVICE_PROFILES = TableSpec(
     "profile_device_windows",
     "uid string, stt string, ts bigint, pv bigint, os string, ch string, md string, ba string, search_item string",
-    key=("stt", "uid"),
+    key=("uid", "stt"),
 )
 
 
@@ -116,9 +118,14 @@ def with_window_label(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("stt", window_start("ts_ms", ACTIVITY_WINDOW)).withColumn("stt", time_label("stt"))
 
 
-def window_profiles(activity: DataFrame) -> DataFrame:
-    """Each user's whole profile so far at the end of each window of activity."""
-    profiles = accumulate(activity, first_sightings(activity, ATTRIBUTES), listed=ATTRIBUTES)
+def window_profiles(activity: DataFrame, since: str = "0") -> DataFrame:
+    """Each user's whole profile so far at the end of each window of activity that starts at ``since`` or later.
+
+    All earlier activity is reduced, before any shuffle, to one count per user and one sighting per value.
+    """
+    merged = activity.withColumn("ts_ms", F.expr(f"if(window_ms < {since}, 0, ts_ms)"))
+    counts = merged.groupBy("uid", "ts_ms").agg(F.expr("sum(pv) AS pv"))
+    profiles = accumulate(counts, first_sightings(merged, ATTRIBUTES), listed=ATTRIBUTES).where("ts_ms > 0")
     return with_window_label(profiles).withColumnRenamed("ts_ms", "ts")
 
 
@@ -135,12 +142,31 @@ def start_activity(warehouse: Warehouse) -> StreamingQuery:
     """Keep what each signed-in user did in each window. Later jobs read this instead of the user's single events."""
     events = user_events(warehouse.topic("topic_log")).where("uid <> ''")
     windowed = events.withColumn("window_ms", window_start("ts_ms", ACTIVITY_WINDOW))
-    return start_late_join(warehouse, ACTIVITY, window_activity, Side(windowed, on=ACTIVITY.key))
+    return start_late_join(warehouse, ACTIVITY, window_activity, Side(windowed, on=["window_ms", "uid"]))
 
 
 def start_device_profiles(warehouse: Warehouse) -> StreamingQuery:
-    """Keep the accumulated profile per user and window. A late event also corrects the user's later windows."""
-    return start_late_join(warehouse, DEVICE_PROFILES, window_profiles, Side(ACTIVITY, on=["uid"]))
+    """Keep the accumulated profile per user and window.
+
+    An event rebuilds its own window and the user's later ones, of which there are none unless it is late.
+    """
+    activity, profiles = warehouse.table(ACTIVITY), warehouse.table(DEVICE_PROFILES)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if profiles.is_new(before=batch_id):
+            profiles.replace(window_profiles(activity.read()), batch_id)
+            return
+        with cached(batch.groupBy("uid").agg(F.expr("min(window_ms) AS since"))) as touched:
+            of_touched = within("uid", value_ranges(touched, "uid"))
+
+            def with_since(rows: DataFrame) -> DataFrame:
+                return lookup_join(rows.where(of_touched), touched, ["uid"])
+
+            with cached(with_since(activity.lookup())) as history:
+                rebuilt = window_profiles(history, "since")
+                profiles.replace(rebuilt, batch_id, lambda rows: with_since(rows).where("ts >= since").drop("since"))
+
+    return warehouse.start_batches(DEVICE_PROFILES.name, warehouse.stream(ACTIVITY).select(*ACTIVITY.key), refresh)
 
 
 def running_device_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ one pass and only adds up whole numbers, so the same input gives the same model
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,8 @@ GENDERS = ("F", "M")
 GOODS_SIGNALS = ("category", "brand", "searched")
 AGE_SIGNALS = (*GOODS_SIGNALS, "os", "active", "price", "ordered", "spent")
 
-# The model keeps a weight per class for this many of the most widely used tokens.
-VOCABULARY_SIZE = 100_000
-# Apps report their system as free text. Hashing it bounds a user's bag, whose other tokens all come from the catalogue.
-OS_BUCKETS = 1024
+# Every token is hashed to one of this many features, which bounds the model however many tokens there are.
+FEATURES = 1 << 14
 
 
 def behaviour(history: ShopHistory) -> DataFrame:
@@ -42,7 +40,7 @@ def behaviour(history: ShopHistory) -> DataFrame:
     logged = records(history.inputs.topic("topic_log"), ["uid", "os", "item", "item_type"], where="uid IS NOT NULL")
     app_events = logged.select(
         "uid",
-        F.pmod(F.hash(first_word("os")), F.lit(OS_BUCKETS)).cast("string").alias("os"),
+        first_word("os").alias("os"),
         time_period("ts").alias("active"),
         F.expr("if(item_type = 'sku_id', item, NULL) AS sku_id"),
         F.expr("if(item_type = 'keyword', item, NULL) AS search_item"),
@@ -81,24 +79,25 @@ def training_table(users: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, classes: Sequence[str], folder: str) -> None:
+def train(examples: DataFrame, classes: Sequence[str], folder: str, features: int = FEATURES) -> None:
     """Fit a model to the ``train`` split of a ``training_table`` and save it in ``folder``."""
     training = examples.where("split = 'train'").select("label", "tokens")
-    usage = training.selectExpr("explode(array_distinct(tokens)) AS token").groupBy("token").count()
-    vocabulary = [row.token for row in usage.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="features")
+    vectorizer = HashingTF(numFeatures=features, inputCol="tokens", outputCol="features")
+    # The features that no token uses must not soak up the smoothing: it adds up to one count per distinct token.
+    used = training.selectExpr("explode(tokens)").distinct().count()
+    classifier = NaiveBayes(smoothing=min(max(used, 1) / features, 1.0))
     # One user without behaviour per class smooths the priors, so that the model knows classes that no one has yet.
     one_of_each = training.sparkSession.range(1).select(F.explode(F.lit(list(classes))), F.array())
     indexed = training.union(one_of_each).withColumn(
         "label", F.array_position(F.lit(list(classes)), F.col("label")) - 1
     )
-    NaiveBayes().fit(vectorizer.transform(indexed)).save(f"{folder}/classifier")
+    classifier.fit(vectorizer.transform(indexed)).save(f"{folder}/classifier")
     vectorizer.save(f"{folder}/vectorizer")
 
 
 def predict(examples: DataFrame, folder: str) -> DataFrame:
     """Add the array ``probabilities``, one per class, from the model saved in ``folder``."""
-    features = CountVectorizerModel.load(f"{folder}/vectorizer").transform(examples)
+    features = HashingTF.load(f"{folder}/vectorizer").transform(examples)
     scored = NaiveBayesModel.load(f"{folder}/classifier").transform(features)
     return scored.select(*examples.columns, vector_to_array(F.col("probability")).alias("probabilities"))
 

@@ -4,10 +4,11 @@ Three jobs score two features each, and a fourth adds the scores up and names th
 """
 
 import datetime
+import uuid
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +22,8 @@ from tillhouse.plans.profile.interests import term_dictionary, with_interest
 from tillhouse.plans.profile.labels import AGES_AS_OF, with_order_labels
 from tillhouse.plans.profile.weights import SCORE, band_scores, with_score
 from tillhouse.sources.changes import NOT_DELETE, Selection, parse_changes
-from tillhouse.sources.exports import CSV_OPTIONS
+from tillhouse.sources.exports import write_csv
+from tillhouse.sources.folders import FileSystem
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import Stage, TableSpec, Warehouse
@@ -114,16 +116,13 @@ def category_brand_scores(profiles: DataFrame, bought: DataFrame, inputs: Inputs
     return with_score(with_score(combined, scores, "category", "category_name"), scores, "brand", "tm_name")
 
 
-def device_search_scores(profiles: DataFrame, activity: DataFrame, inputs: Inputs) -> DataFrame:
+def device_search_scores(profiles: DataFrame, so_far: DataFrame, inputs: Inputs) -> DataFrame:
     """Score each profile against its user's accumulated device profile in every window of activity within a day.
 
     The device is the first operating system in the list. The interest is that of the whole list of searches taken as
     one term, so it is known only while the user has searched for a single category.
     """
-    terms = term_dictionary(inputs)
-    sightings = _telling_sightings(activity, inputs.lookup("base_category"))
-    so_far = devices.with_window_label(devices.accumulate(activity, sightings, listed=["os", "search_item"]))
-    judged = with_interest(so_far, terms).selectExpr(
+    judged = with_interest(so_far, term_dictionary(inputs)).selectExpr(
         "uid", "ts_ms", "stt", "pv", "substring_index(os, ',', 1) AS judge_os", "search_category"
     )
     pairs = interval_join(profiles, judged, ["uid"], ACTIVITY_REACH, "seen").selectExpr(
@@ -134,17 +133,6 @@ def device_search_scores(profiles: DataFrame, activity: DataFrame, inputs: Input
     return scored.withColumn("score_sum", F.expr("device_score + search_score"))
 
 
-def _telling_sightings(activity: DataFrame, categories: DataFrame) -> DataFrame:
-    """The first sightings of operating systems, and of searches until their list can no longer be a category's name.
-
-    A list with more commas than any name has is unknown and stays so, which spares building it for heavy searchers.
-    """
-    most_commas = categories.selectExpr("coalesce(max(regexp_count(name, ',')), 0)").first()[0]
-    searches = devices.first_sightings(activity, ["search_item"])
-    ranked = searches.withColumn("rank", F.row_number().over(Window.partitionBy("uid").orderBy("ts_ms", "value")))
-    return devices.first_sightings(activity, ["os"]).union(ranked.where(f"rank <= {most_commas + 2}").drop("rank"))
-
-
 def total_scores(time_price: DataFrame, device_search: DataFrame, category_brand: DataFrame) -> DataFrame:
     """Add up each combination of a user's three scores that belong together in time, and name its age band."""
     searches = device_search.selectExpr(*PROFILE_KEY, "stt", "score_sum")
@@ -186,9 +174,9 @@ def start_category_brand_scores(warehouse: Warehouse, as_of: datetime.date = AGE
 
 
 def start_device_search_scores(warehouse: Warehouse, as_of: datetime.date = AGES_AS_OF) -> StreamingQuery:
-    """Keep the device and search scores, from the profile topic and the users' activity, however old."""
-    activity = Side(devices.ACTIVITY, on=["uid"], reach=Reach(after=ACTIVITY_REACH.after))
-    return _start_scores(warehouse, DEVICE_SEARCH_SCORES, device_search_scores, activity, as_of)
+    """Keep the device and search scores, from the profile topic and the accumulated device profiles."""
+    so_far = Side(devices.DEVICE_PROFILES, ["uid"], lambda rows: rows.withColumnRenamed("ts", "ts_ms"), ACTIVITY_REACH)
+    return _start_scores(warehouse, DEVICE_SEARCH_SCORES, device_search_scores, so_far, as_of)
 
 
 def _start_scores(
@@ -214,17 +202,32 @@ def start_total_scores(warehouse: Warehouse) -> StreamingQuery:
 
 
 def start_score_export(warehouse: Warehouse) -> StreamingQuery:
-    """Write the total scores as CSV files, each row once. A row with ``sign`` -1 withdraws one that was revised."""
-    writer = warehouse.stream(SCORED_AGE_BANDS).writeStream.format("csv")
-    return warehouse.start(CSV_EXPORT, writer.options(path=warehouse.path(CSV_EXPORT), **CSV_OPTIONS))
+    """Publish the total scores as CSV files: a whole new edition whenever they have changed."""
+    root = warehouse.path(CSV_EXPORT)
+    files = FileSystem(warehouse.spark, root)
+
+    def publish(_: DataFrame, batch_id: int) -> None:
+        staged, edition = f"{root}/staging/{uuid.uuid4().hex}", f"{root}/editions/{batch_id:010d}"
+        if not files.exists(edition):
+            write_csv(warehouse.read(SCORED_AGE_BANDS), staged)
+            files.publish(staged, edition)
+
+    return warehouse.start_batches(CSV_EXPORT, warehouse.table(SCORED_AGE_BANDS).stream(), publish)
+
+
+def exported_scores(warehouse: Warehouse) -> str | None:
+    """The folder of the newest CSV edition, if there is one."""
+    editions = f"{warehouse.path(CSV_EXPORT)}/editions"
+    return max((f"{editions}/{name}" for name in FileSystem(warehouse.spark, editions).names(editions)), default=None)
 
 
 def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:
     """All jobs from the raw topics to the scored age bands."""
-    scorers = (start_device_search_scores, start_category_brand_scores, start_time_price_scores)
+    scorers = (start_category_brand_scores, start_time_price_scores)
     return [
         (devices.start_activity, start_purchases, base.start_base_profiles),
-        [partial(scorer, as_of=as_of) for scorer in scorers],
+        [devices.start_device_profiles, *[partial(scorer, as_of=as_of) for scorer in scorers]],
+        partial(start_device_search_scores, as_of=as_of),
         start_total_scores,
         start_score_export,
     ]
@@ -246,8 +249,8 @@ def score_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_device_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile scored by operating system and search interest, from app activity within a day of it."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    warehouse.run((devices.start_activity, base.start_base_profiles), start_device_search_scores)
+    warehouse = Warehouse.scratch(spark, data_dir).run((devices.start_activity, base.start_base_profiles))
+    warehouse.run(devices.start_device_profiles, start_device_search_scores)
     return warehouse.read(DEVICE_SEARCH_SCORES).drop("device_scores", "search_scores")
 
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -16,8 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Settings that affect only speed.
+# Settings that the jobs apply to any session whose owner has left them unset.
 TUNING = {
+    # Of a name that a JSON object repeats, the last counts; Spark's default is to reject the whole message.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark cuts no file split below this size, and half a megabyte of compressed JSON is a task's worth of parsing.
     "spark.sql.files.openCostInBytes": str(512 << 10),
     # Split a hot join key even where that costs the next operator a shuffle of its own.
@@ -25,6 +29,7 @@ TUNING = {
 }
 
 TINY_ROWS = 10_000
+PARALLEL_JOBS = 8
 
 
 def build_session(app_name: str = "tillhouse", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,6 +83,13 @@ def load_if_tiny(rows: DataFrame, limit: int = TINY_ROWS) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(loaded, rows.schema) if loaded.num_rows <= limit else None
 
 
+def in_parallel[Item](spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
+    """Run the Spark jobs of ``action`` for several items side by side. Stopping the caller's stream stops them too."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]:
+            outcome.result()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block."""

@@ -50,15 +50,15 @@ def parse_log(messages: DataFrame, sections: Mapping[str, str] = SECTION_TYPES)
 def records(messages: DataFrame, fields: Sequence[str], where: str = "true") -> DataFrame:
     """``msg_id``, ``ts`` and the named fields of every record that meets ``where``.
 
-    A field is a member of ``common``, ``page``, ``start`` or ``err``, or the name of a whole section. The parser
-    skips everything else. ``where`` may use the fields, and may test any of those four sections for null.
+    A field is a member of ``common``, ``page``, ``start`` or ``err``, a whole section or a column of the message.
+    The parser skips everything else. ``where`` may use the fields, and may test any of those four sections for null.
     """
     sections = {
         section: text_struct([member for member in members if member in fields or member == members[0]])
         for section, members in OBJECT_FIELDS.items()
     }
     sections |= {field: SECTION_TYPES[field] for field in fields if field in SECTION_TYPES}
-    members = [f"{_SECTION_OF[field]}.{field}" for field in fields if field not in SECTION_TYPES]
+    members = [f"{_SECTION_OF[field]}.{field}" for field in fields if field in _SECTION_OF]
     parsed = parse_log(messages, sections).selectExpr("*", *members)
     return parsed.where(f"is_record AND ({where})").selectExpr("msg_id", "ts", *fields)
 

@@ -2,8 +2,34 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class BatchLimit:
+    """The most that one micro-batch takes from a folder: so many ``files``, or else bytes. The rest waits its turn."""
+
+    files: int | None = None
+    size: int | None = None
+
+
+NO_LIMIT = BatchLimit()
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, limit: BatchLimit = NO_LIMIT) -> DataStreamReader:
+    """A reader that picks up every new file of a folder.
+
+    By default Spark skips a file that is a week older than the newest, as a backfill copied with its times would be.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    if limit.files:
+        return reader.option("maxFilesPerTrigger", limit.files)
+    return reader.option("maxBytesPerTrigger", limit.size) if limit.size else reader
 
 
 class FileSystem:
@@ -29,6 +55,16 @@ class FileSystem:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return re.findall(rf"/{re.escape(self._path(folder).getName())}/([^/,]+)[,}}]", listing)
 
+    def hidden_files(self, folder: str) -> Iterator[str]:
+        """The non-empty files below ``folder`` that Spark passes over, as a name on their way starts with _ or ."""
+        while self._fs.globStatus(self._path(f"{folder}/*")):
+            for hidden in self._fs.globStatus(self._path(f"{folder}/[_.]*")):
+                files = self._fs.listFiles(hidden.getPath(), True)
+                while files.hasNext():
+                    if (file := files.next()).getLen():
+                        yield file.getPath().toString()
+            folder = f"{folder}/*"
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

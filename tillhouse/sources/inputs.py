@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import tune
 from tillhouse.sources.connectors import Database, Kafka
-from tillhouse.sources.folders import FileSystem
+from tillhouse.sources.folders import NO_LIMIT, BatchLimit, FileSystem, file_stream
 
 MESSAGE_SCHEMA = "msg_id bigint, arrived_at timestamp, payload string"
 
@@ -26,6 +26,8 @@ LOOKUP_SCHEMAS = {
     "category_compare_dic": "id bigint, category_name string, search_category string",
     "age_weights": "feature string, feature_value string, age_band string, weight decimal(5,3)",
     "text_files": "path_name string, content string",
+    "general_lexicon": "entry_id bigint, word string, kind string",
+    "search_phrases": "search_id bigint, phrase string",
 }
 
 
@@ -59,14 +61,12 @@ class Inputs:
             return self.kafka.load(self.spark.read, name)
         return self.spark.read.schema(TOPIC_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         """A topic as a stream that picks up every file added to it."""
         if self.kafka:
             return self.kafka.load(self.spark.readStream, name)
         path = self.path(name)
-        reader = self.spark.readStream.schema(TOPIC_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, TOPIC_SCHEMAS[name], limit)
         # The file source takes only folders and patterns, so a single file is named by a pattern that matches just it.
         is_file = FileSystem(self.spark, path).is_file(path)
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path)

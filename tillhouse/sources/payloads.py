@@ -1,17 +1,31 @@
 """Strict JSON parsing of message payloads, and a cheap test that spares most of it."""
 
 import re
+import secrets
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tillhouse.functions.values import literal
 
 Signature = Mapping[str, Collection[str]]
 
+VARIANT_MAP = "map<string, variant>"
+
 _PARSER_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"""
 
+# A member name that no sender can know, and so no payload can forge.
+_SEAL = f"s{secrets.token_hex(6)}"
+
+# Patterns that go through JSON text from match to match, and so never look inside a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|-?\d++(?![.eE])|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
+
 
 def text_struct(members: Iterable[str]) -> str:
     """The type of an object whose members are all read as text."""
@@ -21,23 +35,55 @@ def text_struct(members: Iterable[str]) -> str:
 def with_body(messages: DataFrame, members: str, strict: bool = False) -> DataFrame:
     """Add ``body``: the payload's declared ``members``, or null unless the whole payload is one JSON object.
 
-    A member of the wrong type is null and spoils nothing else. With ``strict``, a payload that is present but no JSON
-    object raises an error.
+    A number reads as it is written. A member of the wrong type, such as a boolean or an object where text is declared,
+    is null and spoils nothing else. With ``strict``, a payload that is present but no JSON object raises an error.
     """
     # from_json ignores whatever follows the first value, so the payload is put into a frame that only comes out
     # whole if the payload is exactly one value.
-    framed = """'{"pair":[' || payload || ',null],"complete":true}'"""
-    frame_type = f"struct<pair: array<struct<{members}>>, complete: boolean, flawed: string>"
+    framed = f"""'{{"{_SEAL}":[' || payload || ',{{"{_SEAL}":true}}]}}'"""
+    frame_type = f"struct<{_SEAL}: array<struct<{members}, {_SEAL}: boolean>>, flawed: string>"
     parsed = f"from_json({framed}, {literal(frame_type)}, {_PARSER_OPTIONS})"
-    # Wrong types and broken syntax are both reported as flaws. Those few rows are parsed again as a variant, which
-    # fails on broken syntax and nulls just the members and list elements of a wrong type.
-    settled = f"if(json.flawed IS NULL, json, try_cast(try_parse_json(json.flawed) AS {frame_type}))"
-    body = "if(json.complete AND size(json.pair) = 2 AND get(json.pair, 1) IS NULL, get(json.pair, 0), NULL)"
+    pair, declared = f"json.{_SEAL}", StructType.fromDDL(members)
+    quick = f"if(size({pair}) = 2 AND get({pair}, 1).{_SEAL}, get({pair}, 0), NULL)"
+
+    # The quick parser reports wrong containers and broken syntax alike, passes other values off as text, and rounds
+    # fractions. The few payloads that show a sign of any of these are parsed again, as a variant.
+    texts = f"concat_ws(chr(1), '', {', '.join(_texts(f'get({pair}, 0)', declared))})"
+    is_suspect = rf"""json.flawed IS NOT NULL OR {texts} RLIKE r'\x01(?:[{{\[]|true|false|-?\d++\.|"?-?Infinity)'
+        AND ({texts} RLIKE r'\x01(?:[{{\[]|true|false)' OR payload RLIKE r':\s*+-?\d++[.eE][^",}}]*+[,}}]')"""
+    variant = f"""try_parse_json('[' || regexp_replace(payload, r'{_NEXT_FRACTION}', '$1"$2"') || ',"{_SEAL}"]')"""
+    exact = f"""transform(array(try_cast({variant} AS array<variant>)), pair -> if(
+        try_cast(get(pair, 1) AS string) = '{_SEAL}', {_exactly("get(pair, 0)", declared, _SEAL)}, NULL))[0]"""
+
+    body = f"if({is_suspect}, {exact}, {quick})"
     if strict:
         body = f"coalesce({body}, if(payload IS NULL, NULL, raise_error('Unreadable JSON in message ' || msg_id)))"
     # Parsing inside a generator stops Catalyst from repeating the parse in every later filter.
-    bodies = f"transform(transform(array({parsed}), json -> {settled}), json -> {body})"
-    return messages.selectExpr("*", f"explode_outer({bodies}) AS body")
+    with_seal = messages.selectExpr("*", f"explode_outer(transform(array({parsed}), json -> {body})) AS body")
+    return with_seal.withColumn("body", F.col("body").dropFields(_SEAL))
+
+
+def _texts(value: str, kind: DataType) -> list[str]:
+    """SQL for each text, or list of texts, inside a parsed value."""
+    if isinstance(kind, StructType):
+        return [text for field in kind for text in _texts(f"{value}.`{field.name}`", field.dataType)]
+    if isinstance(kind, ArrayType):
+        return _texts(value, kind.elementType)
+    return [f"map_values({value})" if isinstance(kind, MapType) else value]
+
+
+def _exactly(variant: str, kind: DataType, *null_fields: str) -> str:
+    """SQL that reads a variant as ``kind``, with null for whatever has another type."""
+    if isinstance(kind, StructType):
+        fields = [f"{_exactly(f'members[{literal(f.name)}]', f.dataType)} AS `{f.name}`" for f in kind]
+        struct = f"struct({', '.join([*fields, *[f'NULL AS {name}' for name in null_fields]])})"
+        return f"transform(array(try_cast({variant} AS {VARIANT_MAP})), members -> nvl2(members, {struct}, NULL))[0]"
+    if isinstance(kind, ArrayType):
+        return f"transform(try_cast({variant} AS array<variant>), item -> {_exactly('item', kind.elementType)})"
+    if isinstance(kind, MapType):
+        values = f"(name, item) -> {_exactly('item', kind.valueType)}"
+        return f"transform_values(try_cast({variant} AS {VARIANT_MAP}), {values})"
+    return f"if(substr(to_json({variant}), 1, 1) IN ('{{', '[', 't', 'f'), NULL, string({variant}))"
 
 
 def possibly_holding(messages: DataFrame, *signatures: Signature) -> DataFrame:

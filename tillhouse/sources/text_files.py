@@ -1,14 +1,22 @@
 """UTF-8 text files in a folder tree."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import FileSystem
+
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``line`` column of all files below ``folder`` whose name matches ``pattern``.
 
-    Lines end with LF or CRLF. Large files are split between tasks.
+    Lines end with LF or CRLF. Large files are split between tasks. Spark cannot read files and folders whose names
+    start with an underscore or a dot, so text in one of those is an error instead of going missing.
     """
+    for hidden in FileSystem(spark, folder).hidden_files(folder):
+        if fnmatchcase(hidden.rpartition("/")[2], pattern):
+            raise ValueError(f"Spark would skip {hidden}; give it a name without a leading underscore or dot.")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     return lines.selectExpr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line")
 

@@ -4,9 +4,13 @@ Spark's stream-stream joins forget rows at the watermark and cannot revise what
 are kept in Parquet instead. Each micro-batch works out which result rows its messages can affect, rebuilds just those
 with the ordinary batch join, and replaces them in a keyed table. The result therefore equals the batch join over
 everything that has arrived, in whatever order and in whatever batches.
+
+Each side's history is a table of its own, sorted by the columns that it is searched by, so a batch reads only the
+pages that its keys and times fall into.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import ANY_TIME, Reach
 from tillhouse.operators.union import union_all
-from tillhouse.session import cached
-from tillhouse.streaming.tables import AppendTable, Transform, matching, unchanged
+from tillhouse.session import cached, in_parallel
+from tillhouse.streaming.pruning import Transform, matching, unchanged, value_ranges, within
+from tillhouse.streaming.tables import AppendTable
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
+_FOREVER = 1 << 62
+
 
 @dataclass(frozen=True)
 class Side:
@@ -44,38 +51,38 @@ def start_late_join(
     inputs = _Inputs(warehouse, f"{target.name}_inputs", [main, *partners])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrivals = inputs.store(batch, batch_id)
-        all_main, *all_partners = inputs.everything()
-        if table.is_new(before=batch_id):
-            table.replace(build(all_main, *all_partners), batch_id)
-            return
-
-        new_main, *new_partners = inputs.split(arrivals)
-        affected = new_main.select(*main.on)
-        for side, arrived in zip(partners, new_partners):
-            affected = affected.union(_related(all_main, arrived, side.on, side.reach.mirrored()).select(*main.on))
-        with cached(affected.distinct()) as keys:
-            scope = matching(keys)
-            with cached(scope(all_main)) as rows:
-                needed = [_related(known, rows, side.on, side.reach) for side, known in zip(partners, all_partners)]
-                table.replace(build(rows, *needed), batch_id, scope)
+        is_first = table.is_new(before=batch_id)
+        with nullcontext() if is_first and inputs.streamed_sides < 2 else cached(batch):
+            all_main, *all_partners = inputs.add(batch, batch_id)
+            if is_first:
+                table.replace(build(all_main, *all_partners), batch_id)
+                return
+
+            new_main, *new_partners = inputs.split(batch)
+            affected = new_main.select(*main.on)
+            for side, arrived in zip(partners, new_partners):
+                affected = affected.union(_related(all_main, arrived, side.on, side.reach.mirrored()).select(*main.on))
+            with cached(affected.distinct()) as keys:
+                scope = matching(keys)
+                with cached(scope(all_main)) as rows:
+                    needed = [_related(known, rows, side.on, side.reach) for side, known in zip(partners, all_partners)]
+                    table.replace(build(rows, *needed), batch_id, scope)
 
     return warehouse.start_batches(target.name, inputs.stream, refresh)
 
 
 def _related(rows: DataFrame, to: DataFrame, on: Sequence[str], reach: Reach) -> DataFrame:
-    """The ``rows`` that share a key with a row of ``to`` and lie within reach of the period that ``to`` covers."""
+    """The ``rows`` that share a key with a row of ``to`` and lie within reach of the periods that ``to`` covers."""
+    keyed = to.dropna(subset=list(on))
     if reach != ANY_TIME:
-        first, last = to.selectExpr("coalesce(min(ts_ms), 0)", "coalesce(max(ts_ms), 0)").first()
-        if reach.before is not None:
-            rows = rows.where(f"ts_ms >= {first - reach.before}")
-        if reach.after is not None:
-            rows = rows.where(f"ts_ms <= {last + reach.after}")
-    return matching(to.select(*on))(rows.dropna(subset=list(on)))
+        before, after = (_FOREVER if distance is None else distance for distance in (reach.before, reach.after))
+        periods = [(first - before, last + after) for first, last in value_ranges(keyed, "ts_ms")]
+        rows = rows.where(within("ts_ms", periods))
+    return matching(keyed.select(*on))(rows)
 
 
 class _Inputs:
-    """The sides' sources as one stream with a struct column per source, and their history.
+    """The sides' sources as one stream with a struct column per source, and each side's history.
 
     Rows of streams are stored as they arrive. A table keeps its own history, so its feed is only needed to learn
     which keys have changed.
@@ -91,34 +98,34 @@ class _Inputs:
             for column, side in dict(zip(self._columns, sides)).items()
         ]
         self.stream = union_all(*feeds)
-        self._history = AppendTable(warehouse.spark, warehouse.path(name), self.stream.schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add a micro-batch to the history, if any side needs one, and return it."""
-        if all(isinstance(side.source, TableSpec) for side in self._sides):
-            return batch
-        return self._history.append(batch, batch_id)
-
-    def split(self, rows: DataFrame) -> list[DataFrame]:
-        """Each side's part of the combined ``rows``."""
-        return [self._part(rows, column, side) for column, side in zip(self._columns, self._sides)]
-
-    def everything(self) -> list[DataFrame]:
-        """All rows that each side has so far."""
-        history = self._history.read()
-        return [
-            side.rows(self._warehouse.table(side.source).read())
-            if isinstance(side.source, TableSpec)
-            else self._part(history, column, side)
-            for column, side in zip(self._columns, self._sides)
-        ]
+        self._histories = {
+            at: AppendTable(warehouse.spark, warehouse.path(f"{name}/{at}"), side.rows(side.source).schema, side.on)
+            for at, side in enumerate(sides)
+            if not isinstance(side.source, TableSpec)
+        }
+        self.streamed_sides = len(self._histories)
+
+    def add(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Store a micro-batch, and return all rows that each side has so far."""
+        in_parallel(
+            batch.sparkSession, lambda at: self._histories[at].append(self._part(batch, at), batch_id), self._histories
+        )
+        return [self._everything(at) for at in range(len(self._sides))]
+
+    def split(self, batch: DataFrame) -> list[DataFrame]:
+        """Each side's part of a micro-batch."""
+        return [self._part(batch, at) for at in range(len(self._sides))]
+
+    def _everything(self, at: int) -> DataFrame:
+        if at in self._histories:
+            return self._histories[at].read()
+        return self._sides[at].rows(self._warehouse.table(self._sides[at].source).lookup())
 
     def _feed(self, side: Side) -> DataFrame:
         if not isinstance(side.source, TableSpec):
             return side.source
         return side.rows(self._warehouse.stream(side.source)).selectExpr(*dict.fromkeys([*side.on, "ts_ms"]))
 
-    @staticmethod
-    def _part(rows: DataFrame, column: str, side: Side) -> DataFrame:
-        part = rows.selectExpr(f"{column}.*").where("ts_ms IS NOT NULL")
-        return part if isinstance(side.source, TableSpec) else side.rows(part)
+    def _part(self, batch: DataFrame, at: int) -> DataFrame:
+        part = batch.selectExpr(f"{self._columns[at]}.*").where("ts_ms IS NOT NULL")
+        return self._sides[at].rows(part) if at in self._histories else part

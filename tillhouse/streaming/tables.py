@@ -1,54 +1,39 @@
 """Tables that micro-batches write exactly once, as plain files.
 
-Each batch becomes one folder, ``batches/<id>``, written under another name and renamed when complete. A batch that is
-replayed after a failure finds its folder and writes nothing. The same folders are the topic from which downstream
-jobs stream. Nothing is ever overwritten or deleted, so readers need no locks.
+Each batch becomes one folder, ``batches/<shelf>/<id>``, written under another name and renamed when complete. A batch
+that is replayed after a failure finds its folder and writes nothing. The same folders are the topic from which
+downstream jobs stream. Nothing is ever overwritten or deleted, so readers need no locks.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.session import cached
-from tillhouse.sources.folders import FileSystem
+from tillhouse.sources.folders import NO_LIMIT, BatchLimit, FileSystem, file_stream
+from tillhouse.streaming.pruning import Transform, matching, unchanged
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# Runs of this many batches are compacted into one folder. The first batch, which may be a backfill, is left alone.
+# Runs of this many batches are compacted into one folder. The longest run is a shelf, which is never listed again.
+# The first batch is a shelf of its own.
 COMPACTED_RUNS = (16, 256, 4096)
 
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    """The filter that keeps every row."""
-    return rows
-
-
-def matching(keys: DataFrame) -> Transform:
-    """A filter for the rows that equal some row of ``keys`` in its columns. Null equals null.
-
-    The keys' value ranges are measured first and pushed into the scan. Days, windows and ids all rise with time, so
-    Parquet statistics then rule out most of a long history without reading it.
-    """
-    names = keys.columns
-    bounds = keys.selectExpr(*[f"array(min({name}), max({name})) AS {name}" for name in names]).first()
-    in_range = reduce(and_, [F.isnull(name) | F.col(name).between(*bounds[name]) for name in names])
-    wanted = keys.selectExpr(*[f"{name} AS _wanted_{name}" for name in names]).distinct()
-    equal = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in names))
-    return lambda rows: rows.where(in_range).join(wanted, equal, "left_semi")
+# A lookup reads whole Parquet pages, so sorted tables keep them short.
+SHORT_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. Its files are sorted by ``key``, the columns by which rows are looked up."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), file_format: str = "parquet"
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.key = list(key)
         self.file_format = file_format
         self._files = FileSystem(spark, path)
 
@@ -59,7 +44,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store ``rows`` as batch ``batch_id``, unless it is stored already, and return the stored batch."""
         if not self.has_batch(batch_id):
-            self._write(self._conform(rows), self._batch_folder(batch_id))
+            self._write(_conformed(rows, self.schema), self._batch_folder(batch_id))
         self._compact(batch_id)
         return self._load([self._batch_folder(batch_id)])
 
@@ -81,12 +66,14 @@ class AppendTable:
         """The rows that the filter ``scope`` keeps, as the table stands now or stood ``before`` a batch."""
         return scope(self._load(self._folders(end=before)))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def lookup(self) -> DataFrame:
+        """All rows, planned for a caller that will filter out nearly all of them."""
+        return self.read()
+
+    def stream(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         """The table's batches as a stream, from the first."""
         self.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, self.schema, limit).option("recursiveFileLookup", True)
         return reader.load(f"{self.path}/batches", format=self.file_format)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -95,17 +82,25 @@ class AppendTable:
 
     def next_batch_id(self) -> int:
         """The id for a load that is not part of a stream."""
-        return max(map(int, self._files.names(f"{self.path}/batches")), default=-1) + 1
+        for shelf in reversed(self._numbers("batches")):
+            if batches := self._numbers(f"batches/{shelf:07d}"):
+                return batches[-1] + 1
+        return 0
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch has been stored, at all or ``before`` the given one."""
-        return not self._folders(end=before)
+        return before == 0 or not (self.has_batch(0) or self._folders(end=before))
+
+    def _numbers(self, folder: str) -> list[int]:
+        return sorted(map(int, self._files.names(f"{self.path}/{folder}")))
 
     def _folders(self, start: int = 0, end: int | None = None) -> list[str]:
         """The fewest folders that hold the batches from ``start`` up to ``end``."""
-        spans = [(int(name), int(name) + 1, f"batches/{name}") for name in self._files.names(f"{self.path}/batches")]
-        for name in self._files.names(f"{self.path}/compacted"):
-            spans.append((*map(int, name.split("-")), f"compacted/{name}"))
+        spans = self._runs("shelves")
+        for shelf in set(self._numbers("batches")) - {_shelf(first) for first, _, _ in spans}:
+            folder = f"batches/{shelf:07d}"
+            spans += [(batch, batch + 1, f"{folder}/{batch:010d}") for batch in self._numbers(folder)]
+            spans += self._runs(f"compacted/{shelf:07d}")
         folders = []
         for first, after, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
             if first >= start and (end is None or after <= end):
@@ -113,30 +108,33 @@ class AppendTable:
                 start = after
         return folders
 
+    def _runs(self, folder: str) -> list[tuple[int, int, str]]:
+        return [(*map(int, name.split("-")), f"{folder}/{name}") for name in self._files.names(f"{self.path}/{folder}")]
+
     def _compact(self, batch_id: int) -> None:
         """Compact the longest run that ends with this batch, so that reads open few folders."""
         length = max((run for run in COMPACTED_RUNS if batch_id > 0 and batch_id % run == 0), default=0)
         start, end = batch_id + 1 - length, batch_id + 1
-        target = f"{self.path}/compacted/{start:010d}-{end:010d}"
+        parent = "shelves" if length == COMPACTED_RUNS[-1] else f"compacted/{_shelf(batch_id):07d}"
+        target = f"{self.path}/{parent}/{start:010d}-{end:010d}"
         if length and not self._files.exists(target):
-            self._write(self._condense(self._load(self._folders(start, end))), target)
+            rows = self._condense(self._load(self._folders(start, end)))
+            self._write(rows.repartitionByRange(*self.key) if self.key else rows, target)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema])
-
     def _write(self, rows: DataFrame, target: str) -> None:
         staged = self._staging_folder()
-        rows.write.format(self.file_format).save(staged)
+        writer = rows.sortWithinPartitions(self.key).write.options(**SHORT_PAGES) if self.key else rows.write
+        writer.format(self.file_format).save(staged)
         self._files.publish(staged, target)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).load(folders, format=self.file_format)
 
     def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batches/{batch_id:010d}"
+        return f"{self.path}/batches/{_shelf(batch_id):07d}/{batch_id:010d}"
 
     def _staging_folder(self) -> str:
         return f"{self.path}/staging/{uuid.uuid4().hex}"
@@ -147,21 +145,35 @@ class KeyedTable(AppendTable):
 
     A batch stores only what changed: each new row with ``sign`` 1, and each row that it replaces or deletes with
     ``sign`` -1. ``read`` lets those cancel out. ``stream`` passes them on, so a downstream sum takes back an old
-    version simply by weighting every row with its sign.
+    version simply by weighting every row with its sign. A row and its retraction share a hidden ``row_id``.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], file_format: str = "parquet"
     ):
-        super().__init__(spark, path, StructType([*schema, StructField("sign", IntegerType())]), file_format)
-        self.key = list(key)
+        marks = StructType.fromDDL("sign int, row_id struct<batch: bigint, serial: bigint>")
+        super().__init__(spark, path, StructType([*schema, *marks]), key, file_format)
         self.columns = schema.fieldNames()
+        self._content = schema
 
     def read(self, scope: Transform = unchanged, before: int | None = None) -> DataFrame:
-        # A row and its retraction agree in every column, so any filter may run before they are netted.
         folders = self._folders(end=before)
         rows = scope(self._load(folders))
-        return (self._net(rows) if len(folders) > 1 else rows).drop("sign")
+        if len(folders) > 1 and scope is unchanged:
+            # Only ids are compared, so a reader pays for just the columns that it uses.
+            retracted = self._load(folders[1:]).where("sign < 0").select("row_id")
+            rows = rows.where("sign > 0").join(retracted, "row_id", "left_anti")
+        elif len(folders) > 1:
+            # A row and its retraction agree in every column, so any filter may run before they are netted.
+            rows = self._condense(rows)
+        return rows.select(self.columns)
+
+    def lookup(self) -> DataFrame:
+        # Unlike the anti-join of a plain read, netting lets the caller's filters reach the retractions too.
+        return self.read(lambda rows: rows)
+
+    def stream(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
+        return super().stream(limit).drop("row_id")
 
     def read_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """At least the rows that match ``keys``, as they stand after a batch: a lookup side for that batch."""
@@ -169,10 +181,14 @@ class KeyedTable(AppendTable):
 
     def replace(self, rows: DataFrame, batch_id: int, scope: Transform = unchanged) -> DataFrame:
         """Make ``rows`` the new content of the part of the table that ``scope`` keeps. Returns the signed changes."""
-        changes = _signed(rows, 1)
+        changes = _conformed(rows, self._content).selectExpr("*", "1 AS sign", "NULL AS row_id")
         if not self.is_new(before=batch_id):
-            changes = self._net(self._conform(changes).unionByName(_signed(self.read(scope, before=batch_id), -1)))
-        return self.append(changes, batch_id)
+            stored = self._condense(scope(self._load(self._folders(end=batch_id))))
+            both = changes.unionByName(_signed(stored, -1)).groupBy(self.columns)
+            changes = both.agg(F.expr("sum(sign) AS sign"), F.expr("max(row_id) AS row_id")).where("sign <> 0")
+        fresh = f"named_struct('batch', {batch_id}L, 'serial', monotonically_increasing_id())"
+        numbered = changes.withColumn("row_id", F.expr(f"if(sign > 0, {fresh}, row_id)"))
+        return self.append(numbered, batch_id).drop("row_id")
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> DataFrame:
         """Fold ``rows`` into the table. Returns the signed changes.
@@ -195,11 +211,16 @@ class KeyedTable(AppendTable):
         now, previously = self.read(scope, before=batch_id + 1), self.read(scope, before=batch_id)
         return _signed(derive(now), 1).unionByName(_signed(derive(previously), -1))
 
-    def _net(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.columns).agg(F.expr("int(sum(sign)) AS sign")).where("sign <> 0")
-
     def _condense(self, rows: DataFrame) -> DataFrame:
-        return self._net(rows).orderBy(self.key)
+        return rows.groupBy(*self.columns, "row_id").agg(F.expr("int(sum(sign)) AS sign")).where("sign <> 0")
+
+
+def _shelf(batch_id: int) -> int:
+    return -(-batch_id // COMPACTED_RUNS[-1])
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema])
 
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:

@@ -9,19 +9,24 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import scratch_folder
 from tillhouse.sources.connectors import Kafka, to_upsert_records
-from tillhouse.sources.folders import FileSystem
+from tillhouse.sources.folders import BatchLimit, FileSystem
 from tillhouse.sources.inputs import Inputs
+from tillhouse.streaming.pruning import Transform, unchanged
 from tillhouse.streaming.tables import AppendTable, KeyedTable
 
 Job = Callable[["Warehouse"], StreamingQuery]
 Stage = Job | Sequence[Job]
 
+BYTES_PER_BATCH = 256 << 30
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table. With a ``key`` its rows are replaced by key, without one it only grows.
 
     ``bookkeeping`` columns are stored for the job's own use; readers see only ``columns``, of the ``visible`` rows.
+    Files are sorted by the key, or in a table without one by ``sorted_by``. In a table whose later rows revise
+    earlier ones, ``settle`` applies the revisions for readers.
     """
 
     name: str
@@ -30,6 +35,8 @@ class TableSpec:
     bookkeeping: str = ""
     visible: str = "true"
     file_format: str = "parquet"
+    sorted_by: Sequence[str] = ()
+    settle: Transform = unchanged
 
     def column_names(self) -> list[str]:
         return StructType.fromDDL(self.columns).fieldNames()
@@ -40,11 +47,12 @@ class TableSpec:
         schema = StructType.fromDDL(", ".join(filter(None, [self.columns, self.bookkeeping])))
         if self.key:
             return KeyedTable(spark, path, schema, self.key, self.file_format)
-        return AppendTable(spark, path, schema, self.file_format)
+        return AppendTable(spark, path, schema, self.sorted_by, self.file_format)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table's current content as readers see it."""
-        return self.open(spark, output_dir).read().where(self.visible).selectExpr(*self.column_names())
+        stored = self.open(spark, output_dir).read()
+        return self.settle(stored).where(self.visible).selectExpr(*self.column_names())
 
 
 @dataclass(frozen=True)
@@ -53,6 +61,9 @@ class Warehouse:
 
     Without a ``trigger_interval`` each job works off what has arrived and stops; started again with the same folders,
     it carries on where it left off. With one, such as ``"5 seconds"``, jobs keep running.
+
+    A backlog in folders is worked off in batches of ``files_per_batch`` files, or else of ``bytes_per_batch``. That
+    bounds what a job caches and what a failure makes it repeat.
     """
 
     inputs: Inputs
@@ -60,6 +71,7 @@ class Warehouse:
     progress_dir: str
     trigger_interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     @classmethod
     def scratch(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
@@ -73,7 +85,7 @@ class Warehouse:
 
     def topic(self, name: str) -> DataFrame:
         """An input topic as a stream."""
-        return self.inputs.stream(name, self.files_per_batch)
+        return self.inputs.stream(name, BatchLimit(self.files_per_batch, self.bytes_per_batch))
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table as it stands now. Jobs call this in every micro-batch, and so see later edits."""
@@ -93,7 +105,7 @@ class Warehouse:
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A stored table as a stream. Rows of a keyed table come with their ``sign``."""
-        return self.table(spec).stream(self.files_per_batch)
+        return self.table(spec).stream(BatchLimit(self.files_per_batch, self.bytes_per_batch))
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that keeps its progress under ``name``."""

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.clock import MINUTE
 from tillhouse.functions.values import epoch_ms_or_seconds
 from tillhouse.session import session_settings
+from tillhouse.streaming.pruning import Transform, unchanged
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
+# How far a sender's clock may run ahead of the broker's by default.
+MAX_AHEAD = MINUTE
+
 # State lives on the executors' disks, and only its changes are copied to the progress folder after each batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,31 +22,33 @@ STATE_SETTINGS = {
 }
 
 
-def with_event_time(stream: DataFrame, *times: str, tolerance_ms: int, name: str = "event_time") -> DataFrame:
-    """Add the first readable of the epoch ``times`` as a timestamp, with a watermark ``tolerance_ms`` behind it."""
-    event_time = F.timestamp_millis(F.coalesce(*map(epoch_ms_or_seconds, times)))
-    return stream.withColumn(name, event_time).withWatermark(name, f"{tolerance_ms} milliseconds")
+def with_event_time(
+    stream: DataFrame, *times: str, tolerance_ms: int, max_ahead_ms: int = MAX_AHEAD, name: str = "event_time"
+) -> DataFrame:
+    """Add the first readable of the epoch ``times`` as a timestamp, with a watermark ``tolerance_ms`` behind it.
+
+    An event dated more than ``max_ahead_ms`` after its ``arrived_at`` comes from a wrong clock. It is left out, as it
+    would push the watermark past everything that follows.
+    """
+    event_ms = F.coalesce(*map(epoch_ms_or_seconds, times))
+    credible = stream.where(event_ms <= F.unix_millis("arrived_at") + max_ahead_ms).drop("arrived_at")
+    return credible.withColumn(name, F.timestamp_millis(event_ms)).withWatermark(name, f"{tolerance_ms} milliseconds")
 
 
-def start_stateful(warehouse: Warehouse, target: TableSpec, stream: DataFrame, mode: str = "append") -> StreamingQuery:
-    """Start a stream whose state is kept in RocksDB, appending what it emits to ``target`` with its ``batch_id``."""
+def start_stateful(
+    warehouse: Warehouse, target: TableSpec, stream: DataFrame, mode: str = "append", finish: Transform = unchanged
+) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, appending ``finish(batch)`` to ``target`` with its ``batch_id``."""
     table = warehouse.table(target)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # A replayed batch has nothing left to write, but its state is only committed if it is computed.
             batch.write.format("noop").save(mode="append")
-        table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        table.append(finish(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     # Every state partition is a store to commit in each batch, so unless told otherwise there is one per core.
     spark, partitions = warehouse.spark, "spark.sql.shuffle.partitions"
     state_partitions = spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism))
     with session_settings(spark, {**STATE_SETTINGS, partitions: state_partitions}):
         return warehouse.start(target.name, stream.writeStream.outputMode(mode).foreachBatch(step))
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows the query's stateful operators turned away in its recent batches, for monitoring."""
-    return sum(
-        operator.numRowsDroppedByWatermark for batch in query.recentProgress for operator in batch.stateOperators
-    )
