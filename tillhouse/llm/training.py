@@ -20,7 +20,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     known = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.max(label).alias("label"))
     known = semi_join(known, texts, "doc_id")
     counted = lookup_join(known, known.groupBy("label").agg(F.count("*").alias("population")), ["label"])
-    chosen = counted.orderBy(uniform_hash("doc_id") * F.col("population"), "doc_id").limit(size)
+    # This is about a row's rank within its label. Ruling out hopeless ranks first keeps the final merge small.
+    rank = uniform_hash("doc_id") * F.col("population")
+    chosen = counted.where(rank < 2 * size + 100).orderBy(rank, "doc_id").limit(size)
     sampled = texts.join(F.broadcast(chosen), "doc_id")
     return sampled.groupBy("doc_id", "label", "population").agg(F.max("text").alias("text"))
 
