@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, in_order, prose, table
 from tillhouse.llm.frames import checkpointed
 
 ITEM = prose(Random(21), 30)
@@ -55,6 +55,11 @@ def test_stages_accept_odd_rows_and_keep_foreign_columns(spark, data_dir, name):
     assert all(row[column] == "given" for row in found for column in foreign)
 
 
+def test_a_corpus_without_language_labels_loses_only_letterless_documents(spark, data_dir):
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, ["some words", "1 + 1", None]), data_dir)
+    assert in_order(kept, "text") == [("some words",)]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     mixed = corpus_pipeline.run(spark, data_dir)
     assert (mixed.columns, mixed.count()) == ([*DOCUMENTS.names, "copy"], 0)

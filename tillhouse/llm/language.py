@@ -17,6 +17,7 @@ from tillhouse.llm.texts import Block, enumerate_each, per_block
 from tillhouse.llm.training import Adam, labelled_sample, softmax
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 WIDTHS = (1, 2, 3, 4)
 TAPS = max(WIDTHS)
@@ -26,7 +27,6 @@ WINDOW = STRIDE + TAPS - 1
 
 _TRAINING_BATCH = 128
 _SCORING_BATCH = 512
-_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def train_language_model(
         chosen = (np.cumsum(counts) - counts)[:, None] + (counts[:, None] * shares).astype(np.intp)
         return {"windows": [rows.tobytes() for rows in windows[chosen]]}
 
-    lettered = docs.where(F.col("text").cast("string").rlike(_LETTER))
+    lettered = docs.where(F.col("text").cast("string").rlike(LETTER))
     sample = labelled_sample(lettered, docs.select("doc_id", F.col("lang").cast("string")), "lang", sample_size)
     cut = with_fields(sample, in_tasks(per_block(spread_windows), "windows binary", "text"))
     table = cut.select("doc_id", "label", "windows").toArrow().sort_by("doc_id")
@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     slot, text = spare_name(), F.col("text").cast("string")
     predicted = docs.withColumn(slot, in_tasks(predict, "lang_pred string, score double", text))
-    return with_fields(predicted, F.when(text.rlike(_LETTER), F.col(slot)).otherwise(unknown)).drop(slot)
+    return with_fields(predicted, F.when(text.rlike(LETTER), F.col(slot)).otherwise(unknown)).drop(slot)
 
 
 def _windows(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
