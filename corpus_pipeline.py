@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.frames import checkpointed
-from tillhouse.llm.language import UNDETERMINED, identify_languages, train_language_model
+from tillhouse.llm.language import LETTER, UNDETERMINED, identify_languages, train_language_model
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_dedup import drop_near_duplicates
@@ -23,9 +23,12 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language a model, trained on their ``lang``, cannot tell.
 
-    If no document has a ``lang``, no language can be told and nothing is kept.
+    If no document has a ``lang``, there is nothing to learn from, and only those without letters go.
     """
-    identified = identify_languages(_set_aside(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = identify_languages(_set_aside(docs), model)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.where(is_known).select(*_restored(docs))
 
