@@ -5,17 +5,19 @@ Two texts that share a whole window pick the same fingerprint in it, so joining
 while looking at a fraction of the positions. Each hit is then extended to the passages around it, word by word.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import KEY, ascii_lower, attach, bind, checkpointed, keyed_texts, prefilter
+from tillhouse.llm.frames import KEY, ascii_lower, attach, bind, checkpointed, fetch_texts, keyed_texts, prefilter
 from tillhouse.operators.joins import lookup_join, semi_join
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed one by one,
+# as Java matches such a list by table, three times as fast as ranges.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _POSITION_MASK = (1 << 31) - 1
 
@@ -31,21 +33,20 @@ class Winnowing:
         """Words per hash: long enough to be rare, short enough to leave a window worth winnowing."""
         return self.guarantee // 2 + 1
 
-    def picks(self, words: Column) -> Column:
-        """The positions, from 1, of the leftmost smallest gram of each window."""
-        window = self.guarantee - self.gram + 1
+    def fingerprints(self, words: Column) -> Column:
+        """``position``, from 1, and ``fingerprint`` of the leftmost smallest gram of each window."""
 
-        def ranked(position: Column) -> Column:
-            return self.fingerprint(words, position).bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("long"))
+        def winnowed(grams: Column) -> Column:
+            def picked(rank: Column) -> Column:
+                index = rank.bitwiseAND(_POSITION_MASK).cast("int")
+                return F.struct((index + 1).alias("position"), grams[index].alias("fingerprint"))
 
-        def minima(grams: Column) -> Column:
-            return F.transform(_starts(words, self.guarantee), lambda start: F.array_min(F.slice(grams, start, window)))
+            ranks = F.transform(grams, lambda gram, index: gram.bitwiseAND(~_POSITION_MASK).bitwiseOR(index))
+            smallest = _sliding(ranks, self.guarantee - self.gram + 1, F.least)
+            return F.transform(F.array_distinct(smallest), picked)
 
-        smallest = F.array_distinct(bind(F.transform(_starts(words, self.gram), ranked), minima))
-        return F.transform(smallest, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int"))
-
-    def fingerprint(self, words: Column, position: Column) -> Column:
-        return F.xxhash64(F.slice(words, position, self.gram))
+        grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), self.gram, F.xxhash64)
+        return F.when(F.size(words) >= self.guarantee, bind(grams, winnowed))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
@@ -90,18 +91,24 @@ def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(F.col("text").cast("string")), F.lit(WORD), 0)
 
 
-def _starts(words: Column, length: Column | int) -> Column:
-    """The positions at which ``length`` words fit; null if there is none."""
-    last = F.size(words) - length + 1
-    return F.when(last > 0, F.sequence(F.lit(1), last))
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every ``width`` consecutive values, from two windows of half the width that may overlap."""
+    if width == 1:
+        return values
+
+    def widened(halves: Column) -> Column:
+        left, right = (F.slice(halves, first, F.size(halves) - width // 2) for first in (1, width // 2 + 1))
+        return F.zip_with(left, right, lambda one, other: combine(one, other))
+
+    return bind(_sliding(values, width - width // 2, combine), widened)
 
 
 def _passages(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct ``passage`` as words joined by spaces, with its ``length`` and the ``item_ids`` holding it."""
 
     def cut(words: Column) -> Column:
-        length = F.greatest(F.least(F.size(words), F.lit(window)), F.lit(1))
-        return F.transform(_starts(words, length), lambda start: F.slice(words, start, length))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda start: F.slice(words, start, window)))
 
     words = benchmark.select("item_id", F.explode(bind(_words(), cut)).alias("words"))
     distinct = words.groupBy(F.array_join("words", " ").alias("passage"), F.size("words").alias("length"))
@@ -123,23 +130,20 @@ def _candidates(texts: DataFrame, passages: DataFrame, lengths: list[int]) -> Da
     passages share the fingerprint.
     """
     winnowing = Winnowing(lengths[0])
+    opening = F.slice(F.split("passage", " "), 1, winnowing.guarantee)
+    wanted = passages.where(F.col("length").isin(lengths)).select(F.inline(bind(opening, winnowing.fingerprints)))
+    seen = texts.select(*KEY, F.inline(bind(_words(), winnowing.fingerprints)))
+    hits = semi_join(prefilter(seen, wanted, "fingerprint"), wanted, "fingerprint")
 
-    def fingerprinted(rows: DataFrame, words: Column) -> DataFrame:
-        picked = rows.withColumn("words", words).withColumn("position", F.explode(winnowing.picks(F.col("words"))))
-        return picked.withColumn("fingerprint", winnowing.fingerprint(F.col("words"), F.col("position")))
+    earliest = F.greatest(F.col("position") - (winnowing.guarantee - winnowing.gram), F.lit(1))
+    starts = hits.withColumn("start", F.explode(F.sequence(earliest, "position")))
+    by_document = checkpointed(starts.groupBy(*KEY).agg(F.collect_set("start").alias("starts")))
 
-    opening = F.slice(F.split("passage", " "), 1, winnowing.guarantee)
-    wanted = fingerprinted(passages.where(F.col("length").isin(lengths)), opening).select("fingerprint")
+    def runs(words: Column) -> Column:
+        def from_start(start: Column) -> Column:
+            joined = [F.array_join(F.slice(words, start, length), " ") for length in lengths]
+            return F.array(*[F.struct(start.alias("start"), passage.alias("passage")) for passage in joined])
 
-    lead = winnowing.guarantee - winnowing.gram
-    first = F.greatest(F.col("position") - lead, F.lit(1))
-    likely = prefilter(fingerprinted(texts, _words()), wanted, "fingerprint").select(
-        *KEY, "fingerprint", "position", first.alias("first"), F.slice("words", first, lead + lengths[-1]).alias("near")
-    )
-    run = F.slice("near", F.col("start") - F.col("first") + 1, F.col("length"))
-    return (
-        semi_join(likely, wanted, "fingerprint")
-        .withColumn("start", F.explode(F.sequence("first", "position")))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .select(*KEY, "start", F.array_join(run, " ").alias("passage"))
-    )
+        return F.flatten(F.transform("starts", from_start))
+
+    return fetch_texts(by_document, texts).select(*KEY, F.inline(bind(_words(), runs)))
