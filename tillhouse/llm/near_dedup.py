@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets become one node first. In a bucket, every node is then tried against one leader only,
 which joins a large family of near copies with linear work. Further pairs are tried only between nodes that share a
-bucket and are still apart, so no link that could change a group goes untested.
+bucket and are still apart. A crowded bucket is first split by its members' rarest shingles, which loses no link and
+keeps a family of almost-near copies from being compared pair by pair.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import set_sketch
@@ -30,6 +31,11 @@ from tillhouse.llm.texts import GOLDEN, Block, as_lists, mix, per_block, sorted_
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join, semi_join
 
+# A bucket with more members than this is split before they are paired.
+CROWD = 8
+# The 64-bit words of a parity map. Two sets differ in at least as many shingles as their maps do in bits.
+_PARITY_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -116,6 +122,11 @@ def _shingle_sets(block: Block, width: int) -> list[np.ndarray]:
     return [sorted_distinct(shingles[first:last]) for first, last in zip(firsts, lasts)]
 
 
+def _parity_map(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount((shingles % bits).view(np.int64), minlength=bits) & 1).view(np.int64)
+
+
 def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``node`` and ``component`` for every node with a link."""
     width = 2 * resemblance.rows
@@ -123,20 +134,22 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     keys = [F.xxhash64(F.lit(offset), F.substring("registers", offset, width)) for offset in offsets]
     banded = nodes.select("node", "size", F.explode(F.array(*keys)).alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    members = checkpointed(lookup_join(banded, leaders.where("members > 1").drop("members"), ["bucket"]))
+    members = checkpointed(lookup_join(banded, leaders.where("members > 1"), ["bucket"]))
 
     def list_shingles(block: Block) -> dict[str, object]:
         sets = _shingle_sets(block, resemblance.shingle_words)
-        return {"shingles": as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64))}
+        shingles = as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64))
+        return {"shingles": shingles, "parity": list(map(_parity_map, sets))}
 
     wanted = fetch_texts(semi_join(nodes, members, "node"), texts)
-    shingled = with_fields(wanted, in_tasks(per_block(list_shingles), "shingles array<long>", "text"))
-    sets = checkpointed(shingled.select("node", "size", "registers", "shingles"))
+    listed = in_tasks(per_block(list_shingles), "shingles array<long>, parity array<long>", "text")
+    sets = checkpointed(with_fields(wanted, listed).select("node", "size", "registers", "shingles", "parity"))
 
     to_leaders = members.where("leader < node").selectExpr("leader AS a", "node AS b").distinct()
     links = checkpointed(_confirmed(to_leaders, sets, resemblance))
     components = connected_components(links)
-    others = _pairs_across_components(checkpointed(_with_components(members, components)), resemblance)
+    unsettled = checkpointed(_mixed_buckets(_with_components(members.where("node <> leader"), components)))
+    others = _pairs_across_components(checkpointed(_split_crowds(unsettled, sets, resemblance)), resemblance)
     further = checkpointed(_confirmed(others, sets, resemblance))
     return components if further.isEmpty() else connected_components(links.union(further))
 
@@ -145,21 +158,48 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    spread = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed"))
+    return semi_join(members, spread.where("is_mixed"), "bucket")
+
+
+def _split_crowds(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Move the members of crowded buckets into one bucket for each of their rarest shingles.
+
+    ``rest`` bounds what a member can share with another whom it first meets in the bucket: its shingles from this one
+    on, in order of rarity. So two linked sets meet at their rarest common shingle with enough rest on both sides.
+    """
+    p, q = resemblance.fraction
+    crowded = members.where(F.col("members") > CROWD).select("node", "component").distinct()
+    held = crowded.join(sets, "node").select("node", "size", "component", F.explode("shingles").alias("bucket"))
+    shared = lookup_join(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    by_shingle = shared.withColumn("rest", rest).where(f"rest * {q}L >= size * {p}").drop("count")
+    small = members.where(F.col("members") <= CROWD).selectExpr("bucket", "node", "size", "component", "size AS rest")
+    return small.unionByName(by_shingle).join(sets.select("node", "parity"), "node")
+
+
 def _pairs_across_components(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of fitting size that share a bucket, lead it neither, and are not yet connected.
+    """Distinct pairs ``a`` < ``b`` that share a bucket, are not yet connected, and pass ``rest`` and ``parity``.
 
     One side is always from outside the bucket's largest component, so that component never meets itself.
     """
-    followers = members.where("node <> leader")
-    parts = followers.groupBy("bucket", "component").count()
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    outsiders = lookup_join(followers, largest, ["bucket"]).where("component <> largest")
-    others = followers.select("bucket", F.struct("node", "size", "component").alias("other"))
     p, q = resemblance.fraction
+    parts = members.groupBy("bucket", "component").agg(F.expr("count(*) AS count"), F.expr("min(size) AS size"))
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("max(struct(count, component)).component AS largest"), F.expr("min(size) AS least_size")
+    )
+    outsiders = lookup_join(members, buckets, ["bucket"]).where(
+        f"component <> largest AND rest * {p + q} >= (size + least_size) * {p}"
+    )
+    others = members.select("bucket", F.struct("node", "size", "rest", "component", "parity").alias("other"))
+    distance = " + ".join(f"bit_count(parity[{at}] ^ other.parity[{at}])" for at in range(_PARITY_WORDS))
     return (
         lookup_join(others, outsiders, ["bucket"])
         .where("other.component = largest OR other.component < component")
-        .where(f"least(size, other.size) * {q} >= greatest(size, other.size) * {p}")
+        .where(f"least(rest, other.rest) * {p + q} >= (size + other.size) * {p}")
+        .where(f"({distance}) * {p + q} <= (size + other.size) * {q - p}")
         .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
         .distinct()
     )
