@@ -17,7 +17,7 @@ from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.plans.live import views as live
 from tillhouse.plans.moderation import grading
 from tillhouse.plans.ods import archive, dedup, ingest, replicas
-from tillhouse.plans.profile import base, devices, scoring
+from tillhouse.plans.profile import devices, scoring
 from tillhouse.sources.folders import FileSystem
 from tillhouse.streaming.warehouse import Job, TableSpec
 
@@ -47,9 +47,8 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "settled-lines": line_versions.start_settled_lines,
         "line-products": order_context.start_line_products,
         "channel-attribution": order_context.start_channel_attribution,
-        "base-profiles": base.start_base_profiles,
+        "profile-changes": scoring.CHANGES.start,
         "activity": devices.start_activity,
-        "purchases": scoring.start_purchases,
         "live-traffic": live.start_live_traffic,
         "live-changes": live.start_live_changes,
         "live-comments": live.start_live_comments,
@@ -69,10 +68,14 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "province-windows": trade.start_province_windows,
         "moderation": grading.start_moderation,
         "device-profiles": devices.start_device_profiles,
+        "base-profiles": scoring.start_profiles,
+        "purchases": scoring.start_purchases,
+    },
+    {
         "time-price-scores": scoring.start_time_price_scores,
         "category-brand-scores": scoring.start_category_brand_scores,
+        "device-search-scores": scoring.start_device_search_scores,
     },
-    {"device-search-scores": scoring.start_device_search_scores},
     {"total-scores": scoring.start_total_scores},
     {"score-export": scoring.start_score_export},
 )

@@ -10,7 +10,8 @@ from tillhouse.functions.labels import birth_date, birthday_label, decade
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.operators.joins import Reach, interval_join
 from tillhouse.plans.profile.labels import AGES_AS_OF, with_age
-from tillhouse.sources.changes import NOT_DELETE, Selection, parse_changes
+from tillhouse.sources.changes import NOT_DELETE, Selection
+from tillhouse.streaming.feeds import ChangeSource, raw_changes
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
@@ -61,9 +62,9 @@ def profile_age_groups(birthdays: DataFrame, as_of: datetime.date = AGES_AS_OF)
     return with_age(birthdays.distinct(), "try_cast(birthday AS date)", as_of).selectExpr(*PROFILE_KEY, "age_group")
 
 
-def start_base_profiles(warehouse: Warehouse) -> StreamingQuery:
+def start_base_profiles(warehouse: Warehouse, source: ChangeSource = raw_changes) -> StreamingQuery:
     """Keep the profile topic."""
-    changes = parse_changes(warehouse.topic("topic_db"), ACCOUNTS, SUPPLEMENTS)
+    changes = source(warehouse, [ACCOUNTS, SUPPLEMENTS])
     return start_late_join(
         warehouse,
         BASE_PROFILES,

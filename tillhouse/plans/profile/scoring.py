@@ -21,10 +21,11 @@ from tillhouse.plans.profile.base import PROFILE_KEY
 from tillhouse.plans.profile.interests import term_dictionary, with_interest
 from tillhouse.plans.profile.labels import AGES_AS_OF, with_order_labels
 from tillhouse.plans.profile.weights import SCORE, band_scores, with_score
-from tillhouse.sources.changes import NOT_DELETE, Selection, parse_changes
+from tillhouse.sources.changes import NOT_DELETE, Selection
 from tillhouse.sources.exports import write_csv
 from tillhouse.sources.folders import FileSystem
 from tillhouse.sources.inputs import Inputs
+from tillhouse.streaming.feeds import SharedChanges
 from tillhouse.streaming.late_join import Side, start_late_join
 from tillhouse.streaming.warehouse import Stage, TableSpec, Warehouse
 
@@ -43,6 +44,7 @@ ORDERS = Selection(
 )
 BUYERS = Selection("order_info", ("id", "user_id"), NOT_DELETE, rename=ORDERS.rename)
 GOODS = Selection("order_detail", ("order_id", "sku_id"), NOT_DELETE)
+CHANGES = SharedChanges("profile_changes", (base.ACCOUNTS, base.SUPPLEMENTS, ORDERS, BUYERS, GOODS))
 
 PURCHASES = TableSpec(
     "profile_purchases",
@@ -154,16 +156,21 @@ def total_scores(time_price: DataFrame, device_search: DataFrame, category_brand
     return totals.withColumn("new_age_group", scored_age_band("all_sum"))
 
 
+def start_profiles(warehouse: Warehouse) -> StreamingQuery:
+    """Keep the profile topic, from the parsed changes that the scoring jobs share."""
+    return base.start_base_profiles(warehouse, CHANGES.stream)
+
+
 def start_purchases(warehouse: Warehouse) -> StreamingQuery:
     """Keep the purchases that the category and brand scores are made from."""
-    changes = parse_changes(warehouse.topic("topic_db"), BUYERS, GOODS)
+    changes = CHANGES.stream(warehouse, [BUYERS, GOODS])
     sides = Side(changes, ["order_id"], BUYERS.rows), Side(changes, ["order_id"], GOODS.rows, ORDER_REACH)
     return start_late_join(warehouse, PURCHASES, purchases, *sides)
 
 
 def start_time_price_scores(warehouse: Warehouse, as_of: datetime.date = AGES_AS_OF) -> StreamingQuery:
     """Keep the time and price scores, from the profile topic and the change feed."""
-    orders = Side(ORDERS.read(warehouse.topic("topic_db")), on=["uid"], reach=ORDER_REACH)
+    orders = Side(ORDERS.rows(CHANGES.stream(warehouse, [ORDERS])), on=["uid"], reach=ORDER_REACH)
     return _start_scores(warehouse, TIME_PRICE_SCORES, time_price_scores, orders, as_of)
 
 
@@ -223,11 +230,11 @@ def exported_scores(warehouse: Warehouse) -> str | None:
 
 def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:
     """All jobs from the raw topics to the scored age bands."""
-    scorers = (start_category_brand_scores, start_time_price_scores)
+    scorers = (start_device_search_scores, start_category_brand_scores, start_time_price_scores)
     return [
-        (devices.start_activity, start_purchases, base.start_base_profiles),
-        [devices.start_device_profiles, *[partial(scorer, as_of=as_of) for scorer in scorers]],
-        partial(start_device_search_scores, as_of=as_of),
+        (devices.start_activity, CHANGES.start),
+        (devices.start_device_profiles, start_purchases, start_profiles),
+        [partial(scorer, as_of=as_of) for scorer in scorers],
         start_total_scores,
         start_score_export,
     ]
@@ -236,15 +243,13 @@ def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:
 def score_time_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile scored by the time of day and price band of an order within an hour of it."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return warehouse.run(base.start_base_profiles, start_time_price_scores).read(TIME_PRICE_SCORES)
+    return warehouse.run(CHANGES.start, start_profiles, start_time_price_scores).read(TIME_PRICE_SCORES)
 
 
 def score_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile scored by the top categories and brands bought within an hour of it."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    return warehouse.run((start_purchases, base.start_base_profiles), start_category_brand_scores).read(
-        CATEGORY_BRAND_SCORES
-    )
+    warehouse = Warehouse.scratch(spark, data_dir).run(CHANGES.start, (start_purchases, start_profiles))
+    return warehouse.run(start_category_brand_scores).read(CATEGORY_BRAND_SCORES)
 
 
 def score_device_search(spark: SparkSession, data_dir: str) -> DataFrame:

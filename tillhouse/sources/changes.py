@@ -135,18 +135,32 @@ class Selection:
 
 def parse_changes(messages: DataFrame, *selections: Selection) -> DataFrame:
     """The changes that any of ``selections`` needs, parsed once. ``Selection.rows`` takes them apart again."""
-    wanted = " OR ".join(f"({selection.condition()})" for selection in selections)
-    changes = _parse(messages, selections).where(wanted)
+    changes = _parse(messages, selections).where(any_of(selections))
     return changes.selectExpr("msg_id", "ts_ms", "db", "source_table", "op", "before", "after")
 
 
+def change_columns(selections: Sequence[Selection]) -> str:
+    """The columns and types that ``parse_changes`` returns."""
+    new, old = _image_types(selections)
+    return f"msg_id bigint, ts_ms bigint, db string, source_table string, op string, before {old}, after {new}"
+
+
+def any_of(selections: Sequence[Selection]) -> str:
+    """The SQL condition that a parsed change is needed by one of ``selections``."""
+    return " OR ".join(f"({selection.condition()})" for selection in selections)
+
+
+def _image_types(selections: Sequence[Selection]) -> tuple[str, str]:
+    new = dict.fromkeys(member for selection in selections for member in selection.new_members())
+    old = dict.fromkeys(member for selection in selections for member in selection.old_members())
+    return text_struct(new), text_struct(old or ["id"])
+
+
 def _parse(messages: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     # Selections that differ only in their table share one text search.
     signatures = {}
     for selection in selections:
         marks = selection.marks()
         signatures.setdefault(tuple(marks.items()), {"table": [], **marks})["table"].append(selection.table)
-    new = dict.fromkeys(member for selection in selections for member in selection.new_members())
-    old = dict.fromkeys(member for selection in selections for member in selection.old_members())
     candidates = possibly_holding(messages, *signatures.values())
-    return parse_envelopes(candidates, text_struct(new), text_struct(old or ["id"])).where(IS_CHANGE)
+    return parse_envelopes(candidates, *_image_types(selections)).where(IS_CHANGE)
