@@ -46,8 +46,8 @@ _BATCHES_PER_SCREEN = 16
 LINE = ["doc", "place"]
 
 _SKETCH = "doc long, place long, size int, low long, high long, digest long, prefix array<int>"
-_ENTRY = "token int, size int, doc long, place long, rest int, low long, high long"
-_SUSPECT = f"{_ENTRY}, has_more boolean, distance long, partner_doc long, partner_place long"
+_ENTRY = "key long, doc long, place long, rest int, low long, high long"
+_SUSPECT = f"{_ENTRY}, token long, size long, has_more boolean, distance long, partner_doc long, partner_place long"
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -172,9 +172,10 @@ def _suspects(lines: DataFrame, similarity: Fraction, neighbours: int) -> DataFr
             yield _screen(pa.concat_batches(several), similarity, neighbours)
 
     exploded = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = exploded.selectExpr("token", "size", *LINE, "size - position AS rest", "low", "high")
-    order = ["token", "size", *LINE]
-    return entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(screen, _SUSPECT)
+    # With token and size in one number, Spark sorts by radix and never compares rows.
+    key = "shiftleft(bigint(token), 32) + size AS key"
+    entries = exploded.selectExpr(key, *LINE, "size - position AS rest", "low", "high")
+    return entries.repartitionByRange("key", *LINE).sortWithinPartitions("key").mapInArrow(screen, _SUSPECT)
 
 
 def _screen(entries: pa.RecordBatch, similarity: Fraction, neighbours: int) -> pa.RecordBatch:
@@ -182,17 +183,19 @@ def _screen(entries: pa.RecordBatch, similarity: Fraction, neighbours: int) -> p
 
     Adds the earlier candidate of least ``distance``, if any, and ``has_more``: whether there may be others.
     """
-    token, size, doc, place, rest, low, high = (column.to_numpy().astype(np.int64) for column in entries.columns)
-    low, high = low.view(np.uint64), high.view(np.uint64)
+    keys = entries["key"].to_numpy()
+    if (keys[neighbours:] == keys[:-neighbours]).any():
+        # In a crowd, each line's neighbours must include earlier lines.
+        entries = entries.sort_by([(name, "ascending") for name in ("key", *LINE)])
+    keys, doc, place, rest, low, high = (column.to_numpy().astype(np.int64) for column in entries.columns)
+    token, size, low, high = keys >> 32, keys & 0xFFFFFFFF, low.view(np.uint64), high.view(np.uint64)
     p, q = similarity.as_integer_ratio()
-    group = np.cumsum(np.diff(token, prepend=token[0]) != 0)
-    keys = group << 32 | size
-    first = np.searchsorted(keys, group << 32 | -(-size * p // q))
-    end = np.searchsorted(keys, group << 32 | np.minimum(rest * (p + q) // p - size, size), "right")
+    first = np.searchsorted(keys, token << 32 | -(-size * p // q))
+    end = np.searchsorted(keys, token << 32 | np.minimum(rest * (p + q) // p - size, size), "right")
     end = np.minimum(end, np.arange(len(keys)))
     reach = end - first
     # The first and the last token may go on in another batch.
-    unfinished = np.isin(group, np.append(group[reach > neighbours], group[[0, -1]]))
+    unfinished = np.isin(token, np.unique(np.append(token[reach > neighbours], token[[0, -1]])))
 
     involved = unfinished.copy()
     candidates = np.zeros(len(keys), np.int64)
@@ -212,6 +215,8 @@ def _screen(entries: pa.RecordBatch, similarity: Fraction, neighbours: int) -> p
     best, alone = best[involved], candidates[involved] == 0
     return (
         entries.filter(involved)
+        .append_column("token", pa.array(token[involved]))
+        .append_column("size", pa.array(size[involved]))
         .append_column("has_more", pa.array((unfinished | (candidates > 1))[involved]))
         .append_column("distance", pa.array(best >> 32, mask=alone))
         .append_column("partner_doc", pa.array(doc[best & 0xFFFFFFFF], mask=alone))
