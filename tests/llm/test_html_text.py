@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import rows
 from tillhouse.llm.html_text import article_text, extract_articles
@@ -42,6 +44,15 @@ def test_furniture_goes_however_much_it_reads_like_prose(furniture, wrapper):
     assert article_text(page) == f"{FIRST}\n{FIRST}"
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_comments_and_notices_go_even_under_meaningless_class_names(wrapper):
+    listing = "x | " * 40 + "y"
+    page = f"""<{wrapper}><div class="k1"><p>{SECOND}</div><h1>The flood</h1>
+        <div class="k2"><p>{FIRST}<p>{listing}<p>{FIRST}</div><div class="k3">{MENU}</div><div class="k2">{SECOND}</div>
+        <div class="k4"><h2>Readers say</h2>{f'<div class="k5"><b>Kim</b><p>{SECOND} {SECOND}</div>' * 9}</div>"""
+    assert article_text(page).split("\n") == ["The flood", FIRST, listing, FIRST, SECOND]
+
+
 def test_a_marked_article_keeps_all_its_blocks_and_nothing_else():
     page = f"""<body class="sidebar"><div class="has-sidebar"><p>{FIRST}</p>
         <article><header><h1><a href="/self">Title</a></h1></header>
@@ -63,6 +74,16 @@ def test_markup_and_references(inner, text):
     assert article_text(f"<article>{inner}") == text
 
 
+TAGS = [f"<{slash}{tag}>" for tag in "a b br div h1 li main nav p td script".split() for slash in ("", "/")]
+
+
+@given(st.lists(st.sampled_from([*TAGS, "<a href=x>", "<article>", "<!--", "<p id='", "&nbsp;", "x ", FIRST])))
+@settings(deadline=None, database=None, max_examples=1500)
+def test_any_tag_soup_gives_trimmed_lines_without_markup(pieces):
+    text = article_text("".join(pieces))
+    assert "<" not in text and all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_very_long_and_deeply_nested_pages_are_read_whole():
     assert article_text("<article>" + "<div><b>word " * 50_000) == "\n".join(["word"] * 50_000)
 

@@ -2,15 +2,18 @@
 
 import html
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
-# HTML elements: those that start a block, have no content, hold no markup, or never belong to an article.
+# HTML elements: those that start a block, group blocks, have no content, hold no markup, or are never an article's.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+CONTAINER_TAGS = frozenset("article center div main section td".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 FURNITURE_TAGS = frozenset("aside audio button dialog footer form label menu nav select svg template video".split())
@@ -40,21 +43,36 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in
 _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{1,8})\d*")
 
 
+@dataclass(eq=False)
+class Container:
+    """An element around the blocks from index ``first`` up to ``end``.
+
+    Containers have the same ``template`` if the same tags and classes lead to them.
+    """
+
+    template: int = 0
+    first: int = 0
+    end: int = sys.maxsize
+
+
 class TextBlock(NamedTuple):
-    """Text between block tags. ``text`` is empty where all of it was furniture; ``parent`` numbers its container."""
+    """Text between block tags, with the innermost such ``tag``. ``text`` is empty where all of it was furniture."""
 
     text: str
     link_density: float
     region: int
-    parent: int
-    is_heading: bool
+    container: Container
+    tag: str
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag[1:].isdigit()
 
 
 class _Element(NamedTuple):
+    container: Container
     tag: str = ""
     block: str = ""
-    number: int = 0
-    parent: int = 0
     region: int = UNMARKED
     is_furniture: bool = False
     is_link: bool = False
@@ -73,7 +91,7 @@ def text_blocks(page: str) -> list[TextBlock]:
         elif tag in RAW_TAGS:
             position = position if attributes.endswith("/") else _RAW_ENDS[tag].search(page, position).end()
         elif tag:
-            reader.open(tag, attributes, position)
+            reader.open(tag, attributes)
     reader.add(page[position:])
     reader.end_block()
     return reader.blocks
@@ -84,9 +102,14 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks = []
-        self._path = [_Element()]
+        self._path = [_Element(Container())]
         self._open = Counter()
-        self._parts, self._linked, self._first, self._saw_furniture, self._after_break = [], 0, None, False, False
+        self._templates = {}
+        self._start_block()
+
+    def _start_block(self) -> None:
+        self._parts, self._linked, self._first = [], 0, None
+        self._saw_furniture = self._after_break = False
 
     def add(self, text: str) -> None:
         element = self._path[-1]
@@ -103,12 +126,11 @@ class _Reader:
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text or self._saw_furniture:
-            first = self._first or _Element()
-            link_density, is_heading = self._linked / max(len(text), 1), first.block[1:].isdigit()
-            self.blocks.append(TextBlock(text, link_density, first.region, first.parent, is_heading))
-        self._parts, self._linked, self._first, self._saw_furniture, self._after_break = [], 0, None, False, False
+            first, link_density = self._first or self._path[0], self._linked / max(len(text), 1)
+            self.blocks.append(TextBlock(text, link_density, first.region, first.container, first.block))
+        self._start_block()
 
-    def open(self, tag: str, attributes: str, number: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag == "br" and not self._after_break:
             self._parts.append(" ")
             self._after_break = True
@@ -119,7 +141,7 @@ class _Reader:
         if tag == "a" or tag in ("dd", "dt", "li", "td", "th") and self._path[-1].block == tag:
             self.close(tag)
         if tag not in EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
-            self._path.append(self._child(tag, attributes, number))
+            self._path.append(self._child(tag, attributes))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -127,9 +149,12 @@ class _Reader:
             self.end_block()
         still_open = self._open[tag] - 1
         while 0 <= still_open < self._open[tag]:
-            self._open[self._path.pop().tag] -= 1
+            closed = self._path.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in CONTAINER_TAGS:
+                closed.container.end = len(self.blocks)
 
-    def _child(self, tag: str, attributes: str, number: int) -> _Element:
+    def _child(self, tag: str, attributes: str) -> _Element:
         """A new element, with what it inherits and what its tag and attributes say about it."""
         outer = self._path[-1]
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
@@ -153,5 +178,9 @@ class _Reader:
             or "display:none" in values.get("style", "").replace(" ", "")
         )
         is_link = outer.is_link or (tag == "a" and "href" in values)
-        place = (tag, number, outer.number) if tag in BLOCK_TAGS else (outer.block, outer.number, outer.parent)
-        return _Element(tag, *place, max(region, outer.region), is_furniture, is_link)
+        container = outer.container
+        if tag in CONTAINER_TAGS:
+            way = (container.template, tag, values.get("class"))
+            container = Container(self._templates.setdefault(way, len(self._templates) + 1), len(self.blocks))
+        block = tag if tag in BLOCK_TAGS else outer.block
+        return _Element(container, tag, block, max(region, outer.region), is_furniture, is_link)

@@ -4,6 +4,7 @@ The first pass judges each block alone: running prose is long, rich in stop word
 too short to tell stay undecided, and in the second pass take their label from the nearest decided blocks.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import in_tasks
-from tillhouse.llm.html_blocks import UNMARKED, TextBlock, text_blocks
+from tillhouse.llm.html_blocks import ARTICLE, UNMARKED, Container, TextBlock, text_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -46,8 +47,8 @@ class BlockRules:
     max_link_density: float = 0.5
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: TextBlock) -> Label:
-        if not block.text or block.link_density > self.max_link_density and not (block.is_heading and block.region):
+    def label(self, block: TextBlock, is_in_article: bool) -> Label:
+        if not block.text or block.link_density > self.max_link_density and not (block.is_heading and is_in_article):
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
@@ -55,8 +56,8 @@ class BlockRules:
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density >= self.good_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
-        # Tables, code and other languages lack stop words too, so inside a marked article that alone condemns nothing.
-        return Label.LIKELY if density >= self.likely_stop_density or block.region else Label.BAD
+        # Tables, code and other languages lack stop words too, so inside the article that alone condemns nothing.
+        return Label.LIKELY if density >= self.likely_stop_density or is_in_article else Label.BAD
 
 
 def extract_articles(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -79,18 +80,43 @@ def article_text(page: str, rules: BlockRules = BlockRules()) -> str:
     the edges of the page count as bad ones.
     """
     blocks = text_blocks(page)
-    labels = [rules.label(block) for block in blocks]
-    region = max((block.region for block, label in zip(blocks, labels) if label is not Label.BAD), default=UNMARKED)
-    judged = [(block, label) for block, label in zip(blocks, labels) if block.region >= region]
-    if region == UNMARKED and Label.GOOD not in labels and Label.LIKELY in labels:
-        longest = max(range(len(blocks)), key=lambda at: (labels[at] is Label.LIKELY, len(blocks[at].text)))
-        judged[longest] = (blocks[longest], Label.GOOD)
-
-    edge = TextBlock("", 0.0, region, -1, False) if region else None
+    region = max((block.region for block in blocks if block.link_density <= rules.max_link_density), default=UNMARKED)
+    judged = [(block, rules.label(block, bool(region))) for block in blocks if block.region >= region]
+    if region != ARTICLE:
+        judged = _narrowed(judged, rules)
+    edge = TextBlock("", 0.0, region, Container(), "") if region else None
     before, after = _good_neighbours(judged, edge), _good_neighbours(judged[::-1], edge)[::-1]
     return "\n".join(block.text for (block, label), *near in zip(judged, before, after) if _stays(block, label, *near))
 
 
+def _narrowed(judged: list[tuple[TextBlock, Label]], rules: BlockRules) -> list[tuple[TextBlock, Label]]:
+    """Condemn what lies outside an unnamed article, since comments and notices read like prose too.
+
+    The article is the container with the most prose, favouring the one under the title, with any of the same template.
+    """
+    usable = [(at, block, label) for at, (block, label) in enumerate(judged) if label is not Label.BAD]
+    title = next((at for at, block, _ in usable if block.tag == "h1"), len(judged))
+    titled = next((block.container for at, block, label in usable if at > title and label is not Label.SHORT), None)
+    prose = Counter()
+    for _, block, label in usable:
+        prose[block.container] += len(block.text) * (label is not Label.SHORT) * (4 if block.container is titled else 1)
+    if not prose.total():
+        return judged
+
+    best = max(prose, key=prose.get)
+    alike = [container for container in +prose if container.template == best.template]
+    first, end = min(container.first for container in alike), max(container.end for container in alike)
+    containers = [block.container for block, _ in judged]
+    inside = [at for at, container in enumerate(containers) if first <= container.first and container.end <= end]
+    labels = [
+        rules.label(block, block.container is best) if min(title, inside[0]) <= at <= inside[-1] else Label.BAD
+        for at, (block, _) in enumerate(judged)
+    ]
+    if Label.GOOD not in labels:
+        labels[max(inside, key=lambda at: (labels[at] is Label.LIKELY, len(judged[at][0].text)))] = Label.GOOD
+    return [(block, label) for (block, _), label in zip(judged, labels)]
+
+
 def _good_neighbours(judged: Sequence[tuple[TextBlock, Label]], edge: TextBlock | None) -> list[TextBlock | None]:
     """For each block, the nearest decided block before it if that is a good one."""
     neighbours, nearest = [], edge
@@ -108,4 +134,4 @@ def _stays(block: TextBlock, label: Label, before: TextBlock | None, after: Text
     good = [neighbour for neighbour in (before, after) if neighbour]
     if label is Label.LIKELY or block.region:
         return bool(good)
-    return len(good) == 2 or bool(block.is_heading and after) or any(near.parent == block.parent for near in good)
+    return len(good) == 2 or bool(block.is_heading and after) or any(near.container is block.container for near in good)
