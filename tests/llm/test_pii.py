@@ -64,7 +64,7 @@ def test_the_model_adds_to_the_patterns(spark, model):
     text = "Ö😀 ask Dr. Jane Smith at 221 Baker Street, jane@example.org or (415) 555-2671.\nSSN 078-05-1120 in v1.2.3"
     found = find_pii(documents(spark, [text, 'set token = "9f8e7d6c5b4a39281706" on 10.0.0.1', None]), model)
     assert in_order(mask_pii(found), "text", "filter(spans, span -> span.by_pattern).kind") == [
-        ("Ö😀 ask Dr. <NAME> at <ADDRESS>, <EMAIL> or <PHONE>.\nSSN <NATIONAL_ID> in v1.2.3", ["email"]),
+        ("Ö😀 ask Dr. <NAME> at <ADDRESS>, <EMAIL> or <PHONE>.\nSSN <SSN> in v1.2.3", ["email"]),
         ('set token = "<SECRET>" on <IP>', ["ip"]),
         (None, []),
     ]

@@ -1,7 +1,7 @@
 """Finding and masking personal data: validated patterns, and a semi-Markov CRF for what they cannot see.
 
 The model judges whole candidate spans, by their outline, digits and length as well as their surroundings. It adds
-local phone numbers, mistyped card numbers, national ids, credentials, titled names and street addresses.
+local phone numbers, mistyped card numbers, social security numbers, credentials, titled names and street addresses.
 """
 
 from collections import defaultdict

@@ -25,7 +25,7 @@ FORMS = {
         "[~9(3){-~9(3)-|.~9(3).}~9(4)]",
         "{call|phone:|tel.|Tel:|mobile:|fax} [0~9(2-3) ~9(3-4){| }~9(4)]",
     ),
-    "national_id": ("{|SSN |SSN: }[~9(3)-~9(2)-~9(4)]",),
+    "ssn": ("{|SSN |SSN: }[~9(3)-~9(2)-~9(4)]",),
     "secret": (
         "{password|passwd|secret|token|api_key}{=|: | = }[{~x(12-40)|~z(10-32)}]",
         '{password|secret|token|api_key}{=|: | = }"[{~x(16-40)|~z(16-40)}]"',
