@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import amount, total
-from tillhouse.operators.joins import semi_join
 from tillhouse.plans.dwd.order_lines import ORDER_LINE_INPUTS, ORDER_LINES, order_line_facts, with_date_id
+from tillhouse.session import cached, in_parallel
 from tillhouse.sources.changes import parse_changes
 from tillhouse.sources.folders import FileSystem
+from tillhouse.streaming.pruning import matching
 from tillhouse.streaming.tables import AppendTable
 from tillhouse.streaming.warehouse import Warehouse
 
@@ -39,15 +40,20 @@ def load_order_lines(warehouse: Warehouse, messages: DataFrame, run_id: int) ->
     if files.exists(target):
         return
 
-    parsed = parse_changes(messages, *ORDER_LINE_INPUTS)
-    history = AppendTable(warehouse.spark, f"{root}_inputs", parsed.schema)
-    arrived, known = history.append(parsed, run_id), history.read()
-    inserts = [selection.rows(known) for selection in ORDER_LINE_INPUTS]
-    if history.is_new(before=run_id):
-        days, facts = [], order_line_facts(*inserts)
-    else:
-        days = _touched_days(arrived, all_lines=inserts[0])
-        facts = _lines_of_days(days, *inserts)
+    with cached(parse_changes(messages, *ORDER_LINE_INPUTS)) as parsed:
+        lines, *partners = [selection.rows(parsed) for selection in ORDER_LINE_INPUTS]
+        arrived = [with_date_id(lines, "create_time"), *partners]
+        histories = {
+            AppendTable(warehouse.spark, f"{root}_inputs/{selection.table}", rows.schema, [key]): rows
+            for selection, rows, key in zip(ORDER_LINE_INPUTS, arrived, ("id", "order_id", "id", "id"))
+        }
+        in_parallel(warehouse.spark, lambda history: history.append(histories[history], run_id), histories)
+        inserts = [history.read() for history in histories]
+        if all(history.is_new(before=run_id) for history in histories):
+            days, facts = [], order_line_facts(*inserts)
+        else:
+            days = _touched_days(*arrived, all_lines=inserts[0])
+            facts = _lines_of_days(days, *inserts)
 
     facts.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(staging)
     for day in days:
@@ -85,22 +91,20 @@ def daily_line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _touched_days(arrived: DataFrame, all_lines: DataFrame) -> list[str]:
-    """The days of all versions of the lines that ``arrived`` concerns, so also the day that a line moves away from."""
-    lines, orders, activities, coupons = [selection.rows(arrived) for selection in ORDER_LINE_INPUTS]
-    ids = semi_join(all_lines, orders, "order_id").select("id")
-    for rows in (lines, activities, coupons):
+def _touched_days(lines: DataFrame, orders: DataFrame, *promotions: DataFrame, all_lines: DataFrame) -> list[str]:
+    """The days of all versions of the lines that new inserts concern, so also the day that a line moves away from."""
+    ids = matching(orders.select("order_id").dropna())(all_lines).select("id")
+    for rows in (lines, *promotions):
         ids = ids.union(rows.select("id"))
-    concerned = with_date_id(semi_join(all_lines, ids, "id"), "create_time")
+    concerned = matching(ids.dropna())(all_lines)
     return [row.date_id or NO_DAY for row in concerned.select("date_id").distinct().collect()]
 
 
 def _lines_of_days(days: Sequence[str], lines: DataFrame, orders: DataFrame, *promotions: DataFrame) -> DataFrame:
     """The fact rows of ``days``, built from only the inserts that can belong to them."""
-    on_those_days = F.coalesce("date_id", F.lit(NO_DAY)).isin(days)
-    candidates = with_date_id(lines, "create_time").where(on_those_days)
-    versions, *their_promotions = [semi_join(rows, candidates, "id") for rows in (lines, *promotions)]
-    return order_line_facts(versions, semi_join(orders, candidates, "order_id"), *their_promotions).where(on_those_days)
+    on_those_days = F.col("date_id").isin(days) | F.isnull("date_id") & (NO_DAY in days)
+    of_lines, of_orders = (matching(lines.where(on_those_days).select(key).dropna()) for key in ("id", "order_id"))
+    return order_line_facts(of_lines(lines), of_orders(orders), *map(of_lines, promotions)).where(on_those_days)
 
 
 def order_lines_incremental_load(
