@@ -15,7 +15,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     start with an underscore or a dot, so text in one of those is an error instead of going missing.
     """
     for hidden in FileSystem(spark, folder).hidden_files(folder):
-        if fnmatchcase(hidden.rpartition("/")[2], pattern):
+        if fnmatchcase(hidden.rpartition("/")[2], pattern) and not hidden.endswith(("/_SUCCESS", ".crc")):
             raise ValueError(f"Spark would skip {hidden}; give it a name without a leading underscore or dot.")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     return lines.selectExpr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line")

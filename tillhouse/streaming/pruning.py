@@ -39,7 +39,7 @@ def matching(keys: DataFrame) -> Transform:
 def value_ranges(rows: DataFrame, name: str, limit: int = TINY_ROWS) -> list[Range]:
     """A few closed ranges that hold all values of a column. Null is the range ``(None, None)``.
 
-    Neighbouring values are grouped by Spark, ever more coarsely until at most ``limit`` groups reach the driver.
+    Neighbouring values are grouped by Spark, ever more coarsely until at most ``limit`` groups are left to collect.
     """
     kind, coarseness = rows.schema[name].dataType.typeName(), 0
     while True:
