@@ -23,7 +23,7 @@ def column(data_dir, table: str, name: str, key: str = "doc_id") -> dict:
 @pytest.mark.parametrize("name", ["repeated_passages", "benchmark_overlap", "near_duplicate_groups"])
 def test_query_returns_what_its_sql_states(spark, test_data, name):
     result = getattr(queries, name)(spark, str(test_data / "sf0.001")).toArrow()
-    assert_equals_sql(result, queries.reference_sql(name), test_data / "sf0.001")
+    assert_equals_sql(result, queries.expected_sql(name), test_data / "sf0.001")
 
 
 def test_page_articles(spark, data_dir):

@@ -67,7 +67,7 @@ def plan_mix(
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
-    """Add ``weight``. Sources are ranked by a range sort, so only one count per partition reaches the driver."""
+    """Add ``weight``. Sources are ranked by a range sort, so only one count per partition is collected."""
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return checkpointed(sources.withColumn("weight", F.coalesce(*named, F.lit(0.0))))

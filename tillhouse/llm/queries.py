@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def reference_sql(query: str) -> str:
+def expected_sql(query: str) -> str:
     """The DuckDB statement that gives the same rows as the query of that name."""
     return (Path(__file__).parent / "sql" / f"{query}.sql").read_text(encoding="utf-8")
 
