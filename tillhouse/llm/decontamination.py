@@ -74,17 +74,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     def results(finding: Column) -> Column:
         n_hit = F.coalesce(finding.n_hit, F.lit(0))
-        return bind(
-            F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long"),
-            lambda n_words: F.struct(
-                n_words.alias("n_words"),
-                n_hit.alias("n_hit"),
-                F.coalesce(finding.item_ids, F.array()).alias("item_ids"),
-                ((n_hit > 0) & (100 * n_hit >= min_percent * n_words)).alias("contaminated"),
-            ),
+        return F.struct(
+            n_hit.alias("n_hit"),
+            F.coalesce(finding.item_ids, F.array()).alias("item_ids"),
+            ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
         )
 
-    return attach(docs, checkpointed(findings), results)
+    n_words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
+    return attach(docs.withColumn("n_words", n_words), checkpointed(findings), results)
 
 
 def _words() -> Column:
