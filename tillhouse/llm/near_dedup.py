@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents: band their SetSketches, estimate each candidate pair, verify it, and connect.
 
-Documents with equal shingle sets become one node first. In a bucket, every node is then tried against one leader only,
-which joins a large family of near copies with linear work. Further pairs are tried only between nodes that share a
-bucket and are still apart. A crowded bucket is first split by its members' rarest shingles, which loses no link and
-keeps a family of almost-near copies from being compared pair by pair.
+Documents with equal shingle sets become one node first. Every node is then tried against the leaders of a few of its
+buckets, which joins a large family of near copies with linear work. All other pairs that share a bucket are tried only
+if they are still apart. A crowded bucket is first split by its members' rarest shingles, which loses no link and keeps
+a family of almost-near copies from being compared pair by pair.
 """
 
 from dataclasses import dataclass
@@ -31,10 +31,12 @@ from tillhouse.llm.texts import GOLDEN, Block, as_lists, mix, per_block, sorted_
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join, semi_join
 
+# In the first pass a node meets this many leaders: those with which it shares the most bands.
+FIRST_PARTNERS = 4
 # A bucket with more members than this is split before they are paired.
 CROWD = 8
 # The 64-bit words of a parity map. Two sets differ in at least as many shingles as their maps do in bits.
-_PARITY_WORDS = 4
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -127,31 +129,44 @@ def _parity_map(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((shingles % bits).view(np.int64), minlength=bits) & 1).view(np.int64)
 
 
-def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``node`` and ``component`` for every node with a link."""
+def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each node in each ``bucket`` that it shares with another, with the bucket's ``leader`` and its ``members``."""
     width = 2 * resemblance.rows
     offsets = range(1, resemblance.bands * width, width)
     keys = [F.xxhash64(F.lit(offset), F.substring("registers", offset, width)) for offset in offsets]
     banded = nodes.select("node", "size", F.explode(F.array(*keys)).alias("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    members = checkpointed(lookup_join(banded, leaders.where("members > 1"), ["bucket"]))
+    return lookup_join(banded, leaders.where("members > 1"), ["bucket"])
+
+
+def _whole_sets(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The nodes with their ``shingles`` and ``parity`` map, computed again from their texts."""
 
     def list_shingles(block: Block) -> dict[str, object]:
         sets = _shingle_sets(block, resemblance.shingle_words)
         shingles = as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64))
         return {"shingles": shingles, "parity": list(map(_parity_map, sets))}
 
-    wanted = fetch_texts(semi_join(nodes, members, "node"), texts)
     listed = in_tasks(per_block(list_shingles), "shingles array<long>, parity array<long>", "text")
-    sets = checkpointed(with_fields(wanted, listed).select("node", "size", "registers", "shingles", "parity"))
+    return with_fields(fetch_texts(nodes, texts), listed).select("node", "size", "registers", "shingles", "parity")
 
-    to_leaders = members.where("leader < node").selectExpr("leader AS a", "node AS b").distinct()
-    links = checkpointed(_confirmed(to_leaders, sets, resemblance))
-    components = connected_components(links)
-    unsettled = checkpointed(_mixed_buckets(_with_components(members.where("node <> leader"), components)))
+
+def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``node`` and ``component`` for every node that shares a bucket."""
+    members = checkpointed(_bucket_members(nodes, resemblance))
+    sets = checkpointed(_whole_sets(semi_join(nodes, members, "node"), texts, resemblance))
+
+    led = members.where("leader < node").groupBy(F.col("leader").alias("a"), F.col("node").alias("b")).count()
+    rank = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a"))
+    to_leaders = led.withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS).select("a", "b")
+    components = connected_components(checkpointed(_confirmed(to_leaders, sets, resemblance)))
+    placed = checkpointed(_with_components(sets.select("node"), components))
+
+    unsettled = checkpointed(_mixed_buckets(members.join(placed, "node")))
     others = _pairs_across_components(checkpointed(_split_crowds(unsettled, sets, resemblance)), resemblance)
-    further = checkpointed(_confirmed(others, sets, resemblance))
-    return components if further.isEmpty() else connected_components(links.union(further))
+    bridges = checkpointed(_confirmed(others, sets, resemblance).select("bridge.*").distinct())
+    merged = _with_components(placed.toDF("member", "node"), connected_components(bridges))
+    return merged.selectExpr("member AS node", "component")
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -183,7 +198,8 @@ def _split_crowds(members: DataFrame, sets: DataFrame, resemblance: Resemblance)
 def _pairs_across_components(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` that share a bucket, are not yet connected, and pass ``rest`` and ``parity``.
 
-    One side is always from outside the bucket's largest component, so that component never meets itself.
+    One side is always from outside the bucket's largest component, so that component never meets itself. ``bridge``
+    names the two components that a link would join.
     """
     p, q = resemblance.fraction
     parts = members.groupBy("bucket", "component").agg(F.expr("count(*) AS count"), F.expr("min(size) AS size"))
@@ -200,11 +216,15 @@ def _pairs_across_components(members: DataFrame, resemblance: Resemblance) -> Da
         .where("other.component = largest OR other.component < component")
         .where(f"least(rest, other.rest) * {p + q} >= (size + other.size) * {p}")
         .where(f"({distance}) * {p + q} <= (size + other.size) * {q - p}")
-        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+        .select(*_ordered("node"), F.struct(*_ordered("component")).alias("bridge"))
         .distinct()
     )
 
 
+def _ordered(name: str) -> list[Column]:
+    return [F.least(name, f"other.{name}").alias("a"), F.greatest(name, f"other.{name}").alias("b")]
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The pairs that are linked. Their sketches are compared first, so that few whole sets are shuffled."""
 
@@ -219,7 +239,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         return rows
 
     is_likely = in_tasks(may_reach, "boolean", "a_registers", "a_size", "b_registers", "b_size")
-    likely = with_both(pairs, "registers", "size").where(is_likely).select("a", "b")
+    likely = with_both(pairs, "registers", "size").where(is_likely).select(pairs.columns)
     p, q = resemblance.fraction
     shared, total = "size(array_intersect(a_shingles, b_shingles))", "size(a_shingles) + size(b_shingles)"
-    return with_both(likely, "shingles").where(f"{shared} * {p + q}L >= ({total}) * {p}L").select("a", "b")
+    return with_both(likely, "shingles").where(f"{shared} * {p + q}L >= ({total}) * {p}L").select(pairs.columns)
