@@ -79,11 +79,12 @@ def attach(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Col
 
     ``findings`` has at most one row per ``KEY``; ``finding`` is that row as a struct, or null.
     """
-    slot = spare_name()
-    doc, version = key_columns()
-    same_key = (doc == F.col(slot)["doc"]) & (version == F.col(slot)["version"])
-    joined = docs.join(findings.select(F.struct("*").alias(slot)), same_key, "left")
-    return with_fields(joined, results(F.col(slot))).drop(slot)
+    # With the key computed before the join, texts are shuffled only if the caller goes on to use them.
+    doc, version, slot = spare_name(), spare_name(), spare_name()
+    keyed = docs.withColumns(dict(zip((doc, version), key_columns())))
+    same_key = (F.col(doc) == F.col(slot)["doc"]) & (F.col(version) == F.col(slot)["version"])
+    joined = keyed.join(findings.select(F.struct("*").alias(slot)), same_key, "left")
+    return with_fields(joined, results(F.col(slot))).drop(doc, version, slot)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
