@@ -28,6 +28,17 @@ def test_equals_brute_force(spark, threshold, neighbours):
     assert in_order(shortened, "text") == [(text,) for text in expected.values()]
 
 
+def test_a_match_is_found_behind_a_likelier_candidate_that_fails(spark):
+    # Parity maps say little about lines this long, so a decoy that shares one rare word often looks likeliest.
+    random, cases, decoys = Random(0), range(12), range(60)
+    lines = [[*random.sample(range(2000), 588), *[f"{case}/{decoy}" for case in cases]] for decoy in decoys]
+    for case in cases:
+        original = [f"{case}-{number}" for number in range(600)]
+        lines += [original, original[60:] + [f"{case}/{decoy}" for decoy in decoys]]
+    shortened = remove_similar_lines(documents(spark, [" ".join(map(str, line)) for line in lines]))
+    assert in_order(shortened, "n_removed") == [(0,)] * len(decoys) + [(0,), (1,)] * len(cases)
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     numbers = list(map(str, range(60_000)))
     texts = [" ".join(numbers), " ".join(numbers[12_000:]), " ".join(numbers[:47_999]), "\n".join(numbers * 2)]

@@ -73,7 +73,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, neighbours: in
     likeliest = suspects.where("distance IS NOT NULL").groupBy(*LINE)
     best = likeliest.agg(F.min(F.struct("distance", "partner_doc", "partner_place")).alias("best"))
     settled = checkpointed(_verified(best.select(*LINE, "best.partner_doc", "best.partner_place"), words, similarity))
-    in_doubt = suspects.where("has_more").join(settled, LINE, "left_anti")
+    in_doubt = suspects.where("has_more OR distance IS NOT NULL").join(settled, LINE, "left_anti")
     matched = settled.union(_verified(_candidates(in_doubt, suspects, similarity), words, similarity))
     return attach(docs, checkpointed(_by_document(originals.join(matched, LINE, "left_anti"))), _without_other_lines)
 
