@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import materialize, session_settings, tune
@@ -21,6 +21,16 @@ VERSION_BITS = 31
 # A Bloom filter has at most this many rows of 64 bits, about 10 MB as a broadcast table.
 FILTER_WORDS = 1 << 18
 
+# Texts reach Python in batches of this size. Each task holds several copies of a batch outside the JVM's heap.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def tune_for_texts(spark: SparkSession) -> None:
+    """Apply the library's settings and ``ARROW_BATCH_BYTES``, except where the session's owner has chosen others."""
+    tune(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -38,7 +48,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, read them back, and free the shuffle files that led to them."""
-    tune(rows.sparkSession)
+    tune_for_texts(rows.sparkSession)
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
 

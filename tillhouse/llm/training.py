@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import uniform_hash
+from tillhouse.llm.frames import tune_for_texts, uniform_hash
 from tillhouse.operators.joins import lookup_join, semi_join
 
 
@@ -16,6 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     ``population`` is the number of all documents with the row's label. Null ids, texts and labels are left out. Of
     several labels or texts under one id the greatest counts. The choice depends only on the ids.
     """
+    tune_for_texts(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string")).dropna()
     known = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.max(label).alias("label"))
     known = semi_join(known, texts, "doc_id")
