@@ -60,6 +60,39 @@ def test_a_marked_article_keeps_all_its_blocks_and_nothing_else():
     assert article_text(page).split("\n") == ["Title", "Ok.", "x | " * 40 + "y"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form>{menu}<article>{body}</article></form>",
+        '<div class="content-sidebar-wrap">{menu}<article>{body}</article></div>',
+        '{menu}<article class="post comments-open">{body}</article>',
+        '<form>{menu}<div id="content">{body}</div></form>',
+    ],
+)
+def test_an_article_is_found_inside_a_wrapper_that_looks_like_furniture(layout):
+    body = f'<h1>The flood</h1><p>{FIRST}</p><div class="ad">{SECOND}</div><form><p>{SECOND}</form>'
+    assert article_text(layout.format(menu=MENU, body=body)) == f"The flood\n{FIRST}"
+
+
+@pytest.mark.parametrize("wrapper", ["aside", "div class=related"])
+def test_a_titled_teaser_does_not_replace_an_unmarked_article(wrapper):
+    page = f"<div><h1>The flood</h1><p>{FIRST}</div><{wrapper}><article><h1>Read on</h1><p>{SECOND}</article>"
+    assert article_text(page) == f"The flood\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "beside", ["<article><p>{0} {0}</article>", "<section><article><h1>Read on</h1><p>Mud.</article></section>"]
+)
+def test_comments_and_teasers_marked_as_articles_go(beside):
+    page = f"<article><h1>The flood</h1><p>{FIRST}</article>{beside.format(SECOND) * 3}"
+    assert article_text(page) == f"The flood\n{FIRST}"
+
+
+def test_all_posts_of_a_front_page_stay():
+    page = f"<article><h2>Monday</h2><p>{FIRST}</article><article><h2>Friday</h2><p>{SECOND}</article>"
+    assert article_text(page).split("\n") == ["Monday", FIRST, "Friday", SECOND]
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [

@@ -5,6 +5,7 @@ import re
 import sys
 from collections import Counter
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements: those that start a block, group blocks, have no content, hold no markup, or are never an article's.
@@ -47,12 +48,14 @@ _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{1,8})\d*")
 class Container:
     """An element around the blocks from index ``first`` up to ``end``.
 
-    Containers have the same ``template`` if the same tags and classes lead to them.
+    Containers have the same ``template`` if the same tags and classes lead to them. ``article`` is the ``<article>``
+    element that a container is or lies in.
     """
 
     template: int = 0
     first: int = 0
     end: int = sys.maxsize
+    article: "Container | None" = None
 
 
 class TextBlock(NamedTuple):
@@ -76,11 +79,23 @@ class _Element(NamedTuple):
     region: int = UNMARKED
     is_furniture: bool = False
     is_link: bool = False
+    number: int = 0
 
 
 def text_blocks(page: str) -> list[TextBlock]:
-    """The blocks of a page in order, with references decoded and white space reduced to single spaces."""
-    reader, position = _Reader(), 0
+    """The blocks of a page in order, with references decoded and white space reduced to single spaces.
+
+    Some sites wrap the whole page in a form, or in an element named after its sidebar. Where that hides the only
+    article, the elements around its title are read again as plain layout.
+    """
+    reader = _read(page, wrappers=frozenset())
+    if reader.around_title and not any(block.region == ARTICLE or block.tag == "h1" for block in reader.blocks):
+        reader = _read(page, reader.around_title)
+    return reader.blocks
+
+
+def _read(page: str, wrappers: frozenset[int]) -> "_Reader":
+    reader, position = _Reader(wrappers), 0
     while markup := _MARKUP.search(page, position):
         reader.add(page[position : markup.start()])
         position = markup.end()
@@ -94,14 +109,21 @@ def text_blocks(page: str) -> list[TextBlock]:
             reader.open(tag, attributes)
     reader.add(page[position:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    """Follows the open elements and gathers the text of the current block."""
+    """Follows the open elements and gathers the text of the current block.
+
+    Elements are numbered in page order. Those in ``wrappers`` are never furniture; ``around_title`` gets those that
+    hold the first title of an article.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int]) -> None:
         self.blocks = []
+        self.around_title = frozenset()
+        self._wrappers = wrappers
+        self._numbers = count(1)
         self._path = [_Element(Container())]
         self._open = Counter()
         self._templates = {}
@@ -143,6 +165,11 @@ class _Reader:
         if tag not in EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
             self._path.append(self._child(tag, attributes))
             self._open[tag] += 1
+            if tag == "h1" and not self.around_title and self._may_be_in_article():
+                self.around_title = frozenset(element.number for element in self._path)
+
+    def _may_be_in_article(self) -> bool:
+        return self._path[-1].region != UNMARKED and not any(self._open[tag] for tag in FURNITURE_TAGS - {"form"})
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -167,7 +194,8 @@ class _Reader:
             region = ARTICLE
         elif tag == "main" or any(map(MAIN_NAME.fullmatch, names)):
             region = MAIN
-        is_furniture = (
+        number = next(self._numbers)
+        is_furniture = number not in self._wrappers and (
             (outer.is_furniture and tag != "main")
             or tag in FURNITURE_TAGS
             or (tag != "main" and not FURNITURE_NAMES.isdisjoint(words))
@@ -182,5 +210,6 @@ class _Reader:
         if tag in CONTAINER_TAGS:
             way = (container.template, tag, values.get("class"))
             container = Container(self._templates.setdefault(way, len(self._templates) + 1), len(self.blocks))
+            container.article = outer.container.article or (container if tag == "article" else None)
         block = tag if tag in BLOCK_TAGS else outer.block
-        return _Element(container, tag, block, max(region, outer.region), is_furniture, is_link)
+        return _Element(container, tag, block, max(region, outer.region), is_furniture, is_link, number)

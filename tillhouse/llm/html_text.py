@@ -82,13 +82,29 @@ def article_text(page: str, rules: BlockRules = BlockRules()) -> str:
     blocks = text_blocks(page)
     region = max((block.region for block in blocks if block.link_density <= rules.max_link_density), default=UNMARKED)
     judged = [(block, rules.label(block, bool(region))) for block in blocks if block.region >= region]
-    if region != ARTICLE:
-        judged = _narrowed(judged, rules)
+    judged = _of_main_article(judged) if region == ARTICLE else _narrowed(judged, rules)
     edge = TextBlock("", 0.0, region, Container(), "") if region else None
     before, after = _good_neighbours(judged, edge), _good_neighbours(judged[::-1], edge)[::-1]
     return "\n".join(block.text for (block, label), *near in zip(judged, before, after) if _stays(block, label, *near))
 
 
+def _of_main_article(judged: list[tuple[TextBlock, Label]]) -> list[tuple[TextBlock, Label]]:
+    """Leave out the ``<article>`` elements beside the main one, since teasers and reader comments use that tag too.
+
+    The main one is that with the most text among those with a title, or else among all. Its peers stay, as on the
+    front page of a blog: those of the same template that, like it, have a title or have none.
+    """
+    usable = [block for block, label in judged if label is not Label.BAD and block.container.article]
+    titled = {block.container.article for block in usable if block.tag == "h1"}
+    lengths = Counter()
+    for block in usable:
+        if block.container.article in titled or not titled:
+            lengths[block.container.article] += len(block.text)
+    best = max(lengths, key=lengths.get, default=None)
+    staying = {None, *(article for article in lengths if article.template == best.template)}
+    return [(block, label) for block, label in judged if block.container.article in staying]
+
+
 def _narrowed(judged: list[tuple[TextBlock, Label]], rules: BlockRules) -> list[tuple[TextBlock, Label]]:
     """Condemn what lies outside an unnamed article, since comments and notices read like prose too.
 
