@@ -6,7 +6,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.dim.products import categorised_products
 from tillhouse.plans.dwd.order_lines import read_placed_lines
 from tillhouse.session import materialize
@@ -36,7 +35,8 @@ def segment(mixes: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     assigned = model.transform(mixes.withColumn("features", features))
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = "sqrt(aggregate(zip_with(point, mean, (a, b) -> pow(a - b, 2)), 0D, (total, square) -> total + square))"
-    return lookup_join(assigned, means, ["segment"]).selectExpr(
+    # There is one mean per segment, and a shuffle would gather each segment's buyers in one task.
+    return assigned.join(F.broadcast(means), "segment").selectExpr(
         "user_id", "line_count", "segment", f"{distance} AS distance"
     )
 
