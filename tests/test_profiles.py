@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows, run_sql
+from tests.compare import assert_equals_sql, rows, run_sql
 from tests.shop import MIDNIGHT, insert, lose_last_commit, record
 from tillhouse.functions.labels import AGE_BANDS
 from tillhouse.plans.expected import expected_sql
-from tillhouse.plans.profile import history, labels, models, scoring, segments
+from tillhouse.plans.profile import devices, history, labels, models, scoring, segments
 
 
 @pytest.fixture
@@ -78,6 +78,31 @@ def test_the_export_equals_the_result_after_a_late_correction_and_a_restart(ware
     assert sorted(exported_rows(warehouse), key=str) == sorted(expected, key=str)
 
 
+def test_device_profiles_carry_on_from_two_condensed_rows_per_user(warehouse, shop):
+    def search(uid, minute, item):
+        return record(MIDNIGHT + 60_000 * minute, page={"item_type": "keyword", "item": item}, uid=uid)
+
+    deliveries = [
+        [search("1", 0, "b,a"), search("1", 1, "c"), search("1", 3, None), search("1", 9, "d"), search("2", 9, "e")],
+        [search("1", 10, "a"), search("2", 12, "f"), search("2", 15, "e"), search("3", 0, "g")],
+        [search("1", 12, "h"), search("2", 3, "late")],
+    ]
+    for messages in deliveries:
+        shop.deliver("topic_log", *messages)
+        warehouse.run(devices.start_activity, devices.start_device_profiles)
+        stored = warehouse.read(devices.DEVICE_PROFILES).toArrow()
+        assert_equals_sql(stored, expected_sql("device_profile_windows"), shop.folder)
+
+    condensed = warehouse.read(devices.CONDENSED_ACTIVITY).orderBy("uid", "window_ms").collect()
+    assert [(row.uid, row.pv, row.search_item) for row in condensed] == [
+        ("1", 5, ["a", "b,a", "c", "d"]),
+        ("1", 1, ["h"]),
+        ("2", 3, ["e", "f", "late"]),
+        ("2", 1, ["e"]),
+        ("3", 1, ["g"]),
+    ]
+
+
 def exported_rows(warehouse):
     parts = Path(scoring.exported_scores(warehouse)).glob("part-*")
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]

@@ -6,6 +6,7 @@ tells what has been seen by any later moment.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from tillhouse.functions.text import first_word
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.running import Fold, running, with_time_chunks
-from tillhouse.session import cached, materialize
+from tillhouse.session import cached, in_parallel, materialize
 from tillhouse.sources.app_log import SIGNED_OUT, records
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.late_join import Side, start_late_join
-from tillhouse.streaming.pruning import value_ranges, within
+from tillhouse.streaming.pruning import Transform, matching, unchanged
+from tillhouse.streaming.tables import KeyedTable
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 DEVICE_ATTRIBUTES = ("os", "ch", "md", "ba")
@@ -33,6 +35,7 @@ ACTIVITY = TableSpec(
     " ba array<string>, search_item array<string>",
     key=("uid", "window_ms"),
 )
+CONDENSED_ACTIVITY = replace(ACTIVITY, name="profile_condensed_activity")
 DEVICE_PROFILES = TableSpec(
     "profile_device_windows",
     "uid string, stt string, ts bigint, pv bigint, os string, ch string, md string, ba string, search_item string",
@@ -71,6 +74,22 @@ def window_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def condensed(activity: DataFrame) -> DataFrame:
+    """At most two rows per user: the last window as it is, and all earlier ones merged under ``window_ms`` 0."""
+    last = activity.groupBy("uid").agg(F.expr("max(window_ms) AS last"))
+    return (
+        lookup_join(activity, last, ["uid"])
+        .withColumn("window_ms", F.expr("if(window_ms < last, 0, window_ms)"))
+        .select(*ACTIVITY.key, "ts_ms", "pv", F.posexplode_outer(F.arrays_zip(*ATTRIBUTES)).alias("position", "seen"))
+        .groupBy(*ACTIVITY.key)
+        .agg(
+            F.expr("max(ts_ms) AS ts_ms"),
+            F.expr("sum(if(position > 0, 0, pv)) AS pv"),
+            *[F.expr(f"sort_array(collect_set(seen.{name})) AS {name}") for name in ATTRIBUTES],
+        )
+    )
+
+
 def first_sightings(activity: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """When each user was first seen with each ``value`` of each ``attribute``. The attribute columns are arrays."""
     # Unlike unpivot, stack lets Spark reuse this shuffle in both passes of a running aggregate.
@@ -148,27 +167,45 @@ def start_activity(warehouse: Warehouse) -> StreamingQuery:
 def start_device_profiles(warehouse: Warehouse) -> StreamingQuery:
     """Keep the accumulated profile per user and window.
 
-    An event rebuilds its own window and the user's later ones, of which there are none unless it is late.
+    An event in or after its user's last window rebuilds just its own window, from the user's two rows of
+    ``CONDENSED_ACTIVITY``. Only an earlier event reads the user's whole activity, and rebuilds the later windows too.
     """
-    activity, profiles = warehouse.table(ACTIVITY), warehouse.table(DEVICE_PROFILES)
+    activity, summaries, profiles = map(warehouse.table, (ACTIVITY, CONDENSED_ACTIVITY, DEVICE_PROFILES))
+
+    def store(batch_id: int, *updates: tuple[KeyedTable, DataFrame, Transform]) -> None:
+        in_parallel(warehouse.spark, lambda update: update[0].replace(update[1], batch_id, update[2]), updates)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if profiles.is_new(before=batch_id):
-            profiles.replace(window_profiles(activity.read()), batch_id)
+            rows = activity.read()
+            store(batch_id, (profiles, window_profiles(rows), unchanged), (summaries, condensed(rows), unchanged))
             return
-        with cached(batch.groupBy("uid").agg(F.expr("min(window_ms) AS since"))) as touched:
-            of_touched = within("uid", value_ranges(touched, "uid"))
-
-            def with_since(rows: DataFrame) -> DataFrame:
-                return lookup_join(rows.where(of_touched), touched, ["uid"])
-
-            with cached(with_since(activity.lookup())) as history:
+        of_users = matching(batch.select("uid"))
+        with cached(summaries.read(of_users, before=batch_id)) as known, cached(_touched(batch, known)) as touched:
+            late, on_time = (touched.where(test).select("uid") for test in ("is_late", "NOT is_late"))
+            of_late, of_batch, stored = matching(late), matching(batch), activity.lookup()
+            recent = of_batch(stored).unionByName(known.join(batch, list(ACTIVITY.key), "left_anti"))
+            needed = of_late(stored).unionByName(recent.join(on_time, "uid", "left_semi"))
+            of_windows = matching(batch.select("uid", time_label("window_ms").alias("stt")))
+
+            def outdated(rows: DataFrame) -> DataFrame:
+                revised = lookup_join(of_late(rows), touched, ["uid"]).where("ts >= since").select(rows.columns)
+                return revised.unionByName(of_windows(rows).join(on_time, "uid", "left_semi"))
+
+            with cached(lookup_join(needed, touched, ["uid"])) as history:
                 rebuilt = window_profiles(history, "since")
-                profiles.replace(rebuilt, batch_id, lambda rows: with_since(rows).where("ts >= since").drop("since"))
+                store(batch_id, (profiles, rebuilt, outdated), (summaries, condensed(history), of_users))
 
     return warehouse.start_batches(DEVICE_PROFILES.name, warehouse.stream(ACTIVITY).select(*ACTIVITY.key), refresh)
 
 
+def _touched(windows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per user: ``since``, the first of the changed ``windows``, and ``is_late``: whether a later one is known."""
+    last = summaries.groupBy("uid").agg(F.expr("max(window_ms) AS last"))
+    first = windows.groupBy("uid").agg(F.expr("min(window_ms) AS since"))
+    return first.join(last, "uid", "left").selectExpr("uid", "since", "coalesce(since < last, false) AS is_late")
+
+
 def running_device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event of the app log, its user's event count and the devices and searches seen so far."""
     return running_profiles(materialize(distinct_events(user_events(Inputs(spark, data_dir).topic("topic_log")))))
