@@ -30,7 +30,7 @@ OPERATORS = {
     "lines": (remove_similar_lines, ["n_lines", "n_removed"]),
     "mixing": (lambda docs: plan_mix(docs, (3, 1, 2)), ["size", "source_size", "target", "copies", "taken"]),
     "language": (lambda docs: identify_languages(docs, train_language_model(docs, steps=5)), ["lang_pred", "score"]),
-    "repeats": (remove_repeats, ["removed", "remainder"]),
+    "repeats": (remove_repeats, ["removed", "remainder", "kept_text"]),
     "pii": (lambda docs: find_pii(docs, train_pii_model(docs, examples=100)), ["spans"]),
     "contamination": (
         lambda docs: find_contamination(docs, docs.withColumn("item_id", F.col("doc_id")).where("length(text) < 2")),

@@ -69,14 +69,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes when all repeated strings of 400 bytes are cut out, and a digest of what stays."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """Per document, what goes when all repeated strings of 400 bytes are cut out, and the ``text`` that stays."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(remainder, 256) AS kept_sha256",
+        "kept_text AS text",
     )
+    return cut.withColumn("removed_share", F.expr("n_removed / greatest(n_bytes, 1)"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

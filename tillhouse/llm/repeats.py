@@ -42,8 +42,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
 
     The other start may be in the same document and may overlap; strings never span documents. All occurrences go, the
     first too, so a repeated row loses everything unless it is shorter than ``length``. Adds ``removed`` (the maximal
-    removed runs as byte ``start`` and exclusive ``end``) and ``remainder`` (binary, as a cut may split a character).
-    A null text has an empty remainder.
+    removed runs as byte ``start`` and exclusive ``end``), ``remainder`` (binary, as a cut may split a character) and
+    ``kept_text`` (the same without broken characters at the ends of its stretches). Both are empty for a null text.
+    A very long text is cut into pieces like any other; a task needs about twenty times its size in memory.
     """
     if not 8 <= length <= _TILE:
         raise ValueError(f"The length must be between 8 and {_TILE} bytes.")
@@ -215,12 +216,13 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _cut_out(finding: Column) -> Column:
     runs = F.coalesce(finding.runs, F.array())
 
-    def remainder(text: Column) -> Column:
+    def results(text: Column) -> Column:
         starts = F.array_prepend(runs.getField("end"), F.lit(0).cast("long"))
         ends = F.array_append(runs.getField("start"), F.length(text).cast("long"))
         # Casting between bytes and strings changes nothing, and only strings can be joined in one step.
         gaps = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start).cast("string"))
-        return F.array_join(gaps, "").cast("binary")
+        mended = F.transform(gaps, lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit("\N{REPLACEMENT CHARACTER}")))
+        remainder, kept_text = F.array_join(gaps, "").cast("binary"), F.array_join(mended, "")
+        return F.struct(runs.alias("removed"), remainder.alias("remainder"), kept_text.alias("kept_text"))
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    return F.struct(runs.alias("removed"), bind(text, remainder).alias("remainder"))
+    return bind(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), results)
