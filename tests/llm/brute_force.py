@@ -1,6 +1,7 @@
 """Slow and obvious versions of the exact corpus operators."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
@@ -131,3 +132,45 @@ def mix_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, fl
             return capped | {source: per_weight * weights[source] for source in others}
         capped |= over
     return capped
+
+
+def product_codes(vectors: Sequence[Sequence[float]], parts: int = 16, entries: int = 64) -> tuple[list, list]:
+    """The codebooks after two rounds, and each vector's code and error. The first vectors are the seeds."""
+    width = len(vectors[0]) // parts
+    integers = [[math.floor(256 * x) for x in vector] for vector in vectors]
+
+    def nearest(point: list[int], codebook: list[list[int]]) -> tuple[int, int]:
+        return min((sum((x - y) ** 2 for x, y in zip(point, entry)), at) for at, entry in enumerate(codebook))
+
+    codebooks, found = [], []
+    for part in range(parts):
+        points = [vector[part * width : (part + 1) * width] for vector in integers]
+        codebook = points[:entries]
+        for _ in range(2):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest(point, codebook)[1]].append(point)
+            for at, own in members.items():
+                codebook[at] = [sum(axis) // len(own) for axis in zip(*own)]
+        codebooks.append(codebook)
+        found.append([nearest(point, codebook) for point in points])
+    return codebooks, [(bytes(at for _, at in row), sum(error for error, _ in row)) for row in zip(*found)]
+
+
+def phrase_counts(texts: Sequence[str | None], max_words: int = 4) -> Counter:
+    pieces = [piece for text in texts for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text))]
+    return Counter(run for piece in pieces for length in range(max_words) for run in runs(words(piece), length + 1))
+
+
+def collocations(texts: Sequence[str | None], min_count: int = 30) -> list[tuple]:
+    """``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score`` of one language's phrases, the best first."""
+    counts, found = phrase_counts(texts), []
+    total = sum(count for phrase, count in counts.items() if len(phrase) == 1)
+    candidates = {phrase: count for phrase, count in counts.items() if len(phrase) > 1 and count >= min_count}
+    for phrase, count in candidates.items():
+        holders = [other for other in candidates if len(other) > len(phrase) and phrase in runs(other, len(phrase))]
+        if all(100 * counts[other] < 80 * count for other in holders):
+            cuts = [(counts[phrase[:cut]], counts[phrase[cut:]]) for cut in range(1, len(phrase))]
+            weakest = min(cuts, key=lambda cut: 2_000_000 * count // sum(cut))
+            found.append((" ".join(phrase), count, *weakest, total, 2_000_000 * count // sum(weakest)))
+    return sorted(found, key=lambda row: (-row[-1], -row[1], row[0].encode()))

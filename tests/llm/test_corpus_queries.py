@@ -26,6 +26,23 @@ def test_query_returns_what_its_sql_states(spark, test_data, name):
     assert_equals_sql(result, queries.expected_sql(name), test_data / "sf0.001")
 
 
+@pytest.mark.parametrize("name", ["archived_pages", "top_collocations"])
+def test_query_returns_what_its_sql_states_on_the_larger_sample(spark, data_dir, name):
+    result = getattr(queries, name)(spark, str(data_dir)).toArrow()
+    assert result.num_rows > 100
+    assert_equals_sql(result, queries.expected_sql(name), data_dir)
+
+
+def test_embedding_codes(spark, data_dir):
+    vectors, labels = (column(data_dir, "embeddings", name, "vec_id") for name in ("embedding", "label"))
+    codebooks, codes = brute_force.product_codes([vectors[at] for at in sorted(vectors)])
+    coded = dict(zip(sorted(vectors), codes))
+    totals = {label: sum(coded[at][1] for at in coded if labels[at] == label) for label in set(labels.values())}
+    digest = brute_force.sha256(",".join(str(x) for book in codebooks for entry in book for x in entry).encode())
+    expected = [(at, code.hex(), error, totals[labels[at]], digest) for at, (code, error) in coded.items()]
+    assert sorted(map(tuple, queries.embedding_codes(spark, data_dir).collect())) == expected
+
+
 def test_page_articles(spark, data_dir):
     pages, found = column(data_dir, "pages", "html", "page_id"), queries.page_articles(spark, data_dir).collect()
     assert sorted(row.page_id for row in found) == sorted(pages)

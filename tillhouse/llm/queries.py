@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text), each as ``<name>.parquet``. Every query returns a row per input
-row. Plain DuckDB statements of the exact results lie in ``sql/``.
+(page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label), each as
+``<name>.parquet``. Plain DuckDB statements of the exact results lie in ``sql/``.
 """
 
 from pathlib import Path
@@ -10,7 +10,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.archives import mark_revisits, page_records, read_archives, resolve_revisits, write_archives
+from tillhouse.llm.collocations import best_collocations, find_collocations
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.frames import checkpointed
 from tillhouse.llm.html_text import extract_articles
 from tillhouse.llm.language import identify_languages, train_language_model
 from tillhouse.llm.line_dedup import remove_similar_lines
@@ -21,6 +24,8 @@ from tillhouse.llm.pii_patterns import PATTERN_KINDS
 from tillhouse.llm.quality import BASE_COUNTS, apply_quality_rules, learn_quality_rules
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tillhouse.llm.vector_codes import encode_vectors, train_codebooks
+from tillhouse.session import scratch_folder
 
 # Dealt out over the sources in code-point order.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -127,6 +132,30 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector's code of 16 bytes in hex, its error, its label's total error, and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = checkpointed(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", "label"))
+    totals = checkpointed(coded.groupBy(F.col("label").alias("group")).agg(F.try_sum("error").alias("label_error")))
+    return coded.join(totals, F.expr("label <=> group")).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.sha256()}' AS codebooks_sha256"
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from web archives in which repeated payloads of 100 bytes or more are revisits."""
+    folder = scratch_folder(spark)
+    write_archives(mark_revisits(page_records(read_table(spark, data_dir, "pages"))), folder)
+    resolved = resolve_revisits(read_archives(spark, folder).drop("http_head", "payload"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    return best_collocations(find_collocations(read_table(spark, data_dir, "documents")))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

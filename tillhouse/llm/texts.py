@@ -1,7 +1,8 @@
 """Word boundaries and hashes for many texts at once, as used inside tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,19 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, Block]]:
         yield first, Block(binary[first:end].to_pylist())
 
 
+def slabs(items: Iterable, limit: int, size: Callable[[object], int] = attrgetter("nbytes")) -> Iterator[list]:
+    """Consecutive items, such as Arrow batches, in lists that end as soon as their sizes reach ``limit``."""
+    slab, filled = [], 0
+    for item in items:
+        slab.append(item)
+        filled += size(item)
+        if filled >= limit:
+            yield slab
+            slab, filled = [], 0
+    if slab:
+        yield slab
+
+
 def per_block(compute: Callable[[Block], dict[str, object]]) -> Callable[[pa.Array], pa.Array]:
     """Turn a function from a block to named columns, one value per text, into one from texts to structs."""
 
