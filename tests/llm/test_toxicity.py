@@ -1,10 +1,13 @@
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_order, prose
+from tillhouse.llm import toxicity
 from tillhouse.llm.recurrent import AttentiveGru
+from tillhouse.llm.texts import Block
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
 
 # Made-up insults. Each is given a random ending, so that whole words rarely recur.
@@ -47,6 +50,49 @@ def test_gradients_equal_finite_differences():
             assert gradient[at] == pytest.approx(slope, abs=1e-6)
 
 
+def plain_logit(network: AttentiveGru, inputs: list[np.ndarray], n_words: int) -> float:
+    """One window, word by word. Inputs past ``n_words`` are padding."""
+
+    def states(side: int, sequence: list[np.ndarray]) -> list[np.ndarray]:
+        found = [np.zeros(toxicity.UNITS)]
+        for word in sequence:
+            given = np.split(network.feed[side] @ word + network.offset[side, :, 0], 3)
+            echo = np.split(network.loop[side] @ found[-1], 3)
+            update, reset = (1 / (1 + np.exp(-given[gate] - echo[gate])) for gate in (0, 1))
+            found.append((1 - update) * found[-1] + update * np.tanh(given[2] + reset * echo[2]))
+        return found[1:]
+
+    both = np.hstack([states(0, inputs), states(1, inputs[::-1])[::-1]])[:n_words]
+    attention = np.exp(both @ network.attention)
+    return attention @ both @ network.output / attention.sum() + network.bias[0]
+
+
+def test_scores_equal_a_plain_loop_over_all_windows(spark, model):
+    numbers = {feature: number for number, feature in enumerate(model.known.tolist())}
+
+    def as_input(word: str) -> np.ndarray:
+        own = [numbers.get(feature, -1) for feature in toxicity._Words(Block([word.encode()])).features[0].tolist()]
+        return np.concatenate([model.embeddings[own[0]], model.embeddings[own[1:]].sum(axis=0), model.ratios[own]])
+
+    # Untrained weights keep the scores away from 0 and 1, where all windows would look alike.
+    network = AttentiveGru.untrained(len(as_input("a")), toxicity.UNITS, np.random.default_rng(21))
+    texts, expected = [prose(Random(size), size - 1) + " zugzugek" for size in (1, 31, 32, 33, 56, 57, 130)], []
+    for words in map(str.split, texts):
+        inputs = [*map(as_input, words), *[0 * as_input("a")] * toxicity.WINDOW]
+        starts = range(0, max(len(words) - toxicity.WINDOW + toxicity.STRIDE, 1), toxicity.STRIDE)
+        worst = max(plain_logit(network, inputs[at : at + toxicity.WINDOW], len(words) - at) for at in starts)
+        expected.append((pytest.approx(1 / (1 + np.exp(-worst)), abs=1e-4),))
+    assert in_order(score_toxicity(documents(spark, texts), replace(model, network=network)), "score") == expected
+
+
+def test_a_corpus_of_only_long_texts_is_learned_from(spark):
+    random = Random(22)
+    docs = documents(spark, [f"{prose(random, 3000)} {text(random, number % 2 == 0)}" for number in range(100)])
+    labels = spark.createDataFrame([(number, int(number % 2 == 0)) for number in range(80)], LABELS)
+    scored = score_toxicity(docs.where("doc_id >= 80"), train_toxicity_model(docs, labels))
+    assert in_order(scored, "octet_length(text) > 20000", "score >= 0.3") == [(True, True), (True, False)] * 10
+
+
 def test_held_out_texts(spark, model):
     random, truth = Random(19), [number % 4 == 0 for number in range(400)]
     scored = score_toxicity(documents(spark, [text(random, is_toxic) for is_toxic in truth]), model)

@@ -3,9 +3,10 @@
 A word enters the network as itself and as character n-grams from its beginning and end, so unseen inflections still
 count. Each of these has a learned embedding and a log-count ratio (Wang and Manning, 2012), which lets the network
 learn from few labels. A document is as toxic as its worst window. Labels name no window, so training alternates
-between finding each document's worst window and learning from it.
+between finding each document's worst window, which executors do over whole texts, and learning from those windows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import in_tasks, with_fields
+from tillhouse.llm.frames import checkpointed, in_tasks, with_fields
 from tillhouse.llm.recurrent import AttentiveGru
-from tillhouse.llm.texts import Block, enumerate_each, per_block, sorted_distinct
+from tillhouse.llm.texts import Block, blocks, enumerate_each, per_block, sorted_distinct
 from tillhouse.llm.training import Adam, labelled_sample, sigmoid
 
 # Words per window, and between the starts of windows.
@@ -33,6 +34,7 @@ UNITS = 12
 # A word or n-gram is known if this many training documents hold it.
 MIN_DOCUMENTS = 2
 
+_TEXTS_PER_TASK = 500
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 512
 
@@ -55,31 +57,37 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_size: int = 4_000,
-    max_bytes: int = 20_000,
+    vocabulary_size: int = 1 << 20,
     passes: int = 3,
     steps: int = 80,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn ``toxic`` (1 or 0) of ``labels`` from at most ``sample_size`` documents of at most ``max_bytes`` each.
+    """Learn ``toxic`` (1 or 0) of ``labels`` from at most ``sample_size`` whole documents of any length.
 
-    Null labels are ignored, and a document labelled both ways is toxic. Training picks windows ``passes`` times and
-    makes ``steps`` updates after each.
+    The model knows the ``vocabulary_size`` words and n-grams that most of them hold. Null labels are ignored, and a
+    document labelled both ways is toxic. Training picks one window per document ``passes`` times, the last of equally
+    bad ones, and makes ``steps`` updates after each.
     """
-    affordable = docs.where(F.octet_length(F.col("text").cast("string")) <= max_bytes)
-    sample = labelled_sample(affordable, labels, "toxic", sample_size).withColumn("text", F.make_valid_utf8("text"))
-    table = sample.toArrow().sort_by("doc_id")
-    is_toxic, population = table["label"].to_numpy() != 0, table["population"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(float(is_toxic.any()))
-    prevalence = population[is_toxic][0] / (population[is_toxic][0] + population[~is_toxic][0])
-    block = Block(pc.utf8_lower(table["text"]).cast(pa.binary()).to_pylist())
-    return _fit(_Words(block), is_toxic, float(prevalence), passes, steps, np.random.default_rng(seed))
+    drawn = labelled_sample(docs, labels, "toxic", sample_size).repartition(max(sample_size // _TEXTS_PER_TASK, 1))
+    sample = checkpointed(drawn.withColumns({"toxic": F.expr("boolean(label)"), "text": F.make_valid_utf8("text")}))
+    sizes = {row.toxic: row for row in sample.groupBy("toxic").agg(F.count("*"), F.max("population")).collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(float(True in sizes))
+    toxic_share, prevalence = (sizes[True][at] / (sizes[True][at] + sizes[False][at]) for at in (1, 2))
+    known, counts = _document_counts(sample, vocabulary_size)
+    # A training text is left out of the counts that it is judged by, just as a new text will be.
+    ratios = [_log_count_ratios(counts - own, toxic_share) for own in np.eye(2)]
+    embeddings, network = _fit(sample, known, ratios, passes, steps, np.random.default_rng(seed))
+    # The batches held both labels equally often, so their true odds are added afterwards.
+    network.bias[0] += np.log(prevalence / (1 - prevalence))
+    return ToxicityModel(prevalence, known, _log_count_ratios(counts, toxic_share), embeddings, network)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the probability that the row is toxic, from its whole ``text`` and nothing else.
 
-    With a trained network, a text that is null or has no words scores 0.
+    With a trained network, a text that is null or has no words scores 0. All windows of a very long text are scored; a
+    task needs about thirty times its longest text in memory.
     """
     if model.network is None:
         return docs.withColumn("score", F.lit(model.prevalence))
@@ -145,18 +153,31 @@ def _scores(model: ToxicityModel, known: pd.Index, words: _Words) -> np.ndarray:
     return np.where(words.counts > 0, sigmoid(worst).round(4), 0.0)
 
 
-def _document_counts(words: _Words, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Array, _Words]]:
+    """The sample's texts in blocks of one label, each with its documents' ids."""
+    for batch in batches:
+        for toxic in (False, True):
+            own = batch.filter(pc.equal(batch["toxic"], toxic))
+            for first, block in blocks(pc.utf8_lower(own["text"])):
+                yield toxic, own["doc_id"][first : first + len(block)].cast(pa.int64()), _Words(block)
+
+
+def _document_counts(sample: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
     """The known hashes, and for each, and last for the unknown, how many clean and how many toxic texts hold it."""
-    held = sorted_distinct(np.repeat(np.arange(len(is_toxic)), words.counts) << 32 | words.codes)
-    known, counts = [], []
-    for column in words.features.T:
-        hashes, numbers = np.unique(column, return_inverse=True)
-        pairs = sorted_distinct(held >> 32 << 32 | numbers[held & 0xFFFFFFFF])
-        found = np.bincount(2 * (pairs & 0xFFFFFFFF) + is_toxic[pairs >> 32], minlength=2 * len(hashes)).reshape(-1, 2)
-        common = found.sum(axis=1) >= MIN_DOCUMENTS
-        known.append(hashes[common])
-        counts.append(found[common])
-    return np.concatenate(known), np.concatenate([*counts, [[0, 0]]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, ids, words in _words_by_label(batches):
+            held = sorted_distinct(np.repeat(np.arange(len(ids)), words.counts) << 32 | words.codes)
+            for column in words.features.T:
+                hashes, numbers = np.unique(column, return_inverse=True)
+                texts = np.bincount(sorted_distinct(held >> 32 << 32 | numbers[held & 0xFFFFFFFF]) & 0xFFFFFFFF)
+                yield pa.record_batch({"hash": hashes.view(np.int64), "texts": texts, "toxic": texts * toxic})
+
+    counted = sample.mapInArrow(count, "hash long, texts long, toxic long").groupBy("hash")
+    totals = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    commonest = totals.where(F.col("texts") >= MIN_DOCUMENTS).orderBy(F.desc("texts"), "hash").limit(vocabulary_size)
+    known, texts, toxic = (column.to_numpy() for column in commonest.toArrow().columns)
+    return known.view(np.uint64), np.concatenate([np.column_stack([texts - toxic, toxic]), [[0, 0]]])
 
 
 def _log_count_ratios(counts: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -166,41 +187,57 @@ def _log_count_ratios(counts: np.ndarray, toxic_share: float) -> np.ndarray:
     return np.where(counts.sum(axis=1) >= MIN_DOCUMENTS, np.maximum(ratios, 0) / 2, 0).astype(np.float32)
 
 
-def _fit(
-    words: _Words, is_toxic: np.ndarray, prevalence: float, passes: int, steps: int, random: np.random.Generator
-) -> ToxicityModel:
-    known, counts = _document_counts(words, is_toxic)
-    features = _numbered(words.features, pd.Index(known))
-    all_windows, sizes = words.windows()
-    windows = [all_windows[np.repeat(is_toxic == label, sizes)] for label in (0, 1)]
-    # A training text is left out of the counts that it is judged by, just as a new text will be.
-    ratios = [_log_count_ratios(counts - own, is_toxic.mean())[features] for own in np.eye(2)]
+def _worst_windows(
+    sample: DataFrame, known: np.ndarray, ratios: list[np.ndarray], trained: tuple[np.ndarray, AttentiveGru] | None
+) -> list[np.ndarray]:
+    """For clean and for toxic texts, the numbered features of each text's worst window, as texts x words x features.
 
-    embeddings = np.zeros((len(counts), EMBEDDING), np.float32)
-    network = AttentiveGru.untrained(2 * EMBEDDING + features.shape[1], UNITS, random)
+    Before any training, that is the window with the most telling word. Padding is -2, and so told from unknown words.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast((known, ratios, trained and trained[0]))
+    network = trained and trained[1]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, ratios_by_label, embeddings = shared.value
+        index = pd.Index(hashes)
+        for toxic, ids, words in _words_by_label(batches):
+            features, (windows, sizes) = _numbered(words.features, index), words.windows()
+            own = ratios_by_label[toxic][features]
+            if network:
+                suspicion = _logits(network, _inputs(embeddings, features, own), windows)
+            else:
+                suspicion = own.sum(axis=1)[windows].max(axis=1)
+            features[-1] = -2
+            worst = [window.tobytes() for window in features.astype(np.int32)[windows[_best_of_each(suspicion, sizes)]]]
+            yield pa.record_batch({"doc_id": ids, "toxic": [toxic] * len(ids), "window": worst})
+
+    picked = sample.mapInArrow(pick, "doc_id long, toxic boolean, window binary").toArrow().sort_by("doc_id")
+    shared.unpersist()
+    windows = np.frombuffer(b"".join(picked["window"].to_pylist()), np.int32).reshape(len(picked), WINDOW, -1)
+    return [windows[picked["toxic"].to_numpy() == toxic] for toxic in (False, True)]
+
+
+def _fit(
+    sample: DataFrame, known: np.ndarray, ratios: list[np.ndarray], passes: int, steps: int, random: np.random.Generator
+) -> tuple[np.ndarray, AttentiveGru]:
+    embeddings = np.zeros((len(known) + 1, EMBEDDING), np.float32)
+    network = AttentiveGru.untrained(2 * EMBEDDING + len(PREFIXES) + 2, UNITS, random)
     optimizer = Adam(vars(network), 0.03, passes * steps)
     labels = np.repeat(np.float32([0, 1]), _TRAINING_BATCH // 2)
-    worst = [windows[0][:0], None]
+    all_clean = []
     for done in range(passes):
-        for label in (0, 1):
-            if done:
-                suspicion = _logits(network, _inputs(embeddings, features, ratios[label]), windows[label])
-            else:
-                suspicion = ratios[label].sum(axis=1)[windows[label]].max(axis=1)
-            found = windows[label][_best_of_each(suspicion, sizes[is_toxic == label])]
-            # Every window of a clean text is clean, so its earlier picks remain good examples.
-            worst[label] = found if label else np.concatenate([worst[0], found])
+        clean, toxic = _worst_windows(sample, known, ratios, (embeddings, network) if done else None)
+        # Every window of a clean text is clean, so its earlier picks remain good examples.
+        all_clean.append(clean)
+        worst = [np.concatenate(all_clean), toxic]
         for _ in range(steps):
-            halves = [random.choice(candidates, _TRAINING_BATCH // 2).T for candidates in worst]
-            batch = np.hstack(halves)
-            inputs = _inputs(embeddings, features[batch], np.hstack([own[half] for own, half in zip(ratios, halves)]))
-            gradients, input_errors = network.gradients(inputs, batch >= 0, labels)
+            halves = [random.choice(candidates, _TRAINING_BATCH // 2).swapaxes(0, 1) for candidates in worst]
+            is_word, features = np.hstack(halves)[..., 0] >= -1, np.maximum(np.hstack(halves), -1)
+            own = np.hstack([own[half] for own, half in zip(ratios, np.hsplit(features, 2))])
+            gradients, input_errors = network.gradients(_inputs(embeddings, features, own), is_word, labels)
             optimizer.update(gradients)
-            _nudge_embeddings(embeddings, features[batch], input_errors)
-
-    # The batches held both labels equally often, so their true odds are added afterwards.
-    network.bias[0] += np.log(prevalence / (1 - prevalence))
-    return ToxicityModel(prevalence, known, _log_count_ratios(counts, is_toxic.mean()), embeddings, network)
+            _nudge_embeddings(embeddings, features, input_errors)
+    return embeddings, network
 
 
 def _best_of_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
