@@ -1,5 +1,6 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
+import re
 from collections.abc import Iterator
 from random import Random
 
@@ -10,13 +11,42 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
-from tillhouse.llm.pii import find_pii, mask_pii, train_pii_model
+from tillhouse.llm.pii import draw_excerpts, find_pii, mask_pii, train_pii_model
 from tillhouse.llm.pii_examples import labelled_examples
 from tillhouse.llm.pii_patterns import pattern_spans
 from tillhouse.llm.semi_crf import Lattice, Segment, SemiCrf
 
 PIECES = [*"a_@@..- +(é٣1", "25", "256", "0007", "1.2.3", "b@c.d", "4111 1111 1111 1111", "+1 (555) 010"]
 
+# Written by hand, with the true spans in square brackets.
+SENTENCES = """
+Dr. [Smith] will see you now.
+Dear Valued Customer, your parcel is on its way.
+Sales rose in 2019 2020 2021 2022 and then fell.
+The report by [John Smith] came out on Monday.
+She moved to [221B Baker St] last winter.
+Wir wohnen in der [Hauptstraße 12] neben der Schule.
+Please thank Mrs. [Okafor] and Prof. [Li Wen] for their help.
+Hello [Maria], are you coming tonight?
+The New York Stock Exchange opens at 9:30.
+Chapter 12 explains the Roman Empire in 40 pages.
+Our office at [1600 Larkspur Avenue] closes early.
+Ring me on [(020) 555-0147] after six.
+My name is [Tariq Rahman] and I teach chemistry.
+Hello World is the first program that most people write.
+Upgrade to version 3.11.4 before 2024-06-30.
+The card [5500 1234 5678 9011] was declined twice.
+Her SSN is [219-09-9999], according to the form.
+Put password=[h7Kq92LmZx41] into the settings file.
+Herr [Lindner] wartet am [Birkenweg 4a] auf das Taxi.
+It was [Sophie Marchand] who found the mistake.
+About 300 Spanish Soldiers crossed the river in 1810.
+Room 101 is on the first floor, past Gate 7.
+[Oluwaseun Adeyemi] signed the lease yesterday.
+The bakery at [14 rue des Lilas] sells out by noon.
+Send the keys to Mr. [Van Dyke], [9 Old Mill Lane].
+""".strip().splitlines()
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -79,6 +109,31 @@ def test_held_out_spans(spark, model):
     assert len(wanted & got) >= 0.95 * max(len(wanted), len(got))
 
 
+def test_hand_written_sentences(spark, model):
+    texts = [re.sub(r"[][]", "", sentence) for sentence in SENTENCES]
+    wanted = {(at, entity) for at, sentence in enumerate(SENTENCES) for entity in re.findall(r"\[(.*?)]", sentence)}
+    found = in_order(find_pii(documents(spark, texts), model), "spans")
+    got = {(at, texts[at][span.start : span.end]) for at, (spans,) in enumerate(found) for span in spans}
+    assert len(wanted & got) >= 0.9 * len(got), got - wanted
+    assert len(wanted & got) >= 0.8 * len(wanted), wanted - got
+
+
+def test_excerpts_come_from_all_over_a_text_and_cut_no_match(spark):
+    random = Random(13)
+    entities = ["4111 1111 1111 1111", "+49 30 1234 5678", f"{'x' * 300}@example.org"] * 20
+    text = " ".join(f"{prose(random, random.randrange(5, 60))} {entity}" for entity in entities)
+    drawn = draw_excerpts(documents(spark, [text]), sample_size=1, count=1000, excerpt_words=16)
+    assert sorted(" ".join(drawn).split()) == sorted(text.split())
+    assert sum(len(pattern_spans(excerpt)) for excerpt in drawn) == len(entities)
+    assert len(draw_excerpts(documents(spark, [text]), sample_size=1, count=30, excerpt_words=16)) == 30
+
+
+def test_of_segmentations_that_tie_the_first_from_the_left_wins():
+    field = SemiCrf(np.zeros((1, 2)), np.zeros((2, 2)))
+    rivals = [Segment(1, 2, 0, 1.0), Segment(0, 1, 1, 1.0), Segment(0, 1, 0, 1.0), Segment(5, 5, 0, 0.0)]
+    assert field.best_segmentation(rivals) == [Segment(0, 1, 0, 1.0)]
+
+
 def test_clean_texts_have_no_spans_and_long_ones_are_read_to_the_end(spark, model):
     long = prose(Random(12), 200_000)
     texts = [*ODD_TEXTS, f"{'a' * 300_000} @ {'.' * 300_000}", f"{long} call 030 1234 5678"]

@@ -1,11 +1,11 @@
 """Finding and masking personal data: validated patterns, and a semi-Markov CRF for what they cannot see.
 
 The model judges whole candidate spans, by their outline, digits and length as well as their surroundings. It adds
-local phone numbers, mistyped card numbers, social security numbers, credentials, titled names and street addresses.
+local phone numbers, mistyped card numbers, social security numbers, credentials, names and street addresses.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import semi_crf
-from tillhouse.llm.frames import in_tasks, with_fields
-from tillhouse.llm.pii_examples import CUE_WORDS, KINDS, excerpt, labelled_examples
+from tillhouse.llm.frames import checkpointed, in_tasks, with_fields
+from tillhouse.llm.pii_examples import CUE_CLASSES, KINDS, STREET_ENDINGS, excerpts, labelled_examples
 from tillhouse.llm.pii_patterns import Span, pattern_spans
 from tillhouse.llm.semi_crf import SLOT_BITS, Lattice, Segment, SemiCrf
 from tillhouse.llm.texts import Block, counts_up_to, per_block, true_runs
@@ -31,39 +31,68 @@ MAX_TOKENS = 5
 SEPARATORS = b" \t\n\v\f\r!\"#$%&'*,:;<=>?[]{|}"
 _LOWER, _UPPER, _DIGIT, _AT, _DOT, _DASH, _BRACKET, _OTHER = (1 << bit for bit in range(8))
 
+_STREET_ENDINGS = tuple(ending.encode() for ending in STREET_ENDINGS)
+
+_TEXTS_PER_TASK = 500
 _TILE = 1 << 13
 _CONTEXT = 2
 _EXAMPLES_PER_BATCH = 48
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
 
 
+class Cues(NamedTuple):
+    """The hashes of the words that a model tells apart, and the class of each, counted from 2."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+
+
 @dataclass(frozen=True)
 class PiiModel:
     kinds: tuple[str, ...]
-    cues: np.ndarray
+    cues: Cues
     field: SemiCrf
 
 
-def train_pii_model(docs: DataFrame, sample_size: int = 4_000, examples: int = 6_000, seed: int = 0) -> PiiModel:
+def train_pii_model(
+    docs: DataFrame, sample_size: int = 4_000, examples: int = 9_000, excerpt_words: int = 16, seed: int = 0
+) -> PiiModel:
     """Learn from ``examples`` weakly labelled excerpts of at most ``sample_size`` documents; see ``pii_examples``."""
+    return fit_pii_model(labelled_examples(draw_excerpts(docs, sample_size, examples, excerpt_words), examples, seed))
+
+
+def draw_excerpts(docs: DataFrame, sample_size: int, count: int, excerpt_words: int) -> list[str]:
+    """At most ``count`` distinct excerpts of ``excerpt_words`` words, from anywhere in ``sample_size`` documents.
+
+    Executors cut the whole texts. Up to a fifth of the draw goes to excerpts with a pattern match.
+    """
 
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([excerpt(text.as_py()) for text in texts], pa.string())
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [excerpt for text in batch["text"].to_pylist() for excerpt in excerpts(text, excerpt_words)]
+            matched = pa.array([bool(pattern_spans(excerpt)) for excerpt in found], pa.bool_())
+            yield pa.record_batch({"excerpt": pa.array(found, pa.string()), "has_match": matched})
 
     sample = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("any")), "any", sample_size)
-    table = sample.select("doc_id", in_tasks(cut, "string", F.make_valid_utf8("text")).alias("excerpt")).toArrow()
-    return fit_pii_model(labelled_examples(table.sort_by("doc_id")["excerpt"].to_pylist(), examples, seed))
+    texts = sample.select(F.make_valid_utf8("text").alias("text")).repartition(max(sample_size // _TEXTS_PER_TASK, 1))
+    pool = checkpointed(texts.mapInArrow(cut, "excerpt string, has_match boolean").distinct())
+    shuffled = pool.withColumn("lot", F.xxhash64("excerpt")).orderBy("lot")
+    drawn = shuffled.where("has_match").take(count // 5)
+    drawn += shuffled.where("NOT has_match").take(count - len(drawn))
+    # The draw went by the upper bits of the lots, so the lower ones mix both kinds.
+    return [row.excerpt for row in sorted(drawn, key=lambda row: row.lot & 0xFFFFFFFF)]
 
 
 def fit_pii_model(
     examples: Iterable[tuple[str, Sequence[Span]]],
     kinds: Sequence[str] = KINDS,
-    cue_words: Sequence[str] = CUE_WORDS,
+    cue_classes: Sequence[Sequence[str]] = CUE_CLASSES,
     epochs: int = 2,
 ) -> PiiModel:
-    """Learn from short texts with their true spans. Words other than ``cue_words`` count only by their shape."""
-    listed = Block([word.encode() for word in cue_words]).lowered()
-    cues = listed.hashes(listed.starts, listed.ends)
+    """Learn from short texts with their true spans. A word counts by its shape and its first class among the cues."""
+    listed = Block([word.encode() for words in cue_classes for word in words]).lowered()
+    classes = np.repeat(np.arange(len(cue_classes)) + 2, list(map(len, cue_classes)))
+    cues = Cues(listed.hashes(listed.starts, listed.ends), classes)
     batches = []
     for batch in batched(examples, _EXAMPLES_PER_BATCH):
         block = Block([text.encode() for text, _ in batch])
@@ -77,7 +106,9 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``spans``: ``kind``, ``start``, exclusive ``end`` and ``by_pattern`` of all personal data in ``text``.
 
     Positions count code points, and spans are ordered by kind, then start. Every pattern match is listed, and a span
-    of the model unless it overlaps one. Each row is read on its own and in full; a null text has no spans.
+    of the model unless it overlaps one of another kind or lies inside one: the pattern for emails, say, misses all
+    that precedes an accent. Of segmentations that score the same, the first from the left wins. A null text has no
+    spans. Each row is read on its own and in full, for which a task needs about thirty times its longest text.
     """
     schema = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
     find = per_block(lambda block: {"spans": pa.array(_all_spans(block, model), _SPANS)})
@@ -129,20 +160,26 @@ def _character_class(byte: int) -> int:
 _CLASSES = bytes(map(_character_class, range(256)))
 
 
-def _tokenize(block: Block, cues: np.ndarray) -> _Tokens:
+def _tokenize(block: Block, cues: Cues) -> _Tokens:
     classes = np.frombuffer(bytearray(block.data).translate(_CLASSES), np.uint8)
     classes[:-1] *= (classes[:-1] != _DOT) | (classes[1:] != 0)
     starts, ends = true_runs(classes != 0)
+    # In UTF-8 the accented Latin capitals are C3 80 to C3 9E.
+    classes[starts[(block.data[starts] == 0xC3) & (block.data[starts + 1] <= 0x9E)]] = _UPPER
     line_ends = block.line_ends()
-    digits = np.searchsorted(ends, np.flatnonzero(classes == _DIGIT), "right")
-    cue_numbers = pc.index_in(block.lowered().hashes(starts, ends), pa.array(cues)).fill_null(-1).to_numpy() + 1
+    digits = np.bincount(np.searchsorted(ends, np.flatnonzero(classes == _DIGIT), "right"), minlength=len(starts))
+    listed = pc.index_in(block.lowered().hashes(starts, ends), pa.array(cues.hashes)).fill_null(-1).to_numpy()
+    cue_numbers = np.append(cues.classes, 0)[listed]
+    # Before a number, a word that ends like a street name has class 1.
+    for token in np.flatnonzero((digits[1:] > 0) & (digits[:-1] == 0) & (cue_numbers[:-1] == 0)):
+        cue_numbers[token] = block.data[starts[token] : ends[token]].tobytes().endswith(_STREET_ENDINGS)
     return _Tokens(
         starts,
         ends,
         lines=np.repeat(np.arange(len(line_ends)), counts_up_to(starts, line_ends)),
         shapes=classes[starts].astype(np.uint32) << 8 | np.bitwise_or.reduceat(classes, starts),
         gaps=block.data[ends].astype(np.uint32),
-        digits=np.bincount(digits, minlength=len(starts)).astype(np.uint32),
+        digits=digits.astype(np.uint32),
         cues=cue_numbers.astype(np.uint32),
     )
 
@@ -171,17 +208,21 @@ def _lattice(tokens: _Tokens) -> Lattice:
         looks & ~np.uint32(0xFF00),
         near(cues, -2) << 16 | near(cues, -1),
         near(looks, -1),
+        cues << 16 | shapes,
     ]
-    closing = [shapes, cues, near(looks, 1) * (gaps == ord(" "))]
+    closing = [shapes, cues << 16 | shapes, near(looks, 1) * (gaps == ord(" "))]
 
-    whole = np.empty((MAX_TOKENS, 4, count), np.intp)
+    whole = np.empty((MAX_TOKENS, 5, count), np.intp)
+    # A word's role is its class and the kind of its first character. A span's pattern begins with the cues before it.
+    roles = cues << 8 | shapes >> 8
+    pattern = near(cues, -2) << 24 | near(cues, -1) << 16 | roles
     outline, digits, size, plain = looks, tokens.digits, lengths, is_plain
     for extra in range(MAX_TOKENS):
         if extra:
             outline = (outline * 0x01000193 + near(gaps, extra - 1)) * 0x01000193 + near(looks, extra)
             digits, size = digits + near(tokens.digits, extra), size + near(lengths, extra)
-            plain = plain + near(is_plain, extra)
-        features = [outline, outline * 31 + size, np.minimum(digits, 24), plain]
+            plain, pattern = plain + near(is_plain, extra), pattern * 0x01000193 + near(roles, extra)
+        features = [outline, outline * 31 + size, np.minimum(digits, 24), plain, pattern]
         whole[extra] = _slots(features, len(opening) + len(closing) + extra * len(features))
     allowed = np.stack([on_line[extra] for extra in range(MAX_TOKENS)])
     return Lattice(_slots(opening, 0), _slots(closing, len(opening)), whole, allowed, tokens.lines)
@@ -240,9 +281,11 @@ def _all_spans(block: Block, model: PiiModel) -> list[list[tuple]]:
     for number, text in enumerate(block.texts):
         spans = [(*span, True) for span in pattern_spans(text.decode())]
         if number in proposed:
-            taken = np.zeros(len(text), bool)
-            for _, start, end, _ in spans:
-                taken[start:end] = True
-            spans += [(*span, False) for span in proposed[number] if not taken[span.start : span.end].any()]
+            taken = np.full(len(text), -1, np.int8)
+            for kind, start, end, _ in spans:
+                taken[start:end] = order[kind]
+            for kind, start, end in proposed[number]:
+                if set(taken[start:end].tolist()) - {order[kind]} == {-1}:
+                    spans.append((kind, start, end, False))
         rows.append(sorted(spans, key=lambda span: (order[span[0]], span[1])))
     return rows

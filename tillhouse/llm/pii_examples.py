@@ -7,14 +7,14 @@ model sees the kinds that no pattern finds amid the corpus's own words.
 import re
 import string
 from collections.abc import Iterator, Sequence
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 from random import Random
 
 from tillhouse.llm.pii_patterns import Span, pattern_spans
 
 # How entities are commonly written: the entity in square brackets, alternatives in braces, and these wildcards:
 # ~9 digit, ~x hex digit, ~X capital or digit, ~z any letter or digit, each with an optional count or range of counts;
-# ~b number up to 255, ~w word of the corpus, ~W such a word with a capital, ~U one in capitals.
+# ~b number up to 255, ~y year, ~G given name, ~w word of the corpus, ~W such a word with a capital, ~U one in capitals.
 FORMS = {
     "email": ("[~w{|.~w|.~9(2)|_~w|~9(1-4)}@{~w|mail~9.example|~w-~w}.{com|org|net|de|co.uk}]",),
     "ip": ("[~b.~b.~b.~b]",),
@@ -31,16 +31,27 @@ FORMS = {
         '{password|secret|token|api_key}{=|: | = }"[{~x(16-40)|~z(16-40)}]"',
         "[AKIA~X(16)]",
     ),
-    "name": ("{Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Señor|Señora|Dear|name is|Name:} [~W ~W]",),
-    "address": ("[~9(1-4) ~W {|~W }{Street|Avenue|Road|Lane|Drive|Boulevard}]",),
+    "name": (
+        "{Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Señor|Señora} [{~W|~W|~W ~W|~G ~W|~W-~W}]",
+        "{name is|Name:} [{~W ~W|~G ~W|~G}]",
+        "{Dear|Hi|Hello} [~G{| ~W}]",
+        "[~G {~W|~W|~G ~W|~W-~W}]",
+    ),
+    "address": (
+        "[~9(1-4){|||A|B} ~W {|~W }{Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd}]",
+        "[~W{straße|weg|platz} ~9(1-3){|||a}]",
+    ),
 }
 LOOK_ALIKES = (
     "{version |Version |v|}~9.~9(1-2){|.~9(1-2)}{|.}",
-    "{19|20}~9(2){|-~9(2)-~9(2)|-20~9(2)}",
+    "~y{|-~9(2)-~9(2)|-~y}",
+    "~y ~y ~y{| ~y| ~y| ~y ~y}",
     "~9(2){.~9(2).|/~9(2)/}20~9(2)",
     "~9(1-7){|.| ~9(1-3)|.~9(2)| ~W| ~W ~W}",
     "~W ~W{| ~W| ~W ~W ~W}",
-    "{password|token|secret|call|name is|phone|Dear|Dr.|~W Street|road}",
+    "~W ~9(1-3){||a}",
+    "{password|token|secret|call|name is|phone|Dear|Dr.|~W Street|road|~Wweg|~G}",
+    "{Dear|Hi|Hello} ~W{| ~W}",
     "~U{|!!} ~U{|!!} ~U",
     "{is|Is|is is|name} ~W {~W|~w}",
 )
@@ -55,42 +66,57 @@ _ALPHABETS = {
     "z": string.ascii_letters + string.digits,
 }
 
-# The fixed words of the forms, which are the only words that the model tells apart.
+# Common given names in English, German, French and Spanish that are not also ordinary words.
+GIVEN_NAMES = """
+    Alice Ana Andreas Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christopher Claire Daniel David
+    Elizabeth Emily Emma Francisco François George Hans Helen Isabel Isabelle Jacques James Jane Jean Jennifer Jessica
+    John José Joseph Juan Julia Karen Klaus Laura Linda Lisa Luis Manuel Margaret Maria María Marie Mary Matthew Michael
+    Michel Monika Nancy Nathalie Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie
+    Stefan Steven Susan Thomas Ursula William Wolfgang
+""".split()
+# How German street names end.
+STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
+
+# The only words that the model tells apart, in classes: given names, years, titles, kinds of street, greetings, and
+# then each other fixed word of the forms on its own.
 _FIXED_TEXT = _WILDCARD.sub(" ", " ".join(form for forms in FORMS.values() for form in forms if "@" not in form))
-CUE_WORDS = tuple(sorted(set(re.findall(r"[^\W\d]{2,}", _FIXED_TEXT.lower()))))
+CUE_CLASSES = (
+    GIVEN_NAMES,
+    [str(year) for year in range(1900, 2100)],
+    "Mr Mrs Ms Dr Prof Herr Frau Mme Señor Señora".split(),
+    "Street Avenue Road Lane Drive Boulevard St Ave Rd".split(),
+    "Dear Hi Hello".split(),
+    *([word] for word in sorted(set(re.findall(r"[^\W\d]{2,}", _FIXED_TEXT.lower())))),
+)
 
-_EXCERPT_WORDS = 16
-_LONGEST_WORD = 100
 _LONG_CODE = re.compile(r"(?=[A-Za-z]{0,11}[0-9])[A-Za-z0-9]{12}")
 
 
-def excerpt(text: str) -> str:
-    """A few consecutive words: those around the first pattern match, or else from a place that the text decides."""
-    spans = pattern_spans(text)
-    words = text.split(" ")
-    middle = text.count(" ", 0, spans[0].start) if spans else Random(len(text)).randrange(len(words))
-    chosen = words[max(middle - _EXCERPT_WORDS // 2, 0) :][:_EXCERPT_WORDS]
-    return " ".join(filter(_has_known_label, chosen))
+def excerpts(text: str, length: int) -> list[str]:
+    """A whole text cut into stretches of ``length`` words. No cut falls inside a pattern match."""
+    inside = {position for span in pattern_spans(text) for position in range(span.start, span.end)}
+    ends = [stretch.end() for stretch in re.finditer(f"(?:[^ ]*+(?: |$)){{1,{length}}}", text)]
+    stretches = (text[start:end] for start, end in pairwise([0, *[end for end in ends if end not in inside]]))
+    return [" ".join(filter(_has_known_label, stretch.strip(" ").split(" "))) for stretch in stretches if stretch]
 
 
 def _has_known_label(word: str) -> bool:
     """A long string with digits that no pattern accepts may well be personal, so it must not pass for harmless."""
-    is_doubtful = _LONG_CODE.search(word) and not pattern_spans(word)
-    return len(word) <= _LONGEST_WORD and not is_doubtful
+    return word.isalpha() or not _LONG_CODE.search(word) or bool(pattern_spans(word))
 
 
-def labelled_examples(excerpts: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
+def labelled_examples(texts: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """``count`` texts with their true spans. Excerpts are used again, with other insertions, if there are fewer."""
     random = Random(seed)
-    vocabulary = sorted({word.lower() for text in excerpts for word in text.split() if word.isalpha()} | {"word"})
-    for text in islice(cycle(excerpts or [""]), count):
+    vocabulary = sorted({word.lower() for text in texts for word in text.split() if word.isalpha()} | {"word"})
+    for text in islice(cycle(texts or [""]), count):
         if spans := pattern_spans(text):
             yield text, spans
             continue
         words, spans = text.split(" "), []
         cut = random.randrange(len(words) + 1)
         text = " ".join([*words[:cut], ""])
-        for kind in random.choices([*KINDS, None, None, None], k=random.choice([0, 1, 1, 2])):
+        for kind in random.choices([*KINDS, "name", "address", *[None] * 5], k=random.choice([0, 1, 1, 2])):
             written = _fill(random.choice(FORMS.get(kind, LOOK_ALIKES)), vocabulary, random)
             if kind:
                 spans.append(Span(kind, len(text) + written.index("["), len(text) + written.index("]") - 1))
@@ -104,6 +130,7 @@ def _fill(form: str, vocabulary: Sequence[str], random: Random) -> str:
         if code in _ALPHABETS:
             return "".join(random.choices(_ALPHABETS[code], k=random.randint(int(least or 1), int(most or least or 1))))
         word = random.choice(vocabulary)
-        return {"b": str(random.randrange(256)), "w": word, "W": word.capitalize(), "U": word.upper()}[code]
+        words = {"w": word, "W": word.capitalize(), "U": word.upper(), "G": random.choice(GIVEN_NAMES)}
+        return words.get(code) or str(random.randrange(256) if code == "b" else random.randrange(1900, 2100))
 
     return _WILDCARD.sub(expand, _CHOICE.sub(lambda choice: random.choice(choice[1].split("|")), form))

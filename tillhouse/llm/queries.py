@@ -87,7 +87,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the pattern matches, and all spans as ``kind:start:end``."""
+    """Per document, counts and a digest of the pattern matches, and all spans as ``kind:start:end``, counted."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -102,6 +102,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, PATTERN_KINDS),
         F.sha2(listed(matches), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
