@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from html.parser import HTMLParser
 
 
 def words(text: str | None) -> list[str]:
@@ -174,3 +175,26 @@ def collocations(texts: Sequence[str | None], min_count: int = 30) -> list[tuple
             weakest = min(cuts, key=lambda cut: 2_000_000 * count // sum(cut))
             found.append((" ".join(phrase), count, *weakest, total, 2_000_000 * count // sum(weakest)))
     return sorted(found, key=lambda row: (-row[-1], -row[1], row[0].encode()))
+
+
+class ArticleElement(HTMLParser):
+    """The headings and paragraphs inside a page's ``<article>`` element, one per line of ``text``."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self._blocks, self._is_inside = [""], False
+        self.feed(page)
+        self.text = "\n".join(" ".join(block.split()) for block in self._blocks if block.strip())
+
+    def handle_starttag(self, tag: str, attributes: list) -> None:
+        self._is_inside |= tag == "article"
+        if tag in ("h1", "p"):
+            self._blocks.append("")
+        elif tag == "br":
+            self.handle_data(" ")
+
+    def handle_endtag(self, tag: str) -> None:
+        self._is_inside &= tag != "article"
+
+    def handle_data(self, data: str) -> None:
+        self._blocks[-1] += data if self._is_inside else ""

@@ -45,7 +45,8 @@ def test_embedding_codes(spark, data_dir):
 
 def test_page_articles(spark, data_dir):
     pages, found = column(data_dir, "pages", "html", "page_id"), queries.page_articles(spark, data_dir).collect()
-    assert sorted(row.page_id for row in found) == sorted(pages)
+    expected = [(page_id, brute_force.ArticleElement(page or "").text) for page_id, page in sorted(pages.items())]
+    assert sorted((row.page_id, row.text) for row in found) == expected
     assert all(row.n_chars == len(row.text) and "©" not in row.text and "track(" not in row.text for row in found)
     assert all(row.text for row in found if "</article>" in (pages[row.page_id] or ""))
 

@@ -93,6 +93,46 @@ def test_all_posts_of_a_front_page_stay():
     assert article_text(page).split("\n") == ["Monday", FIRST, "Friday", SECOND]
 
 
+@pytest.mark.parametrize(
+    ("inner", "kept"),
+    [
+        ('<section id="social-impact"><h2>Effects</h2><p>Few left.</p></section>', ["Effects", "Few left."]),
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<p>It closed at <span class="share-price">42 dollars</span> today', ["It closed at 42 dollars today"]),
+        ('<p>It was the first <i class="ad">advert</i> on the radio', ["It was the first advert on the radio"]),
+        ("<article><p>Ten: rain.</article><article><p>Noon: more rain.</article>", ["Ten: rain.", "Noon: more rain."]),
+        ("<p>See <a href=x>the full report of the committee</a>.</p>", ["See the full report of the committee."]),
+        (f'<div class="commentList"><p>{SECOND}</div><div class="adSlot">{SECOND}</div>', []),
+        ('<p><span class="sponsored">Buy boots now!</span></p><div class="share-widget-7">Share</div>', []),
+        (f"<section><h2>2 Comments</h2>{f'<article><p>{SECOND}</article>' * 2}</section>", []),
+    ],
+)
+def test_names_and_links_are_weighed_block_by_block(inner, kept):
+    page = f'{MENU}<article class="post comments-open"><h2>The flood</h2><p>{FIRST}</p>{inner}<p>{FIRST}</p></article>'
+    assert article_text(page).split("\n") == ["The flood", FIRST, *kept, FIRST]
+
+
+@pytest.mark.parametrize("title", [["The flood"], []])
+def test_an_unmarked_article_is_found_inside_a_page_wide_form(title):
+    heading = "".join(f"<h1>{text}</h1>" for text in title)
+    page = f'<form>{MENU}<div>{heading}<p>{FIRST}<p>{SECOND}</div><div class="sidebar"><p>{FIRST}</div></form>'
+    assert article_text(page).split("\n") == [*title, FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    "paragraph", ["Река поднялась ночью, и к утру вода стояла у дверей мельницы. " * 4, "河水在夜里上涨，淹到了磨坊门口。" * 3]
+)
+def test_prose_in_a_language_without_stop_words_is_told_by_its_length(paragraph):
+    page = f"<div>{MENU}</div><div><h1>1910</h1><p>{paragraph}<p>{paragraph}</div><div>{MENU}</div><p>© 2020"
+    assert article_text(page).split("\n") == ["1910", *[paragraph.strip()] * 2]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_of_two_equally_long_candidates_the_first_is_the_article(tag):
+    page = f'<{tag} class="k1"><p>{FIRST}</{tag}>{MENU}<{tag} class="k2"><p>{FIRST.replace("mill", "barn")}</{tag}>'
+    assert article_text(page) == FIRST
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [

@@ -4,6 +4,7 @@ import html
 import re
 import sys
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -18,19 +19,32 @@ CONTAINER_TAGS = frozenset("article center div main section td".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 FURNITURE_TAGS = frozenset("aside audio button dialog footer form label menu nav select svg template video".split())
+_NEVER_WRAPPERS = ("aside", "dialog", "footer", "nav", "template")
 
-# Words by which a class, id or role commonly names page furniture, and the article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
+# Words by which a class, id or role commonly names page furniture; words that do so but may also name a topic, as in
+# "share-price"; and words that only say where or how something is laid out.
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
+    "disqus footer gdpr masthead modal nav navbar navigation newsletter pagination popup promo replies sidebar signup "
     "sponsored subscribe toolbar topbar widget".split()
 )
+AMBIGUOUS_WORDS = frozenset(
+    "advertising alert banner consent copyright dialog menu notice related reply share sharing social sponsor".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content form global icons inner item "
+    "items left link links list main media page panel post posts primary reader right secondary section site slot "
+    "stories text this thread tools top unit user wrap wrapper".split()
+)
 ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]?(body|content|text))?")
 MAIN_NAME = re.compile(r"main|(main[-_]?)?content")
+# A heading that announces reader comments.
+COMMENTS_HEADING = re.compile(r"(\d+ |readers?'? )?(comments?|replies|responses?)\W*\d*\W*", re.IGNORECASE)
 
 # How firmly the markup says that an element holds the article.
 UNMARKED, MAIN, ARTICLE = range(3)
+# How firmly its names say that it is furniture.
+UNNAMED, HINTED, NAMED = 0.0, 0.5, 1.0
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -39,7 +53,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|tag|category)[-_]")
+_LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:(?:has|no|with|tag|category)[-_]|(?:open|closed|enabled|free)$)")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{1,8})\d*")
 
@@ -59,10 +74,14 @@ class Container:
 
 
 class TextBlock(NamedTuple):
-    """Text between block tags, with the innermost such ``tag``. ``text`` is empty where all of it was furniture."""
+    """Text between block tags, with the innermost such ``tag``. ``text`` is empty where all of it was furniture.
+
+    ``suspicion`` is how firmly names call the block furniture, on average over its characters.
+    """
 
     text: str
     link_density: float
+    suspicion: float
     region: int
     container: Container
     tag: str
@@ -78,20 +97,25 @@ class _Element(NamedTuple):
     block: str = ""
     region: int = UNMARKED
     is_furniture: bool = False
+    suspicion: float = UNNAMED
     is_link: bool = False
     number: int = 0
 
 
-def text_blocks(page: str) -> list[TextBlock]:
+def readings(page: str) -> Iterator[list[TextBlock]]:
     """The blocks of a page in order, with references decoded and white space reduced to single spaces.
 
     Some sites wrap the whole page in a form, or in an element named after its sidebar. Where that hides the only
-    article, the elements around its title are read again as plain layout.
+    article, the elements around its title are read as plain layout. For a caller that finds no article even so, a
+    second reading does the same for the elements around any title, or else for the outermost form with a paragraph.
     """
-    reader = _read(page, wrappers=frozenset())
-    if reader.around_title and not any(block.region == ARTICLE or block.tag == "h1" for block in reader.blocks):
-        reader = _read(page, reader.around_title)
-    return reader.blocks
+    reader = first = _read(page, wrappers=frozenset())
+    trusted = [block for block in reader.blocks if block.suspicion <= HINTED]
+    if first.around_title and not any(block.region == ARTICLE or block.tag == "h1" for block in trusted):
+        reader = _read(page, first.around_title)
+    yield reader.blocks
+    if first.around_page:
+        yield _read(page, first.around_page).blocks
 
 
 def _read(page: str, wrappers: frozenset[int]) -> "_Reader":
@@ -116,12 +140,13 @@ class _Reader:
     """Follows the open elements and gathers the text of the current block.
 
     Elements are numbered in page order. Those in ``wrappers`` are never furniture; ``around_title`` gets those that
-    hold the first title of an article.
+    hold the first title of a marked article, and ``around_page`` those that may wrap an unmarked one.
     """
 
     def __init__(self, wrappers: frozenset[int]) -> None:
         self.blocks = []
-        self.around_title = frozenset()
+        self.around_title = self.around_page = frozenset()
+        self._comments_heading = None
         self._wrappers = wrappers
         self._numbers = count(1)
         self._path = [_Element(Container())]
@@ -130,7 +155,7 @@ class _Reader:
         self._start_block()
 
     def _start_block(self) -> None:
-        self._parts, self._linked, self._first = [], 0, None
+        self._parts, self._linked, self._suspected, self._first = [], 0, 0.0, None
         self._saw_furniture = self._after_break = False
 
     def add(self, text: str) -> None:
@@ -142,14 +167,20 @@ class _Reader:
         else:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
             self._parts.append(text)
-            self._linked += len(" ".join(text.split())) if element.is_link else 0
+            if element.is_link or element.suspicion:
+                length = len(" ".join(text.split()))
+                self._linked += length * element.is_link
+                self._suspected += length * element.suspicion
             self._first, self._after_break = self._first or element, False
 
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text or self._saw_furniture:
-            first, link_density = self._first or self._path[0], self._linked / max(len(text), 1)
-            self.blocks.append(TextBlock(text, link_density, first.region, first.container, first.block))
+            first, length = self._first or self._path[0], max(len(text), 1)
+            shares = self._linked / length, self._suspected / length
+            self.blocks.append(TextBlock(text, *shares, first.region, first.container, first.block))
+            if self.blocks[-1].is_heading and COMMENTS_HEADING.fullmatch(text):
+                self._comments_heading = len(self.blocks) - 1
         self._start_block()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -165,11 +196,17 @@ class _Reader:
         if tag not in EMPTY_TAGS and (tag == "a" or not attributes.endswith("/")):
             self._path.append(self._child(tag, attributes))
             self._open[tag] += 1
-            if tag == "h1" and not self.around_title and self._may_be_in_article():
-                self.around_title = frozenset(element.number for element in self._path)
-
-    def _may_be_in_article(self) -> bool:
-        return self._path[-1].region != UNMARKED and not any(self._open[tag] for tag in FURNITURE_TAGS - {"form"})
+            if tag in ("h1", "p") and not any(self._open[outer] for outer in _NEVER_WRAPPERS):
+                self._note_wrappers(tag)
+
+    def _note_wrappers(self, tag: str) -> None:
+        if tag == "p":
+            if self._open["form"] and not self.around_page:
+                self.around_page = frozenset(element.number for element in self._path if element.tag == "form")
+        elif not self.around_title and self._path[-1].region != UNMARKED:
+            self.around_title = frozenset(element.number for element in self._path)
+        elif not self.around_page:
+            self.around_page = frozenset(element.number for element in self._path)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -184,27 +221,24 @@ class _Reader:
     def _child(self, tag: str, attributes: str) -> _Element:
         """A new element, with what it inherits and what its tag and attributes say about it."""
         outer = self._path[-1]
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-        names = [name for name in names if not _LAYOUT_NAME.search(name) and tag not in ("html", "body")]
-        words = {tag, *(word for name in names for word in re.findall("[a-z]+", name))}
-
-        region = UNMARKED
-        if tag == "article" or any(map(ARTICLE_NAME.fullmatch, names)):
-            region = ARTICLE
-        elif tag == "main" or any(map(MAIN_NAME.fullmatch, names)):
-            region = MAIN
-        number = next(self._numbers)
-        is_furniture = number not in self._wrappers and (
-            (outer.is_furniture and tag != "main")
-            or tag in FURNITURE_TAGS
-            or (tag != "main" and not FURNITURE_NAMES.isdisjoint(words))
-            or ("header" in words and outer.region == UNMARKED)
-            # An article inside an article is a reader's comment on it.
-            or (tag == "article" and self._open[tag] > 0)
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+        region, suspicion, is_header = _meaning(tag, names, values.get("id", ""))
+        is_furniture = (
+            tag in FURNITURE_TAGS
+            or (is_header and outer.region == UNMARKED)
             or "hidden" in values
-            or "display:none" in values.get("style", "").replace(" ", "")
+            or "display:none" in values.get("style", "").lower().replace(" ", "")
         )
+        if tag == "article" and self._open[tag] and self._comments_heading is not None:
+            # Under such a heading, an article inside an article is a comment rather than the entry of a live report.
+            self.blocks[self._comments_heading] = self.blocks[self._comments_heading]._replace(suspicion=NAMED)
+            suspicion = NAMED
+        is_furniture, suspicion = is_furniture or outer.is_furniture, max(suspicion, outer.suspicion)
+        number = next(self._numbers)
+        if number in self._wrappers or tag == "main" and "hidden" not in values:
+            is_furniture, suspicion = False, UNNAMED
+
         is_link = outer.is_link or (tag == "a" and "href" in values)
         container = outer.container
         if tag in CONTAINER_TAGS:
@@ -212,4 +246,25 @@ class _Reader:
             container = Container(self._templates.setdefault(way, len(self._templates) + 1), len(self.blocks))
             container.article = outer.container.article or (container if tag == "article" else None)
         block = tag if tag in BLOCK_TAGS else outer.block
-        return _Element(container, tag, block, max(region, outer.region), is_furniture, is_link, number)
+        return _Element(container, tag, block, max(region, outer.region), is_furniture, suspicion, is_link, number)
+
+
+def _meaning(tag: str, names: str, anchor: str) -> tuple[int, float, bool]:
+    """What an element's tag, names and id say: its region, how firmly it is furniture, and whether it is a header.
+
+    The last word that is not about layout says what an element is: "social-links" are social, a "share-price" is a
+    price. An id often spells out a heading, so it counts only if all its words are known, and never on a heading.
+    """
+    if tag in ("html", "body"):
+        return UNMARKED, UNNAMED, False
+    anchor = "" if tag[1:].isdigit() else _CAMEL_HUMP.sub("-", anchor).lower()
+    classes = _CAMEL_HUMP.sub("-", names).lower().split()
+    region, suspicion, is_header = {"article": ARTICLE, "main": MAIN}.get(tag, UNMARKED), UNNAMED, tag == "header"
+    for name in filter(None, [*classes, anchor]):
+        words = [] if _LAYOUT_NAME.search(name) else [w for w in re.findall("[a-z]+", name) if w not in LAYOUT_WORDS]
+        region = max(region, ARTICLE * bool(ARTICLE_NAME.fullmatch(name)), MAIN * bool(MAIN_NAME.fullmatch(name)))
+        is_header |= "header" in words and tag in BLOCK_TAGS
+        telling = [word in FURNITURE_WORDS or word in AMBIGUOUS_WORDS for word in words]
+        if any(telling) and (name in classes or all(telling)):
+            suspicion = max(suspicion, NAMED if telling[-1] or not FURNITURE_WORDS.isdisjoint(words) else HINTED)
+    return region, suspicion, is_header

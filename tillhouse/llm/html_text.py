@@ -1,12 +1,14 @@
 """Extracting the article of a web page by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block alone: running prose is long, rich in stop words and poor in links. Blocks that are
-too short to tell stay undecided, and in the second pass take their label from the nearest decided blocks.
+The first pass judges each block alone: running prose is long, rich in stop words, poor in links and not named as
+furniture. Blocks that are too short to tell stay undecided, and in the second pass take their label from the nearest
+decided blocks.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import in_tasks
-from tillhouse.llm.html_blocks import ARTICLE, UNMARKED, Container, TextBlock, text_blocks
+from tillhouse.llm.html_blocks import ARTICLE, HINTED, UNMARKED, UNNAMED, Container, TextBlock, readings
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -28,6 +30,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_SENTENCE_MARK = re.compile("[.!?…。！？।؟]")
+_SENTENCE_END = re.compile(rf"{_SENTENCE_MARK.pattern}\W*$")
+_WIDE = re.compile("[\u3040-\u9fff\uac00-\ud7af]")
+
 
 class Label(Enum):
     GOOD = auto()
@@ -38,33 +44,64 @@ class Label(Enum):
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The thresholds of the first pass. Lengths count characters; densities are shares of words or characters."""
+    """The thresholds of the first pass. Lengths count characters; densities are shares of words or characters.
+
+    Without ``stop_words``, prose is told by its length and by having a sentence mark every ``sentence_length``.
+    """
 
     short_length: int = 70
     long_length: int = 200
     likely_stop_density: float = 0.1
     good_stop_density: float = 0.2
     max_link_density: float = 0.5
+    max_suspicion: float = HINTED
+    sentence_length: int = 300
     stop_words: frozenset[str] = STOP_WORDS
 
     def label(self, block: TextBlock, is_in_article: bool) -> Label:
-        if not block.text or block.link_density > self.max_link_density and not (block.is_heading and is_in_article):
+        if not block.text or block.suspicion > self.max_suspicion:
             return Label.BAD
-        if len(block.text) < self.short_length:
-            return Label.SHORT
-        words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if density >= self.good_stop_density and len(block.text) >= self.long_length:
-            return Label.GOOD
+        is_sentence = bool(_SENTENCE_END.search(block.text[-4:]))
+        if block.link_density > self.max_link_density:
+            is_linking_sentence = is_sentence and block.tag == "p" and block.link_density < 1
+            return Label.SHORT if is_in_article and (block.is_heading or is_linking_sentence) else Label.BAD
+        if _width(block.text) < self.short_length:
+            is_label = block.suspicion > self.max_suspicion / 2 and block.tag == "div" and not is_sentence
+            return Label.BAD if is_label else Label.SHORT
+        density = self._stop_density(block.text)
+        if density >= self.good_stop_density and _width(block.text) >= self.long_length:
+            return Label.LIKELY if block.suspicion > self.max_suspicion / 2 and not is_in_article else Label.GOOD
         # Tables, code and other languages lack stop words too, so inside the article that alone condemns nothing.
         return Label.LIKELY if density >= self.likely_stop_density or is_in_article else Label.BAD
 
+    def may_be_prose(self, block: TextBlock) -> bool:
+        return block.link_density <= self.max_link_density and block.suspicion <= self.max_suspicion
+
+    def for_page(self, blocks: Sequence[TextBlock]) -> "BlockRules":
+        """These rules, or the same without stop words if most of a page's sentences are in a language that has none."""
+        plain = replace(self, stop_words=frozenset())
+        texts = [block.text for block in blocks if self.may_be_prose(block) and plain._stop_density(block.text)]
+        known = sum(len(text) for text in texts if self._stop_density(text) >= self.likely_stop_density)
+        return self if 2 * known >= sum(map(len, texts)) else plain
+
+    def _stop_density(self, text: str) -> float:
+        if not self.stop_words:
+            return self.good_stop_density * (len(_SENTENCE_MARK.findall(text)) * self.sentence_length > len(text))
+        words = text.lower().split()
+        return sum(map(self.stop_words.__contains__, words)) / len(words)
+
+
+def _width(text: str) -> int:
+    """A text's length, in which a Chinese, Japanese or Korean character counts as three letters."""
+    return len(text) if text.isascii() else len(text) + 2 * len(_WIDE.findall(text))
+
 
 def extract_articles(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add ``text``: the blocks of each ``html`` that belong to its article, one per line, in page order.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. Each row is
-    read on its own and in full. A null page, and one without an article, gives an empty text.
+    read on its own and in full. A null page, and one without an article, gives an empty text. A task needs
+    about fifty times its longest page in memory.
     """
 
     def extract(column: pa.Array) -> pa.Array:
@@ -77,13 +114,16 @@ def article_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page.
 
     Where the markup names the article, only its blocks are judged and its edges count as good neighbours. Otherwise
-    the edges of the page count as bad ones.
+    the edges of the page count as bad ones. Of articles or containers with equally much prose, the first is the main.
     """
-    blocks = text_blocks(page)
-    region = max((block.region for block in blocks if block.link_density <= rules.max_link_density), default=UNMARKED)
+    return next(filter(None, (_main_text(blocks, rules.for_page(blocks)) for blocks in readings(page))), "")
+
+
+def _main_text(blocks: list[TextBlock], rules: BlockRules) -> str:
+    region = max((block.region for block in blocks if rules.may_be_prose(block)), default=UNMARKED)
     judged = [(block, rules.label(block, bool(region))) for block in blocks if block.region >= region]
     judged = _of_main_article(judged) if region == ARTICLE else _narrowed(judged, rules)
-    edge = TextBlock("", 0.0, region, Container(), "") if region else None
+    edge = TextBlock("", 0.0, UNNAMED, region, Container(), "") if region else None
     before, after = _good_neighbours(judged, edge), _good_neighbours(judged[::-1], edge)[::-1]
     return "\n".join(block.text for (block, label), *near in zip(judged, before, after) if _stays(block, label, *near))
 
