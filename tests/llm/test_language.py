@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import SYLLABLES, documents, in_order, prose, table
-from tillhouse.llm.language import identify_languages, train_language_model
+from tillhouse.llm.language import STRIDE, TAPS, WIDTHS, WINDOW, LanguageModel, identify_languages, train_language_model
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,49 @@ def model(spark, labelled):
     return train_language_model(table(spark, labelled), sample_size=90, steps=100)
 
 
+def plain_probabilities(model: LanguageModel, window: bytes) -> np.ndarray:
+    responses = [sum(model.taps[offset, window[at + offset]] for offset in range(TAPS)) for at in range(STRIDE)]
+    odds = np.exp(np.maximum(np.max(responses, axis=0), 0).astype(float) @ model.output + model.bias)
+    return odds / odds.sum()
+
+
+def test_predictions_equal_a_plain_loop_over_all_windows(spark, model):
+    random = Random(8)
+    texts = [f"{prose(random, size, 'north')} {prose(random, 30 - size, 'east')}" for size in range(0, 30, 3)]
+    texts += ["a", "la" * 32, "la" * 32 + "x"]
+    expected = []
+    for data in map(str.encode, texts):
+        windows = [data[start : start + WINDOW] for start in range(0, len(data), STRIDE)]
+        votes = sum(len(window) * plain_probabilities(model, window.ljust(WINDOW, b"\0")) for window in windows)
+        expected.append((model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=1e-3)))
+    assert in_order(identify_languages(documents(spark, texts), model), "lang_pred", "score") == expected
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(9)
+    is_used = np.arange(TAPS)[:, None, None] < np.array(WIDTHS)
+    taps, output, bias = (random.normal(0, 0.3, shape) for shape in [(TAPS, 256, 4), (4, 3), 3])
+    network = LanguageModel(("a", "b", "c"), taps * is_used, output, bias)
+    windows, labels = random.integers(8, size=(3, WINDOW), dtype=np.uint8), np.array([0, 2, 1])
+
+    def loss_with(array: np.ndarray, at: tuple, change: float) -> float:
+        array[at] += change
+        chances = [plain_probabilities(network, bytes(window))[label] for window, label in zip(windows, labels)]
+        array[at] -= change
+        return -np.mean(np.log(chances))
+
+    for name, gradient in network.gradients(windows, labels).items():
+        array = getattr(network, name)
+        for at in map(tuple, np.argwhere(array[:, :8] if name == "taps" else array)):
+            slope = (loss_with(array, at, 1e-6) - loss_with(array, at, -1e-6)) / 2e-6
+            assert gradient[at] == pytest.approx(slope, abs=1e-6)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    undecided = LanguageModel(("de", "en"), np.zeros((TAPS, 256, 4), np.float32), np.zeros((4, 2)), np.zeros(2))
+    assert in_order(identify_languages(documents(spark, ["word"]), undecided), "lang_pred", "score") == [("de", 0.5)]
+
+
 def test_held_out_texts(spark, model):
     random, languages = Random(6), list(SYLLABLES) * 50
     docs = documents(spark, [prose(random, random.randint(3, 100), language) for language in languages])

@@ -41,6 +41,12 @@ def test_covering_finds_conjunctions_despite_wrong_labels():
     assert len(learned.rules) <= 8
 
 
+def test_equally_good_thresholds_go_by_their_gap_and_then_by_their_order():
+    flagged = np.arange(60) % 2 == 0
+    statistics = {"narrow": 10.0 + flagged, "wide": 1.0 + 8 * flagged, "twin": 1.0 + 8 * flagged}
+    assert learn_decision_list(statistics, flagged, np.ones(60)).rules == ((Threshold("wide", True, 5.0),),)
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = DecisionList(((Threshold("x", True, 1), Threshold("x", False, 2)), (Threshold("x", True, 0),)))
     named = spark.range(4).select(F.col("id").alias("doc_id"), rules.first_match({"x": F.col("id")}).alias("rule"))

@@ -53,6 +53,7 @@ def learn_decision_list(
     """Rules that cover the ``flagged`` examples. Each is learned on the examples that the earlier ones leave.
 
     A rule is grown on two thirds of them, pruned on the rest, and accepted if it is right more often than wrong.
+    Of equally informative thresholds, that in the widest gap wins, then that of the earlier statistic.
     """
     random = np.random.default_rng(seed)
     left, rules, failures = np.ones(len(flagged), bool), [], 0

@@ -101,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` of each row and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Of
-    equally likely languages the first in code-point order wins.
+    equally likely languages the first in code-point order wins. All windows of a very long text count; a task needs
+    about ten times its longest text in memory.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

@@ -51,7 +51,8 @@ def apply_quality_rules(
     Adds these counts: ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, those among ``SYMBOLS``;
     ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the words in any run of
     three that occurs more than once. ``base_failed`` marks too few words or too many repeated ones, ``rule`` names
-    the first learned rule that objects, and ``kept`` is true if neither applies.
+    the first learned rule that objects, and ``kept`` is true if neither applies. A very long text is counted in full;
+    a task needs about thirty times its longest text in memory.
     """
     slot = spare_name()
     counts = F.col(slot)
