@@ -2,7 +2,8 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables. All but
 the last return the columns that they were given. Null and empty texts leave in the first stage, but every stage
-accepts them, as well as nulls elsewhere, repeated rows, further columns of any name and an empty table.
+accepts them, as well as nulls elsewhere, repeated rows, further columns of any name and an empty table. Ties go as
+in the operators. Texts are never cut, so a task needs some thirty times its longest text in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillhouse.llm.frames import checkpointed
 from tillhouse.llm.language import LETTER, UNDETERMINED, identify_languages, train_language_model
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.mixing import mix_sources
-from tillhouse.llm.near_dedup import drop_near_duplicates
+from tillhouse.llm.near_dedup import drop_near_duplicates, drop_remnants_of_copies
 from tillhouse.llm.queries import SOURCE_WEIGHTS, read_table
 
 # Low enough for a text that is evenly split between two languages to stay.
@@ -40,8 +41,12 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing four fifths of their five-word shingles, keep one: that with the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of documents linked by sharing four fifths of their five-word shingles, keep one: that with the smallest id.
+
+    The line dedup leaves of a near copy just the lines that differ, which resemble nothing. Documents are therefore
+    grouped by their whole text in the folder's ``documents`` first, and those that stay by their present text.
+    """
+    return drop_near_duplicates(drop_remnants_of_copies(docs, read_table(spark, sf_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +56,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources have their weights. ``copy`` numbers a document's rows."""
-    return mix_sources(_set_aside(docs), SOURCE_WEIGHTS).select(*_restored(docs.drop("copy")), "copy")
+    """Repeat and thin documents until the sources have their weights. ``copy`` numbers a document's rows.
+
+    If the documents have a column of that name, it stays, and the numbers are called ``mix_copy``.
+    """
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number = f"mix_{number}"
+    return mix_sources(_set_aside(docs), SOURCE_WEIGHTS).select(*_restored(docs), F.col("copy").alias(number))
 
 
 STAGES = [

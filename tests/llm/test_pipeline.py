@@ -44,11 +44,22 @@ def test_each_stage_removes_what_it_is_there_for(spark, data_dir):
     assert mixed == {"north": 32, "south": 15}
 
 
+def test_the_remnant_of_a_near_copy_does_not_reach_the_mix(spark, tmp_path):
+    random = Random(24)
+    texts = ["\n".join(prose(random, 40) for _ in range(6)) for _ in range(12)]
+    near_copy, quoting = f"{texts[0]}\n{prose(random, 20)}", f"{texts[1].splitlines()[0]}\n{prose(random, 80)}"
+    given = [{"doc_id": at, "text": text, "lang": "north"} for at, text in enumerate([*texts, quoting, near_copy])]
+    table(spark, given).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    mixed = {row.doc_id: row.text for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert mixed == dict(enumerate([*texts, quoting.splitlines()[1]]))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_accept_odd_rows_and_keep_foreign_columns(spark, data_dir, name):
     texts = [*ODD_TEXTS, prose(Random(23), 50_000)]
     given = [{"doc_id": at, "text": text, "lang": "north"} for at, text in enumerate(texts)] * 2 + [{}]
-    foreign = ["score", "lang_pred", "n_removed", "kept", "contaminated", "size", "copies", "doc", "a.b"]
+    foreign = ["score", "lang_pred", "n_removed", "kept", "contaminated", "size", "copies", "copy", "doc", "a.b"]
     docs = table(spark, given).withColumns(dict.fromkeys(foreign, F.lit("given")))
     found = STAGES[name](spark, docs, data_dir).collect()
     assert texts[-1] in [row.text for row in found]

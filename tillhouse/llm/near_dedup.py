@@ -3,7 +3,7 @@
 Documents with equal shingle sets become one node first. Every node is then tried against the leaders of a few of its
 buckets, which joins a large family of near copies with linear work. All other pairs that share a bucket are tried only
 if they are still apart. A crowded bucket is first split by its members' rarest shingles, which loses no link and keeps
-a family of almost-near copies from being compared pair by pair.
+a family of almost-near copies from being compared pair by pair. A task needs about thirty times its longest text.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ from tillhouse.llm.frames import (
     fetch_texts,
     in_tasks,
     keyed_texts,
+    prefilter,
     spare_name,
     with_fields,
 )
@@ -84,8 +85,21 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return marked.where(F.col(slot).isNotNull()).dropDuplicates([slot]).drop(slot)
 
 
-def _first_of_groups(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Per ``KEY``: ``n_shingles``, and ``first``, the smallest key of its group."""
+def drop_remnants_of_copies(docs: DataFrame, originals: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """Of documents that were near duplicates before they were shortened, keep the one with the smallest id.
+
+    ``originals`` holds their earlier texts under the same ids; its other rows take no part. A document stays if its id
+    is null, is unknown there, or is also that of an original which leads its group.
+    """
+    texts, slot = keyed_texts(originals), spare_name()
+    present = checkpointed(keyed_texts(docs).select("doc").where(F.col("doc") != NULL_ID).distinct())
+    grouped = _first_of_groups(prefilter(texts, present, "doc"), resemblance, only=present)
+    copies = grouped.groupBy(F.col("doc").alias(slot)).agg(F.expr("every(first.doc <> doc) AS is_copy"))
+    return docs.join(checkpointed(copies.where("is_copy").select(slot)), F.col("doc_id") == F.col(slot), "left_anti")
+
+
+def _first_of_groups(texts: DataFrame, resemblance: Resemblance, only: DataFrame | None = None) -> DataFrame:
+    """Per ``KEY``, or ``only`` for some values of ``doc``: ``n_shingles``, and its group's ``first``, smallest, key."""
 
     def describe(block: Block) -> dict[str, object]:
         sets = _shingle_sets(block, resemblance.shingle_words)
@@ -95,7 +109,8 @@ def _first_of_groups(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
         return {"size": sizes, "digest": digests, "registers": [row.tobytes() for row in levels]}
 
     described = with_fields(texts, in_tasks(per_block(describe), "size long, digest binary, registers binary", "text"))
-    sketches = checkpointed(described.drop("text"))
+    sketches = described.drop("text")
+    sketches = checkpointed(sketches if only is None else sketches.join(only, "doc", "left_semi"))
     distinct = sketches.where("size > 0").groupBy("digest").agg(F.min(F.struct(*KEY, "size", "registers")).alias("set"))
     nodes = checkpointed(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "set.*"))
 
