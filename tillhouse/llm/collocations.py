@@ -16,15 +16,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import checkpointed
 from tillhouse.llm.language import UNDETERMINED
-from tillhouse.llm.prefix_free import COUNT_BITS, FULL_TALLY, Grams, added_counts, added_tallies, parse
-from tillhouse.llm.texts import blocks, run_starts, slabs
+from tillhouse.llm.prefix_free import COUNT_BITS, FULL_TALLY, Grams, added_counts, added_tallies, key_ranges, parse
+from tillhouse.llm.texts import as_lists, blocks, run_starts, slabs
 from tillhouse.operators.joins import lookup_join
 
+Choice = Callable[[Grams], Iterable[tuple[int, np.ndarray]]]
 Sieve = Callable[[np.ndarray], np.ndarray]
 
 # A score is a Dice coefficient in millionths.
@@ -34,7 +36,7 @@ FULL_SCORE = 1_000_000
 SLAB_BYTES = 4 << 20
 HELD_COUNTS = 1 << 19
 
-# Tallies are shuffled in ranges of their hash: one range for so many words of the dictionary, and at least MIN_RANGES.
+# Tallies and counts are shuffled in ranges of their hash: one for so many words of the dictionary, or MIN_RANGES.
 WORDS_PER_RANGE = 1 << 20
 MIN_RANGES = 512
 
@@ -108,36 +110,49 @@ def frequent_phrases(dictionary: DataFrame, max_words: int = 4, min_count: int =
     screens = [(short_grams, short_sieve)]
     if max_words > 2:
         screens.append((long_grams, _sieve(_frequent_keys(dictionary, long_grams, ranges, min_count))))
+    return _exact_counts(dictionary, screens, ranges, min_count)
+
+
+def _exact_counts(dictionary: DataFrame, screens: list[tuple[Choice, Sieve]], ranges: int, min_count: int) -> DataFrame:
+    """Count by their text the n-grams that a screen chooses and its sieve passes, and keep the frequent ones.
+
+    Nearly every task meets every frequent phrase. It sends their counts as one row per range, not one per phrase.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
-            grams.counts(length, positions[sieve(grams.keys(length, positions))])
+            grams.counts(length, positions[sieve(grams.keys(length, positions))], ranges)
             for grams in _grams(batches)
             for choose, sieve in screens
             for length, positions in choose(grams)
         )
         for held in slabs(found, HELD_COUNTS, len):
-            yield from added_counts(pa.concat_tables(held)).to_batches()
+            for counts in added_counts(pa.concat_tables(held)).sort_by("range").to_batches():
+                owners = counts["range"].to_numpy()
+                firsts = run_starts(owners)
+                packed = as_lists(counts.drop_columns("range").to_struct_array(), np.diff(firsts, append=len(owners)))
+                yield pa.record_batch({"range": owners[firsts], "counts": packed})
 
-    partial_counts = dictionary.mapInArrow(count, "lang string, phrase binary, count long")
-    counts = partial_counts.groupBy("lang", F.expr("string(phrase) AS phrase")).agg(F.sum("count").alias("count"))
-    return checkpointed(counts.where(F.col("count") >= min_count))
+    def add_up(rows: pa.Table) -> pa.Table:
+        counts = added_counts(pa.Table.from_struct_array(pc.list_flatten(rows["counts"])))
+        return counts.filter(pc.greater_equal(counts["count"], min_count))
+
+    columns = "lang string, phrase binary, count long"
+    by_range = dictionary.mapInArrow(count, f"range long, counts array<struct<{columns}>>").groupBy("range")
+    return checkpointed(by_range.applyInArrow(add_up, columns).withColumn("phrase", F.col("phrase").cast("string")))
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Grams]:
     return (Grams(pa.concat_batches(slab)) for slab in slabs(batches, SLAB_BYTES))
 
 
-def _frequent_keys(
-    dictionary: DataFrame, choose: Callable[[Grams], Iterable[tuple[int, np.ndarray]]], ranges: int, min_count: int
-) -> DataFrame:
+def _frequent_keys(dictionary: DataFrame, choose: Choice, ranges: int, min_count: int) -> DataFrame:
     """Each ``key`` whose n-grams, of those that ``choose`` names, occur ``min_count`` times together."""
-    range_width = np.uint64((1 << 64 - COUNT_BITS) // ranges + 1)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in _grams(batches):
             tallies = added_tallies(np.concatenate([grams.tallies(*chosen) for chosen in choose(grams)]))
-            owners = ((tallies >> COUNT_BITS) // range_width).astype(np.int64)
+            owners = key_ranges(tallies >> COUNT_BITS, ranges)
             firsts = run_starts(owners)
             offsets = (np.append(firsts, len(tallies)) * tallies.itemsize).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, *map(pa.py_buffer, (offsets, tallies))])

@@ -77,15 +77,24 @@ class Grams:
         weights = np.minimum(self._frequencies, FULL_TALLY).astype(np.uint64)
         return self.keys(length, positions) << COUNT_BITS | weights[self._chunk[positions]]
 
-    def counts(self, length: int, positions: np.ndarray) -> pa.Table:
-        """``lang``, ``phrase`` and weighted ``count`` of the n-grams, told apart by their text."""
+    def counts(self, length: int, positions: np.ndarray, ranges: int) -> pa.Table:
+        """``lang``, ``phrase``, the ``range`` of the key and the weighted ``count`` of n-grams, told apart by text."""
         chunks = self._chunk[positions]
-        phrases = _joined(self._block, self._starts, self._ends, positions, np.full(len(positions), length))
-        numbered = {"lang": self._languages.indices.take(chunks), "phrase": phrases, "count": self._frequencies[chunks]}
-        summed = added_counts(pa.table(numbered))
+        occurrences = {
+            "lang": self._languages.indices.take(chunks),
+            "phrase": _joined(self._block, self._starts, self._ends, positions, np.full(len(positions), length)),
+            "range": key_ranges(self.keys(length, positions), ranges),
+            "count": self._frequencies[chunks],
+        }
+        summed = added_counts(pa.table(occurrences))
         return summed.set_column(0, "lang", self._languages.dictionary.take(summed["lang"]))
 
 
+def key_ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Into which of so many equal ranges each key falls."""
+    return (keys // np.uint64((1 << 64 - COUNT_BITS) // ranges + 1)).astype(np.int64)
+
+
 def added_tallies(tallies: np.ndarray) -> np.ndarray:
     """One tally per key, in the order of the keys."""
     ordered = np.sort(tallies)
@@ -95,8 +104,8 @@ def added_tallies(tallies: np.ndarray) -> np.ndarray:
 
 
 def added_counts(counts: pa.Table) -> pa.Table:
-    """One row per ``lang`` and ``phrase``."""
-    summed = counts.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    """One row per phrase, which all columns before the last, ``count``, describe."""
+    summed = counts.group_by(counts.column_names[:-1], use_threads=False).aggregate([("count", "sum")])
     return summed.rename_columns({"count_sum": "count"}).select(counts.column_names)
 
 
