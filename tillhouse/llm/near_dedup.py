@@ -85,7 +85,9 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return marked.where(F.col(slot).isNotNull()).dropDuplicates([slot]).drop(slot)
 
 
-def drop_remnants_of_copies(docs: DataFrame, originals: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+def drop_remnants_of_copies(
+    docs: DataFrame, originals: DataFrame, resemblance: Resemblance = Resemblance()
+) -> DataFrame:
     """Of documents that were near duplicates before they were shortened, keep the one with the smallest id.
 
     ``originals`` holds their earlier texts under the same ids; its other rows take no part. A document stays if its id
