@@ -7,13 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import rows
+from tests.metrics import rows_read
 from tests.shop import MIDNIGHT, insert
 from tillhouse.operators.dedup import latest
 from tillhouse.plans.dwd.cart import CART_ADDITIONS, start_cart_additions
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
-from tillhouse.session import scratch_folder
+from tillhouse.session import materialize, scratch_folder
 from tillhouse.streaming import tables
 from tillhouse.streaming.pruning import MAX_RANGES, matching, value_ranges
 from tillhouse.streaming.tables import AppendTable, KeyedTable
@@ -69,16 +71,39 @@ def test_replacing_deletes_within_the_scope_only(warehouse, frame):
     assert rows(table.read()) == [("a", 2), ("b", 1)]
 
 
-def test_the_range_of_wanted_keys_reaches_the_scan(warehouse, frame):
+def test_the_wanted_keys_reach_the_scan(warehouse, frame):
     table = warehouse.table(STATE)
     for batch_id in (0, 1):
         table.replace(frame(("a", batch_id), ("b", batch_id)), batch_id)
     found = table.read(matching(frame(("b", 0)).select("id")))
     scan = found._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert "GreaterThanOrEqual(id,b)" in scan.metadata().apply("PushedFilters")
+    assert "EqualTo(id,b)" in scan.metadata().apply("PushedFilters")
     assert rows(found) == [("b", 1)]
 
 
+def test_scattered_keys_read_a_small_part_of_a_large_table(spark, warehouse):
+    table = warehouse.table(STATE)
+    table.replace(spark.range(0, 2_000_000, 1, 8).selectExpr("left(md5(string(id)), 12) AS id", "0 AS version"), 0)
+    changed = spark.range(0, 2_000_000, 20_000).selectExpr("left(md5(string(id)), 12) AS id", "1 AS version")
+    assert rows_read(spark, lambda: table.merge(changed, 1, newest_version)) < 200_000
+    assert rows(table.read().groupBy("version").count()) == [(0, 1_999_900), (1, 100)]
+
+    # Bloom filters rule out the pages into whose ranges new keys would fall.
+    unknown = matching(changed.selectExpr("id || '+' AS id"))
+    assert rows_read(spark, table.read(unknown).count) == 0
+
+
+@pytest.mark.parametrize("limit", [10_000, 2])
+@pytest.mark.parametrize("key", [["name"], ["name", "day", "id"]])
+def test_listed_and_summed_up_keys_match_the_same_rows(spark, limit, key):
+    names = F.lit([None, "", "it's", "\\", "${env:HOME}", "手\n🙂"])
+    name = F.when(F.expr("id < 12 AND id % 2 = 0"), F.get(names, F.expr("int(id div 2)")))
+    columns = {"name": F.coalesce(name, F.expr("string(id)")), "day": F.expr("date_from_unix_date(int(id))")}
+    stored = materialize(spark.range(2000).withColumns(columns))
+    wanted = stored.where("id % 2 = 0")
+    assert rows(matching(wanted.select(key), limit)(stored)) == rows(wanted)
+
+
 def test_compaction_shortens_reads_without_changing_them(warehouse, frame, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTED_RUNS", (2, 4))
     table, chance, newest = warehouse.table(STATE), random.Random(1), {}

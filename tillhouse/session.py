@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Parquet looks up the values of an IN list one by one up to this length; of a longer list it uses just the range.
+IN_LIST_LENGTH = 256
+
 # Settings that the jobs apply to any session whose owner has left them unset.
 TUNING = {
     # Of a name that a JSON object repeats, the last counts; Spark's default is to reject the whole message.
@@ -26,6 +29,7 @@ TUNING = {
     "spark.sql.files.openCostInBytes": str(512 << 10),
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(IN_LIST_LENGTH),
 }
 
 TINY_ROWS = 10_000

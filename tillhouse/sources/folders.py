@@ -46,6 +46,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder doesn't exist."""
         if not self.exists(folder):

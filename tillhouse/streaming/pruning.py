@@ -1,18 +1,23 @@
 """Filters that find a batch's keys in a long history while reading little of it.
 
-Stored files are sorted by key, so Parquet's statistics can rule out every page outside the ranges in which the keys
-lie. A late message gets a range of its own instead of widening that of the others.
+Stored files are sorted by key and have statistics per page and Bloom filters per row group. A batch's keys are handed
+to Parquet one by one: it passes over the row groups that hold none of them and reads a page per key, however scattered
+they are. Too many keys for that are summed up as a few ranges, of which a late message gets one of its own.
 """
 
+import datetime
 import math
-from collections.abc import Callable
-from itertools import pairwise
+import operator
+from collections.abc import Callable, Collection
+from functools import reduce
+from itertools import batched, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import TINY_ROWS
+from tillhouse.functions.values import literal
+from tillhouse.session import IN_LIST_LENGTH, TINY_ROWS, load_if_tiny
 
 Transform = Callable[[DataFrame], DataFrame]
 Range = tuple[object, object]
@@ -26,14 +31,47 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def matching(keys: DataFrame) -> Transform:
-    """A filter for the rows that equal some row of ``keys`` in its columns. Null equals null."""
-    in_range = F.lit(True)
-    for name in keys.columns:
-        in_range &= within(name, value_ranges(keys, name))
-    wanted = keys.selectExpr(*[f"{name} AS _wanted_{name}" for name in keys.columns]).distinct()
+def matching(keys: DataFrame, limit: int = TINY_ROWS) -> Transform:
+    """A filter for the rows that equal some row of ``keys`` in its columns. Null equals null.
+
+    Up to ``limit`` distinct keys are looked up one by one, and more by their ranges.
+    """
+    wanted = load_if_tiny(keys.distinct(), limit)
+    if wanted is None:
+        wanted, tests = keys.distinct(), [within(name, value_ranges(keys, name)) for name in keys.columns]
+    else:
+        listed = wanted.collect()
+        tests = [among(name, {key[name] for key in listed}) for name in keys.columns]
+        if len(tests) == 1:
+            return lambda rows: rows.where(tests[0])
+    wanted = wanted.toDF(*[f"_wanted_{name}" for name in keys.columns])
     equal = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns))
-    return lambda rows: rows.where(in_range).join(wanted, equal, "left_semi")
+    return lambda rows: rows.where(reduce(operator.and_, tests)).join(wanted, equal, "left_semi")
+
+
+def onwards(starts: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A filter, given a time column, for each key's rows from its ``since`` on. ``starts`` has one row per key."""
+    listed = load_if_tiny(starts.select(key, "since"))
+    if listed is None:
+        groups = [(within(key, value_ranges(starts, key)), starts.agg(F.min("since")).first()[0])]
+    else:
+        starts, by_time = listed, sorted(listed.collect(), key=operator.attrgetter("since"))
+        parts = batched(by_time, len(by_time) // MAX_RANGES + 1)
+        groups = [(among(key, {start[key] for start in part}), part[0].since) for part in parts]
+
+    def keep(rows: DataFrame, time: str) -> DataFrame:
+        roughly = rows.where(_any_of([is_member & (F.col(time) >= since) for is_member, since in groups]))
+        exactly = F.expr(f"{key} = _key AND {time} >= _since")
+        return roughly.join(starts.selectExpr(f"{key} AS _key", "since AS _since"), exactly, "left_semi")
+
+    return keep
+
+
+def among(name: str, values: Collection[str | int | datetime.date | None]) -> Column:
+    """Whether a column's value is one of ``values``, as short sorted lists that Parquet searches value by value."""
+    lists = batched(map(_constant, sorted(value for value in values if value is not None)), IN_LIST_LENGTH)
+    tests = [f"{name} >= {part[0]} AND {name} <= {part[-1]} AND {name} IN ({', '.join(part)})" for part in lists]
+    return _any_of([F.expr(test) for test in tests] + [F.isnull(name)] * (None in values))
 
 
 def value_ranges(rows: DataFrame, name: str, limit: int = TINY_ROWS) -> list[Range]:
@@ -49,27 +87,36 @@ def value_ranges(rows: DataFrame, name: str, limit: int = TINY_ROWS) -> list[Ran
         }.get(kind, f"shiftright(bigint({name}), {10 + 4 * coarseness})")
         cells = rows.groupBy(F.expr(cell)).agg(F.min(name), F.max(name)).take(limit + 1)
         if len(cells) <= limit:
-            ranges = _joined(sorted(cell[1:] for cell in cells if cell[0] is not None))
+            ranges = covering(sorted(cell[1:] for cell in cells if cell[0] is not None))
             return ranges + [cell[1:] for cell in cells if cell[0] is None]
         coarseness += 1
 
 
 def within(name: str, ranges: list[Range]) -> Column:
     """Whether a column's value lies in one of ``ranges``."""
-    if len(ranges) > 1:
-        return within(name, ranges[::2]) | within(name, ranges[1::2])
-    if not ranges:
-        return F.lit(False)
-    return F.isnull(name) if ranges[0][0] is None else F.col(name).between(*ranges[0])
+    return _any_of([F.isnull(name) if low is None else F.col(name).between(low, high) for low, high in ranges])
 
 
-def _joined(ranges: list[Range]) -> list[Range]:
+def covering(ranges: list[Range]) -> list[Range]:
     """Sorted ranges, reduced to ``MAX_RANGES`` by keeping only the widest gaps."""
     by_width = sorted(range(1, len(ranges)), key=lambda at: _distance(ranges[at - 1][1], ranges[at][0]), reverse=True)
     cuts = sorted({0, *by_width[: MAX_RANGES - 1], len(ranges)})
     return [(ranges[first][0], max(high for _, high in ranges[first:end])) for first, end in pairwise(cuts)]
 
 
+def _any_of(tests: list[Column]) -> Column:
+    """The tests joined by OR as a balanced tree, since a long chain would overflow the planner's stack."""
+    if len(tests) > 1:
+        return _any_of(tests[::2]) | _any_of(tests[1::2])
+    return tests[0] if tests else F.lit(False)
+
+
+def _constant(value: str | int | datetime.date) -> str:
+    if isinstance(value, datetime.date):
+        return f"DATE '{value}'"
+    return literal(value) if isinstance(value, str) else str(value)
+
+
 def _distance(low: object, high: object) -> object:
     """The width of a gap. Texts lie further apart the earlier they differ, and ids of equal length as numbers do."""
     if not isinstance(low, str):

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tillhouse.session import cached
+from tillhouse.session import cached, tune
 from tillhouse.sources.folders import NO_LIMIT, BatchLimit, FileSystem, file_stream
 from tillhouse.streaming.pruning import Transform, matching, unchanged
 
@@ -20,8 +20,23 @@ from tillhouse.streaming.pruning import Transform, matching, unchanged
 # The first batch is a shelf of its own.
 COMPACTED_RUNS = (16, 256, 4096)
 
-# A lookup reads whole Parquet pages, so sorted tables keep them short.
-SHORT_PAGES = {"parquet.page.row.count.limit": 500}
+# Each file of a batch spans all keys. From this size on a batch is compacted alone, so that a key lies in one file.
+LARGE_BATCH_BYTES = 8 << 20
+
+# A lookup reads whole Parquet pages, so sorted tables keep them short. Bloom filters take the size that a file needs.
+LOOKUP_OPTIONS = {
+    "parquet.page.row.count.limit": 500,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+}
+# For a key that begins with an id rather than a time. Its filter is asked about many keys at once, so it must seldom
+# err. Parquet writes none for a column with a dictionary.
+ID_OPTIONS = {
+    "parquet.bloom.filter.enabled": True,
+    "parquet.bloom.filter.fpp": 0.0001,
+    "parquet.bloom.filter.candidates.number": 10,
+    "parquet.enable.dictionary": False,
+}
 
 
 class AppendTable:
@@ -36,6 +51,7 @@ class AppendTable:
         self.key = list(key)
         self.file_format = file_format
         self._files = FileSystem(spark, path)
+        tune(spark)
 
     def create(self) -> None:
         """Make the table, empty, unless it exists. Writing a batch does so too."""
@@ -66,9 +82,9 @@ class AppendTable:
         """The rows that the filter ``scope`` keeps, as the table stands now or stood ``before`` a batch."""
         return scope(self._load(self._folders(end=before)))
 
-    def lookup(self) -> DataFrame:
+    def lookup(self, before: int | None = None) -> DataFrame:
         """All rows, planned for a caller that will filter out nearly all of them."""
-        return self.read()
+        return self.read(before=before)
 
     def stream(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         """The table's batches as a stream, from the first."""
@@ -99,8 +115,8 @@ class AppendTable:
         spans = self._runs("shelves")
         for shelf in set(self._numbers("batches")) - {_shelf(first) for first, _, _ in spans}:
             folder = f"batches/{shelf:07d}"
-            spans += [(batch, batch + 1, f"{folder}/{batch:010d}") for batch in self._numbers(folder)]
             spans += self._runs(f"compacted/{shelf:07d}")
+            spans += [(batch, batch + 1, f"{folder}/{batch:010d}") for batch in self._numbers(folder)]
         folders = []
         for first, after, folder in sorted(spans, key=lambda span: (span[0], -span[1])):
             if first >= start and (end is None or after <= end):
@@ -112,13 +128,16 @@ class AppendTable:
         return [(*map(int, name.split("-")), f"{folder}/{name}") for name in self._files.names(f"{self.path}/{folder}")]
 
     def _compact(self, batch_id: int) -> None:
-        """Compact the longest run that ends with this batch, so that reads open few folders."""
-        length = max((run for run in COMPACTED_RUNS if batch_id > 0 and batch_id % run == 0), default=0)
+        """Compact the longest run that ends with this batch, so that reads open few folders and lookups few files."""
+        length = max((run for run in COMPACTED_RUNS if batch_id > 0 and batch_id % run == 0), default=1)
+        if length == 1 and not (self.key and self._files.size(self._batch_folder(batch_id)) >= LARGE_BATCH_BYTES):
+            return
         start, end = batch_id + 1 - length, batch_id + 1
         parent = "shelves" if length == COMPACTED_RUNS[-1] else f"compacted/{_shelf(batch_id):07d}"
         target = f"{self.path}/{parent}/{start:010d}-{end:010d}"
-        if length and not self._files.exists(target):
-            rows = self._condense(self._load(self._folders(start, end)))
+        if not self._files.exists(target):
+            rows = self._load(self._folders(start, end))
+            rows = self._condense(rows) if length > 1 else rows
             self._write(rows.repartitionByRange(*self.key) if self.key else rows, target)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
@@ -126,10 +145,14 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, target: str) -> None:
         staged = self._staging_folder()
-        writer = rows.sortWithinPartitions(self.key).write.options(**SHORT_PAGES) if self.key else rows.write
+        writer = rows.sortWithinPartitions(self.key).write.options(**self._lookup_options()) if self.key else rows.write
         writer.format(self.file_format).save(staged)
         self._files.publish(staged, target)
 
+    def _lookup_options(self) -> dict[str, object]:
+        ids = [name for name in self.key[:1] if self.schema[name].dataType == StringType()]
+        return LOOKUP_OPTIONS | {f"{option}#{name}": value for option, value in ID_OPTIONS.items() for name in ids}
+
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).load(folders, format=self.file_format)
 
@@ -168,17 +191,13 @@ class KeyedTable(AppendTable):
             rows = self._condense(rows)
         return rows.select(self.columns)
 
-    def lookup(self) -> DataFrame:
+    def lookup(self, before: int | None = None) -> DataFrame:
         # Unlike the anti-join of a plain read, netting lets the caller's filters reach the retractions too.
-        return self.read(lambda rows: rows)
+        return self.read(lambda rows: rows, before)
 
     def stream(self, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         return super().stream(limit).drop("row_id")
 
-    def read_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """At least the rows that match ``keys``, as they stand after a batch: a lookup side for that batch."""
-        return self.read(unchanged if self.is_new(before=batch_id) else matching(keys), before=batch_id + 1)
-
     def replace(self, rows: DataFrame, batch_id: int, scope: Transform = unchanged) -> DataFrame:
         """Make ``rows`` the new content of the part of the table that ``scope`` keeps. Returns the signed changes."""
         changes = _conformed(rows, self._content).selectExpr("*", "1 AS sign", "NULL AS row_id")
