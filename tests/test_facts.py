@@ -13,6 +13,7 @@ from tillhouse.functions.clock import DAY
 from tillhouse.plans.dwd import comments, daily_partitions, routing, settlement, traffic
 from tillhouse.plans.dwd.line_versions import read_signed_lines, start_line_retractions
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
+from tillhouse.plans.dws.traffic import TRAFFIC_STAGES
 
 ORDER = insert("order_info", MIDNIGHT, id=7, user_id=3, province_id=1)
 
@@ -172,6 +173,26 @@ def test_traffic_topics_pass_on_undeclared_members(warehouse, shop):
     assert last_message("action") == {**kept, "action": tap}
 
 
+def test_traffic_topics_pass_on_numbers_and_escapes_as_written(warehouse, shop):
+    common = '"common":{"mid":"m1","vc":2.10,"is_new":"%s"}'
+    page = r'"page": {"item":"\u624b,}","far":1e999,"deep":[[[[[[-0.0]]]]]]}'
+    shown, rest = '{"p": 0.1234567890123456789012345678901234567890123}', f'"ts":{MIDNIGHT}'
+    shop.deliver("topic_log", record(MIDNIGHT), f'{{{common % 1},{page},"displays":[ {shown}],{rest}}}')
+    warehouse.run(traffic.start_log_split)
+    assert rows(warehouse.read(traffic.BRANCH_TOPICS["page"]).where("msg_id = 2"), "common.vc", "message") == [
+        ("2.10", f"{{{common % 0},{page},{rest}}}")
+    ]
+    assert rows(warehouse.read(traffic.BRANCH_TOPICS["display"]), "message") == [
+        (f'{{{common % 0},{page},{rest},"display":{shown}}}',)
+    ]
+
+
+def test_the_page_topic_has_its_messages_when_only_the_windows_asked_for_it(warehouse, shop):
+    shop.deliver("topic_log", record(MIDNIGHT))
+    pages = warehouse.run(TRAFFIC_STAGES[0]).read(traffic.BRANCH_TOPICS["page"])
+    assert json.loads(pages.first().message) == record(MIDNIGHT)
+
+
 def test_a_first_record_that_comes_last_revises_the_flags_already_written(warehouse, shop):
     for msg_id, day in ((3, 0), (2, 1), (1, 0)):
         shop.deliver_rows("topic_log", [message_row(msg_id, MIDNIGHT, record(MIDNIGHT + day * DAY, is_new="1"))] * 2)

@@ -19,6 +19,11 @@ def local_date(ms: str) -> Column:
     return F.expr(f"date_from_unix_date(int(({ms} + {UTC_OFFSET}) div {DAY}))")
 
 
+def day_start(ms: str) -> Column:
+    """The midnight with which the calendar day begins."""
+    return F.expr(f"{ms} - pmod({ms} + {UTC_OFFSET}, {DAY})")
+
+
 def day_label(ms: str) -> Column:
     """The calendar day as ``yyyy-MM-dd``."""
     return local_date(ms).cast("string")

@@ -2,18 +2,20 @@
 
 A unique visitor is counted in the window of the day's first visit. The first visits are kept in a keyed table; when a
 late page view turns out to be earlier than the stored one, the table's signed changes move the count to its window.
+Logins depend on a user's earlier days as well, so those are kept in Spark's state store.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.clock import HOUR, SECOND, local_date
+from tillhouse.functions.clock import DAY, HOUR, SECOND, UTC_OFFSET, day_start, local_date, window_start
 from tillhouse.operators.dedup import earliest
 from tillhouse.plans.dwd.traffic import PageViewSource, raw_page_views, start_log_split, stored_page_views
 from tillhouse.plans.dws.windows import WindowTable
+from tillhouse.streaming.state import commit_state, grown_sets, seen_values, start_with_state
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 TRAFFIC = WindowTable(
@@ -30,7 +32,6 @@ FIRST_VISITS = TableSpec(
 FIRST_PAGE_VISITS = TableSpec(
     "dws_home_detail_first_visits", "day date, mid string, page_id string, ts bigint", key=("day", "mid", "page_id")
 )
-FIRST_LOGINS = TableSpec("dws_user_login_first_logins", "day date, uid string, ts bigint", key=("uid", "day"))
 
 
 def first_times(rows: DataFrame) -> DataFrame:
@@ -38,12 +39,21 @@ def first_times(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*[column for column in rows.columns if column != "ts"]).agg(F.expr("min(ts) AS ts"))
 
 
-def mark_returns(first_logins: DataFrame, gap_days: int) -> DataFrame:
-    """Add ``is_return``: whether the user's previous login day lies at least ``gap_days`` back."""
-    previous_day = F.lag("day").over(Window.partitionBy("uid").orderBy("day"))
-    return first_logins.select(
-        "ts", F.coalesce(F.datediff("day", previous_day) >= gap_days, F.lit(False)).alias("is_return")
-    )
+def login_changes(periods: DataFrame, gap_days: int) -> DataFrame:
+    """The first logins of a day that users gain (``sign`` 1) and lose, from their periods before and after a batch.
+
+    ``is_return`` tells whether the previous login day lies ``gap_days`` or more back. A late login can move a day's
+    first to an earlier ``period_ms``, and end the next login day's status as a return.
+    """
+
+    def first_logins(times: str) -> str:
+        gap = f"(it + {UTC_OFFSET}) div {DAY} - (get({times}, at - 1) + {UTC_OFFSET}) div {DAY}"
+        login = f"struct(it AS period_ms, ({gap} >= {gap_days}) IS TRUE AS is_return)"
+        return f"array_compact(transform({times}, (it, at) -> if({gap} = 0, NULL, {login}))) AS {times}"
+
+    signed = "stack(2, 1, array_except(after, before), -1, array_except(before, after)) AS (sign, logins)"
+    both = periods.selectExpr(first_logins("before"), first_logins("after"))
+    return both.selectExpr(signed).selectExpr("sign", "inline(logins)")
 
 
 def start_traffic_windows(warehouse: Warehouse) -> StreamingQuery:
@@ -92,25 +102,26 @@ def start_login_windows(
 ) -> StreamingQuery:
     """Keep the counts of daily logins and of users who come back after ``gap_days`` or more.
 
-    A login is a signed-in page view that follows the login page or opens a session.
+    A login is a signed-in page view that follows the login page or opens a session. A user's state is the set of
+    periods with a login, where a period is a window or, around midnight, its part of one day: nine a day at most.
     """
-    first_logins, windows = warehouse.table(FIRST_LOGINS), warehouse.table(LOGINS.spec)
+    windows = warehouse.table(LOGINS.spec)
     logins = source(warehouse, ["uid", "last_page_id"], {}).where(
         "uid <> '' AND coalesce(last_page_id, '') IN ('', 'login')"
     )
+    periods = logins.withColumn("period_ms", F.greatest(window_start("ts", LOGINS.length), day_start("ts")))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        moved = first_logins.merge(batch, batch_id, first_times)
-        # A late login day can also end a later day's status as a return, so the users concerned are marked anew.
-        marked = first_logins.derived_changes(moved, batch_id, ["uid"], partial(mark_returns, gap_days=gap_days))
-        windows.merge(
-            LOGINS.contributions(marked, "ts", uu_ct="sign", back_ct="sign * int(is_return)"), batch_id, LOGINS.add_up
-        )
+        if windows.has_batch(batch_id):
+            commit_state(batch)
+        changed = login_changes(grown_sets(batch, "uid"), gap_days)
+        added = LOGINS.contributions(changed, "period_ms", uu_ct="sign", back_ct="sign * int(is_return)")
+        windows.merge(added, batch_id, LOGINS.add_up)
 
-    return warehouse.start_batches(LOGINS.name, logins.select(local_date("ts").alias("day"), "uid", "ts"), count)
+    return start_with_state(warehouse, LOGINS.name, seen_values(periods, "uid", "period_ms"), count)
 
 
-TRAFFIC_STAGES = (partial(start_log_split, branches=["page"], whole_messages=False), start_traffic_windows)
+TRAFFIC_STAGES = (partial(start_log_split, branches=["page"]), start_traffic_windows)
 
 
 def dws_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:

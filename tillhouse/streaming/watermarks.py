@@ -6,21 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import MINUTE
 from tillhouse.functions.values import epoch_ms_or_seconds
-from tillhouse.session import session_settings
 from tillhouse.streaming.pruning import Transform, unchanged
+from tillhouse.streaming.state import commit_state, start_with_state
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 # How far a sender's clock may run ahead of the broker's by default.
 MAX_AHEAD = MINUTE
 
-# State lives on the executors' disks, and only its changes are copied to the progress folder after each batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def with_event_time(
     stream: DataFrame, *times: str, tolerance_ms: int, max_ahead_ms: int = MAX_AHEAD, name: str = "event_time"
@@ -43,12 +35,7 @@ def start_stateful(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
-            # A replayed batch has nothing left to write, but its state is only committed if it is computed.
-            batch.write.format("noop").save(mode="append")
+            commit_state(batch)
         table.append(finish(batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    # Every state partition is a store to commit in each batch, so unless told otherwise there is one per core.
-    spark, partitions = warehouse.spark, "spark.sql.shuffle.partitions"
-    state_partitions = spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {**STATE_SETTINGS, partitions: state_partitions}):
-        return warehouse.start(target.name, stream.writeStream.outputMode(mode).foreachBatch(step))
+    return start_with_state(warehouse, target.name, stream, step, mode)
