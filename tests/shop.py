@@ -76,6 +76,10 @@ LOOKUPS = {
     ],
     "general_lexicon": [(1, "水壶", "word"), (2, " 坛", "unit"), (3, None, None)],
     "search_phrases": [(1, "2坛水壶"), (2, None)],
+    "batch_cuts": [
+        (1, datetime.datetime.fromisoformat("2025-06-06 19:58:40+08:00")),
+        (2, datetime.datetime.fromisoformat("2025-06-06 19:59:50+08:00")),
+    ],
     # The banned words are made up for the tests.
     "text_files": [
         ("words/a.txt", "zorp\r\n blip blap\t,咕噜　\n\nzorp,Zorp\rzorpix"),

@@ -48,14 +48,15 @@ def version_amounts(versions: DataFrame) -> DataFrame:
     return priced.selectExpr("msg_id", "id", "sku_id", "ts_ms", *AMOUNTS, "unix_millis(arrived_at) AS arrived_ms")
 
 
-def signed_versions(versions: DataFrame) -> DataFrame:
+def signed_versions(versions: DataFrame, wanted: str = "true") -> DataFrame:
     """Each version with ``direction`` 1, and its predecessor with direction -1 and negated amounts.
 
-    Both rows carry the new version's ``msg_id`` and, as ``emitted_ms``, its arrival time.
+    Both rows carry the new version's ``msg_id`` and, as ``emitted_ms``, its arrival time. Versions that don't meet
+    ``wanted`` serve only as predecessors.
     """
     kept = ("sku_id", "ts_ms", "arrived_ms")
     chunked = with_quantile_chunks(versions.withColumn("previous", F.struct("msg_id", *kept, *AMOUNTS)), "msg_id")
-    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False)
+    linked = running(chunked, ["id"], ARRIVAL_ORDER, {"previous": Fold.MAX}, inclusive=False, wanted=wanted)
     signed = linked.selectExpr("*", "explode(if(previous IS NULL, array(1), array(-1, 1))) AS direction")
     return signed.selectExpr(
         "msg_id",

@@ -16,8 +16,7 @@ from tillhouse.plans.dwd.line_versions import AMOUNTS, line_versions, signed_ver
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, SPLIT_AMOUNTS, start_order_lines
 from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.session import cached
-from tillhouse.streaming.pruning import value_ranges, within
-from tillhouse.streaming.tables import AppendTable
+from tillhouse.streaming.state import carried_over, start_with_state
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
 _ORDER_AMOUNTS = ("original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount")
@@ -134,31 +133,23 @@ def start_product_arrival_windows(warehouse: Warehouse, memory_ms: int = 10 * SE
     """Keep the amounts per product by the time at which line versions arrive, as an operations screen shows them.
 
     The clock is the broker's arrival time, so a replay gives the same windows. A version takes its predecessor back
-    only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted. Nothing is kept
-    per line: a batch looks only at the logged arrivals within ``memory_ms`` of its own.
+    only if that arrived less than ``memory_ms`` earlier; an older one is forgotten and stays counted. Between batches,
+    which must come in the order of arrival, only the lines of the last moments are held as state.
     """
     windows = warehouse.table(PRODUCT_ARRIVALS.spec)
     versions = version_amounts(line_versions(warehouse.topic("topic_db")))
-    log = AppendTable(warehouse.spark, warehouse.path(f"{PRODUCT_ARRIVALS.name}_log"), versions.schema, ["arrived_ms"])
+    remembered = carried_over(versions, "id", order="msg_id", clock="arrived_ms", ttl_ms=memory_ms)
     measures = {"versions": "int(direction > 0)", "retractions": "int(direction < 0)"}
     measures |= dict(zip(_ORDER_AMOUNTS, AMOUNTS))
 
-    def contributions(arrivals: DataFrame, sign: str) -> DataFrame:
-        remembered = signed_versions(arrivals).where(f"emitted_ms - arrived_ms < {memory_ms}")
-        signed = {name: f"{sign}{measure}" for name, measure in measures.items()}
-        return PRODUCT_ARRIVALS.contributions(remembered, "emitted_ms", **signed)
-
     def count(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.append(batch, batch_id)
-        if log.is_new(before=batch_id):
-            windows.merge(contributions(arrived, "+"), batch_id, PRODUCT_ARRIVALS.add_up)
-            return
-        periods = [(first - memory_ms, last + memory_ms) for first, last in value_ranges(arrived, "arrived_ms")]
-        with cached(log.read(before=batch_id).where(within("arrived_ms", periods))) as nearby:
-            difference = contributions(nearby.union(arrived), "+").union(contributions(nearby, "-"))
-            windows.merge(difference, batch_id, PRODUCT_ARRIVALS.add_up)
-
-    return warehouse.start_batches(PRODUCT_ARRIVALS.name, versions, count)
+        with cached(batch):
+            signed = signed_versions(batch, wanted="is_fresh").where(f"emitted_ms - arrived_ms < {memory_ms}")
+            added = PRODUCT_ARRIVALS.contributions(signed, "emitted_ms", **measures)
+            windows.merge(added, batch_id, PRODUCT_ARRIVALS.add_up)
+
+    both = versions.selectExpr("*", "true AS is_fresh").union(remembered.selectExpr("*", "false"))
+    return start_with_state(warehouse, PRODUCT_ARRIVALS.name, both, count)
 
 
 def _signed_lines(warehouse: Warehouse) -> DataFrame:

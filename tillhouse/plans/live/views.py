@@ -5,6 +5,8 @@ new messages and forget whatever the watermark has passed, which suits screens a
 A message that arrives behind the watermark is dropped; ``late_page_views`` tells what a given tolerance would cost.
 The watermark only moves between batches, so a backlog that is worked off in one batch loses nothing to it. A message
 dated more than ``max_ahead_ms`` after its arrival is dropped too, so that one wrong clock cannot close all windows.
+
+The queries play the recorded topics back in their batches, and so show what the running jobs would have seen.
 """
 
 from functools import partial
@@ -19,6 +21,7 @@ from tillhouse.plans.dwd.comments import COMMENT_VERSIONS, ORDER_REACH
 from tillhouse.plans.ods.dedup import keyed_changes
 from tillhouse.sources.app_log import page_views
 from tillhouse.sources.changes import Selection
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 from tillhouse.streaming.watermarks import MAX_AHEAD, start_stateful, with_event_time
 
@@ -121,14 +124,14 @@ def start_live_comments(
 
 def live_traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, page views, dwell time and dropped views per ten seconds, app version, channel and area."""
-    return read_live_traffic(Warehouse.scratch(spark, data_dir).run(start_live_traffic))
+    return read_live_traffic(replay(Warehouse.scratch(spark, data_dir), "topic_log", start_live_traffic))
 
 
 def live_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table, row key and event time of the change feed once, with bounded state."""
-    return Warehouse.scratch(spark, data_dir).run(start_live_changes).read(LIVE_CHANGES)
+    return replay(Warehouse.scratch(spark, data_dir), "topic_db", start_live_changes).read(LIVE_CHANGES)
 
 
 def live_comment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment with the status of every change of its order within a minute, with bounded state."""
-    return Warehouse.scratch(spark, data_dir).run(start_live_comments).read(LIVE_COMMENTS)
+    return replay(Warehouse.scratch(spark, data_dir), "topic_db", start_live_comments).read(LIVE_COMMENTS)

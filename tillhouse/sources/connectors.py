@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.folders import NO_LIMIT, BatchLimit
+
 # Message ids leave room for this many partitions per topic.
 MAX_PARTITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Kafka:
-    """A Kafka cluster. ``options`` are passed on to Spark's connector, for example for authentication."""
+    """A Kafka cluster. ``options`` are passed on to Spark's connector, for example for authentication.
+
+    The connector bounds a batch only by its number of messages, so a limit in bytes is divided by ``message_bytes``.
+    """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    message_bytes: int = 1024
 
-    def load(self, reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
+    def load(self, reader: DataFrameReader | DataStreamReader, topic: str, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         """A topic from its earliest offset, through a batch or a stream reader."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": topic, "startingOffsets": "earliest"}
+        if limit.size:
+            options["maxOffsetsPerTrigger"] = str(max(1, limit.size // self.message_bytes))
         return from_kafka_records(reader.format("kafka").options(**{**options, **self.options}).load())
 
     def send(self, records: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The warehouse's inputs: a folder with one Parquet file or folder per topic and lookup table."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,7 @@ LOOKUP_SCHEMAS = {
     "text_files": "path_name string, content string",
     "general_lexicon": "entry_id bigint, word string, kind string",
     "search_phrases": "search_id bigint, phrase string",
+    "batch_cuts": "cut_id bigint, cut_at timestamp",
 }
 
 
@@ -35,19 +37,21 @@ LOOKUP_SCHEMAS = {
 class Inputs:
     """The topics and lookup tables in ``folder``, each named ``<name>.parquet``.
 
-    With ``kafka`` the topics are read from there instead, and with ``database`` the lookup tables.
+    With ``kafka`` the topics are read from there instead, and with ``database`` the lookup tables. A topic that
+    ``elsewhere`` names is read from the path or pattern given there.
     """
 
     spark: SparkSession
     folder: str
     kafka: Kafka | None = None
     database: Database | None = None
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         tune(self.spark)
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        return self.elsewhere.get(name, f"{str(self.folder).rstrip('/')}/{name}.parquet")
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup table as it stands now. Joins leave it to Spark to broadcast it when its measured size allows."""
@@ -57,14 +61,14 @@ class Inputs:
 
     def topic(self, name: str) -> DataFrame:
         """The messages that a topic holds now."""
-        if self.kafka:
+        if self.kafka and name not in self.elsewhere:
             return self.kafka.load(self.spark.read, name)
         return self.spark.read.schema(TOPIC_SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, limit: BatchLimit = NO_LIMIT) -> DataFrame:
         """A topic as a stream that picks up every file added to it."""
-        if self.kafka:
-            return self.kafka.load(self.spark.readStream, name)
+        if self.kafka and name not in self.elsewhere:
+            return self.kafka.load(self.spark.readStream, name, limit)
         path = self.path(name)
         reader = file_stream(self.spark, TOPIC_SCHEMAS[name], limit)
         # The file source takes only folders and patterns, so a single file is named by a pattern that matches just it.
