@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_equals_sql, rows, run_sql
+from tests.metrics import rows_read
 from tests.shop import MIDNIGHT, insert, lose_last_commit, record
+from tillhouse.functions.clock import DAY, MINUTE
 from tillhouse.functions.labels import AGE_BANDS
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.profile import devices, history, labels, models, scoring, segments
@@ -67,13 +69,24 @@ def test_scores_cover_all_bands_and_leave_contact_details_behind(warehouse, one_
     assert not {"login_name", "user_level", "email", "phone_num"} & set(exported[0])
 
 
-def test_the_export_equals_the_result_after_a_late_correction_and_a_restart(warehouse, shop, one_buyer):
-    warehouse.run(*scoring.scoring_stages())
+def test_a_late_order_rewrites_one_day_of_the_export_even_after_a_restart(warehouse, shop, one_buyer):
+    later = MIDNIGHT + 5 * DAY
+    shop.deliver("topic_log", record(later, uid="4", os="iOS 17"))
+    shop.deliver(
+        "topic_db",
+        insert("user_info", later, id=4, birthday=5025),
+        insert("user_info_sup_msg", later, uid=4),
+        insert("order_info", later, id=9, user_id=4, total_amount="20.00", create_time=later),
+        insert("order_detail", later, id=2, order_id=9, sku_id=1),
+    )
+    first_folders = scoring.exported_scores(warehouse.run(*scoring.scoring_stages()))
     late = insert("order_info", MIDNIGHT - 1, id=8, user_id=3, total_amount="5000", create_time=MIDNIGHT)
     shop.deliver("topic_db", late)
     lose_last_commit(Path(warehouse.progress_dir, scoring.CSV_EXPORT))
     result = warehouse.run(*scoring.scoring_stages()).read(scoring.SCORED_AGE_BANDS).collect()
-    assert {row.order_id for row in result} == {"8"}
+    assert {row.order_id for row in result} == {"8", "9"}
+    is_rewritten = {day: folder != first_folders[day] for day, folder in scoring.exported_scores(warehouse).items()}
+    assert is_rewritten == {"2025-06-01": True, "2025-06-06": False}
     expected = [{name: str(value) for name, value in row.asDict().items()} for row in result]
     assert sorted(exported_rows(warehouse), key=str) == sorted(expected, key=str)
 
@@ -103,8 +116,19 @@ def test_device_profiles_carry_on_from_two_condensed_rows_per_user(warehouse, sh
     ]
 
 
+def test_a_late_event_starts_from_the_stored_profile_before_its_window(spark, warehouse, shop):
+    times = [MIDNIGHT + 6 * MINUTE * step for step in range(40_000)]
+    shop.deliver("topic_log", *[record(ts, uid="1", ch="" if ts == MIDNIGHT else "web") for ts in times])
+    warehouse.run(devices.start_activity, devices.start_device_profiles)
+    shop.deliver("topic_log", record(times[-2] - 1, uid="1", ch="late"))
+    warehouse.run(devices.start_activity)
+    assert rows_read(spark, lambda: warehouse.run(devices.start_device_profiles)) < len(times) / 3
+    last = warehouse.read(devices.DEVICE_PROFILES).where(f"ts >= {times[-3]}")
+    assert rows(last, "pv", "ch") == [(39_998, ",web"), *[(pv, ",late,web") for pv in (39_999, 40_000, 40_001)]]
+
+
 def exported_rows(warehouse):
-    parts = Path(scoring.exported_scores(warehouse)).glob("part-*")
+    parts = [part for folder in scoring.exported_scores(warehouse).values() for part in Path(folder).glob("part-*")]
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
 
 

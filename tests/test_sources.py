@@ -1,16 +1,19 @@
 import csv
 import datetime
 import json
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.compare import rows
 from tests.shop import MIDNIGHT, change, record, write_files
 from tillhouse.sources.app_log import page_views, records
 from tillhouse.sources.changes import UPDATE, Selection, Transition
-from tillhouse.sources.connectors import from_kafka_records, to_upsert_records
-from tillhouse.sources.exports import read_json_messages, write_csv, write_json_messages
-from tillhouse.sources.folders import FileSystem, safe_name
+from tillhouse.sources.connectors import Kafka, from_kafka_records, to_upsert_records
+from tillhouse.sources.exports import DailyCsv, read_json_messages, write_csv, write_json_messages
+from tillhouse.sources.folders import BatchLimit, FileSystem, safe_name
+from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.payloads import possibly_holding, with_body
 from tillhouse.sources.text_files import read_lines
 
@@ -122,6 +125,26 @@ def test_kafka_records_get_distinct_ids_that_rise_within_a_partition(spark):
     assert [(row.msg_key, row.payload) for row in converted] == [("m1", "手"), (None, "{}"), ("m1", None)]
 
 
+@pytest.mark.parametrize(("limit", "offsets"), [(BatchLimit(size=50_000), "100"), (BatchLimit(), None)])
+def test_the_batch_limit_reaches_the_kafka_reader(spark, monkeypatch, limit, offsets):
+    monkeypatch.setattr(SparkSession, "readStream", reader := MagicMock())
+    Inputs(spark, "unused", Kafka("broker:9092", message_bytes=500)).stream("topic_db", limit)
+    options = reader.format.return_value.options.call_args.kwargs
+    assert (options["subscribe"], options.get("maxOffsetsPerTrigger")) == ("topic_db", offsets)
+
+
+def test_an_export_replaces_single_days_and_completes_an_interrupted_edition(spark, tmp_path):
+    def publish(edition, days, *values):
+        export.replace_days(spark.createDataFrame(list(values), "day string, n int"), days, edition)
+
+    export = DailyCsv(spark, str(tmp_path))
+    publish(0, ["a", "b", "c"], ("a", 1), ("b", 2), ("c", 3))
+    publish(1, ["a"], ("a", 4))
+    publish(1, ["a", "b"], ("a", 4))
+    stored = {day: spark.read.csv(folder, "n int", header=True) for day, folder in export.current_folders().items()}
+    assert {day: rows(content) for day, content in stored.items()} == {"a": [(4,)], "b": [], "c": [(3,)]}
+
+
 def test_signed_changes_become_upserts_and_tombstones(spark):
     changes = spark.createDataFrame([("a", 1, -1), ("a", 2, 1), ("b", 1, -1)], "id string, n int, sign int")
     assert rows(to_upsert_records(changes, ["id"], "facts")) == [

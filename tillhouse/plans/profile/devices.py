@@ -17,11 +17,12 @@ from tillhouse.functions.text import first_word
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.running import Fold, running, with_time_chunks
+from tillhouse.operators.union import union_all
 from tillhouse.session import cached, in_parallel, materialize
 from tillhouse.sources.app_log import SIGNED_OUT, records
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.late_join import Side, start_late_join
-from tillhouse.streaming.pruning import Transform, matching, unchanged
+from tillhouse.streaming.pruning import Transform, matching, onwards, unchanged
 from tillhouse.streaming.tables import KeyedTable
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
@@ -36,10 +37,12 @@ ACTIVITY = TableSpec(
     key=("uid", "window_ms"),
 )
 CONDENSED_ACTIVITY = replace(ACTIVITY, name="profile_condensed_activity")
+# ``pv_before`` leads to the user's preceding row. A list is also kept as an array where splitting it would mislead.
 DEVICE_PROFILES = TableSpec(
     "profile_device_windows",
     "uid string, stt string, ts bigint, pv bigint, os string, ch string, md string, ba string, search_item string",
     key=("uid", "stt"),
+    bookkeeping=", ".join(["pv_before bigint", *[f"exact_{name} array<string>" for name in ATTRIBUTES]]),
 )
 
 
@@ -108,7 +111,8 @@ def accumulate(
 ) -> DataFrame:
     """For each row of ``activity``, its user's total ``pv`` and sightings up to and including its time.
 
-    Values of ``listed`` attributes are sorted and joined by commas; of ``counted`` ones only the number is given.
+    ``listed`` attributes become sorted arrays; of ``counted`` ones only the number is given. ``pv_before`` is the total
+    without the row itself.
     """
     # Sightings of the same moment share a row, so that the growing lists are built at most twice per result row.
     news = (
@@ -119,7 +123,7 @@ def accumulate(
         )
         .withColumns({name: F.expr(f"if(size({name}) > 0, {name}, NULL)") for name in listed})
     )
-    events = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv")
+    events = activity.selectExpr("uid", "ts_ms", "true AS is_activity", "pv", "pv AS own_pv")
     timeline = with_time_chunks(events.unionByName(news, allowMissingColumns=True), "ts_ms", HOUR)
     folds = {"pv": Fold.SUM, **dict.fromkeys(listed, Fold.CONCAT), **dict.fromkeys(counted, Fold.SUM)}
     so_far = running(timeline, ["uid"], ["ts_ms", "is_activity NULLS FIRST"], folds, wanted="is_activity")
@@ -127,7 +131,8 @@ def accumulate(
         "uid",
         "ts_ms",
         "pv",
-        *[f"concat_ws(',', sort_array({name})) AS {name}" for name in listed],
+        "pv - own_pv AS pv_before",
+        *[f"sort_array({name}) AS {name}" for name in listed],
         *[f"coalesce({name}, 0) AS {name}_count" for name in counted],
     )
 
@@ -145,7 +150,19 @@ def window_profiles(activity: DataFrame, since: str = "0") -> DataFrame:
     merged = activity.withColumn("ts_ms", F.expr(f"if(window_ms < {since}, 0, ts_ms)"))
     counts = merged.groupBy("uid", "ts_ms").agg(F.expr("sum(pv) AS pv"))
     profiles = accumulate(counts, first_sightings(merged, ATTRIBUTES), listed=ATTRIBUTES).where("ts_ms > 0")
-    return with_window_label(profiles).withColumnRenamed("ts_ms", "ts")
+    is_ambiguous = "array_contains({0}, '') OR contains(concat_ws('', {0}), ',')"
+    exact = [f"if({is_ambiguous.format(name)}, {name}, NULL) AS exact_{name}" for name in ATTRIBUTES]
+    return _as_profile_rows(with_window_label(profiles).selectExpr("*", *exact), ATTRIBUTES)
+
+
+def activity_so_far(profiles: DataFrame) -> DataFrame:
+    """Rows of ``window_profiles`` as the activity that they sum up, merged under ``window_ms`` 0."""
+    lists = [f"coalesce(exact_{name}, array_remove(split({name}, ','), '')) AS {name}" for name in ATTRIBUTES]
+    return profiles.selectExpr("0L AS window_ms", "uid", "ts AS ts_ms", "pv", *lists)
+
+
+def _as_profile_rows(profiles: DataFrame, listed: Sequence[str]) -> DataFrame:
+    return profiles.withColumns({name: F.concat_ws(",", name) for name in listed}).withColumnRenamed("ts_ms", "ts")
 
 
 def running_profiles(events: DataFrame) -> DataFrame:
@@ -154,7 +171,7 @@ def running_profiles(events: DataFrame) -> DataFrame:
     profiles = accumulate(
         activity, first_sightings(activity, ATTRIBUTES), listed=DEVICE_ATTRIBUTES, counted=["search_item"]
     )
-    return profiles.withColumnRenamed("ts_ms", "ts")
+    return _as_profile_rows(profiles.drop("pv_before"), DEVICE_ATTRIBUTES)
 
 
 def start_activity(warehouse: Warehouse) -> StreamingQuery:
@@ -168,7 +185,7 @@ def start_device_profiles(warehouse: Warehouse) -> StreamingQuery:
     """Keep the accumulated profile per user and window.
 
     An event in or after its user's last window rebuilds just its own window, from the user's two rows of
-    ``CONDENSED_ACTIVITY``. Only an earlier event reads the user's whole activity, and rebuilds the later windows too.
+    ``CONDENSED_ACTIVITY``. An earlier event rebuilds the windows from its own on, from the stored row before them.
     """
     activity, summaries, profiles = map(warehouse.table, (ACTIVITY, CONDENSED_ACTIVITY, DEVICE_PROFILES))
 
@@ -182,15 +199,18 @@ def start_device_profiles(warehouse: Warehouse) -> StreamingQuery:
             return
         of_users = matching(batch.select("uid"))
         with cached(summaries.read(of_users, before=batch_id)) as known, cached(_touched(batch, known)) as touched:
-            late, on_time = (touched.where(test).select("uid") for test in ("is_late", "NOT is_late"))
-            of_late, of_batch, stored = matching(late), matching(batch), activity.lookup()
-            recent = of_batch(stored).unionByName(known.join(batch, list(ACTIVITY.key), "left_anti"))
-            needed = of_late(stored).unionByName(recent.join(on_time, "uid", "left_semi"))
+            since_late, on_time = onwards(touched.where("is_late"), "uid"), touched.where("NOT is_late").select("uid")
+            counts_before = since_late(profiles.lookup(before=batch_id), "ts").groupBy("uid").min("pv_before")
+            rows_before = profiles.read(matching(counts_before.toDF("uid", "pv")), before=batch_id)
+            stored = activity.lookup()
+            recent = matching(batch)(stored).unionByName(known.join(batch, list(ACTIVITY.key), "left_anti"))
+            needed = union_all(
+                activity_so_far(rows_before), since_late(stored, "window_ms"), recent.join(on_time, "uid", "left_semi")
+            )
             of_windows = matching(batch.select("uid", time_label("window_ms").alias("stt")))
 
             def outdated(rows: DataFrame) -> DataFrame:
-                revised = lookup_join(of_late(rows), touched, ["uid"]).where("ts >= since").select(rows.columns)
-                return revised.unionByName(of_windows(rows).join(on_time, "uid", "left_semi"))
+                return since_late(rows, "ts").unionByName(of_windows(rows).join(on_time, "uid", "left_semi"))
 
             with cached(lookup_join(needed, touched, ["uid"])) as history:
                 rebuilt = window_profiles(history, "since")

@@ -4,7 +4,6 @@ Three jobs score two features each, and a fourth adds the scores up and names th
 """
 
 import datetime
-import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.clock import DAY, HOUR, SECOND
+from tillhouse.functions.clock import DAY, HOUR, SECOND, day_label, day_start
 from tillhouse.functions.labels import scored_age_band
 from tillhouse.operators.joins import Reach, interval_join, join_earliest, join_values_in_reach
 from tillhouse.plans.dim.products import branded_products
@@ -22,11 +21,11 @@ from tillhouse.plans.profile.interests import term_dictionary, with_interest
 from tillhouse.plans.profile.labels import AGES_AS_OF, with_order_labels
 from tillhouse.plans.profile.weights import SCORE, band_scores, with_score
 from tillhouse.sources.changes import NOT_DELETE, Selection
-from tillhouse.sources.exports import write_csv
-from tillhouse.sources.folders import FileSystem
+from tillhouse.sources.exports import DailyCsv
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.feeds import SharedChanges
 from tillhouse.streaming.late_join import Side, start_late_join
+from tillhouse.streaming.pruning import among, covering, within
 from tillhouse.streaming.warehouse import Stage, TableSpec, Warehouse
 
 Scorer = Callable[[DataFrame, DataFrame, Inputs], DataFrame]
@@ -74,7 +73,7 @@ SCORED_AGE_BANDS = TableSpec(
     "profile_scored_age_bands",
     "uid string, ts_ms bigint, search_ts_ms bigint, stt string, goods_ts_ms bigint, category_name string,"
     f" tm_name string, order_id string, age_group string, all_sum {SCORE}, new_age_group string",
-    key=(*PROFILE_KEY, "search_ts_ms", "stt", "goods_ts_ms", "category_name", "tm_name"),
+    key=("ts_ms", "uid", "search_ts_ms", "stt", "goods_ts_ms", "category_name", "tm_name"),
 )
 CSV_EXPORT = f"{SCORED_AGE_BANDS.name}_csv"
 
@@ -209,23 +208,21 @@ def start_total_scores(warehouse: Warehouse) -> StreamingQuery:
 
 
 def start_score_export(warehouse: Warehouse) -> StreamingQuery:
-    """Publish the total scores as CSV files: a whole new edition whenever they have changed."""
-    root = warehouse.path(CSV_EXPORT)
-    files = FileSystem(warehouse.spark, root)
+    """Publish the total scores as CSV files by the day of their profile. Only changed days are read and written."""
+    table, export = warehouse.table(SCORED_AGE_BANDS), DailyCsv(warehouse.spark, warehouse.path(CSV_EXPORT))
 
-    def publish(_: DataFrame, batch_id: int) -> None:
-        staged, edition = f"{root}/staging/{uuid.uuid4().hex}", f"{root}/editions/{batch_id:010d}"
-        if not files.exists(edition):
-            write_csv(warehouse.read(SCORED_AGE_BANDS), staged)
-            files.publish(staged, edition)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        midnights = dict(batch.distinct().collect())
+        periods = covering([(midnight, midnight + DAY - 1) for midnight in sorted(midnights.values())])
+        rows = table.lookup().where(within("ts_ms", periods)).withColumn("day", day_label("ts_ms"))
+        export.replace_days(rows.where(among("day", midnights)), midnights, batch_id)
 
-    return warehouse.start_batches(CSV_EXPORT, warehouse.table(SCORED_AGE_BANDS).stream(), publish)
+    return warehouse.start_batches(CSV_EXPORT, table.stream().select(day_label("ts_ms"), day_start("ts_ms")), publish)
 
 
-def exported_scores(warehouse: Warehouse) -> str | None:
-    """The folder of the newest CSV edition, if there is one."""
-    editions = f"{warehouse.path(CSV_EXPORT)}/editions"
-    return max((f"{editions}/{name}" for name in FileSystem(warehouse.spark, editions).names(editions)), default=None)
+def exported_scores(warehouse: Warehouse) -> dict[str, str]:
+    """For each day, the folder of its current CSV files."""
+    return DailyCsv(warehouse.spark, warehouse.path(CSV_EXPORT)).current_folders()
 
 
 def scoring_stages(as_of: datetime.date = AGES_AS_OF) -> list[Stage]:

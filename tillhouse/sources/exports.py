@@ -1,10 +1,14 @@
 """Tables as JSON messages and CSV files for other systems. Both refuse to write into a folder that exists."""
 
 import re
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from tillhouse.sources.folders import FileSystem
+
 # RFC 4180 quoting, with white space left as it is.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -28,3 +32,32 @@ def read_json_messages(spark: SparkSession, folder: str, schema: StructType) ->
 def write_csv(rows: DataFrame, folder: str) -> None:
     """CSV files with a header. Null is an empty field and the empty string is ``""``."""
     rows.write.options(**CSV_OPTIONS).csv(folder)
+
+
+class DailyCsv:
+    """A CSV export in which single days are replaced.
+
+    Each version of a day is a folder ``days/<day>/<edition>``, renamed into place when complete. The highest edition
+    holds, so a reader of an older one is never disturbed. A day that has lost all its rows gets an empty edition.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self._files = FileSystem(spark, root)
+
+    def replace_days(self, rows: DataFrame, days: Collection[str], edition: int) -> None:
+        """Publish ``rows`` as the whole content of ``days``, by their column ``day``. A repeat adds what is missing."""
+        targets = {day: f"{self._root}/days/{day}/{edition:010d}" for day in days}
+        pending = [day for day in days if not self._files.exists(targets[day])]
+        staged = f"{self._root}/staging/{uuid.uuid4().hex}"
+        if pending:
+            rows.hint("rebalance", "day").write.options(**CSV_OPTIONS).partitionBy("day").csv(staged)
+        for day in pending:
+            self._files.make_folder(f"{staged}/day={day}")
+            self._files.publish(f"{staged}/day={day}", targets[day])
+
+    def current_folders(self) -> dict[str, str]:
+        """The folder of each day's newest edition."""
+        days = f"{self._root}/days"
+        editions = {day: self._files.names(f"{days}/{day}") for day in sorted(self._files.names(days))}
+        return {day: f"{days}/{day}/{max(names)}" for day, names in editions.items() if names}
