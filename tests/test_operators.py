@@ -198,6 +198,8 @@ def test_sql_can_call_the_cutters_with_a_lexicon_of_any_size(spark, smart, ambig
     assert rows(session.sql("SELECT * FROM cut_keywords('5G手机套')")) == [(1, "5g"), (2, "手机"), (3, "套")]
 
     cuts = CUTS | {"研究生命": ambiguous, "龍癸癸癸癸癸癸": ["龍癸癸癸癸癸", "癸"], "no word": ["no", "word"], None: []}
+    if smart:
+        cuts["新手机，ＡBé1"] = ["新", "手机", "ab", "1"]
     phrases = words(session, *cuts, "no word")
     found = session.sql("SELECT p.word, seq, keyword FROM {p} p, LATERAL cut_keywords(p.word)", p=phrases)
     expected = [(phrase, *numbered) for phrase in [*cuts, "no word"] for numbered in enumerate(cuts[phrase], 1)]

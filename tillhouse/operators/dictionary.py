@@ -1,11 +1,12 @@
-"""Finding all words of a dictionary inside texts."""
+"""Finding all words of a dictionary inside texts, and choosing among them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,20 @@ from tillhouse.session import materialize
 
 MATCHES_TYPE = "array<struct<start: int, word: string>>"
 
+# The start, end and tag of each word found in a text, counted from 0.
+Spans = Iterable[tuple[int, int, int]]
+Scanner = Callable[[str], Spans]
+Chooser = Callable[[str, Spans], list[str]]
+
 # A dictionary of up to this many characters is sent to every executor; its automaton takes about 100 MB at most.
 BROADCAST_CHARACTERS = 2_000_000
 
+_SPAN = "array(start - 1, start - 1 + length(word), tag)"
+
 
 @dataclass(frozen=True)
 class _Dictionary:
-    """A version of a word set, told from others by its content."""
+    """A version of a set of tagged words, told from others by its content."""
 
     words: DataFrame = field(compare=False)
     application: str
@@ -31,7 +39,7 @@ class _Dictionary:
     @classmethod
     def of(cls, words: DataFrame) -> "_Dictionary":
         lengths = "concat_ws(', ', sort_array(collect_set(string(length(word)))))"
-        summary = words.selectExpr("coalesce(sum(length(word)), 0)", lengths, "bit_xor(xxhash64(word))").first()
+        summary = words.selectExpr("coalesce(sum(length(word)), 0)", lengths, "bit_xor(xxhash64(word, tag))").first()
         return cls(words, words.sparkSession.sparkContext.applicationId, *summary)
 
     def substrings(self, text: str) -> str:
@@ -50,46 +58,88 @@ def with_matches(
     ``start`` counts characters from 1, and the order of the matches is open. The words must be distinct and non-empty.
     A dictionary too large to broadcast is joined to the texts' substrings instead.
     """
+    dictionary = _Dictionary.of(words.selectExpr("word", "0 AS tag"))
+    if dictionary.characters > broadcast_limit:
+        return _with_joined_matches(rows, text, dictionary, "struct(start, word)")
+    scan = _scanner(dictionary)
+
+    @F.pandas_udf(MATCHES_TYPE)
+    def find(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda it: [{"start": start + 1, "word": it[start:end]} for start, end, _ in scan(it or "")])
+
+    return rows.withColumn("matches", find(text))
+
+
+def with_chosen(rows: DataFrame, text: str, words: DataFrame, choose: Chooser, name: str) -> DataFrame:
+    """Add as the array ``name`` what ``choose`` makes of the same matches. Each word has an integer ``tag``.
+
+    With a broadcast dictionary the choice is made in the pass that finds the matches, and they never leave Python.
+    """
     dictionary = _Dictionary.of(words)
+    if dictionary.characters <= BROADCAST_CHARACTERS:
+        return rows.withColumn(name, _scanning(dictionary, choose)(text))
+    matched = _with_joined_matches(rows, text, dictionary, _SPAN)
+    return matched.withColumn(name, _choosing(choose)(text, "matches")).drop("matches")
+
+
+def chosen_sql(
+    text: str, words: DataFrame, choose: Chooser, name: str, broadcast_limit: int = BROADCAST_CHARACTERS
+) -> str:
+    """A SQL expression for that array. It relies on a function and a view that are registered as ``name``."""
+    spark, dictionary = words.sparkSession, _Dictionary.of(words)
     if dictionary.characters <= broadcast_limit:
-        return rows.withColumn("matches", _matcher(dictionary)(text))
+        spark.udf.register(name, _scanning(dictionary, choose))
+        return f"{name}({text})"
+    spark.udf.register(name, _choosing(choose))
+    materialize(words).createOrReplaceTempView(name)
+    matches = f"SELECT collect_list({_SPAN}) FROM {dictionary.substrings(text)} JOIN {name} USING (word)"
+    return f"{name}({text}, coalesce(({matches}), array()))"
+
+
+def broadcast_scanner(words: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS) -> Scanner | None:
+    """A function with which tasks find the tagged words in a text, or nothing if they are too many to broadcast."""
+    dictionary = _Dictionary.of(words)
+    return _scanner(dictionary) if dictionary.characters <= broadcast_limit else None
+
+
+def _with_joined_matches(rows: DataFrame, text: str, dictionary: _Dictionary, match: str) -> DataFrame:
     keyed = rows.withColumn("_digest", F.expr(f"unhex(sha2({text}, 256))"))
     substrings = keyed.select("_digest", text).distinct().selectExpr("_digest", dictionary.substrings(text))
-    found = substrings.join(words, "word", "left_semi").groupBy("_digest")
-    matches = found.agg(F.expr("collect_list(struct(start, word)) AS matches"))
+    by_text = substrings.join(dictionary.words, "word").groupBy("_digest")
+    matches = by_text.agg(F.expr(f"collect_list({match}) AS found"))
     matched = lookup_join(keyed, matches, ["_digest"], "left")
-    return matched.select(*rows.columns, F.expr("coalesce(matches, array()) AS matches"))
+    return matched.select(*rows.columns, F.expr("coalesce(found, array()) AS matches"))
 
 
-def matches_query(text: str, words: DataFrame, name: str, broadcast_limit: int = BROADCAST_CHARACTERS) -> str:
-    """A SQL subquery for the same ``matches`` of an outer column. It relies on a function or view called ``name``."""
-    dictionary = _Dictionary.of(words)
-    if dictionary.characters <= broadcast_limit:
-        words.sparkSession.udf.register(name, _matcher(dictionary))
-        return f"SELECT {text} AS searched, {name}({text}) AS matches"
-    materialize(words).createOrReplaceTempView(name)
-    return f"""SELECT {text} AS searched, matches FROM (
-        SELECT collect_list(struct(start, word)) AS matches
-        FROM {dictionary.substrings(text)} JOIN {name} USING (word))"""
+def _scanning(dictionary: _Dictionary, choose: Chooser) -> Callable[[str], Column]:
+    scan = _scanner(dictionary)
+
+    @F.arrow_udf("array<string>")
+    def chosen(texts: pa.Array) -> pa.Array:
+        return pa.array([choose(text, scan(text)) for text in texts.fill_null("").to_pylist()], pa.list_(pa.string()))
+
+    return chosen
+
+
+def _choosing(choose: Chooser) -> Callable[[str, str], Column]:
+    @F.arrow_udf("array<string>")
+    def chosen(texts: pa.Array, matches: pa.Array) -> pa.Array:
+        return pa.array(map(choose, texts.fill_null("").to_pylist(), matches.to_pylist()), pa.list_(pa.string()))
+
+    return chosen
 
 
 @lru_cache(maxsize=4)
-def _matcher(dictionary: _Dictionary) -> Callable[[str], Column]:
-    """One Aho-Corasick pass over each text. The automaton is built and sent once per version of the words."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for word in dictionary.words.toArrow()["word"].to_pylist():
-        automaton.add_word(word)
+def _scanner(dictionary: _Dictionary) -> Scanner:
+    """One Aho-Corasick pass over a text. The automaton is built and sent once per version of the words."""
+    automaton, values = ahocorasick.Automaton(), {}
+    for word, tag in zip(*dictionary.words.select("word", "tag").toArrow().to_pydict().values()):
+        automaton.add_word(word, values.setdefault((len(word), tag), (len(word), tag)))
     automaton.make_automaton()
     shared = dictionary.words.sparkSession.sparkContext.broadcast(automaton)
 
-    @F.pandas_udf(MATCHES_TYPE)
-    def find(texts: pd.Series) -> pd.Series:
-        scan = shared.value.iter if len(shared.value) else lambda _: ()
-        return texts.map(
-            lambda value: [
-                {"start": last - length + 2, "word": value[last - length + 1 : last + 1]}
-                for last, length in scan(value or "")
-            ]
-        )
-
-    return find
+    def scan(text: str) -> Spans:
+        found = shared.value.iter(text) if len(shared.value) else ()
+        return ((last + 1 - length, last + 1, tag) for last, (length, tag) in found)
+
+    return scan

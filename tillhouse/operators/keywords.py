@@ -2,139 +2,139 @@
 
 A run of ASCII letters and digits is one keyword, in lower case. Chinese is written without spaces, so it is cut
 into the words of a lexicon, and characters that belong to no word stand alone. Everything else only separates.
+
+The *plain* cutter takes the longest word from the left. The *smart* one folds full-width characters to ASCII, weighs
+all possible cuts, knows words with Latin parts, and keeps numbers whole and together with their units.
 """
 
-import re
-from collections.abc import Callable
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import HAN
-from tillhouse.operators.dictionary import BROADCAST_CHARACTERS, matches_query, with_matches
-
-LATIN_RUN = "[A-Za-z0-9]+"
-PLAIN_KEYWORD = f"{LATIN_RUN}|[{HAN}]"
+from tillhouse.functions.values import literal
+from tillhouse.operators import cuts
+from tillhouse.operators.dictionary import BROADCAST_CHARACTERS, Chooser, broadcast_scanner, chosen_sql, with_chosen
+from tillhouse.session import materialize
 
 # A lexicon of up to this many words is inlined as one regular expression, which runs in the JVM without a shuffle.
 INLINE_WORDS = 300
 
-# Chinese numerals, and the measure words and units that shoppers put after a number.
-NUMERALS = "零一二两三四五六七八九十百千万亿半"
-UNITS = """
+# The measure words and units that shoppers commonly put after a number.
+COMMON_UNITS = """
     个 件 只 双 套 条 张 本 支 把 台 部 片 粒 块 对 层 人 盒 瓶 包 袋 箱 罐 桶 卷
     克 千克 斤 公斤 升 毫升 米 厘米 毫米 寸 英寸 码 瓦 匹 毫安 元 岁 天 个月 年 小时 分钟
 """.split()
-NUMBER = rf"(?<![A-Za-z0-9.])[0-9]+(?:\.[0-9]+)?[A-Za-z0-9]*|[{NUMERALS}]+"
+
+# A word's weight grows by this much when its count doubles. Whole numbers make the sums, and so the cuts, repeatable.
+WEIGHT_PER_DOUBLING = 64
+
+_ROW = "seq INT, keyword STRING"
+_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+_FOLDING = (_FULL_WIDTH + _ASCII, 2 * _ASCII.lower())
 
 
 def with_keywords(rows: DataFrame, text: str, lexicon: DataFrame, inline_limit: int = INLINE_WORDS) -> DataFrame:
     """Add the array ``keywords``: ``text`` cut from the left, each time taking the longest lexicon word."""
     words = _han_words(lexicon)
-    pattern = _inline_pattern(words, inline_limit)
-    if pattern is not None:
-        return rows.withColumn("keywords", F.expr(_extract(text, pattern)))
-    return with_matches(rows, text, words).withColumn("keywords", F.expr(_leftmost_longest(text))).drop("matches")
+    if inlined := _inlined_cut(text, words, inline_limit):
+        return rows.withColumn("keywords", F.expr(inlined))
+    return with_chosen(rows, text, words, cuts.longest_first, "keywords")
+
 
+def with_smart_keywords(
+    rows: DataFrame, text: str, lexicon: DataFrame, units: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add the array ``keywords``: the cut with the fewest unknown characters, and then with the fewest keywords.
 
-def with_smart_keywords(rows: DataFrame, text: str, dictionary: DataFrame, units: DataFrame | None = None) -> DataFrame:
-    """Add the array ``keywords``, weighing all possible cuts and keeping numbers together with their units.
+    The words of ``units``, by default ``COMMON_UNITS``, join the number before them. Of cuts that tie, the likeliest
+    wins by the ``counts`` of its words, which ``word_counts`` learns.
+    """
+    return _with_folded_cut(rows, text, _tagged_words(lexicon, units, counts), cuts.best_cut)
+
+
+def word_counts(rows: DataFrame, text: str, lexicon: DataFrame, units: DataFrame | None = None) -> DataFrame:
+    """Each ``word`` and the ``count`` of the places in ``text`` at which the smart cutter has no doubt about it.
 
-    The best cut leaves the fewest characters outside any word and then has the fewest keywords. Of cuts that tie,
-    the one with the longer words towards the end wins, as the head of a Chinese phrase comes last. The words of
-    ``units`` count as units besides the common ``UNITS``.
+    Ambiguous places are left out, so that an arbitrary choice there cannot reinforce itself.
     """
-    unit_words = (dictionary.limit(0) if units is None else units).where("word <> ''").select("word").distinct()
-    measured = with_matches(rows, text, unit_words).withColumnRenamed("matches", "units")
-    matched = with_matches(measured, text, _han_words(dictionary))
-    return matched.withColumn("keywords", _smart_cutter()(text, "matches", "units")).drop("matches", "units")
+    cut = _with_folded_cut(rows, text, _tagged_words(lexicon, units), cuts.undisputed_keywords)
+    return cut.selectExpr("explode(keywords) AS word").groupBy("word").count()
 
 
 def register_keyword_function(
-    lexicon: DataFrame, name: str = "cut_keywords", smart: bool = False, broadcast_limit: int = BROADCAST_CHARACTERS
+    lexicon: DataFrame,
+    name: str = "cut_keywords",
+    smart: bool = False,
+    units: DataFrame | None = None,
+    counts: DataFrame | None = None,
+    broadcast_limit: int = BROADCAST_CHARACTERS,
 ) -> None:
     """Offer a cutter to SQL as a table function: ``SELECT seq, keyword FROM t, LATERAL cut_keywords(t.phrase)``.
 
-    It cuts like ``with_keywords``, or like ``with_smart_keywords``, by a lexicon of any size as it stands now.
+    It cuts like ``with_keywords``, or like ``with_smart_keywords``, by a lexicon of any size as it stands now. For
+    large tables, the scalar ``cut_keywords_list(phrase)`` gives the keywords as an array, a batch at a time.
     """
-    spark, keywords = lexicon.sparkSession, _leftmost_longest("searched")
+    spark = lexicon.sparkSession
     if smart:
-        spark.udf.register(f"{name}_best_cut", _smart_cutter())
-        keywords = f"{name}_best_cut(searched, matches, slice(matches, 1, 0))"
-    matches = matches_query("phrase", _han_words(lexicon), f"{name}_words", broadcast_limit)
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (seq INT, keyword STRING)
-            RETURN SELECT pos + 1, col FROM ({matches}) LATERAL VIEW posexplode({keywords}) pieces"""
-    )
-
-
-def _leftmost_longest(text: str) -> str:
-    """SQL for the keywords of ``text``, given its ``matches``."""
-    gap = _extract(f"substring({text}, cut.next, found.start - cut.next)", PLAIN_KEYWORD)
-    rest = _extract(f"substring({text}, cut.next)", PLAIN_KEYWORD)
-    return f"""
-        aggregate(
-            array_sort(transform(matches, m -> struct(m.start AS start, -length(m.word) AS rank, m.word AS word))),
-            struct(1 AS next, CAST(array() AS array<string>) AS keywords),
-            (cut, found) -> if(found.start < cut.next, cut, struct(
-                found.start + length(found.word) AS next, concat(cut.keywords, {gap}, array(found.word)) AS keywords)),
-            cut -> concat(cut.keywords, {rest}))"""
-
-
-def _smart_cutter() -> Callable[[str, str, str], Column]:
-    """The function from a phrase, its matches of words and its matches of further units to its best cut."""
-    plain, number = re.compile(PLAIN_KEYWORD), re.compile(NUMBER)
-    common_unit = re.compile("|".join([*sorted(UNITS, key=len, reverse=True), ""]))
-
-    def spans(matches: list[dict]) -> list[tuple[int, int]]:
-        return sorted((match["start"] - 1, match["start"] - 1 + len(match["word"])) for match in matches)
-
-    def best_cut(phrase: str, matches: list[dict], units: list[dict]) -> list[str]:
-        words, unit_ends = set(spans(matches)), dict(spans(units))
-        for match in number.finditer(phrase):
-            end = max(common_unit.match(phrase, match.end()).end(), unit_ends.get(match.end(), 0))
-            if end - match.start() > 1:
-                words.add((match.start(), end))
-        starts_by_end = {}
-        for start, end in words.union(match.span() for match in plain.finditer(phrase)):
-            starts_by_end.setdefault(end, []).append(start)
-
-        # best[end] is (stray pieces, keywords, start of the last piece) of the best cut of phrase[:end].
-        best = [(0, 0, 0)]
-        for end in range(1, len(phrase) + 1):
-            cuts = [
-                (best[start][0] + ((start, end) not in words), best[start][1] + 1, start)
-                for start in starts_by_end.get(end, ())
-            ]
-            best.append(min(cuts, default=(*best[-1][:2], end - 1)))
-
-        keywords, end = [], len(phrase)
-        while end:
-            start = best[end][2]
-            if end in starts_by_end:
-                keywords.append(phrase[start:end].lower())
-            end = start
-        return keywords[::-1]
-
-    @F.pandas_udf("array<string>")
-    def cut(phrases: pd.Series, matches: pd.Series, units: pd.Series) -> pd.Series:
-        return pd.Series(list(map(best_cut, phrases.fillna(""), matches, units)), dtype=object)
-
-    return cut
+        text, words, choose = _folded("phrase"), _tagged_words(lexicon, units, counts), cuts.best_cut
+    else:
+        text, words, choose = "phrase", _han_words(lexicon), cuts.longest_first
+    inlined = None if smart else _inlined_cut(text, words, INLINE_WORDS)
+    keywords = inlined or chosen_sql(text, words, choose, f"{name}_chosen", broadcast_limit)
+    create = "CREATE OR REPLACE TEMPORARY FUNCTION"
+    spark.sql(f"{create} {name}_list(phrase STRING) RETURNS ARRAY<STRING> RETURN {keywords}")
+
+    scan, folding = broadcast_scanner(words, broadcast_limit), str.maketrans(*_FOLDING) if smart else {}
+
+    # Spark would join each row of a table function written in SQL back to its phrase, at a cost of the phrase's length.
+    class Keywords:
+        def eval(self, phrase: str | None) -> Iterator[tuple[int, str]]:
+            folded = (phrase or "").translate(folding)
+            yield from enumerate(choose(folded, scan(folded)), 1)
+
+    if scan:
+        spark.udtf.register(name, F.udtf(Keywords, returnType=_ROW))
+    else:
+        cut = f"SELECT {keywords} AS keywords FROM (SELECT phrase AS phrase)"
+        numbered = f"SELECT pos + 1, col FROM ({cut}) LATERAL VIEW posexplode(keywords) pieces"
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
+        spark.sql(f"{create} {name}(phrase STRING) RETURNS TABLE ({_ROW}) RETURN {numbered}")
+
+
+def _folded(text: str) -> str:
+    """SQL for the text with full-width forms as ASCII, and ASCII letters in lower case."""
+    return f"translate({text}, {', '.join(map(literal, _FOLDING))})"
+
+
+def _with_folded_cut(rows: DataFrame, text: str, words: DataFrame, choose: Chooser) -> DataFrame:
+    folded = rows.withColumn("_folded", F.expr(_folded(text)))
+    return with_chosen(folded, "_folded", words, choose, "keywords").drop("_folded")
+
+
+def _tagged_words(lexicon: DataFrame, units: DataFrame | None, counts: DataFrame | None = None) -> DataFrame:
+    """Each folded ``word`` once and without outer spaces, with the ``tag`` that ``cuts.best_cut`` expects."""
+    if units is None:
+        units = lexicon.sparkSession.range(1).select(F.explode(F.lit(COMMON_UNITS)).alias("word"))
+    entries = lexicon.selectExpr("word", "0 AS is_unit", "0L AS count").union(units.selectExpr("word", "1", "0L"))
+    if counts is not None:
+        entries = entries.union(counts.selectExpr("word", "NULL", "count"))
+    tag = F.expr(f"2 * int(round({WEIGHT_PER_DOUBLING} * log2(1 + sum(count)))) + max(is_unit) AS tag")
+    tagged = entries.groupBy(F.expr(f"{_folded('trim(word)')} AS word")).agg(tag)
+    return materialize(tagged).where("word <> '' AND tag IS NOT NULL")
 
 
 def _han_words(lexicon: DataFrame) -> DataFrame:
-    """The words that can change a cut: two or more characters, all Chinese."""
-    return lexicon.where(rf"word RLIKE r'\A[{HAN}]{{2,}}\z'").select("word").distinct()
+    """The words that can change a plain cut: two or more characters, all Chinese."""
+    return lexicon.where(rf"word RLIKE r'\A[{HAN}]{{2,}}\z'").selectExpr("word", "0 AS tag").distinct()
 
 
-def _inline_pattern(words: DataFrame, limit: int) -> str | None:
+def _inlined_cut(text: str, words: DataFrame, limit: int) -> str | None:
+    """SQL for the plain cut of ``text``, or nothing if there are more than ``limit`` words."""
     inlined = [row.word for row in words.take(limit + 1)]
     if len(inlined) > limit:
         return None
-    return "|".join([*sorted(inlined, key=lambda word: (-len(word), word)), PLAIN_KEYWORD])
-
-
-def _extract(text: str, pattern: str) -> str:
+    pattern = "|".join([*sorted(inlined, key=lambda word: (-len(word), word)), cuts.PLAIN_KEYWORD])
     return f"transform(regexp_extract_all({text}, '{pattern}', 0), piece -> lower(piece))"

@@ -3,12 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import SECOND
-from tillhouse.functions.text import HAN
-from tillhouse.operators.keywords import register_keyword_function, with_keywords, with_smart_keywords
+from tillhouse.operators.keywords import register_keyword_function, with_keywords, word_counts
 from tillhouse.plans.dwd.traffic import PageViewSource, raw_page_views, stored_page_views
 from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.session import materialize
@@ -30,20 +28,6 @@ def search_phrases(inputs: Inputs) -> DataFrame:
     return keyword_views(inputs.topic("topic_log")).select("phrase").distinct()
 
 
-def learned_words(phrases: DataFrame, lexicon: DataFrame, min_phrases: int = 3) -> DataFrame:
-    """Words that the lexicon lacks, such as brand names, learned from where shoppers put their spaces.
-
-    A run of two to four Chinese characters is taken for a word if it stands alone in ``min_phrases`` different
-    phrases and holds no word that is known already.
-    """
-    short_runs = f"array_distinct(regexp_extract_all(phrase, '(?<![{HAN}])[{HAN}]{{2,4}}(?![{HAN}])', 0))"
-    frequent = (
-        phrases.selectExpr(f"explode({short_runs}) AS word").groupBy("word").count().where(f"count >= {min_phrases}")
-    )
-    cut = with_keywords(frequent.selectExpr("word AS run"), "run", lexicon)
-    return cut.where("size(keywords) = length(run)").selectExpr("run AS word")
-
-
 def start_keyword_windows(warehouse: Warehouse, source: PageViewSource = stored_page_views) -> StreamingQuery:
     """Keep the keyword counts of the result pages that follow the search page."""
     windows = warehouse.table(KEYWORDS.spec)
@@ -62,9 +46,10 @@ def start_keyword_windows(warehouse: Warehouse, source: PageViewSource = stored_
 start_keyword_windows_from_log = partial(start_keyword_windows, source=raw_page_views)
 
 
-def _numbered(cut_phrases: DataFrame) -> DataFrame:
-    exploded = cut_phrases.selectExpr("phrase", "posexplode(keywords) AS (position, keyword)")
-    return exploded.selectExpr("phrase", "position + 1 AS seq", "keyword")
+def _numbered_keywords(phrases: DataFrame, function: str) -> DataFrame:
+    cut = f"SELECT phrase, {function}_list(phrase) AS keywords FROM {{phrases}}"
+    numbered = f"SELECT phrase, pos + 1 AS seq, col AS keyword FROM ({cut}) LATERAL VIEW posexplode(keywords) pieces"
+    return phrases.sparkSession.sql(numbered, phrases=phrases)
 
 
 def dws_keyword_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +61,19 @@ def keyword_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of every search phrase, numbered from the left."""
     inputs = Inputs(spark, data_dir)
     register_keyword_function(read_lexicon(inputs))
-    return spark.sql(
-        "SELECT p.phrase, seq, keyword FROM {phrases} p, LATERAL cut_keywords(p.phrase)", phrases=search_phrases(inputs)
-    )
+    return _numbered_keywords(search_phrases(inputs), "cut_keywords")
 
 
 def keyword_smart_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same by the general dictionary, with ambiguous cuts weighed and numbers joined to their units.
 
-    It cuts the phrases of the app log and of the ``search_phrases`` table. The dictionary is widened by the shop's own
-    lexicon and by words learned from the log.
+    It cuts the phrases of the app log and of the ``search_phrases`` table, and the shop's own lexicon counts too. Word
+    frequencies come from the same phrases, each taken once, so that one popular search doesn't outweigh the others.
     """
     inputs = Inputs(spark, data_dir)
-    logged, lexicon = materialize(search_phrases(inputs)), read_lexicon(inputs)
-    phrases = logged.union(inputs.lookup("search_phrases").select("phrase")).distinct()
-    general = inputs.lookup("general_lexicon").withColumn("word", F.regexp_replace("word", r"(?U)^\s+|\s+$", ""))
-    dictionary = materialize(general.select("word").union(lexicon).union(learned_words(logged, lexicon)))
-    return _numbered(with_smart_keywords(phrases, "phrase", dictionary, units=general.where("kind = 'unit'")))
+    typed, general = inputs.lookup("search_phrases").select("phrase"), inputs.lookup("general_lexicon")
+    phrases = materialize(search_phrases(inputs).union(typed).dropna().distinct())
+    lexicon, units = general.select("word").union(read_lexicon(inputs)), general.where("kind = 'unit'")
+    counts = materialize(word_counts(phrases, "phrase", lexicon, units))
+    register_keyword_function(lexicon, "cut_smart_keywords", smart=True, units=units, counts=counts)
+    return _numbered_keywords(phrases, "cut_smart_keywords")
