@@ -16,7 +16,7 @@ from tillhouse.plans.dim.history import USER_VERSIONS
 from tillhouse.plans.dim.tables import Dimensions
 from tillhouse.plans.dwd import cart, comments, line_versions, order_context, order_lines, refunds, routing, settlement
 from tillhouse.plans.dwd import traffic as traffic_facts
-from tillhouse.plans.dws import search, sessions, trade, traffic
+from tillhouse.plans.dws import buyers, search, sessions, trade, traffic
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.index import JOB_NAMES, stages
 from tillhouse.plans.moderation import grading, words
@@ -25,9 +25,9 @@ from tillhouse.plans.profile import base, devices, scoring
 from tillhouse.sources.inputs import Inputs
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
-# These depend on arrival by design, and have tests of their own: three drop late messages, and the plain fact router
-# applies an edited rule only to what arrives after its restart.
-ARRIVAL_DEPENDENT_JOBS = {"live-traffic", "live-changes", "live-comments", "fact-routing"}
+# These depend on arrival by design, and have tests of their own: three drop late messages, one forgets by the clock of
+# arrival, and the plain fact router applies an edited rule only to what arrives after its restart.
+ARRIVAL_DEPENDENT_JOBS = {"live-traffic", "live-changes", "live-comments", "product-arrival-windows", "fact-routing"}
 DELIVERIES = (2, 0, 1)
 
 # What to read from the warehouse for each SQL statement.
@@ -63,7 +63,7 @@ STORED_RESULTS = {
     "dws_cart_add_window": trade.CART_USERS.spec,
     "dws_sku_order_window": trade.PRODUCT_ORDERS.spec,
     "dws_province_order_window": trade.PROVINCE_ORDERS.spec,
-    "sku_order_wall_clock_window": trade.PRODUCT_ARRIVALS.spec,
+    "dws_user_trade_summary": buyers.TRADE_SUMMARIES,
     "warehouse_daily_run": daily_run.daily_figures,
     "graded_comments": grading.GRADED_COMMENTS,
     "user_base_profile": base.BASE_PROFILES,

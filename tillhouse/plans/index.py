@@ -12,7 +12,7 @@ from tillhouse.plans.dim import history
 from tillhouse.plans.dim import tables as dimensions
 from tillhouse.plans.dwd import cart, comments, line_versions, order_context, order_lines, refunds, routing, settlement
 from tillhouse.plans.dwd import traffic as traffic_facts
-from tillhouse.plans.dws import search, sessions, trade, traffic
+from tillhouse.plans.dws import buyers, search, sessions, trade, traffic
 from tillhouse.plans.dws.windows import WindowTable
 from tillhouse.plans.live import views as live
 from tillhouse.plans.moderation import grading
@@ -72,6 +72,7 @@ JOB_TIERS: tuple[dict[str, Job], ...] = (
         "purchases": scoring.start_purchases,
     },
     {
+        "trade-summaries": buyers.start_trade_summaries,
         "time-price-scores": scoring.start_time_price_scores,
         "category-brand-scores": scoring.start_category_brand_scores,
         "device-search-scores": scoring.start_device_search_scores,
