@@ -87,11 +87,11 @@ def load_if_tiny(rows: DataFrame, limit: int = TINY_ROWS) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(loaded, rows.schema) if loaded.num_rows <= limit else None
 
 
-def in_parallel[Item](spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
+def in_parallel[In, Out](spark: SparkSession, action: Callable[[In], Out], items: Iterable[In]) -> list[Out]:
     """Run the Spark jobs of ``action`` for several items side by side. Stopping the caller's stream stops them too."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]:
-            outcome.result()
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [outcome.result() for outcome in outcomes]
 
 
 @contextmanager

@@ -59,13 +59,18 @@ def start_late_join(
                 return
 
             new_main, *new_partners = inputs.split(batch)
-            affected = new_main.select(*main.on)
-            for side, arrived in zip(partners, new_partners):
-                affected = affected.union(_related(all_main, arrived, side.on, side.reach.mirrored()).select(*main.on))
-            with cached(affected.distinct()) as keys:
-                scope = matching(keys)
+
+            def reached_by(at: int) -> DataFrame:
+                return _related(all_main, new_partners[at], partners[at].on, partners[at].reach.mirrored())
+
+            def needed_from(at: int) -> DataFrame:
+                return _related(all_partners[at], rows, partners[at].on, partners[at].reach)
+
+            reached = in_parallel(batch.sparkSession, reached_by, range(len(partners)))
+            with cached(union_all(*[part.select(*main.on) for part in (new_main, *reached)])) as affected:
+                scope = matching(affected)
                 with cached(scope(all_main)) as rows:
-                    needed = [_related(known, rows, side.on, side.reach) for side, known in zip(partners, all_partners)]
+                    needed = in_parallel(batch.sparkSession, needed_from, range(len(partners)))
                     table.replace(build(rows, *needed), batch_id, scope)
 
     return warehouse.start_batches(target.name, inputs.stream, refresh)
