@@ -33,7 +33,12 @@ EMBEDDING = 6
 UNITS = 12
 # A word or n-gram is known if this many training documents hold it.
 MIN_DOCUMENTS = 2
+# A label says little about any one word of a very long text. Past this many times the sample's mean length, a text's
+# weight in the counts falls in proportion.
+FULL_WEIGHT_LENGTHS = 4
 
+# Weights are whole multiples of this, so that their sums are exact in any order.
+_WEIGHT_STEP = 1 / 256
 _TEXTS_PER_TASK = 500
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 512
@@ -153,27 +158,31 @@ def _scores(model: ToxicityModel, known: pd.Index, words: _Words) -> np.ndarray:
     return np.where(words.counts > 0, sigmoid(worst).round(4), 0.0)
 
 
-def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Array, _Words]]:
+def _blocks_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Array, Block]]:
     """The sample's texts in blocks of one label, each with its documents' ids."""
     for batch in batches:
         for toxic in (False, True):
             own = batch.filter(pc.equal(batch["toxic"], toxic))
             for first, block in blocks(pc.utf8_lower(own["text"])):
-                yield toxic, own["doc_id"][first : first + len(block)].cast(pa.int64()), _Words(block)
+                yield toxic, own["doc_id"][first : first + len(block)].cast(pa.int64()), block
 
 
 def _document_counts(sample: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The known hashes, and for each, and last for the unknown, how many clean and how many toxic texts hold it."""
+    """The known hashes, and for each, and last for the unknown, the weights of the clean and toxic texts with it."""
+    full_weight_bytes = FULL_WEIGHT_LENGTHS * (sample.agg(F.avg(F.octet_length("text"))).first()[0] or 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, ids, words in _words_by_label(batches):
+        for toxic, ids, block in _blocks_by_label(batches):
+            words, shares = _Words(block), full_weight_bytes / np.maximum(block.ends - block.starts, 1)
+            weights = np.ceil(np.minimum(shares, 1) / _WEIGHT_STEP) * _WEIGHT_STEP
             held = sorted_distinct(np.repeat(np.arange(len(ids)), words.counts) << 32 | words.codes)
             for column in words.features.T:
                 hashes, numbers = np.unique(column, return_inverse=True)
-                texts = np.bincount(sorted_distinct(held >> 32 << 32 | numbers[held & 0xFFFFFFFF]) & 0xFFFFFFFF)
+                pairs = sorted_distinct(held >> 32 << 32 | numbers[held & 0xFFFFFFFF])
+                texts = np.bincount(pairs & 0xFFFFFFFF, weights[pairs >> 32]).astype(np.float64)
                 yield pa.record_batch({"hash": hashes.view(np.int64), "texts": texts, "toxic": texts * toxic})
 
-    counted = sample.mapInArrow(count, "hash long, texts long, toxic long").groupBy("hash")
+    counted = sample.mapInArrow(count, "hash long, texts double, toxic double").groupBy("hash")
     totals = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     commonest = totals.where(F.col("texts") >= MIN_DOCUMENTS).orderBy(F.desc("texts"), "hash").limit(vocabulary_size)
     known, texts, toxic = (column.to_numpy() for column in commonest.toArrow().columns)
@@ -200,7 +209,8 @@ def _worst_windows(
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ratios_by_label, embeddings = shared.value
         index = pd.Index(hashes)
-        for toxic, ids, words in _words_by_label(batches):
+        for toxic, ids, block in _blocks_by_label(batches):
+            words = _Words(block)
             features, (windows, sizes) = _numbered(words.features, index), words.windows()
             own = ratios_by_label[toxic][features]
             if network:
