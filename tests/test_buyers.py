@@ -1,12 +1,23 @@
 """Lifetime figures per buyer, retention by cohort, and the audit of the change feed that both rely on."""
 
+from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 from tests.compare import rows
+from tests.metrics import rows_read
 from tests.shop import MIDNIGHT, change, insert, lose_last_commit, record
 from tillhouse.functions.clock import DAY, HOUR
-from tillhouse.plans.dwd.order_lines import start_order_lines
-from tillhouse.plans.dws.buyers import TRADE_SUMMARIES, start_trade_summaries
+from tillhouse.operators.union import union_all
+from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
+from tillhouse.plans.dws.buyers import (
+    ORDER_STEPS,
+    STEPS,
+    TRADE_SUMMARIES,
+    carried_forward,
+    start_trade_summaries,
+    trade_summaries,
+)
 from tillhouse.plans.ods.gaps import change_feed_gaps
 from tillhouse.plans.reports.retention import user_retention_cohorts
 
@@ -27,6 +38,41 @@ def test_an_order_that_moves_to_another_buyer_leaves_nothing_behind(spark, wareh
     assert rows(second_batch, "user_id", "sign") == [("a", -1), ("b", -1), ("b", 1)]
 
 
+def test_totals_that_are_carried_forward_equal_totals_summed_anew(spark):
+    random = Random(5)
+
+    def steps(orders):
+        drawn = [(user, order, step) for user in range(300) for order in orders for step in STEPS]
+        found = [
+            (str(user), order, step, random.randrange(4) if step == "order" else None, 1, Decimal(user % 5 - 2))
+            for user, order, step in random.sample(drawn, len(drawn) // 5)
+        ]
+        return spark.createDataFrame(found, ORDER_STEPS.columns).coalesce(1)
+
+    untouched, before, after = steps("ab"), steps("cd"), steps("cd")
+    updated = carried_forward(*map(trade_summaries, (untouched.union(before), before, after))).collect()
+    expected = {row.user_id: tuple(row) for row in trade_summaries(untouched.union(after)).collect()}
+    assert {row.user_id for row in updated} == set(expected) and 0 < sum(row.is_stale for row in updated) < 100
+    for *summary, is_stale in updated:
+        assert tuple(summary[:-2]) == expected[summary[0]][:-2]
+        assert is_stale or tuple(summary) == expected[summary[0]]
+
+
+def test_one_more_order_of_a_busy_buyer_reads_few_of_the_others(spark, warehouse):
+    def place(numbers, batch_id):
+        fields = ["string(id) AS order_id", "'busy' AS user_id", "'2' AS split_total_amount", "id AS ts_ms"]
+        lines = spark.range(numbers.start, numbers.stop, 1, 1).selectExpr(*fields, "string(id) AS id")
+        complete = union_all(warehouse.table(ORDER_LINES).read().limit(0), lines)
+        warehouse.table(ORDER_LINES).replace(complete, batch_id, lambda stored: stored.limit(0))
+
+    place(range(100_000), 0)
+    warehouse.run(start_trade_summaries)
+    place(range(100_000, 100_001), 1)
+    assert rows_read(spark, lambda: warehouse.run(start_trade_summaries)) < 5_000
+    shown = ("order_count", "int(order_amount)", "first_order_ms", "last_order_ms")
+    assert rows(warehouse.read(TRADE_SUMMARIES), *shown) == [(100_001, 200_002, 0, 100_000)]
+
+
 def test_cohorts_hold_only_new_accounts_and_count_no_earlier_day(spark, shop):
     older = [change("user_info", "u", MIDNIGHT - 1, {"id": 3}), insert("user_info", MIDNIGHT, id=3)]
     deleted = change("user_info", "d", MIDNIGHT + 1, before={"id": 2})

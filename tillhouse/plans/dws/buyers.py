@@ -1,7 +1,8 @@
 """Every buyer's lifetime orders, payments, cancellations and refunds.
 
 The job follows the signed streams of the four facts, so a fact that is replaced, withdrawn or moved to another user
-takes its earlier form back. Lines are first added up per order; the users whose orders changed are then summed anew.
+takes its earlier form back. Lines are first added up per order. A user's stored totals then lose what the changed
+orders gave before and gain what they give now, so a busy buyer's other orders need not be read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
 from tillhouse.plans.dwd.refunds import COMPLETED_REFUNDS, start_completed_refunds
 from tillhouse.plans.dwd.settlement import CANCELLED_LINES, PAID_LINES, start_cancelled_lines, start_paid_lines
-from tillhouse.streaming.pruning import matching, unchanged
+from tillhouse.session import cached
+from tillhouse.streaming.pruning import matching
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
@@ -76,14 +78,44 @@ def trade_summaries(steps: DataFrame) -> DataFrame:
     )
 
 
+def carried_forward(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``stored`` summaries once some orders, whose own summaries were ``before``, have come to give ``after``.
+
+    ``is_stale`` marks the users whose first or last order time was taken back, with nothing as early or as late in its
+    place. Only their other orders can tell the new one.
+    """
+    sums = [f"{step}_{measure}" for measure in ("count", "amount") for step in STEPS]
+    named = {"stored": stored, "before": before, "after": after}
+    parts = union_all(*[rows.withColumn("part", F.lit(name)) for name, rows in named.items()])
+    signed = parts.withColumns({name: F.expr(f"if(part = 'before', -{name}, {name})") for name in sums})
+
+    def is_lost(time: str, reaches: str) -> str:
+        held, taken, given = (f"max(if(part = '{name}', {time}, NULL))" for name in named)
+        return f"({taken} = {held}) IS TRUE AND ({given} {reaches} {held}) IS NOT TRUE"
+
+    updated = signed.groupBy("user_id").agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.expr("min(first_order_ms) AS first_order_ms"),
+        F.expr("max(last_order_ms) AS last_order_ms"),
+        F.expr(f"{is_lost('first_order_ms', '<=')} OR {is_lost('last_order_ms', '>=')} AS is_stale"),
+    )
+    return updated.where(" OR ".join(f"{step}_count > 0" for step in STEPS))
+
+
 def start_trade_summaries(warehouse: Warehouse) -> StreamingQuery:
     """Keep one row per buyer, from the order-line, payment, cancellation and completed-refund facts."""
     steps, summaries = warehouse.table(ORDER_STEPS), warehouse.table(TRADE_SUMMARIES)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         changed = steps.merge(batch, batch_id, per_order)
-        of_users = unchanged if steps.is_new(before=batch_id) else matching(changed.select("user_id"))
-        summaries.replace(trade_summaries(steps.read(of_users)), batch_id, of_users)
+        if steps.is_new(before=batch_id):
+            summaries.replace(trade_summaries(changed), batch_id)
+            return
+        of_users, of_orders = matching(changed.select("user_id")), matching(changed.select("user_id", "order_id"))
+        before, after = (trade_summaries(steps.read(of_orders, before=end)) for end in (batch_id, batch_id + 1))
+        with cached(carried_forward(summaries.read(of_users, before=batch_id), before, after)) as updated:
+            summed_anew = trade_summaries(steps.read(matching(updated.where("is_stale").select("user_id"))))
+            summaries.replace(union_all(updated.where("NOT is_stale"), summed_anew), batch_id, of_users)
 
     facts = [signed_steps(warehouse.stream(spec), step) for step, (spec, _) in STEPS.items()]
     return warehouse.start_batches(TRADE_SUMMARIES.name, union_all(*facts), refresh)
