@@ -15,9 +15,9 @@ from tests.shop import MIDNIGHT, insert
 from tillhouse.operators.dedup import latest
 from tillhouse.plans.dwd.cart import CART_ADDITIONS, start_cart_additions
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
-from tillhouse.session import materialize, scratch_folder
+from tillhouse.session import keep_only_result, materialize, scratch_folder
 from tillhouse.streaming import tables
-from tillhouse.streaming.pruning import MAX_RANGES, matching, value_ranges
+from tillhouse.streaming.pruning import MAX_RANGES, matching, onwards, value_ranges
 from tillhouse.streaming.tables import AppendTable, KeyedTable
 from tillhouse.streaming.warehouse import TableSpec
 
@@ -104,6 +104,15 @@ def test_listed_and_summed_up_keys_match_the_same_rows(spark, limit, key):
     assert rows(matching(wanted.select(key), limit)(stored)) == rows(wanted)
 
 
+@pytest.mark.parametrize("limit", [10_000, 99, 3, 0])
+def test_rows_from_each_keys_start_are_the_same_however_many_keys_are_listed(spark, limit):
+    stored = materialize(spark.range(3000).selectExpr("string(id % 50) AS name", "id % 4 AS part", "id AS time"))
+    starts = stored.where("time < 100").selectExpr("name", "part", "time * 37 % 11 * 300 AS since")
+    expected = stored.join(starts, ["name", "part"]).where("time >= since").drop("since")
+    assert rows(onwards(starts, "name", "part", limit=limit)(stored, "time")) == rows(expected)
+    assert onwards(starts.where("false"), "name", limit=limit)(stored, "time").isEmpty()
+
+
 def test_compaction_shortens_reads_without_changing_them(warehouse, frame, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTED_RUNS", (2, 4))
     table, chance, newest = warehouse.table(STATE), random.Random(1), {}
@@ -185,6 +194,24 @@ def test_a_job_refuses_to_start_over_on_its_old_tables(warehouse, tmp_path):
         replace(warehouse, progress_dir=str(tmp_path / "elsewhere")).run(start_cart_additions)
 
 
+def test_a_computation_frees_its_own_scratch_tables_and_no_others(spark):
+    given, files = materialize(spark.range(3)), {}
+
+    def noted(name, table):
+        files[name] = Path(table.inputFiles()[0].removeprefix("file://"))
+        return table
+
+    def inner():
+        return noted("inner step", materialize(given.selectExpr("id + 1 AS id")))
+
+    def outer():
+        return noted("outer step", materialize(noted("inner result", keep_only_result(inner)).union(given)))
+
+    assert rows(noted("result", keep_only_result(outer)), "sum(id)") == [(9,)]
+    assert [name for name, file in files.items() if file.parent.exists()] == ["result"]
+    assert given.count() == 3
+
+
 def cluster_session(conf):
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

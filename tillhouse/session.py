@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,9 @@ TUNING = {
 TINY_ROWS = 10_000
 PARALLEL_JOBS = 8
 
+# The folders that ``materialize`` has made for the innermost running ``keep_only_result``.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def build_session(app_name: str = "tillhouse", conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
@@ -75,9 +79,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
+    _intermediates.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def keep_only_result(
+    compute: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``store`` the rows that ``compute`` returns, then free the tables that it made with ``materialize`` on the way.
+
+    Only folders that this very call has created are removed, and none of them if it fails.
+    """
+    outer = _intermediates.set(made := [])
+    try:
+        rows = compute()
+    finally:
+        _intermediates.reset(outer)
+    result, spark = store(rows), rows.sparkSession
+    for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def load_if_tiny(rows: DataFrame, limit: int = TINY_ROWS) -> DataFrame | None:
     """``rows`` computed once and held as a local table, or nothing if there are more than ``limit`` of them.
 

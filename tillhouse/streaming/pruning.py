@@ -10,7 +10,7 @@ import math
 import operator
 from collections.abc import Callable, Collection
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,9 @@ Range = tuple[object, object]
 # A scan is given at most this many ranges per column. Further ones are joined across their narrowest gaps.
 MAX_RANGES = 32
 
+# Fetching one key's page costs about as much as scanning the rows of this many keys.
+LOOKUP_COST = 64
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The filter that keeps every row."""
@@ -49,24 +52,41 @@ def matching(keys: DataFrame, limit: int = TINY_ROWS) -> Transform:
     return lambda rows: rows.where(reduce(operator.and_, tests)).join(wanted, equal, "left_semi")
 
 
-def onwards(starts: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
-    """A filter, given a time column, for each key's rows from its ``since`` on. ``starts`` has one row per key."""
-    listed = load_if_tiny(starts.select(key, "since"))
-    if listed is None:
-        groups = [(within(key, value_ranges(starts, key)), starts.agg(F.min("since")).first()[0])]
+def onwards(starts: DataFrame, *key: str, limit: int = TINY_ROWS) -> Callable[[DataFrame, str], DataFrame]:
+    """A filter, given a time column, for each key's rows from its ``since`` on. ``starts`` has one row per key.
+
+    Up to ``limit`` keys are looked up one by one, by their first column. Of more keys only those that reach far back
+    are, and the others share a scan of recent rows. So a few stragglers don't make a large batch read everything.
+    """
+    starts = starts.select(*key, "since")
+    oldest = starts.orderBy("since").limit(limit + 1).toArrow()
+    times, values = oldest["since"].to_pylist(), oldest[key[0]].to_pylist()
+    if len(times) > limit:
+        stragglers = _count_stragglers(times, starts)
+        values, groups = values[:stragglers], [(F.isnotnull(key[0]), times[stragglers])]
     else:
-        starts, by_time = listed, sorted(listed.collect(), key=operator.attrgetter("since"))
-        parts = batched(by_time, len(by_time) // MAX_RANGES + 1)
-        groups = [(among(key, {start[key] for start in part}), part[0].since) for part in parts]
+        starts, groups = starts.sparkSession.createDataFrame(oldest, starts.schema), []
+    # Keys of about the same age share a bound, so none is searched for more than twice as far back as it needs.
+    for _, alike in groupby(zip(times, values), lambda start: (times[-1] - start[0]).bit_length()):
+        own_times, own_values = zip(*alike)
+        groups.append((among(key[0], set(own_values)), own_times[0]))
+    wanted = starts.toDF(*[f"_wanted_{name}" for name in starts.columns])
 
     def keep(rows: DataFrame, time: str) -> DataFrame:
         roughly = rows.where(_any_of([is_member & (F.col(time) >= since) for is_member, since in groups]))
-        exactly = F.expr(f"{key} = _key AND {time} >= _since")
-        return roughly.join(starts.selectExpr(f"{key} AS _key", "since AS _since"), exactly, "left_semi")
+        exactly = [f"{time} >= _wanted_since", *[f"{name} = _wanted_{name}" for name in key]]
+        return roughly.join(wanted, F.expr(" AND ".join(exactly)), "left_semi")
 
     return keep
 
 
+def _count_stragglers(oldest: list[int], starts: DataFrame) -> int:
+    """How many of the ``oldest`` starts are cheaper to look up than to scan for, at the pace of the newer ones."""
+    count, newest = starts.agg(F.count("*"), F.max("since")).first()
+    pace = (count - len(oldest) + 1) / (newest - oldest[-1] + 1)
+    return min(range(len(oldest)), key=lambda listed: listed * LOOKUP_COST + pace * (newest - oldest[listed]))
+
+
 def among(name: str, values: Collection[str | int | datetime.date | None]) -> Column:
     """Whether a column's value is one of ``values``, as short sorted lists that Parquet searches value by value."""
     lists = batched(map(_constant, sorted(value for value in values if value is not None)), IN_LIST_LENGTH)
