@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import partial
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tests.odd_shop import OddShop
 from tests.shop import LOOKUPS, MIDNIGHT, Shop, insert, lose_last_commit, message_row, record
 from tillhouse.functions.clock import DAY, HOUR, MINUTE, SECOND
 from tillhouse.plans.dwd.traffic import BRANCH_TOPICS, FIRST_DAYS, raw_page_views, start_log_split
-from tillhouse.plans.dws import trade, traffic
+from tillhouse.plans.dws import sessions, trade, traffic
 from tillhouse.plans.expected import expected_sql
 from tillhouse.plans.live import views
 from tillhouse.sources.inputs import Inputs
@@ -20,6 +21,7 @@ from tillhouse.streaming.replay import deliveries, replay
 from tillhouse.streaming.warehouse import Warehouse
 
 start_logins = partial(traffic.start_login_windows, source=raw_page_views)
+start_sessions = partial(sessions.start_sessions, source=raw_page_views)
 CUTS = [int(moment.timestamp()) * SECOND for _, moment in LOOKUPS["batch_cuts"]]
 
 
@@ -40,6 +42,38 @@ def test_a_batch_of_scattered_keys_reads_no_more_with_ten_times_the_keys_stored(
     assert 1000 <= follow_up(5_000) == follow_up(50_000) < 3_100
 
 
+def test_a_large_batch_of_scattered_sessions_reads_only_recent_views_and_single_old_pages(spark, warehouse, shop):
+    def deliver(numbers, ts):
+        shop.deliver("topic_log", *[record(ts, sid=md5(b"%d" % number).hexdigest()[:16]) for number in numbers])
+
+    old, recent = range(150_000), range(150_000, 162_000)
+    for numbers in (old, recent):
+        deliver(numbers, MIDNIGHT)
+        warehouse.run(start_sessions)
+    deliver([*recent, *old[::30_000]], MIDNIGHT + MINUTE)
+
+    # The batch is read twice, the recent sessions' two views and one row once, and a page per old session and file.
+    assert rows_read(spark, lambda: warehouse.run(start_sessions)) < 7 * len(recent)
+    assert rows(warehouse.read(sessions.SESSIONS).groupBy("pv_ct").count()) == [(1, 149_995), (2, 12_005)]
+
+
+def test_sessions_survive_deliveries_out_of_order_and_replayed_batches(warehouse, shop):
+    messages = OddShop(seed=3).topics["topic_log"]
+    for part in (2, 0, 1):
+        shop.deliver_rows("topic_log", messages[part::3])
+        warehouse.run(start_sessions)
+        lose_last_commit(Path(warehouse.progress_dir, sessions.SESSIONS.name))
+    assert_equals_sql(warehouse.read(sessions.SESSIONS).toArrow(), expected_sql("dws_traffic_session"), shop.folder)
+
+
+def test_a_burst_of_changes_to_one_order_is_joined_by_several_tasks(warehouse, shop):
+    comments = [insert("comment_info", MIDNIGHT, id=number, order_id=7) for number in range(2)]
+    shop.deliver("topic_db", *comments, *[insert("order_info", MIDNIGHT, id=7)] * 200)
+    pairs = warehouse.run(views.start_live_comments).read(views.LIVE_COMMENTS)
+    assert rows(pairs, "count(*)", "count(DISTINCT msg_id, info_msg_id)") == [(400, 400)]
+    assert len(set(rows(pairs, "input_file_name()"))) > 1
+
+
 def test_first_days_survive_replayed_batches(warehouse, shop):
     for day in (0, 1):
         shop.deliver("topic_log", *[record(MIDNIGHT + day * DAY, f"m{n}", is_new="1") for n in range(day + 1)])

@@ -1,4 +1,9 @@
-"""The session table: one row per visit, as the app delimits it by its session id."""
+"""The session table: one row per visit, as the app delimits it by its session id.
+
+Session ids are scattered, but a session's views lie close together in the log. Spark's state store therefore remembers
+each session's first message. A batch, however large, reads stored views only as far back as its sessions began, and
+fetches single pages for the few old sessions that a late view reopens.
+"""
 
 from functools import partial
 
@@ -8,15 +13,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.clock import day_label
 from tillhouse.operators.dedup import ARRIVAL_ORDER, earliest
+from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.traffic import PageViewSource, raw_page_views, stored_page_views
-from tillhouse.streaming.late_join import Side, start_late_join
+from tillhouse.session import cached
+from tillhouse.streaming.pruning import onwards
+from tillhouse.streaming.state import commit_state, start_with_state
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
 
+# The session id leads the key, since many phones share one placeholder device.
 SESSIONS = TableSpec(
     "dws_traffic_session",
     "mid string, sid string, uid string, ch string, cur_date string, start_ms bigint, end_ms bigint, pv_ct bigint,"
     " dur_sum bigint, entry_page string, exit_page string, page_path string, is_bounce boolean",
-    key=("mid", "sid"),
+    key=("sid", "mid"),
+    bookkeeping="first_msg_id bigint",
+)
+SESSION_VIEWS = TableSpec(
+    "dws_traffic_session_views",
+    "sid string, mid string, msg_id bigint, ts_ms bigint, uid string, ch string, page_id string, during_time string",
+    sorted_by=SESSIONS.key,
 )
 
 
@@ -27,6 +42,7 @@ def sessions(views: DataFrame) -> DataFrame:
     summed = distinct.groupBy(*SESSIONS.key).agg(
         F.expr(f"max_by(uid, if(uid <> '', {moment}, NULL)) AS uid"),
         F.expr(f"min_by(ch, {moment}) AS ch"),
+        F.expr("min(msg_id) AS first_msg_id"),
         F.expr("min(ts_ms) AS start_ms"),
         F.expr("max(ts_ms) AS end_ms"),
         F.expr("coalesce(sum(try_cast(during_time AS bigint)), 0) AS dur_sum"),
@@ -44,8 +60,22 @@ def sessions(views: DataFrame) -> DataFrame:
 
 def start_sessions(warehouse: Warehouse, source: PageViewSource = stored_page_views) -> StreamingQuery:
     """Keep the session table. No session is ever closed, so a late page view corrects its row."""
+    table, history = warehouse.table(SESSIONS), warehouse.table(SESSION_VIEWS)
     views = source(warehouse, [*SESSIONS.key, "uid", "ch", "page_id", "during_time"], {}).where("sid <> ''")
-    return start_late_join(warehouse, SESSIONS, sessions, Side(views.withColumnRenamed("ts", "ts_ms"), SESSIONS.key))
+    openings = views.groupBy(*SESSIONS.key).agg(F.expr("min(msg_id) AS since"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if history.has_batch(batch_id):
+                commit_state(batch)
+            added = history.append(batch.where("since IS NULL").withColumnRenamed("ts", "ts_ms"), batch_id)
+            if table.is_new(before=batch_id):
+                table.replace(sessions(added), batch_id)
+                return
+            touched = onwards(batch.where("since IS NOT NULL"), *SESSIONS.key)
+            table.replace(sessions(touched(history.read(), "msg_id")), batch_id, partial(touched, time="first_msg_id"))
+
+    return start_with_state(warehouse, SESSIONS.name, union_all(views, openings), refresh)
 
 
 def dws_traffic_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,9 @@ WINDOW_LENGTH = 10 * SECOND
 DIMENSIONS = ("vc", "ch", "ar")
 _TOTALS = ("sv_ct", "pv_ct", "dur_sum")
 
+# A burst of changes to one order is dealt out over this many state keys. Comments are far fewer, and go to them all.
+ORDER_LANES = 8
+
 TRAFFIC_UPDATES = TableSpec(
     "live_traffic_updates",
     "stt string, vc string, ch string, ar string, edt string, cur_date string,"
@@ -105,16 +108,18 @@ def start_live_comments(
     """Pair comments with their order's changes within a minute, as soon as both have arrived."""
     messages, reach = warehouse.topic("topic_db"), ORDER_REACH
     # The time slot joins the key so that a busy order's state spreads over tasks and each lookup stays short.
+    every_lane, own_lane = f"explode(sequence(0, {ORDER_LANES - 1}))", f"pmod(hash(msg_id), {ORDER_LANES})"
     comments = COMMENT_VERSIONS.read(messages, ["arrived_at"]).selectExpr(
-        "order_id", "msg_id", "ts_ms", "comment_txt", "arrived_at", f"{reach.slots} AS slot"
+        "order_id", "msg_id", "ts_ms", "comment_txt", "arrived_at", f"{reach.slots} AS slot", f"{every_lane} AS lane"
     )
-    orders = ORDER_STATUSES.read(messages, ["arrived_at"]).selectExpr("*", f"{reach.slot} AS slot")
+    changes = ORDER_STATUSES.read(messages, ["arrived_at"])
+    orders = changes.selectExpr("*", f"{reach.slot} AS slot", f"{own_lane} AS lane")
     prefixed = orders.withColumnsRenamed({name: f"info_{name}" for name in orders.columns if name != "arrived_at"})
     timed = partial(with_event_time, tolerance_ms=tolerance_ms, max_ahead_ms=max_ahead_ms)
     pairs = timed(comments, "ts_ms").join(
         timed(prefixed, "info_ts_ms", name="info_time"),
         F.expr(
-            f"""order_id = info_order_id AND slot = info_slot
+            f"""order_id = info_order_id AND slot = info_slot AND lane = info_lane
                 AND info_time >= event_time - INTERVAL {reach.before} MILLISECONDS
                 AND info_time <= event_time + INTERVAL {reach.after} MILLISECONDS"""
         ),
