@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
-from tillhouse.llm.frames import checkpointed
+from tillhouse.llm.frames import frees_its_scratch
 from tillhouse.llm.language import LETTER, UNDETERMINED, identify_languages, train_language_model
 from tillhouse.llm.line_dedup import remove_similar_lines
 from tillhouse.llm.mixing import mix_sources
@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the ``documents`` in a folder. Each stage's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        docs = frees_its_scratch(stage)(spark, docs, sf_dir)
     return docs
 
 

@@ -1,4 +1,5 @@
 from fractions import Fraction
+from itertools import batched
 from random import Random
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tests.compare import rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, table
+from tillhouse.llm import line_dedup, prefix_cells
 from tillhouse.llm.line_dedup import remove_similar_lines
 
 
@@ -39,6 +41,28 @@ def test_a_match_is_found_behind_a_likelier_candidate_that_fails(spark):
     assert in_order(shortened, "n_removed") == [(0,)] * len(decoys) + [(0,), (1,)] * len(cases)
 
 
+def test_lines_of_one_template_meet_few_others(spark, monkeypatch):
+    def counted(*given):
+        met = prefix_cells.meetings(*given)
+        pairs.append(met.count())
+        return met
+
+    # A made-up order log. Two of its lines are similar exactly if three of their four fields agree.
+    random, template = Random(2), "order from u{} for item s{} shipped to c{} on day d{}"
+    orders = [random.choices(range(100), k=4) for _ in range(160_000)]
+    seen, pairs, kept = set(), [], []
+    for fields in orders:
+        patterns = {(at, *fields[:at], *fields[at + 1 :]) for at in range(4)}
+        kept += [template.format(*fields)] * seen.isdisjoint(patterns)
+        seen |= patterns
+    texts = ["\n".join(template.format(*fields) for fields in part) for part in batched(orders, 50)]
+
+    monkeypatch.setattr(line_dedup, "meetings", counted)
+    shortened = in_order(remove_similar_lines(documents(spark, texts, partitions=8)), "text")
+    assert [line for (text,) in shortened for line in text.splitlines()] == kept
+    assert pairs[0] < 50 * len(orders)
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     numbers = list(map(str, range(60_000)))
     texts = [" ".join(numbers), " ".join(numbers[12_000:]), " ".join(numbers[:47_999]), "\n".join(numbers * 2)]

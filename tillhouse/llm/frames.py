@@ -3,12 +3,13 @@
 import string
 import uuid
 from collections.abc import Callable
+from functools import partial, wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, session_settings, tune
+from tillhouse.session import keep_only_result, materialize, session_settings, tune
 
 # A word is a stretch between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,6 +54,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def frees_its_scratch[**Given](step: Callable[Given, DataFrame]) -> Callable[Given, DataFrame]:
+    """Make a function return its rows ``checkpointed``, and free the tables that it has written on the way."""
+
+    @wraps(step)
+    def run(*args: Given.args, **kwargs: Given.kwargs) -> DataFrame:
+        return keep_only_result(partial(step, *args, **kwargs), checkpointed)
+
+    return run
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().int}"

@@ -6,10 +6,10 @@ word and by a 128-bit parity map (Sandes et al., 2020). None of the filters can
 verified on the words themselves.
 
 A line needs only one earlier match to go. It is therefore first verified against its likeliest partner alone, which
-settles a family of near copies in linear time. Only a line that this leaves in doubt meets all its candidates.
+settles a family of near copies in linear time. Only a line that this leaves in doubt meets all its candidates, in cells
+that are split by size and by further words (``prefix_cells``), so lines of one template don't all meet each other.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -30,14 +30,13 @@ from tillhouse.llm.frames import (
     bind,
     checkpointed,
     fetch_texts,
+    frees_its_scratch,
     keyed_texts,
 )
+from tillhouse.llm.prefix_cells import gather, may_match, meetings, prefix_entries, prefix_lengths
+from tillhouse.llm.rarity import Rarity, count_rarity
 from tillhouse.llm.texts import Block, as_lists, blocks, counts_up_to, enumerate_each, run_starts, sorted_distinct
 
-# Words are counted in this many hash slots, one byte each on the executors. A shared slot costs time, never a match.
-RARITY_SLOTS = 1 << 22
-_SLICE = 1 << 12
-
 # In the first look a prefix word is compared with this many others. Lines in a larger crowd go on to the full join.
 NEIGHBOURS = 256
 _BATCHES_PER_SCREEN = 16
@@ -59,12 +58,19 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, neighbours: in
 
     Lines without words stay, and a null text stays null. Rows with the same id and text are one document, so they
     don't remove each other's lines; between other rows of one id, the lower line number and then a hash decide.
+    Texts and lines of any length are taken whole; a task needs about thirty times its longest text in memory.
     """
     similarity = Fraction(threshold).limit_denominator(1000)
     if not 0 < similarity <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = keyed_texts(docs)
-    sketches = texts.mapInArrow(partial(_sketch_lines, rarity=_rarity(texts), similarity=similarity), _SKETCH)
+    return attach(docs, _kept_lines(keyed_texts(docs), similarity, neighbours), _without_other_lines)
+
+
+@frees_its_scratch
+def _kept_lines(texts: DataFrame, similarity: Fraction, neighbours: int) -> DataFrame:
+    """Per document, the ``numbers`` of the lines that resemble no earlier one."""
+    rarity = count_rarity(texts.select("text"), _word_hashes)
+    sketches = texts.mapInArrow(partial(_sketch_lines, rarity=rarity, similarity=similarity), _SKETCH)
     earliest = F.min(F.struct(*LINE, "size", "high", "prefix")).alias("line")
     originals = checkpointed(sketches.groupBy("digest", "low").agg(earliest).select("low", "line.*"))
 
@@ -73,45 +79,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, neighbours: in
     likeliest = suspects.where("distance IS NOT NULL").groupBy(*LINE)
     best = likeliest.agg(F.min(F.struct("distance", "partner_doc", "partner_place")).alias("best"))
     settled = checkpointed(_verified(best.select(*LINE, "best.partner_doc", "best.partner_place"), words, similarity))
-    in_doubt = suspects.where("has_more OR distance IS NOT NULL").join(settled, LINE, "left_anti")
-    matched = settled.union(_verified(_candidates(in_doubt, suspects, similarity), words, similarity))
-    return attach(docs, checkpointed(_by_document(originals.join(matched, LINE, "left_anti"))), _without_other_lines)
-
-
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """Per hash slot, how often its words occur in the whole corpus, on a logarithmic scale."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_SLOTS, np.uint32)
-        for batch in batches:
-            for _, block in blocks(batch["text"]):
-                slots = block.lowered().hashes(*block.words()) & (RARITY_SLOTS - 1)
-                np.add.at(counts, slots.view(np.int64), np.uint32(1))
-        slices = counts.reshape(-1, _SLICE)
-        yield _slice_rows({index: slices[index] for index in np.flatnonzero(slices.any(axis=1))})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.ones(_SLICE))
-        for batch in batches:
-            for index, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                totals[index] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield _slice_rows({index: (4 * np.log2(total)).astype(np.uint8) for index, total in totals.items()})
-
-    schema = "slice long, counts binary"
-    rarity = np.zeros((RARITY_SLOTS // _SLICE, _SLICE), np.uint8)
-    for row in texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).collect():
-        rarity[row.slice] = np.frombuffer(row.counts, np.uint8)
-    return rarity.ravel()
+    matched = settled.union(_verified(_candidates(suspects, settled, originals, similarity), words, similarity))
+    return _by_document(originals.join(matched, LINE, "left_anti"))
 
 
-def _slice_rows(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    counts = pa.array([values.tobytes() for values in slices.values()], pa.binary())
-    return pa.record_batch({"slice": pa.array(list(slices), pa.int64()), "counts": counts})
+def _word_hashes(texts: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (block.lowered().hashes(*block.words()) for _, block in blocks(texts["text"]))
 
 
-def _sketch_lines(
-    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, similarity: Fraction
-) -> Iterator[pa.RecordBatch]:
+def _sketch_lines(batches: Iterator[pa.RecordBatch], rarity: Rarity, similarity: Fraction) -> Iterator[pa.RecordBatch]:
     """Per line with words: the size of its set, the parity map, a digest and the prefix."""
     for batch in batches:
         docs, versions = batch["doc"].to_numpy(), batch["version"].to_numpy()
@@ -125,7 +101,7 @@ def _sketch_lines(
 
             bits = np.uint64(1) << (tokens >> 24 & 63)
             high = bits * (tokens >> 30 & 1)
-            lengths = sizes * (similarity.denominator - similarity.numerator) // similarity.denominator + 1
+            lengths = prefix_lengths(sizes, similarity)
             line, position = enumerate_each(lengths)
             yield pa.record_batch(
                 {
@@ -140,13 +116,13 @@ def _sketch_lines(
             )
 
 
-def _rarest_first(block: Block, line_ends: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rarest_first(block: Block, line_ends: np.ndarray, rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:
     """Line index and hash of each line's distinct words, by line, then rarity, then hash."""
     starts, ends = block.words()
     encoded = pc.dictionary_encode(block.hashes(starts, ends))
     vocabulary = encoded.dictionary.to_numpy()
     order = np.argsort(vocabulary)
-    order = order[np.argsort(rarity[vocabulary[order] & (RARITY_SLOTS - 1)], kind="stable")]
+    order = order[np.argsort(rarity.of(vocabulary[order]), kind="stable")]
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(order))
     lines = np.repeat(np.arange(len(line_ends)), counts_up_to(starts, line_ends))
@@ -154,16 +130,6 @@ def _rarest_first(block: Block, line_ends: np.ndarray, rarity: np.ndarray) -> tu
     return pairs >> 32, vocabulary[order][pairs & 0xFFFFFFFF]
 
 
-def _may_match(total, rest, distance, similarity: Fraction):
-    """The positional and parity filters, for arrays or columns.
-
-    ``total`` is the sum of two sets' sizes, ``rest`` the fewer words that either has from the shared one on, and
-    ``distance`` the differing bits of their parity maps, which is at most the number of words that only one holds.
-    """
-    p, q = similarity.as_integer_ratio()
-    return (rest * (p + q) >= total * p) & (distance * (p + q) <= total * (q - p))
-
-
 def _suspects(lines: DataFrame, similarity: Fraction, neighbours: int) -> DataFrame:
     """The prefix words through which a line may match another. Sorting by range spreads a hot word over many tasks."""
 
@@ -171,10 +137,9 @@ def _suspects(lines: DataFrame, similarity: Fraction, neighbours: int) -> DataFr
         for several in batched(batches, _BATCHES_PER_SCREEN):
             yield _screen(pa.concat_batches(several), similarity, neighbours)
 
-    exploded = lines.select("*", F.posexplode("prefix").alias("position", "token"))
     # With token and size in one number, Spark sorts by radix and never compares rows.
     key = "shiftleft(bigint(token), 32) + size AS key"
-    entries = exploded.selectExpr(key, *LINE, "size - position AS rest", "low", "high")
+    entries = prefix_entries(lines, similarity).selectExpr(key, *LINE, "rest", "low", "high")
     return entries.repartitionByRange("key", *LINE).sortWithinPartitions("key").mapInArrow(screen, _SUSPECT)
 
 
@@ -205,7 +170,7 @@ def _screen(entries: pa.RecordBatch, similarity: Fraction, neighbours: int) -> p
         larger = larger[reach[larger] >= lag]
         a, b = larger, end[larger] - lag
         distance = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
-        passed = _may_match(size[a] + size[b], rest[b], distance, similarity)
+        passed = may_match(size[a] + size[b], rest[b], distance, similarity)
         a, b = a[passed], b[passed]
         later = np.where((doc[a] > doc[b]) | (doc[a] == doc[b]) & (place[a] > place[b]), a, b)
         involved[a] = involved[b] = True
@@ -224,22 +189,16 @@ def _screen(entries: pa.RecordBatch, similarity: Fraction, neighbours: int) -> p
     )
 
 
-def _candidates(lines: DataFrame, suspects: DataFrame, similarity: Fraction) -> DataFrame:
-    """Every earlier partner that passes all filters."""
-    partners = suspects.select("token", F.struct(*LINE, "size", "rest", "low", "high").alias("other"))
-    p, q = similarity.as_integer_ratio()
+def _candidates(suspects: DataFrame, settled: DataFrame, lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """For the suspects that are not ``settled``, every earlier partner that passes all filters."""
+    marked = suspects.join(settled.withColumn("is_settled", F.lit(True)), LINE, "left")
+    in_doubt = "(has_more OR distance IS NOT NULL) AND is_settled IS NULL AS asks"
+    entries = marked.selectExpr(*LINE, "token", "size", "rest", "low", "high", in_doubt)
+    distance = F.expr("bit_count(low ^ other.low) + bit_count(high ^ other.high)")
     return (
-        lines.join(partners, "token")
+        meetings(gather(entries, lines, LINE, similarity), LINE)
         .where("other.doc < doc OR other.doc = doc AND other.place < place")
-        .where(f"least(size, other.size) * {q}L >= greatest(size, other.size) * {p}L")
-        .where(
-            _may_match(
-                F.expr("bigint(size) + other.size"),
-                F.expr("bigint(least(rest, other.rest))"),
-                F.expr("bit_count(low ^ other.low) + bit_count(high ^ other.high)"),
-                similarity,
-            )
-        )
+        .where(may_match(F.expr("size + other.size"), F.expr("bigint(least(rest, other.rest))"), distance, similarity))
         .selectExpr(*LINE, "other.doc AS partner_doc", "other.place AS partner_place")
         .distinct()
     )
