@@ -6,7 +6,7 @@ import pytest
 from tests.compare import rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, table
-from tillhouse.llm import set_sketch
+from tillhouse.llm import near_dedup, set_sketch
 from tillhouse.llm.near_dedup import Resemblance, drop_near_duplicates, group_near_duplicates
 
 
@@ -34,8 +34,10 @@ def test_estimates_and_bands_follow_the_similarity(own, similarity):
     assert similarity < 0.8 or bands.any(axis=1).all()
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_equals_brute_force(spark, width):
+@pytest.mark.parametrize(("width", "counts"), [(2, "hashed"), (5, "hashed"), (2, "exact")])
+def test_equals_brute_force(spark, monkeypatch, width, counts):
+    if counts == "exact":
+        monkeypatch.setattr(near_dedup, "HASHED_SHINGLES", 0)
     random = Random(width)
     originals = [prose(random, size) for size in (1, 2, 4, 12, 50, 100, 100, 300)]
     texts = [edited(random, text, random.randrange(24 // width)) for text in random.choices(originals, k=400)]

@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets become one node first. Every node is then tried against the leaders of a few of its
 buckets, which joins a large family of near copies with linear work. All other pairs that share a bucket are tried only
-if they are still apart. A crowded bucket is first split by its members' rarest shingles, which loses no link and keeps
-a family of almost-near copies from being compared pair by pair. A task needs about thirty times its longest text.
+if they are still apart. The members of crowded buckets meet only through their rarest shingles (``prefix_cells``),
+which loses no link and keeps a family of almost-near copies from being compared pair by pair. A task needs about thirty
+times its longest text.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,16 @@ from tillhouse.llm.frames import (
     attach,
     checkpointed,
     fetch_texts,
+    frees_its_scratch,
     in_tasks,
     keyed_texts,
     prefilter,
     spare_name,
     with_fields,
 )
-from tillhouse.llm.texts import GOLDEN, Block, as_lists, mix, per_block, sorted_distinct
+from tillhouse.llm.prefix_cells import MAX_DEPTH, gather, may_match, meetings, prefix_entries, prefix_lengths
+from tillhouse.llm.rarity import RARITY_SLOTS, count_rarity
+from tillhouse.llm.texts import GOLDEN, Block, as_lists, enumerate_each, mix, per_block, sorted_distinct
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join, semi_join
 
@@ -36,6 +40,8 @@ from tillhouse.operators.joins import lookup_join, semi_join
 FIRST_PARTNERS = 4
 # A bucket with more members than this is split before they are paired.
 CROWD = 8
+# Up to this many shingles, hashed counts tell the rare ones well enough. More are counted exactly, by a shuffle.
+HASHED_SHINGLES = 16 * RARITY_SLOTS
 # The 64-bit words of a parity map. Two sets differ in at least as many shingles as their maps do in bits.
 _PARITY_WORDS = 16
 
@@ -55,9 +61,9 @@ class Resemblance:
     rows: int = 5
 
     @property
-    def fraction(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator, so that a pair right on it is judged exactly."""
-        return Fraction(self.threshold).limit_denominator(1000).as_integer_ratio()
+    def fraction(self) -> Fraction:
+        """The threshold as a fraction, so that a pair right on it is judged exactly."""
+        return Fraction(self.threshold).limit_denominator(1000)
 
 
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -100,6 +106,7 @@ def drop_remnants_of_copies(
     return docs.join(checkpointed(copies.where("is_copy").select(slot)), F.col("doc_id") == F.col(slot), "left_anti")
 
 
+@frees_its_scratch
 def _first_of_groups(texts: DataFrame, resemblance: Resemblance, only: DataFrame | None = None) -> DataFrame:
     """Per ``KEY``, or ``only`` for some values of ``doc``: ``n_shingles``, and its group's ``first``, smallest, key."""
 
@@ -121,7 +128,7 @@ def _first_of_groups(texts: DataFrame, resemblance: Resemblance, only: DataFrame
     by_digest = lookup_join(grouped, firsts, ["component"]).select("digest", "first")
     documents = sketches.select(*KEY, "size", "digest").distinct().join(by_digest, "digest", "left")
     first = F.coalesce("first", F.struct(*KEY))
-    return checkpointed(documents.select(*KEY, F.col("size").alias("n_shingles"), first.alias("first")))
+    return documents.select(*KEY, F.col("size").alias("n_shingles"), first.alias("first"))
 
 
 def _shingle_sets(block: Block, width: int) -> list[np.ndarray]:
@@ -168,6 +175,7 @@ def _whole_sets(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     return with_fields(fetch_texts(nodes, texts), listed).select("node", "size", "registers", "shingles", "parity")
 
 
+@frees_its_scratch
 def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``node`` and ``component`` for every node that shares a bucket."""
     members = checkpointed(_bucket_members(nodes, resemblance))
@@ -180,7 +188,10 @@ def _components(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     placed = checkpointed(_with_components(sets.select("node"), components))
 
     unsettled = checkpointed(_mixed_buckets(members.join(placed, "node")))
-    others = _pairs_across_components(checkpointed(_split_crowds(unsettled, sets, resemblance)), resemblance)
+    others = _pairs_across_components(_bucket_mates(unsettled.where(f"members <= {CROWD}"), sets), resemblance)
+    crowded = checkpointed(unsettled.where(f"members > {CROWD}").select("node", "component", "size").distinct())
+    if not crowded.isEmpty():
+        others = others.union(_pairs_across_components(_prefix_mates(crowded, sets, resemblance), resemblance))
     bridges = checkpointed(_confirmed(others, sets, resemblance).select("bridge.*").distinct())
     merged = _with_components(placed.toDF("member", "node"), connected_components(bridges))
     return merged.selectExpr("member AS node", "component")
@@ -196,43 +207,63 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return semi_join(members, spread.where("is_mixed"), "bucket")
 
 
-def _split_crowds(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Move the members of crowded buckets into one bucket for each of their rarest shingles.
-
-    ``rest`` bounds what a member can share with another whom it first meets in the bucket: its shingles from this one
-    on, in order of rarity. So two linked sets meet at their rarest common shingle with enough rest on both sides.
-    """
-    p, q = resemblance.fraction
-    crowded = members.where(F.col("members") > CROWD).select("node", "component").distinct()
-    held = crowded.join(sets, "node").select("node", "size", "component", F.explode("shingles").alias("bucket"))
-    shared = lookup_join(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    by_shingle = shared.withColumn("rest", rest).where(f"rest * {q}L >= size * {p}").drop("count")
-    small = members.where(F.col("members") <= CROWD).selectExpr("bucket", "node", "size", "component", "size AS rest")
-    return small.unionByName(by_shingle).join(sets.select("node", "parity"), "node")
+def _bucket_mates(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member of a bucket of at most ``CROWD`` with every ``other``."""
+    described = members.join(sets.selectExpr("node", "size AS rest", "parity"), "node")
+    mates = F.collect_list(F.struct("node", "component", "size", "rest", "parity")).alias("mates")
+    return described.groupBy("bucket").agg(mates).selectExpr("inline(mates)", "explode(mates) AS other")
 
 
-def _pairs_across_components(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that share a bucket, are not yet connected, and pass ``rest`` and ``parity``.
+def _prefix_mates(nodes: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each of the ``nodes`` with every ``other`` that shares one of its rarest shingles.
 
-    One side is always from outside the bucket's largest component, so that component never meets itself. ``bridge``
-    names the two components that a link would join.
+    The largest component among a shingle's holders doesn't ask for partners there, so it never meets itself.
     """
-    p, q = resemblance.fraction
-    parts = members.groupBy("bucket", "component").agg(F.expr("count(*) AS count"), F.expr("min(size) AS size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("max(struct(count, component)).component AS largest"), F.expr("min(size) AS least_size")
-    )
-    outsiders = lookup_join(members, buckets, ["bucket"]).where(
-        f"component <> largest AND rest * {p + q} >= (size + least_size) * {p}"
-    )
-    others = members.select("bucket", F.struct("node", "size", "rest", "component", "parity").alias("other"))
-    distance = " + ".join(f"bit_count(parity[{at}] ^ other.parity[{at}])" for at in range(_PARITY_WORDS))
+    similarity = resemblance.fraction
+    choose = _hashed_prefixes if nodes.agg(F.sum("size")).first()[0] <= HASHED_SHINGLES else _counted_prefixes
+    chosen = choose(prefilter(sets.select("node", "shingles"), nodes, "node"), similarity)
+    prefixes = checkpointed(chosen.join(nodes, "node"))
+    entries = prefix_entries(prefixes, similarity)
+    holders = entries.groupBy("token", "component").count().groupBy("token")
+    spread = holders.agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS components"))
+    shared = lookup_join(entries, spread.where("components > 1"), ["token"])
+    asking = shared.selectExpr(*entries.columns, "component <> largest AS asks")
+    gathered = gather(asking, prefixes, ["node"], similarity)
+    return meetings(gathered.join(sets.select("node", "parity"), "node"), ["node"])
+
+
+def _hashed_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each ``node`` with its rarest shingles as ``prefix``, chosen inside its row."""
+    rarity = count_rarity(sets.select("shingles"), lambda rows: [rows["shingles"].flatten().to_numpy()])
+
+    def rarest(lists: pa.Array) -> pa.Array:
+        shingles, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        order = np.argsort(np.repeat(np.arange(len(sizes)), sizes) << 8 | rarity.of(shingles), kind="stable")
+        lengths = prefix_lengths(sizes, similarity)
+        row, position = enumerate_each(lengths)
+        return as_lists(shingles[order[(np.cumsum(sizes) - sizes)[row] + position]], lengths)
+
+    return sets.select("node", in_tasks(rarest, "array<long>", "shingles").alias("prefix"))
+
+
+def _counted_prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The same by exact counts, which keep a family's shingles apart from its members' own in a corpus of any size."""
+    p, q = similarity.as_integer_ratio()
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
+    counted = lookup_join(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "left")
+    ordered = counted.groupBy("node").agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS own"))
+    return ordered.selectExpr("node", f"slice(own, 1, int(size(own) * {q - p}L div {q}) + {MAX_DEPTH}) AS prefix")
+
+
+def _pairs_across_components(mates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of mates that are not yet connected, and that pass ``rest`` and ``parity``.
+
+    ``bridge`` names the two components that a link would join.
+    """
+    distance = F.expr(" + ".join(f"bit_count(parity[{at}] ^ other.parity[{at}])" for at in range(_PARITY_WORDS)))
     return (
-        lookup_join(others, outsiders, ["bucket"])
-        .where("other.component = largest OR other.component < component")
-        .where(f"least(rest, other.rest) * {p + q} >= (size + other.size) * {p}")
-        .where(f"({distance}) * {p + q} <= (size + other.size) * {q - p}")
+        mates.where("other.component <> component")
+        .where(may_match(F.expr("size + other.size"), F.least("rest", "other.rest"), distance, resemblance.fraction))
         .select(*_ordered("node"), F.struct(*_ordered("component")).alias("bridge"))
         .distinct()
     )
@@ -251,12 +282,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         return pa.array(comparison.may_reach(resemblance.threshold))
 
     def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        joined = rows = checkpointed(rows)
         for end in "ab":
-            rows = rows.join(sets.selectExpr(f"node AS {end}", *[f"{name} AS {end}_{name}" for name in columns]), end)
-        return rows
+            ends = sets.selectExpr(f"node AS {end}", *[f"{name} AS {end}_{name}" for name in columns])
+            # Spark reckons one element per array, and would broadcast sets of many times the size that it allows.
+            joined = joined.join(prefilter(ends, rows, end).hint("merge"), end)
+        return joined
 
     is_likely = in_tasks(may_reach, "boolean", "a_registers", "a_size", "b_registers", "b_size")
     likely = with_both(pairs, "registers", "size").where(is_likely).select(pairs.columns)
-    p, q = resemblance.fraction
+    p, q = resemblance.fraction.as_integer_ratio()
     shared, total = "size(array_intersect(a_shingles, b_shingles))", "size(a_shingles) + size(b_shingles)"
     return with_both(likely, "shingles").where(f"{shared} * {p + q}L >= ({total}) * {p}L").select(pairs.columns)
