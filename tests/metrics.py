@@ -17,3 +17,14 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     context.listenerBus().waitUntilEmpty()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def most_bytes_per_task(spark: SparkSession, work: Callable[[], object]) -> float:
+    """What a task reads from files, caches and shuffles on average, in the stage of ``work`` where that is most."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = map(context.statusStore().lastStageAttempt, known)
+    return max((stage.inputBytes() + stage.shuffleReadBytes()) / max(stage.numCompleteTasks(), 1) for stage in stages)
