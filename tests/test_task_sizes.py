@@ -4,9 +4,10 @@ import pytest
 
 from tests.compare import rows
 from tests.metrics import most_bytes_per_task
-from tests.shop import MIDNIGHT, record
+from tests.shop import MIDNIGHT, insert, record
 from tillhouse.operators.joins import salted_left_join
 from tillhouse.plans.dwd import traffic
+from tillhouse.plans.dwd.routing import live_routes, start_live_routing
 from tillhouse.session import session_settings
 
 
@@ -31,3 +32,11 @@ def test_a_salted_join_deals_one_key_out_over_all_tasks(spark):
     assert sorted(row[:2] for row in joined) == [(0, None), (1, None), *[(number, 7) for number in range(2, 4_000)]]
     tasks = [row[2] for row in joined]
     assert max(map(tasks.count, set(tasks))) < 1_500
+
+
+def test_live_routing_reads_no_uncompressed_copy_of_its_batch(spark, warehouse, shop):
+    rule = {"source_table": "favor_info", "source_type": "insert", "sink_table": "favors", "sink_columns": "id"}
+    shop.deliver("topic_config", insert("table_process_dwd", MIDNIGHT, **rule))
+    shop.deliver("topic_db", *[insert("favor_info", MIDNIGHT + 1, id=n, note="x" * 5000) for n in range(2_000)])
+    assert most_bytes_per_task(spark, lambda: warehouse.run(start_live_routing)) < 1_000_000
+    assert rows(live_routes(warehouse).groupBy("sink_table", "kept_fields").count()) == [("favors", "id", 2_000)]

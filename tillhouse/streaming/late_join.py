@@ -52,7 +52,7 @@ def start_late_join(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         is_first = table.is_new(before=batch_id)
-        with nullcontext() if is_first and inputs.streamed_sides < 2 else cached(batch):
+        with nullcontext(batch) if is_first and inputs.streamed_sides < 2 else warehouse.staged(batch) as batch:
             all_main, *all_partners = inputs.add(batch, batch_id)
             if is_first:
                 table.replace(build(all_main, *all_partners), batch_id)

@@ -1,13 +1,14 @@
 """Where a set of jobs reads, writes and keeps its progress, and how it is triggered."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, staged
 from tillhouse.sources.connectors import Kafka, to_upsert_records
 from tillhouse.sources.folders import BatchLimit, FileSystem
 from tillhouse.sources.inputs import Inputs
@@ -107,6 +108,10 @@ class Warehouse:
         """A stored table as a stream. Rows of a keyed table come with their ``sign``."""
         return self.table(spec).stream(BatchLimit(self.files_per_batch, self.bytes_per_batch))
 
+    def staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A copy of ``rows`` beside the tables, for a step that reads them several times inside one block."""
+        return staged(rows, self.path("staging"))
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that keeps its progress under ``name``."""
         self._check_progress(name)
