@@ -12,12 +12,13 @@ from tillhouse.session import session_settings
 
 
 @pytest.mark.parametrize("branches", [traffic.BRANCHES, ["page"]], ids=["all branches", "pages"])
-def test_the_log_split_takes_a_backlog_in_bounded_parts(spark, warehouse, shop, monkeypatch, branches):
-    monkeypatch.setattr(traffic, "LOG_SPLIT_BYTES", 512 << 10, raising=False)
+def test_the_log_split_takes_a_backlog_in_bounded_parts(spark, warehouse, shop, branches):
     for number in range(32):
         views = [record(MIDNIGHT + n, mid=f"m{number}", is_new=str(n % 2), md="x" * 1000) for n in range(100)]
         shop.deliver("topic_log", *views)
-    most = most_bytes_per_task(spark, lambda: warehouse.run(lambda own: traffic.start_log_split(own, branches)))
+    # Spark is told to weigh each of these small files like one of 16 MB.
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": str(16 << 20)}):
+        most = most_bytes_per_task(spark, lambda: warehouse.run(lambda own: traffic.start_log_split(own, branches)))
     assert most < 200_000
     pages = warehouse.read(traffic.BRANCH_TOPICS["page"])
     assert rows(pages.groupBy("common.is_new").count()) == [("0", 1600), ("1", 1600)]
