@@ -14,7 +14,6 @@ from tillhouse.operators.union import union_all
 from tillhouse.plans.dwd.order_lines import ORDER_LINES, start_order_lines
 from tillhouse.plans.dwd.refunds import COMPLETED_REFUNDS, start_completed_refunds
 from tillhouse.plans.dwd.settlement import CANCELLED_LINES, PAID_LINES, start_cancelled_lines, start_paid_lines
-from tillhouse.session import cached
 from tillhouse.streaming.pruning import matching
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -113,7 +112,7 @@ def start_trade_summaries(warehouse: Warehouse) -> StreamingQuery:
             return
         of_users, of_orders = matching(changed.select("user_id")), matching(changed.select("user_id", "order_id"))
         before, after = (trade_summaries(steps.read(of_orders, before=end)) for end in (batch_id, batch_id + 1))
-        with cached(carried_forward(summaries.read(of_users, before=batch_id), before, after)) as updated:
+        with warehouse.staged(carried_forward(summaries.read(of_users, before=batch_id), before, after)) as updated:
             summed_anew = trade_summaries(steps.read(matching(updated.where("is_stale").select("user_id"))))
             summaries.replace(union_all(updated.where("NOT is_stale"), summed_anew), batch_id, of_users)
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import ANY_TIME, Reach
 from tillhouse.operators.union import union_all
-from tillhouse.session import cached, in_parallel
+from tillhouse.session import in_parallel
 from tillhouse.streaming.pruning import Transform, matching, unchanged, value_ranges, within
 from tillhouse.streaming.tables import AppendTable
 from tillhouse.streaming.warehouse import TableSpec, Warehouse
@@ -67,9 +67,9 @@ def start_late_join(
                 return _related(all_partners[at], rows, partners[at].on, partners[at].reach)
 
             reached = in_parallel(batch.sparkSession, reached_by, range(len(partners)))
-            with cached(union_all(*[part.select(*main.on) for part in (new_main, *reached)])) as affected:
+            with warehouse.staged(union_all(*[part.select(*main.on) for part in (new_main, *reached)])) as affected:
                 scope = matching(affected)
-                with cached(scope(all_main)) as rows:
+                with warehouse.staged(scope(all_main)) as rows:
                     needed = in_parallel(batch.sparkSession, needed_from, range(len(partners)))
                     table.replace(build(rows, *needed), batch_id, scope)
 

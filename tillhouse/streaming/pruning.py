@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import literal
-from tillhouse.session import IN_LIST_LENGTH, TINY_ROWS, load_if_tiny
+from tillhouse.session import IN_LIST_LENGTH, TINY_ROWS, in_parallel, load_if_tiny
 
 Transform = Callable[[DataFrame], DataFrame]
 Range = tuple[object, object]
@@ -28,6 +28,9 @@ MAX_RANGES = 32
 # Fetching one key's page costs about as much as scanning the rows of this many keys.
 LOOKUP_COST = 64
 
+# Each listed value costs time in the planner and again in every file. Beyond this many, neighbours become ranges.
+SINGLE_VALUES = 256
+
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The filter that keeps every row."""
@@ -37,13 +40,19 @@ def unchanged(rows: DataFrame) -> DataFrame:
 def matching(keys: DataFrame, limit: int = TINY_ROWS) -> Transform:
     """A filter for the rows that equal some row of ``keys`` in its columns. Null equals null.
 
-    Up to ``limit`` distinct keys are looked up one by one, and more by their ranges.
+    Up to ``limit`` distinct keys are looked up one by one or, where they lie close together, in runs. More are found by
+    their ranges.
     """
     wanted = load_if_tiny(keys.distinct(), limit)
     if wanted is None:
-        wanted, tests = keys.distinct(), [within(name, value_ranges(keys, name)) for name in keys.columns]
+        wanted = keys.distinct()
+        tests = in_parallel(keys.sparkSession, lambda name: within(name, value_ranges(keys, name)), keys.columns)
+    elif len(listed := wanted.collect()) > SINGLE_VALUES:
+        values = {name: {key[name] for key in listed} for name in keys.columns}
+        # The first column with many values narrows the search down to pages. Those after it would only cost time.
+        last = next((at for at, own in enumerate(values.values()) if len(own) > SINGLE_VALUES), len(values))
+        wanted, tests = F.broadcast(wanted), [around(name, values[name]) for name in keys.columns[: last + 1]]
     else:
-        listed = wanted.collect()
         tests = [among(name, {key[name] for key in listed}) for name in keys.columns]
         if len(tests) == 1:
             return lambda rows: rows.where(tests[0])
@@ -94,6 +103,26 @@ def among(name: str, values: Collection[str | int | datetime.date | None]) -> Co
     return _any_of([F.expr(test) for test in tests] + [F.isnull(name)] * (None in values))
 
 
+def around(name: str, values: Collection[str | int | datetime.date | None]) -> Column:
+    """Like ``among``, but long runs of nearly consecutive ids are tested as ranges, so ids in their gaps pass too."""
+    numbered = sorted((place, value) for value in values if (place := _place(value)))
+    runs = [[value] for _, value in numbered[:1]]
+    for ((width, number), _), ((next_width, next_number), value) in pairwise(numbered):
+        if next_width != width or next_number - number > LOOKUP_COST:
+            runs.append([])
+        runs[-1].append(value)
+    longest = [run for run in sorted(runs, key=len)[-MAX_RANGES:] if len(run) > 4]
+    others = set(values).difference(*longest)
+    return within(name, sorted((run[0], run[-1]) for run in longest)) | among(name, others)
+
+
+def _place(value: object) -> tuple[int, int] | None:
+    """An id's width and number, if it has one. Texts of digits sort as their numbers do only at equal width."""
+    if isinstance(value, str) and value.isascii() and value.isdecimal() and len(value) < 30:
+        return len(value), int(value)
+    return (0, value) if isinstance(value, int) else None
+
+
 def value_ranges(rows: DataFrame, name: str, limit: int = TINY_ROWS) -> list[Range]:
     """A few closed ranges that hold all values of a column. Null is the range ``(None, None)``.
 

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import SHORT_ROW_GROUPS, scratch_folder
 from tillhouse.sources.folders import FileSystem
 from tillhouse.streaming.warehouse import Stage, Warehouse
 
@@ -29,7 +29,8 @@ def deliveries(warehouse: Warehouse, topic: str) -> Iterator[Warehouse]:
     """
     inputs, folder = warehouse.inputs, scratch_folder(warehouse.spark)
     files, waiting = FileSystem(warehouse.spark, folder), f"{folder}/waiting"
-    with_batch_number(inputs.topic(topic), inputs.lookup("batch_cuts")).write.partitionBy("batch").parquet(waiting)
+    numbered = with_batch_number(inputs.topic(topic), inputs.lookup("batch_cuts"))
+    numbered.write.options(**SHORT_ROW_GROUPS).partitionBy("batch").parquet(waiting)
 
     redirected = replace(inputs, elsewhere={**inputs.elsewhere, topic: f"{folder}/delivered/*"})
     fed = replace(warehouse, inputs=redirected, files_per_batch=None, bytes_per_batch=None)
