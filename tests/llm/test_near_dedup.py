@@ -58,3 +58,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = table(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in given])
     expected = [(1, 3), (1, 5), (2, None), (3, None), (4, len(long)), (6, len(below)), (None, 4)]
     assert rows(drop_near_duplicates(docs), "doc_id", "length(text)") == expected
+
+
+def test_groups_that_the_first_pass_settles_take_no_second_one(spark, monkeypatch):
+    passes, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda *given: passes.append(1) or confirmed(*given))
+    text = " ".join(map(str, range(200)))
+    grouped = group_near_duplicates(documents(spark, [text, f"{text} more", "something else"]))
+    assert in_order(grouped, "component_id") == [(0,), (0,), (2,)]
+    assert len(passes) == 1
