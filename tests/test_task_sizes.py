@@ -14,7 +14,7 @@ from tillhouse.session import session_settings
 @pytest.mark.parametrize("branches", [traffic.BRANCHES, ["page"]], ids=["all branches", "pages"])
 def test_the_log_split_takes_a_backlog_in_bounded_parts(spark, warehouse, shop, branches):
     for number in range(32):
-        views = [record(MIDNIGHT + n, mid=f"m{number}", is_new=str(n % 2), md="x" * 1000) for n in range(100)]
+        views = [record(MIDNIGHT + n, mid=f"m{number}", is_new=str(1 - n % 2), md="x" * 1000) for n in range(100)]
         shop.deliver("topic_log", *views)
     # Spark is told to weigh each of these small files like one of 16 MB.
     with session_settings(spark, {"spark.sql.files.openCostInBytes": str(16 << 20)}):
