@@ -28,3 +28,16 @@ def most_bytes_per_task(spark: SparkSession, work: Callable[[], object]) -> floa
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
     stages = map(context.statusStore().lastStageAttempt, known)
     return max((stage.inputBytes() + stage.shuffleReadBytes()) / max(stage.numCompleteTasks(), 1) for stage in stages)
+
+
+def largest_task_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most that any single task of ``work`` reads from files, caches and shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = [context.statusStore().taskList(stage, 0, 10_000) for stage in known]
+    reports = [tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size())]
+    metrics = [report.get() for report in reports if report.isDefined()]
+    return max(task.inputMetrics().bytesRead() + task.shuffleReadMetrics().localBytesRead() for task in metrics)

@@ -1,16 +1,41 @@
 """A larger backlog must make more tasks, not larger ones. All messages are made up for the tests."""
 
+from pathlib import Path
+from random import Random
+
 import pytest
 
 from tests.compare import rows
-from tests.metrics import most_bytes_per_task
-from tests.shop import MIDNIGHT, insert, record
+from tests.metrics import largest_task_bytes, most_bytes_per_task
+from tests.shop import MIDNIGHT, insert, lose_last_commit, message_row, record
+from tillhouse.functions.clock import DAY
 from tillhouse.operators.joins import salted_left_join
 from tillhouse.plans.dwd import traffic
 from tillhouse.plans.dwd.routing import live_routes, start_live_routing
+from tillhouse.plans.dws.traffic import dws_traffic_window
 from tillhouse.session import session_settings
 
 
+@pytest.fixture
+def backlog(shop):
+    """A shop whose log is one row group of 2,000 page views from 100 devices: 1.3 MB as stored, 5 MB as text."""
+    random = Random(1)
+    common = [{"mid": f"m{n % 100}", "vc": f"v{n % 2}", "ch": f"c{n % 4}"} for n in range(2_000)]
+    views = [
+        record(MIDNIGHT + n // 1_000 * DAY, is_new="1", md=random.randbytes(250).hex() + "x" * 2000, **fields)
+        for n, fields in enumerate(common)
+    ]
+    shop.deliver("topic_log", *views)
+    return shop
+
+
+def run_in_small_tasks(spark, query, shop):
+    """The result of a query over the backlog. No task may read much more than the log's file holds."""
+    results = []
+    assert largest_task_bytes(spark, lambda: results.append(query(spark, str(shop.folder)))) < 2_000_000
+    return results[0]
+
+
 @pytest.mark.parametrize("branches", [traffic.BRANCHES, ["page"]], ids=["all branches", "pages"])
 def test_the_log_split_takes_a_backlog_in_bounded_parts(spark, warehouse, shop, branches):
     for number in range(32):
@@ -24,6 +49,23 @@ def test_the_log_split_takes_a_backlog_in_bounded_parts(spark, warehouse, shop,
     assert rows(pages.groupBy("common.is_new").count()) == [("0", 1600), ("1", 1600)]
 
 
+def test_traffic_windows_read_a_long_row_group_in_bounded_parts(spark, backlog):
+    windows = run_in_small_tasks(spark, dws_traffic_window, backlog)
+    totals = windows.groupBy("cur_date", "is_new").sum("uv_ct", "pv_ct")
+    assert rows(totals) == [("2025-06-01", "1", 100, 1_000), ("2025-06-02", "0", 100, 1_000)]
+
+
+def test_a_replayed_backlog_keeps_its_first_days_and_leaves_no_copy(warehouse, backlog):
+    warehouse.run(traffic.start_log_split)
+    lose_last_commit(Path(warehouse.progress_dir, "dwd_traffic"))
+    overtaking, later = (record(MIDNIGHT + DAY, mid, is_new="1") for mid in ("m0", "m1"))
+    backlog.deliver_rows("topic_log", [message_row(0, MIDNIGHT, overtaking), message_row(9_000, MIDNIGHT, later)])
+    pages = warehouse.run(traffic.start_log_split).read(traffic.BRANCH_TOPICS["page"])
+    flags = pages.selectExpr(f"(ts - {MIDNIGHT}) div {DAY} AS day", "common.is_new").groupBy("day", "is_new").count()
+    assert rows(flags) == [(0, "0", 10), (0, "1", 990), (1, "0", 991), (1, "1", 11)]
+    assert not list(Path(warehouse.output_dir).glob("staging/*"))
+
+
 def test_a_salted_join_deals_one_key_out_over_all_tasks(spark):
     claims = spark.range(4_000).selectExpr("id", "decode(id, 0, NULL, 1, 'unknown', 'shared') AS mid")
     days = spark.createDataFrame([("shared", 7), (None, 8)], "mid string, day int")
