@@ -13,6 +13,7 @@ from tillhouse.operators.joins import salted_left_join
 from tillhouse.plans.dwd import traffic
 from tillhouse.plans.dwd.routing import live_routes, start_live_routing
 from tillhouse.plans.dws.traffic import dws_traffic_window
+from tillhouse.plans.reports import dashboard
 from tillhouse.session import session_settings
 
 
@@ -55,6 +56,11 @@ def test_traffic_windows_read_a_long_row_group_in_bounded_parts(spark, backlog):
     assert rows(totals) == [("2025-06-01", "1", 100, 1_000), ("2025-06-02", "0", 100, 1_000)]
 
 
+def test_visitors_by_channel_read_a_long_row_group_in_bounded_parts(spark, backlog):
+    report = run_in_small_tasks(spark, dashboard.report_visitors_by_channel, backlog)
+    assert rows(report) == [(f"c{number}", 50, 0) for number in range(4)]
+
+
 def test_a_replayed_backlog_keeps_its_first_days_and_leaves_no_copy(warehouse, backlog):
     warehouse.run(traffic.start_log_split)
     lose_last_commit(Path(warehouse.progress_dir, "dwd_traffic"))
