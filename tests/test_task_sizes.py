@@ -61,6 +61,11 @@ def test_visitors_by_channel_read_a_long_row_group_in_bounded_parts(spark, backl
     assert rows(report) == [(f"c{number}", 50, 0) for number in range(4)]
 
 
+def test_visitors_by_version_read_a_long_row_group_in_bounded_parts(spark, backlog):
+    report = run_in_small_tasks(spark, dashboard.report_visitors_by_version, backlog)
+    assert rows(report) == [("v0", 100), ("v1", 100)]
+
+
 def test_a_replayed_backlog_keeps_its_first_days_and_leaves_no_copy(warehouse, backlog):
     warehouse.run(traffic.start_log_split)
     lose_last_commit(Path(warehouse.progress_dir, "dwd_traffic"))
