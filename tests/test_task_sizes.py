@@ -10,6 +10,7 @@ from tests.metrics import largest_task_bytes, most_bytes_per_task
 from tests.shop import MIDNIGHT, insert, lose_last_commit, message_row, record
 from tillhouse.functions.clock import DAY
 from tillhouse.operators.joins import salted_left_join
+from tillhouse.plans.daily_run import warehouse_daily_run
 from tillhouse.plans.dwd import traffic
 from tillhouse.plans.dwd.routing import live_routes, start_live_routing
 from tillhouse.plans.dws.traffic import dws_traffic_window
@@ -66,6 +67,12 @@ def test_visitors_by_version_read_a_long_row_group_in_bounded_parts(spark, backl
     assert rows(report) == [("v0", 100), ("v1", 100)]
 
 
+def test_the_daily_run_reads_a_long_row_group_in_bounded_parts(spark, backlog):
+    figures = run_in_small_tasks(spark, warehouse_daily_run, backlog)
+    expected = [("2025-06-01", 100, 1_000, 100), ("2025-06-02", 100, 1_000, 100)]
+    assert rows(figures, "cur_date", "uv_ct", "pv_ct", "home_uv_ct") == expected
+
+
 def test_a_replayed_backlog_keeps_its_first_days_and_leaves_no_copy(warehouse, backlog):
     warehouse.run(traffic.start_log_split)
     lose_last_commit(Path(warehouse.progress_dir, "dwd_traffic"))
